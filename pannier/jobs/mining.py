@@ -16,7 +16,7 @@ from pannier.operators.baskets import Baskets, orient_pairs, require_case
 from pannier.operators.chunks import counted_candidates, split_into_chunks
 from pannier.operators.containment import filter_support
 from pannier.operators.mining import mine
-from pannier.runtime import concurrently, union_all
+from pannier.runtime import concurrently, literal_rows, union_all
 from pannier.sources.itemset_tables import read_itemsets, require_format, write_itemsets
 
 PAIR_SCHEMA = "user_id string, business_id string"
@@ -87,7 +87,8 @@ def frequent_itemsets(
     ``options`` are the further fields of ``MiningRequest``.
     """
     request = MiningRequest(case, min_support, **options)
-    return request.mine(Baskets.from_pairs(orient_pairs(pairs, case, left, right)))
+    entries = orient_pairs(pairs, case, left, right).toDF("basket_id", "item")
+    return request.mine(Baskets.from_pairs(entries))
 
 
 def run_mining(
@@ -125,7 +126,7 @@ def _summarize(
         request = MiningRequest(**fields)
     except ValueError as reason:
         _log.warning("request %d rejected: %s", number, reason)
-        return spark.createDataFrame([(number, False, None, None, None, None)], _SUMMARY_SCHEMA)
+        return literal_rows(spark, [(number, False, None, None, None, None)], _SUMMARY_SCHEMA)
     result = run_mining(spark, source, f"{folder}/request-{number}", request)
     return result.itemsets.select(
         F.lit(number).alias("request_no"),

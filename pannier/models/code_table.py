@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pannier.operators.baskets import Baskets
 from pannier.operators.index import index_baskets
 from pannier.operators.pairs import count_pairs
-from pannier.runtime import Measured, checkpoint, measure
+from pannier.runtime import Measured, checkpoint, literal_rows, measure
 
 # One pass makes all disjoint merges that save at least this share of what the best one saves.
 BATCH_GAIN_SHARE = 0.1
@@ -47,14 +47,16 @@ def learn_code_table(baskets: Baskets, max_sets: int, min_usage: int) -> DataFra
     )
 
     n_sets = 0
-    while n_sets < max_sets and (merges := _best_merges(rows, entries, n_codes, min_usage, max_sets - n_sets)):
+    while n_sets < max_sets:
+        merges = _best_merges(rows, entries, n_codes, min_usage, max_sets - n_sets)
+        if not merges:
+            break
         tokens = range(-n_sets - 1, -n_sets - 1 - len(merges), -1)
         n_sets += len(merges)
         n_codes -= sum(merge.support for merge in merges)
-        added = [(t, m.itemset, m.support, m.plain_bits) for t, m in zip(tokens, merges)]
-        entries = measure(
-            _after_use(entries.frame, merges).union(spark.createDataFrame(added, entries.frame.schema))
-        )
+        merged = [(t, m.itemset, m.support, m.plain_bits) for t, m in zip(tokens, merges)]
+        added = literal_rows(spark, merged, entries.frame.schema.simpleString())
+        entries = measure(_after_use(entries.frame, merges).unionByName(added))
         if n_sets < max_sets:
             rows = checkpoint(_rewrite(rows, merges, tokens))
 

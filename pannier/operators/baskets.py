@@ -12,6 +12,13 @@ from pannier.functions.itemsets import distinct_members, has_members
 from pannier.operators.ranking import number_rows
 from pannier.runtime import checkpoint, join_counted, measure
 
+# The operators add columns of these names beside a basket's keys.
+RESERVED_NAMES = frozenset(
+    """ahead anchor branch cells chosen code codes complete confidence deferred first found itemset k
+    n_members other parent partner partners place position prefix rank score second small start
+    stripe support supports tails threshold width""".split()
+)
+
 
 class Baskets:
     """A collection of non-empty baskets that is cheap to read more than once.
@@ -26,6 +33,8 @@ class Baskets:
         self.are_lists = "members" in frame.columns
         self.keys = [name for name in frame.columns if name not in ("item", "members")]
         self._count = count
+        if unfit := [key for key in self.keys if key in RESERVED_NAMES or not key.isidentifier()]:
+            raise ValueError(f"these columns need other names to serve as basket keys: {unfit}")
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame) -> Baskets:

@@ -12,7 +12,7 @@ from pannier.operators.containment import match_codes
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.mining import mine_codes
 from pannier.operators.threshold import Threshold
-from pannier.runtime import Measured, measure
+from pannier.runtime import Measured, literal_rows, measure
 
 
 def typicality_scores(baskets: Baskets, min_support: int) -> DataFrame:
@@ -58,7 +58,7 @@ def covering_itemsets(baskets: Baskets, min_support: int, limit: int) -> DataFra
         gains = _gains_after(index, candidates, codes, picked)
         picked.append(codes)
     schema = "place int, itemset array<string>, gain bigint, covered bigint"
-    return baskets.frame.sparkSession.createDataFrame(rows, schema)
+    return literal_rows(baskets.frame.sparkSession, rows, schema)
 
 
 def _gains_after(

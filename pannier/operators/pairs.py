@@ -46,12 +46,12 @@ def _stripes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         rows.selectExpr(*by, "support", "members", "posexplode(members) AS (position, first)")
         .where("position + 1 < size(members)")
-        .selectExpr(*by, "first", "slice(members, position + 2, size(members)) AS later", "support")
+        .selectExpr(*by, "first", "slice(members, position + 2, size(members)) AS stripe", "support")
     )
 
 
 def _sum_stripes(stripes: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _add_up(stripes.selectExpr(*by, "first", "explode(later) AS second", "support"), by)
+    return _add_up(stripes.selectExpr(*by, "first", "explode(stripe) AS second", "support"), by)
 
 
 def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -72,10 +72,10 @@ def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> Data
     runs = (
         spread(stripes.where(rare), *by, "first")
         .groupBy(*by, "first")
-        .agg(F.expr("sort_array(flatten(collect_list(later))) AS later"))
-        .selectExpr("*", "posexplode(later) AS (position, second)")
-        .withColumn("ahead", F.least(needed - 1, F.size("later")).cast("int"))
-        .where("get(later, position + ahead) = second")
+        .agg(F.expr("sort_array(flatten(collect_list(stripe))) AS stripe"))
+        .selectExpr("*", "posexplode(stripe) AS (position, second)")
+        .withColumn("ahead", F.least(needed - 1, F.size("stripe")).cast("int"))
+        .where("get(stripe, position + ahead) = second")
         .groupBy(*by, "first", "second")
         .agg(F.expr("count(1) + max(ahead) AS support"))
     )

@@ -10,6 +10,7 @@ from pannier.plans.inputs_sql import (
     counted,
     frequent,
     frequent_per_group,
+    occurrences,
 )
 
 _PAIR_SUPPORTS = f"""(
@@ -40,10 +41,7 @@ TOP_ITEMSETS = f"""
     WHERE k > 1 QUALIFY place <= 1000
 """
 
-_CATEGORY_BASKETS = f"""(
-    SELECT DISTINCT basket, ancestor AS item
-    FROM {STATEMENT_BASKETS} JOIN chains ON item = chain_id JOIN lineage USING (category)
-)"""
+_UNRELATED = "NOT list_has_any(itemset, relatives)"
 
 TAXONOMY_ITEMSETS = f"""
     WITH RECURSIVE lineage(category, ancestor) AS (
@@ -54,10 +52,17 @@ TAXONOMY_ITEMSETS = f"""
         SELECT lineage.category, parent_category
         FROM lineage JOIN categories ON ancestor = categories.category
         WHERE parent_category IS NOT NULL
+    ), families AS (
+        SELECT item, list(relative) AS relatives
+        FROM (FROM lineage UNION SELECT ancestor, category FROM lineage) AS kin(item, relative)
+        GROUP BY item
+    ), lifted AS (
+        SELECT * FROM families JOIN (
+            SELECT DISTINCT basket, ancestor AS item
+            FROM {STATEMENT_BASKETS} JOIN chains ON item = chain_id JOIN lineage USING (category)
+        ) USING (item)
     )
-    SELECT * FROM {frequent(_CATEGORY_BASKETS, f"({N_STATEMENTS} + 19) // 20")}
-    ANTI JOIN lineage
-    ON category != ancestor AND list_contains(itemset, category) AND list_contains(itemset, ancestor)
+    SELECT * FROM {frequent("lifted", f"({N_STATEMENTS} + 19) // 20", _UNRELATED)}
 """
 
 EMERGING_ITEMSETS = f"""
@@ -127,6 +132,7 @@ BASKET_TYPICALITY = f"""
     WITH common AS MATERIALIZED {FREQUENT_CHAIN_SETS}
     SELECT basket AS basket_id, count(k) AS n_itemsets, coalesce(max(k), 0) AS largest_k,
            coalesce(sum(support) / (SELECT sum(support) FROM common), 0) AS typicality
-    FROM (SELECT basket, list(item) AS members FROM {STATEMENT_BASKETS} GROUP BY basket)
-    LEFT JOIN common ON list_has_all(members, itemset) GROUP BY basket
+    FROM (SELECT DISTINCT basket FROM {STATEMENT_BASKETS})
+    LEFT JOIN {occurrences(STATEMENT_BASKETS, STATEMENT_SUPPORT)} USING (basket)
+    LEFT JOIN common USING (itemset) GROUP BY basket
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -155,6 +156,14 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     return frame.repartition(partitions, *by)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows of JSON-like values as a constant in the plan, which needs no Python worker."""
+    kind = T.StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(kind.names, row, strict=True)) for row in rows])
+    constant = F.from_json(F.lit(text), T.ArrayType(kind))
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the given tables, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -47,7 +47,7 @@ def write_report(candidates: DataFrame, frequent: DataFrame, folder: str, name:
     with Folder(candidates.sparkSession, folder).publishing(name) as draft:
         body.write.text(draft.uri, compression="none", lineSep=ENTRY_CLOSE)
         draft.write_text("ending", ending)
-        parts = sorted(draft.files("part-*"), key=lambda part: int(part.split("-")[1]))
+        parts = sorted(draft.names("part-*"), key=lambda part: int(part.split("-")[1]))
         draft.concatenate([*parts, "ending"], name)
     heading = F.lit(list(HEADINGS))[F.col("section")].alias("heading")
     return entries.select(heading, "k", "place", "entry")

@@ -31,12 +31,12 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._child(name))
 
-    def files(self, pattern: str) -> list[str]:
-        """The sorted names of the non-empty files that match a glob pattern."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names that match a glob pattern, leaving out empty files."""
         if not self._system.exists(self._root):
             return []
         found = self._system.listStatus(self._root, self._hadoop.fs.GlobFilter(pattern))
-        return sorted(status.getPath().getName() for status in found if status.getLen())
+        return sorted(s.getPath().getName() for s in found if s.isDirectory() or s.getLen())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
