@@ -79,10 +79,10 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     if index.wide is None:
         return matches
     wide_matches = (
-        index.wide.selectExpr(*keys, "code AS anchor")
+        index.wide.frame.selectExpr(*keys, "code AS anchor")
         .join(sets.for_join(), anchored)
         .selectExpr(*columns, *keys, "explode(codes) AS code")
-        .join(index.wide.hint("merge"), [*keys, "code"], "left_semi")
+        .join(index.wide_members(), [*keys, "code"], "left_semi")
         .groupBy(*columns, *keys)
         .agg(F.expr("count(1) = size(codes) AS complete"))
     )

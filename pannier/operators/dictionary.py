@@ -68,15 +68,16 @@ class ItemDictionary:
         if only is not None:
             items = items.join(only.hint("merge"), "item", "left_semi")
         coded = items.selectExpr("item", "support", f"{_CODE} AS code")
-        return cls(measure(coded, wide_degree=F.max(wide_degree("code"))))
+        return cls(measure(coded, mean_wide_degree=F.avg(F.nullifzero(wide_degree("code")))))
 
     @property
     def is_small(self) -> bool:
         return self.table.rows <= INLINE_ITEMS and self.table.size <= INLINE_BYTES
 
     @property
-    def meets_wide_baskets(self) -> bool:
-        return bool(self.table.metrics["wide_degree"])
+    def mean_wide_degree(self) -> float:
+        """The mean wide degree of the items that any wide basket holds, or 0 if there are none."""
+        return self.table.metrics["mean_wide_degree"] or 0
 
     def encode_entries(self, entries: DataFrame) -> DataFrame:
         """Replace ``item`` by ``code``, dropping the rows of items that have none."""

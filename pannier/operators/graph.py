@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import without_nulls
-from pannier.runtime import Measured, checkpoint, join_counted, measure, size_of
+from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part
 
 
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
@@ -21,10 +21,7 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     degrees = arcs.groupBy("is_left", "node").agg(F.expr("count(1) AS degree"))
     is_weak = f"degree < {min_degree}"
     while True:
-        nodes = measure(
-            degrees, n_weak=F.expr(f"count_if({is_weak})"), weak_size=size_of(degrees, is_weak)
-        )
-        weak = Measured(nodes.frame.where(is_weak), nodes.metrics["n_weak"], nodes.metrics["weak_size"])
+        nodes, weak = measure_part(degrees, is_weak)
         if not weak.rows:
             break
         lost = arcs.join(weak.for_join(), ["is_left", "node"], "left_semi")

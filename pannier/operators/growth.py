@@ -184,10 +184,10 @@ def _wide_tails(index: BasketIndex, branches: Measured, by: Sequence[str]) -> Da
     """The tails of wide baskets, found by looking each partner up among their members."""
     keys = index.keys
     return (
-        index.wide.selectExpr(*keys, "code AS first")
+        index.wide.frame.selectExpr(*keys, "code AS first")
         .join(branches.for_join(), [*by, "first"])
         .selectExpr(*keys, "branch", "small", "explode(partners) AS code")
-        .join(index.wide.hint("merge"), [*keys, "code"], "left_semi")
+        .join(index.wide_members(), [*keys, "code"], "left_semi")
         .groupBy(*keys, "branch", "small")
         .agg(F.expr("sort_array(collect_list(code)) AS members"))
         .selectExpr("branch", "small", "members", "1L AS support")

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from pannier.operators.baskets import Baskets
 from pannier.operators.dictionary import ItemDictionary
-from pannier.runtime import checkpoint, join_counted, measure
+from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part
 
 # A basket with more members is wide: it is neither gathered into one row nor paired up in full.
 WIDE_BASKET = 128
 # Wide baskets that have no more pairs than this between them are not worth treating apart.
 AFFORDABLE_PAIRS = 2_000_000
+# Where items are in more wide baskets than this on average, wide baskets are the rule and little
+# can be filtered from them. Only those of more than ALWAYS_WIDE_BASKET members then stay apart.
+CROWDED_DEGREE = 8
+ALWAYS_WIDE_BASKET = 2048
 
 _MEMBERS = "sort_array(collect_list(code)) AS members"
 
@@ -35,12 +39,16 @@ class BasketIndex:
     keys: list[str]
     items: ItemDictionary
     packed: DataFrame
-    wide: DataFrame | None
+    wide: Measured | None
 
     def entries(self) -> DataFrame:
         """One row per basket and ``code``, whatever the basket's width."""
         rows = self.packed.selectExpr(*self.keys, "explode(members) AS code")
-        return rows if self.wide is None else rows.unionByName(self.wide.drop("width"))
+        return rows if self.wide is None else rows.unionByName(self.wide.frame.drop("width"))
+
+    def wide_members(self, name: str = "code") -> DataFrame:
+        """The members of the wide baskets as a join side: the keys, and the code as ``name``."""
+        return self.wide.narrowed(lambda t: t.selectExpr(*self.keys, f"code AS {name}")).for_join()
 
     def lists(self) -> DataFrame:
         """One row per basket with its ``members``, wide baskets included.
@@ -50,7 +58,7 @@ class BasketIndex:
         """
         if self.wide is None:
             return self.packed
-        return self.packed.unionByName(self.wide.groupBy(*self.keys).agg(F.expr(_MEMBERS)))
+        return self.packed.unionByName(self.wide.frame.groupBy(*self.keys).agg(F.expr(_MEMBERS)))
 
 
 def index_baskets(
@@ -67,14 +75,18 @@ def index_baskets(
 
     coded = items.encode_entries(entries)
     members = F.expr(_MEMBERS)
-    if items.is_small or not items.meets_wide_baskets:
+    if items.is_small or not items.mean_wide_degree:
         return BasketIndex(keys, items, checkpoint(coded.groupBy(*keys).agg(members)), None)
 
+    if items.mean_wide_degree > CROWDED_DEGREE:
+        coded = coded.withColumn("width", F.expr(f"if(width > {ALWAYS_WIDE_BASKET}, width, NULL)"))
     # Each member of a wide basket is a group of its own, so one shuffle serves both kinds.
     apart = F.expr("if(width IS NULL, NULL, code) AS code")
-    rows = checkpoint(coded.groupBy(*keys, "width", apart).agg(members))
-    packed = rows.where("width IS NULL").select(*keys, "members")
-    return BasketIndex(keys, items, packed, rows.where("width IS NOT NULL").drop("members"))
+    rows = coded.groupBy(*keys, "width", apart).agg(members)
+    stored, wide = measure_part(rows, "width IS NOT NULL")
+    packed = stored.frame.where("width IS NULL").select(*keys, "members")
+    wide = wide.narrowed(lambda frame: frame.drop("members"))
+    return BasketIndex(keys, items, packed, wide if wide.rows else None)
 
 
 def _entries_with_width(baskets: Baskets) -> DataFrame:

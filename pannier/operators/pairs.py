@@ -1,14 +1,9 @@
-"""Exact supports of the frequent pairs, without pairing up the members of wide baskets.
+"""Exact supports of the frequent pairs.
 
-Pairs are the costly level of mining: a basket of ``w`` members holds ``w * (w - 1) / 2``
-of them, and nearly all are infrequent. Three measures keep that in hand.
-
-* Ordinary baskets are shuffled as stripes, one row per item with the more popular members
-  beside it, and not as one row per pair.
-* A pair that is in ``s`` baskets is still in one after any ``s - 1`` are left out. So each
-  item defers its widest baskets, fewer than ``s``, and only the pairs that can still reach
-  ``s`` are looked up in those. The widest basket of all is never paired up at all.
-* What is left of a wide basket is paired up in slices, by many tasks.
+Pairs are the costly level of mining: a basket of ``w`` members holds ``w * (w - 1) / 2`` of
+them, and nearly all are infrequent. So ordinary baskets, whose width is bounded, are shuffled as
+stripes: one row per item, with the more popular members beside it. Wide baskets are only asked
+about the few pairs that may turn out frequent.
 """
 
 from __future__ import annotations
@@ -20,21 +15,26 @@ from pyspark.sql import functions as F
 
 from pannier.operators.dictionary import MAX_WIDE_DEGREE, support_ceiling, wide_degree
 from pannier.operators.index import BasketIndex
-from pannier.operators.ranking import top_per_group
 from pannier.operators.threshold import Threshold
-from pannier.runtime import Measured, checkpoint, join_in_slices, measure, spread
+from pannier.operators.wide import add_wide_support
+from pannier.runtime import spread
 
-# The stripes of an item in fewer baskets than this are short enough to sort in one row.
+# The stripes of an item in no more baskets than this are short enough to sort in one row.
 RARE_SUPPORT = 2048
 
 
 def frequent_pairs(index: BasketIndex, threshold: Threshold) -> DataFrame:
     """The group keys, the codes ``first < second``, ``support`` and ``threshold`` of each pair."""
+    needed = threshold.column
     if index.wide is None:
-        counts = _count_packed(index, threshold.by, threshold.column)
+        counts = _count_packed(index, threshold.by, needed)
     else:
-        counts = _count_with_wide(index, threshold)
-    return counts.withColumn("threshold", threshold.column).where("support >= threshold")
+        # No more wide baskets than this hold both items, unless the degree is at its ceiling.
+        shared = F.least(wide_degree("first"), wide_degree("second"))
+        lacking = F.when(shared < MAX_WIDE_DEGREE, needed - shared)
+        counts = _count_packed(index, threshold.by, F.greatest(lacking, F.lit(1)))
+        counts = add_wide_support(index, counts, threshold)
+    return counts.withColumn("threshold", needed).where("support >= threshold")
 
 
 def count_pairs(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -80,52 +80,3 @@ def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> Data
         .agg(F.expr("count(1) + max(ahead) AS support"))
     )
     return runs.unionByName(_sum_stripes(stripes.where(~rare), by))
-
-
-def _count_with_wide(index: BasketIndex, threshold: Threshold) -> DataFrame:
-    by, needed = threshold.by, threshold.column
-    # No more wide baskets than this hold both items, unless the degree is at its ceiling.
-    shared = F.least(wide_degree("first"), wide_degree("second"))
-    needed_in_packed = F.when(shared < MAX_WIDE_DEGREE, F.greatest(needed - shared, F.lit(1)))
-    deferred_at_most = F.least(shared, needed - 1)
-
-    entries = _mark_deferred(index, threshold)
-    seen = _count_packed(index, by, needed_in_packed.otherwise(1)).unionByName(
-        _pair_up_rest(entries.frame, index.keys, by)
-    )
-    hopeful = checkpoint(_add_up(seen, by).where(F.col("support") + deferred_at_most >= needed))
-    found = _look_up_deferred(hopeful.where(deferred_at_most > 0), entries, index.keys, by)
-    return _add_up(hopeful.unionByName(found), by)
-
-
-def _mark_deferred(index: BasketIndex, threshold: Threshold) -> Measured:
-    """The members of wide baskets, each marked as ``deferred`` or not."""
-    widest_first = [F.desc("width"), *index.keys]
-    widest = top_per_group(index.wide, [*threshold.by, "code"], widest_first, MAX_WIDE_DEGREE)
-    marks = widest.select(*index.keys, "code", (F.col("place") < threshold.column).alias("deferred"))
-    marked = index.wide.join(marks.hint("merge"), [*index.keys, "code"], "left")
-    return measure(marked.fillna(False, "deferred"))
-
-
-def _pair_up_rest(entries: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per pair and wide basket that neither of its items has deferred."""
-    rest = entries.where("NOT deferred").select(*keys, "width", "code")
-    firsts, seconds = (rest.withColumnRenamed("code", name) for name in ("first", "second"))
-    met = join_in_slices(firsts, seconds, keys, "width").where("first < second")
-    return met.selectExpr(*by, "first", "second", "1L AS support")
-
-
-def _look_up_deferred(
-    pairs: DataFrame, entries: Measured, keys: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """One row per given pair and wide basket that holds it but was deferred by either item."""
-    deferred = entries.narrowed(lambda rows: rows.where("deferred").select(*keys, "code"))
-    members = entries.narrowed(lambda rows: rows.selectExpr(*keys, "code AS other", "deferred"))
-    both_ways = "stack(2, first, second, second, first) AS (code, other)"
-    return (
-        pairs.selectExpr(*by, "first", "second", both_ways)
-        .join(deferred.for_join(), [*by, "code"])
-        .join(members.for_join(), [*keys, "other"])
-        .where("code < other OR NOT deferred")
-        .selectExpr(*by, "first", "second", "1L AS support")
-    )

@@ -64,5 +64,5 @@ def _ranked_members(index: BasketIndex, key: str) -> DataFrame:
     ).selectExpr(key, "size", "size - position AS left", "code")
     if index.wide is None:
         return members
-    wide = number_rows(index.wide, [F.desc("code")], [key], "left")
+    wide = number_rows(index.wide.frame, [F.desc("code")], [key], "left")
     return members.unionByName(wide.withColumnRenamed("width", "size"))

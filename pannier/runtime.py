@@ -85,7 +85,7 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
         frame.observe(
             seen,
             F.expr("count(1) AS _rows"),
-            size_of(frame).alias("_size"),
+            _size_of(frame).alias("_size"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
     )
@@ -93,7 +93,13 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     return Measured(stored, values.pop("_rows"), values.pop("_size"), values)
 
 
-def size_of(frame: DataFrame, condition: str = "true") -> Column:
+def measure_part(frame: DataFrame, condition: str) -> tuple[Measured, Measured]:
+    """Measure ``frame`` and, in the same pass, its rows that meet a SQL condition."""
+    whole = measure(frame, rows=F.count_if(F.expr(condition)), size=_size_of(frame, condition))
+    return whole, Measured(whole.frame.where(condition), **whole.metrics)
+
+
+def _size_of(frame: DataFrame, condition: str = "true") -> Column:
     """An aggregate: the bytes taken by the rows of ``frame`` that meet a SQL condition."""
     row_size = " + ".join(_size_sql(f"`{f.name}`", f.dataType) for f in frame.schema)
     return F.expr(f"coalesce(sum(if({condition}, {row_size}, 0)), 0)")
@@ -127,7 +133,7 @@ def join_counted(
     on = list(on)
     if counts.fits_broadcast:
         return rows.join(counts.for_join(), on, how)
-    total = counts.frame.agg(F.sum(count)).first()[0]
+    total = counts.frame.agg(F.sum(count)).first()[0] or 0
     hot = measure(counts.frame.where(F.col(count) > total // HOT_KEY_DIVISOR))
     others = rows.join(hot.for_join(), on, "left_anti").join(counts.for_join(), on, how)
     return rows.join(hot.for_join(), on).unionByName(others)

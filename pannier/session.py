@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark clear its own checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Baskets are short lists, so many can be gathered in memory before sorting pays off.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # The jobs are many short stages, whose fixed costs these settings cut.
     "spark.buffer.pageSize": "4m",
     "spark.sql.codegen.cache.maxEntries": "5000",

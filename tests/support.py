@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pannier import Baskets, runtime
-from pannier.operators import dictionary, growth, index, pairs
+from pannier.operators import dictionary, growth, index, pairs, wide
 
 # IDs that trimming, unquoting, casting, case folding or UTF-16 ordering would get wrong.
 AWKWARD_IDS = [
@@ -41,8 +41,11 @@ def lower_limits(monkeypatch):
     monkeypatch.setattr(runtime, "SLICE_ROWS", 4)
     monkeypatch.setattr(dictionary, "INLINE_ITEMS", 0)
     monkeypatch.setattr(index, "WIDE_BASKET", 5)
+    monkeypatch.setattr(index, "ALWAYS_WIDE_BASKET", 6)
     monkeypatch.setattr(index, "AFFORDABLE_PAIRS", 0)
     monkeypatch.setattr(pairs, "RARE_SUPPORT", 20)
+    monkeypatch.setattr(wide, "MAX_SORTED_DEGREE", 25)
+    monkeypatch.setattr(wide, "SIGNATURE_WORDS", 2)
     monkeypatch.setattr(growth, "SMALL_BRANCH_CELLS", 200)
 
 

@@ -1,7 +1,5 @@
 """The miner against brute force, on every path that it can take."""
 
-from itertools import combinations
-
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,9 +7,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from pannier import Baskets, frequent_itemsets, mine, mine_groups, mine_pairs
-from pannier.operators import growth, pairs
+from pannier.operators import growth, wide
 from pannier.operators.index import index_baskets
-from pannier.operators.threshold import Threshold
 from tests.support import (
     AWKWARD_IDS,
     as_baskets,
@@ -20,6 +17,7 @@ from tests.support import (
     frequent_sets,
     random_sets,
     rows_of,
+    stop,
     supports_of,
 )
 
@@ -33,7 +31,7 @@ def test_mining_equals_brute_force(spark, either_scale, build):
 
 
 @pytest.mark.parametrize("min_support", [1, 2, 16, 17, 40])
-def test_pairs_are_exact_however_many_wide_baskets_are_deferred(spark, at_scale, min_support):
+def test_pairs_are_exact_when_most_baskets_are_wide(spark, at_scale, min_support):
     sets = random_sets(seed=2, count=200, n_items=40, widest=16)
     expected = frequent_sets(sets, min_support, max_size=2)
     found = mine_pairs(as_baskets(spark, sets), min_support).collect()
@@ -70,7 +68,7 @@ def test_a_branch_with_more_partners_than_mask_bits(spark):
     assert supports_of(mine(as_list_baskets(spark, sets), 2)) == frequent_sets(sets, 2)
 
 
-def test_a_basket_with_a_third_of_all_rows_is_never_paired_up(spark):
+def test_a_basket_with_a_third_of_all_rows_is_never_paired_up(spark, monkeypatch):
     n_items = 30_000
     entries = spark.range(n_items).selectExpr(
         "explode(array(-1L, id div 2, (id + 1) div 2 + 1000000)) AS basket_id", "id AS item"
@@ -78,7 +76,8 @@ def test_a_basket_with_a_third_of_all_rows_is_never_paired_up(spark):
     baskets = Baskets.from_pairs(entries)
     index = index_baskets(baskets, 2)
     assert index.packed.agg(F.max(F.size("members"))).first()[0] == 2
-    assert pairs._mark_deferred(index, Threshold(2)).frame.where("NOT deferred").isEmpty()
+    assert index.wide.rows == n_items
+    monkeypatch.setattr(wide, "join_in_slices", stop)
     sizes = rows_of(mine(baskets, 2).groupBy("k", "support").count())
     assert set(sizes) == {(1, 3, n_items), (2, 2, n_items - 1)}
 
