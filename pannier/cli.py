@@ -24,14 +24,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{parser.prog}: error: {reason}\n")
 
 
+def _request(args: argparse.Namespace) -> MiningRequest:
+    return MiningRequest(
+        args.case, args.support, args.max_size, args.method, args.chunks, args.budget
+    )
+
+
 def _report(args: argparse.Namespace) -> None:
-    request = MiningRequest(args.case, args.support, args.max_size, "son", args.chunks)
+    request = _request(args)
     report_on_pair_files(get_session(), args.input, args.output, request, args.name)
     print(f"{args.output}/{args.name}")
 
 
 def _mine(args: argparse.Namespace) -> None:
-    request = MiningRequest(args.case, args.support, args.max_size, args.method, args.chunks)
+    request = _request(args)
     result = run_mining(get_session(), args.input, args.output, request, args.format)
     print(f"{result.itemsets.count()} itemsets in {args.output}/itemsets")
 
@@ -66,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--support", type=int, required=True, help="baskets that must hold a set")
     request.add_argument("--max-size", type=int, help="the largest size of set; all by default")
     request.add_argument("--chunks", type=int, default=2, help="chunks of a two-pass run")
+    request.add_argument("--budget", type=int, help="refuse if more sets than this are expected")
 
     parser = argparse.ArgumentParser(prog="pannier", description="Find what occurs together.")
     commands = parser.add_subparsers(required=True)
@@ -74,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         "report", parents=[places, request], help="turn pair files into the text report"
     )
     report.add_argument("--name", default=REPORT_NAME, help="the report's file name")
-    report.set_defaults(command=_report)
+    report.set_defaults(command=_report, method="son")
 
     mine = commands.add_parser(
         "mine", parents=[places, request], help="turn a Parquet table of pairs into itemsets"

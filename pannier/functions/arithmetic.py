@@ -33,7 +33,8 @@ def ratio_at_least(part: Column | str, whole: Column | str, bound: Fraction) ->
 
 def ceil_share(whole: str, share: Fraction) -> Column:
     """The smallest integer that is at least ``share`` of the SQL expression ``whole``."""
-    return F.expr(f"(({whole}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator}")
+    numerator, denominator = share.as_integer_ratio()
+    return F.expr(f"(({whole}) * {numerator}L + {denominator - 1}) div {denominator}")
 
 
 def require_count(name: str, value: object) -> int:

@@ -15,6 +15,7 @@ from pannier.functions.arithmetic import require_count
 from pannier.operators.baskets import Baskets, orient_pairs, require_case
 from pannier.operators.chunks import counted_candidates, split_into_chunks
 from pannier.operators.containment import filter_support
+from pannier.operators.estimates import forecast_itemset_counts
 from pannier.operators.mining import mine
 from pannier.runtime import concurrently, literal_rows, union_all
 from pannier.sources.itemset_tables import read_itemsets, require_format, write_itemsets
@@ -39,6 +40,8 @@ class MiningRequest:
         max_size: The largest size of set wanted, or ``None`` for all.
         method: ``"growth"`` counts over all baskets at once. ``"son"`` finds candidates in
             ``n_chunks`` chunks and then counts those. The results are the same.
+        budget: If given, the run is refused where a forecast, made without regard to
+            ``max_size``, expects more sets than this. Results are never cut short.
     """
 
     case: int
@@ -46,6 +49,7 @@ class MiningRequest:
     max_size: int | None = None
     method: str = "growth"
     n_chunks: int = 2
+    budget: int | None = None
 
     def __post_init__(self) -> None:
         require_case(self.case)
@@ -53,11 +57,25 @@ class MiningRequest:
         require_count("n_chunks", self.n_chunks)
         if self.max_size is not None:
             require_count("max_size", self.max_size)
+        if self.budget is not None:
+            require_count("budget", self.budget)
         if self.method not in METHODS:
             raise ValueError(f"method must be one of {', '.join(METHODS)}, not {self.method!r}")
 
+    def check_budget(self, baskets: Baskets) -> None:
+        """Raise a ``ValueError`` if these baskets have more frequent sets than the budget."""
+        if self.budget is None:
+            return
+        expected = forecast_itemset_counts(baskets, [self.support]).first().est_itemsets
+        if expected > self.budget:
+            raise ValueError(
+                f"support {self.support} would give about {expected:,} sets, "
+                f"over the budget of {self.budget:,}"
+            )
+
     def mine(self, baskets: Baskets) -> DataFrame:
         """The requested sets among baskets that already face the right way."""
+        self.check_budget(baskets)
         if self.method == "growth":
             return mine(baskets, self.support, self.max_size)
         chunks = split_into_chunks(baskets, self.support, self.n_chunks)

@@ -34,6 +34,7 @@ def report_on_pair_files(
     """
     pairs = quarantine_and_parse(spark, source, folder)
     baskets = Baskets.from_pairs(orient_pairs(pairs, request.case))
+    request.check_budget(baskets)
     number = last_code_point(*baskets.keys)
     chunks = split_into_chunks(baskets, request.support, request.n_chunks, number)
     return publish_report(chunks, folder, name, request.max_size)

@@ -50,7 +50,8 @@ class RestartableRun:
             content = {"table": table, "schema": rows.schema.toDDL(), **self.parameters}
             self.folder.publish_text(record, json.dumps(content))
         done = json.loads(self.folder.read_text(record))
-        return self.folder.spark.read.schema(done["schema"]).parquet(self.folder.path(done["table"]))
+        reader = self.folder.spark.read.schema(done["schema"])
+        return reader.parquet(self.folder.path(done["table"]))
 
 
 def _checksums(chunks: Chunks) -> dict[str, int]:

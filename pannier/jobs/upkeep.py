@@ -67,7 +67,9 @@ class FrequentSetTable:
     ) -> None:
         self.threshold = Threshold(min_support)
         self.max_size = max_size
-        self.store = TableStore(spark, folder, self.TABLES, min_support=min_support, max_size=max_size)
+        self.store = TableStore(
+            spark, folder, self.TABLES, min_support=min_support, max_size=max_size
+        )
 
     def baskets(self) -> Baskets:
         """The current baskets."""
@@ -90,7 +92,8 @@ class FrequentSetTable:
         else:
             entries = stored.unionByName(new)
             grown = measure(new.select("user_id").distinct())
-            in_play = entries.join(grown.for_join(), "user_id", "left_semi").select("item").distinct()
+            in_grown = entries.join(grown.for_join(), "user_id", "left_semi")
+            in_play = in_grown.select("item").distinct()
             index = index_baskets(Baskets(entries), self.threshold.lowest, only=in_play)
         found = index.items.decode(mine_codes(index, self.threshold, self.max_size))
         changed = found.join(self.itemsets(), ["itemset", "support"], "left_anti")
@@ -121,7 +124,8 @@ class FrequentSetTable:
 
     def _affected_entries(self, erasures: DataFrame) -> DataFrame:
         """All stored members of the users named, with those to forget marked ``deleted``."""
-        users = measure(erasures.groupBy("user_id").agg(F.expr("any(business_id IS NULL) AS whole")))
+        whole = F.expr("any(business_id IS NULL) AS whole")
+        users = measure(erasures.groupBy("user_id").agg(whole))
         named = measure(orient_pairs(erasures).distinct().selectExpr("*", "true AS named"))
         return (
             self.store.read("baskets")

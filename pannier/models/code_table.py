@@ -112,9 +112,10 @@ def _best_merges(
     )
     merges, taken = [], set()
     for merge in ranked:
-        if merge.gain >= BATCH_GAIN_SHARE * ranked[0].gain and not {merge.first, merge.second} & taken:
+        parts = {merge.first, merge.second}
+        if merge.gain >= BATCH_GAIN_SHARE * ranked[0].gain and parts.isdisjoint(taken):
             merges.append(merge)
-            taken |= {merge.first, merge.second}
+            taken |= parts
     return merges
 
 

@@ -34,7 +34,7 @@ class NeighborModel:
 
     Attributes:
         neighbors: The ``score`` that an ``item`` in a basket gives to an ``other``.
-        popularity: Every known item as ``other``, with its base ``score``, ``rank`` and ``support``.
+        popularity: Each known item as ``other``, with a base ``score``, ``rank`` and ``support``.
     """
 
     neighbors: DataFrame
@@ -42,9 +42,10 @@ class NeighborModel:
 
     @classmethod
     def train(cls, baskets: Baskets, sharpness: int = 1) -> NeighborModel:
-        """Learn each vote as the chance of the other item given the item, to the power ``sharpness``.
+        """Learn each vote as a power of the chance that the other item accompanies the item.
 
-        A higher power lets one strong tie outweigh several weak ones, which suits dense baskets.
+        A higher power, the ``sharpness``, lets one strong tie outweigh several weak ones, which
+        suits dense baskets.
         """
 
         def neighbors() -> DataFrame:
@@ -77,7 +78,7 @@ class NeighborModel:
         return cls(**tables)
 
     def suggest(self, baskets: Baskets, limit: int) -> DataFrame:
-        """The keys of each basket with a ``place`` and ``item`` for its ``limit`` best missing items.
+        """Each basket's ``limit`` best missing items: its keys, ``place`` and ``item``.
 
         A basket gets fewer only if it holds nearly every item that the model knows.
         """

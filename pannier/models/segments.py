@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.sql import DataFrame
 
 from pannier.operators.baskets import Baskets
 from pannier.runtime import checkpoint
@@ -26,9 +25,11 @@ class SegmentModel:
     def train(cls, baskets: Baskets, n_segments: int) -> SegmentModel:
         """Learn up to ``n_segments`` segments. Without any baskets there is just segment 0."""
         if not baskets.count():
-            return cls(PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")]))
+            constant = SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")
+            return cls(PipelineModel([constant]))
         lists = baskets.lists()
-        vectorizer = CountVectorizer(inputCol="members", outputCol="features", binary=True).fit(lists)
+        counter = CountVectorizer(inputCol="members", outputCol="features", binary=True)
+        vectorizer = counter.fit(lists)
         vectors = checkpoint(vectorizer.transform(lists).select("features"))
         learner = KMeans(k=n_segments, predictionCol="segment", maxIter=MAX_ITERATIONS, seed=SEED)
         return cls(PipelineModel([vectorizer, learner.fit(vectors)]))
@@ -42,7 +43,7 @@ class SegmentModel:
         """Read a stored model."""
         return cls(PipelineModel.load(folder))
 
-    def assign(self, baskets: Baskets) -> DataFrame:
-        """The keys of each basket with its ``n_members`` and nearest ``segment``, from 0."""
+    def assign(self, baskets: Baskets) -> Baskets:
+        """The baskets with the further key ``segment``: the number, from 0, of the nearest one."""
         assigned = self.stages.transform(baskets.lists())
-        return assigned.selectExpr(*baskets.keys, "size(members) AS n_members", "segment")
+        return Baskets(checkpoint(assigned.select(*baskets.keys, "segment", "members")))

@@ -1,4 +1,4 @@
-"""How strongly items attract or avoid each other, judged against their own popularity."""
+"""How strongly items attract or avoid each other, measured against their own popularity."""
 
 from __future__ import annotations
 
@@ -40,12 +40,13 @@ def cohesive_itemsets(baskets: Baskets, min_support: int, min_cohesion: Fraction
     """
     index = index_baskets(baskets, min_support)
     cohesive = ratio_at_least("support", F.array_max("item_supports"), min_cohesion)
-    pairs = frequent_pairs(index, Threshold(min_support)).selectExpr("*", "array(first, second) AS codes")
     # No set below this share of its rarest member's support is cohesive.
+    least_cohesive = ceil_share("item_supports[0]", min_cohesion)
+    pairs = frequent_pairs(index, Threshold(min_support))
     pairs = (
-        index.items.with_item_supports(pairs)
+        index.items.with_item_supports(pairs.selectExpr("*", "array(first, second) AS codes"))
         .where(cohesive)
-        .withColumn("threshold", F.greatest("threshold", ceil_share("item_supports[0]", min_cohesion)))
+        .withColumn("threshold", F.greatest("threshold", least_cohesive))
         .drop("codes", "item_supports")
     )
     sets = index.items.with_item_supports(grow(index, pairs)).where(cohesive)

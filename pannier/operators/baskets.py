@@ -58,8 +58,7 @@ class Baskets:
 
         Rows with the same keys must be copies of each other, and count once.
         """
-        keys = [name for name in rows.columns if name != "members"]
-        distinct = without_nulls(rows).where(has_members("members")).repartition(*keys).distinct()
+        distinct = without_nulls(rows).where(has_members("members")).distinct()
         stored = measure(distinct.withColumn("members", distinct_members("members")))
         return cls(stored.frame, stored.rows)
 

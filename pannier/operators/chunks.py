@@ -86,7 +86,7 @@ def chunk_thresholds(chunks: Chunks) -> DataFrame:
 
 
 def chunk_support(chunks: Chunks, itemsets: DataFrame) -> DataFrame:
-    """Every given set's ``support`` in every chunk, zeros included, and whether it ``qualifies``."""
+    """Each given set's ``support`` in each chunk, zeros included, and whether it ``qualifies``."""
     itemsets = checkpoint(distinct_itemsets(itemsets))
     counts = support_by_group(chunks.baskets, itemsets, ["chunk"])
     each_chunk = F.explode(F.lit(list(chunks.sizes)).cast("array<int>")).alias("chunk")

@@ -64,14 +64,15 @@ def covering_itemsets(baskets: Baskets, min_support: int, limit: int) -> DataFra
 def _gains_after(
     index: BasketIndex, candidates: Measured, pick: list[int], earlier: Sequence[list[int]]
 ) -> DataFrame:
-    """Take from each gain what ``pick`` newly covers. Only its baskets and overlapping sets meet."""
+    """Take from each gain what ``pick`` newly covers, looking only at the baskets that hold it."""
     fresh = F.lit(pick)
     for codes in earlier:
         if set(codes) & set(pick):
             fresh = F.array_except(fresh, F.when(_holds(codes), F.lit(codes)).otherwise(F.array()))
-    touched = index.lists().where(_holds(pick)).select(fresh.alias("fresh"), "members")
+    holders = index.lists().where(_holds(pick)).select(fresh.alias("fresh"), "members")
+    touched = BasketIndex(["fresh"], index.items, holders, wide=None)
     overlapping = candidates.narrowed(lambda t: t.where(F.arrays_overlap("codes", F.lit(pick))))
-    losses = match_codes(BasketIndex(["fresh"], index.items, touched, None), overlapping, shortest=2)
+    losses = match_codes(touched, overlapping, shortest=2)
     return (
         losses.selectExpr("itemset", "codes", "-size(array_intersect(codes, fresh)) AS gain")
         .unionByName(candidates.frame)

@@ -28,7 +28,8 @@ MAX_WALKS = 64
 _WALK = """
     aggregate(
         sequence(2, size(partners)),
-        named_struct('options', options, 'tails', tails, 'sets', double(size(options)), 'total', 0D),
+        named_struct(
+            'options', options, 'tails', tails, 'sets', double(size(options)), 'total', 0D),
         (at, depth) -> if(size(at.options) = 0, at, transform(
             transform(
                 transform(
@@ -39,7 +40,8 @@ _WALK = """
                 next -> named_struct(
                     'options', filter(next.options, code -> min_support <= aggregate(
                         next.tails, 0L,
-                        (total, tail) -> total + if(array_contains(tail.members, code), tail.support, 0))),
+                        (total, tail) -> total
+                            + if(array_contains(tail.members, code), tail.support, 0))),
                     'tails', next.tails)),
             next -> named_struct(
                 'options', next.options,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import without_nulls
-from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part
+from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part, write_through
 
 
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
@@ -17,7 +17,8 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     neighbors of the nodes that it removes.
     """
     pairs = checkpoint(without_nulls(pairs.select("left", "right")).distinct())
-    arcs = pairs.selectExpr("stack(2, true, left, right, false, right, left) AS (is_left, node, other)")
+    both_ways = "stack(2, true, left, right, false, right, left) AS (is_left, node, other)"
+    arcs = pairs.selectExpr(both_ways)
     degrees = arcs.groupBy("is_left", "node").agg(F.expr("count(1) AS degree"))
     is_weak = f"degree < {min_degree}"
     while True:
@@ -55,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.selectExpr("greatest(first, second) AS node", "least(first, second) AS other")
     while True:
-        edges = checkpoint(edges.where("node != other").distinct())
+        edges = write_through(edges.where("node != other").distinct())
         arcs = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         nodes = _neighborhoods(arcs)
         if not nodes.metrics["unsettled"]:

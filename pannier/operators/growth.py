@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pannier.functions.itemsets import members_at
 from pannier.operators.index import BasketIndex
 from pannier.operators.pairs import count_pairs
-from pannier.runtime import Measured, checkpoint, measure, spread, union_all
+from pannier.runtime import Measured, measure, spread, union_all, write_through
 
 # A branch is small if its partners times its possible distinct tails do not exceed this.
 SMALL_BRANCH_CELLS = 500_000
@@ -66,8 +66,9 @@ class Step:
     Attributes:
         size: The size of the sets that it counted.
         itemsets: Those sets: the group keys, ``codes`` and ``support``.
-        small_branches: One row per branch that needs no further step: the group keys, ``prefix``,
-            ``partners``, their ``supports``, ``threshold`` and ``tails``. ``None`` if there is none.
+        small_branches: One row per branch that needs no further step: the group keys,
+            ``prefix``, ``partners``, their ``supports``, ``threshold`` and ``tails``.
+            ``None`` if there is no such branch.
         most_partners: The most partners that one of the small branches has.
     """
 
@@ -123,7 +124,7 @@ def descend(
             tails = tails.unionByName(_wide_tails(index, forks, by))
         tails = _merge_equal(tails)
         if n_large:
-            tails = checkpoint(tails)
+            tails = write_through(tails)
 
         small = _gather_small(tails, forks, by) if most_partners > 1 else None
         yield Step(size, _itemsets_of(branches.frame, by), small, most_partners)

@@ -90,7 +90,8 @@ def all_pair_supports(index: BasketIndex) -> DataFrame:
     Meant for an index of the items in a fixed share of the baskets, whose number does not
     grow with the data.
     """
-    seen = frequent_pairs(index, Threshold(1)).selectExpr("array(first, second) AS codes", "support")
+    pairs = frequent_pairs(index, Threshold(1))
+    seen = pairs.selectExpr("array(first, second) AS codes", "support")
     singles = index.items.table.frame.selectExpr("array(code) AS codes")
     return with_zeros(seen, _sibling_unions(singles))
 

@@ -43,10 +43,11 @@ def count_pairs(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _stripes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    stripe = "slice(members, position + 2, size(members)) AS stripe"
     return (
         rows.selectExpr(*by, "support", "members", "posexplode(members) AS (position, first)")
         .where("position + 1 < size(members)")
-        .selectExpr(*by, "first", "slice(members, position + 2, size(members)) AS stripe", "support")
+        .selectExpr(*by, "first", stripe, "support")
     )
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.arithmetic import ratio_at_least
+from pannier.functions.arithmetic import product, ratio_at_least
 from pannier.functions.itemsets import members_at
 from pannier.operators.baskets import Baskets
 from pannier.operators.containment import match_codes
@@ -19,7 +19,7 @@ from pannier.runtime import Measured, measure, spread
 
 
 def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: Fraction) -> DataFrame:
-    """Every split of a frequent set into ``antecedent`` and ``consequent`` that is confident enough.
+    """Every confident split of a frequent set into ``antecedent`` and ``consequent``.
 
     ``frequent`` must hold all frequent sets. Each rule has the whole set's ``support``, its
     ``confidence`` and its ``lift``.
@@ -44,6 +44,41 @@ def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: Fract
     )
 
 
+def productive_rules(
+    frequent: DataFrame, n_baskets: int, min_confidence: Fraction, min_improvement: Fraction
+) -> DataFrame:
+    """The confident rules for one ``item`` that need every member of their ``antecedent``.
+
+    A rule's ``improvement`` is how far its ``confidence`` exceeds that of the best rule with part
+    of its antecedent, the empty part included (Bayardo, Agrawal and Gunopulos, 1999).
+    """
+    sets = measure(frequent.select("itemset", "support"))
+    rules = measure(
+        sets.frame.selectExpr("*", "explode(itemset) AS item")
+        .selectExpr("array_remove(itemset, item) AS antecedent", "item", "support")
+        .join(_as_side(sets, "antecedent"), "antecedent", "left")
+        .fillna(n_baskets, "antecedent_support")
+    )
+    simpler = rules.narrowed(lambda frame: frame.toDF("part", "item", "hits", "part_support"))
+    each_part = "explode(sequence(0L, shiftleft(1L, size(antecedent)) - 2)) AS mask"
+    gain = product("support", "part_support") - product("hits", "antecedent_support")
+    improves = ratio_at_least(gain, product("antecedent_support", "part_support"), min_improvement)
+    return (
+        spread(rules.frame.where("size(antecedent) > 0"), "antecedent", "item")
+        .where(ratio_at_least("support", "antecedent_support", min_confidence))
+        .selectExpr("*", each_part, "support / antecedent_support AS confidence")
+        .withColumn("part", members_at("antecedent", "mask"))
+        .join(simpler.for_join(), ["part", "item"])
+        .groupBy("antecedent", "item", "support", "confidence")
+        .agg(
+            F.expr("confidence - max(hits / part_support) AS improvement"),
+            F.every(improves).alias("productive"),
+        )
+        .where("productive")
+        .drop("productive")
+    )
+
+
 def recommend_by_rules(
     baskets: Baskets, min_support: int, min_confidence: Fraction, limit: int
 ) -> DataFrame:

@@ -68,6 +68,7 @@ def emerging_itemsets(baskets: Baskets, divisor: int, at_least: int, factor: int
     sizes = {False: 0, True: 0} | dict(baskets.sizes().groupBy("later").count().collect())
     needed = {later: one_in(size, divisor, at_least) for later, size in sizes.items()}
     threshold = Threshold.listed("later", needed)
+    # Without baskets in both periods there is nothing to compare.
     index = index_baskets(baskets.where(F.lit(all(sizes.values()))), threshold.lowest)
     candidates = mine_codes(index, threshold).select("codes").distinct()
     supports = (

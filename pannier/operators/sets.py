@@ -62,7 +62,7 @@ def group_by_size(itemsets: DataFrame, page_size: int | None = None) -> DataFram
 
 
 def flatten_levels(levels: DataFrame) -> DataFrame:
-    """One row per inner list of ``itemsets``: ``itemset``, its real ``k`` and the ``declared_k``."""
+    """One row per inner list of ``itemsets``: ``itemset``, its real ``k`` and ``declared_k``."""
     rows = levels.withColumnRenamed("k", "declared_k").withColumn("itemset", F.explode("itemsets"))
     return canonical_itemsets(rows.drop("itemsets"))
 

@@ -33,7 +33,9 @@ SIZE_CLASSES_PER_DOUBLING = 8
 _DEPENDENCE_FACTOR = math.log(10**12) + 1
 
 
-def significant_itemsets(baskets: Baskets, min_support: int, false_discovery_rate: float) -> DataFrame:
+def significant_itemsets(
+    baskets: Baskets, min_support: int, false_discovery_rate: float
+) -> DataFrame:
     """The frequent sets of two or more items that are more common than chance allows.
 
     Returns ``itemset``, ``k``, ``support``, the ``expected`` support and ``log10_p``.

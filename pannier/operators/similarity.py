@@ -34,8 +34,9 @@ def similar_baskets(baskets: Baskets, min_jaccard: Fraction, min_size: int = 1)
         renamed = leading.toDF(side, f"{side}_size", f"{side}_left", "code")
         return renamed.withColumn("holders", support_ceiling("code"))
 
+    smaller, larger = rarest("small", 2 * overlap), rarest("large", min_jaccard)
     candidates = (
-        join_in_slices(rarest("small", 2 * overlap), rarest("large", min_jaccard), ["code"], "holders")
+        join_in_slices(smaller, larger, ["code"], "holders")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.least("small_left", "large_left") >= needed)
         .select("small", "small_size", "large", "large_size")

@@ -39,10 +39,15 @@ def generalized_itemsets(
     above = ancestors(categories)
     own = without_nulls(item_categories.select("item", "category"))
     inherited = own.join(above.for_join(), "category").selectExpr("item", "ancestor AS category")
-    labels = measure(own.unionByName(inherited))
-    labelled = baskets.entries().join(labels.for_join(), "item")
-    lifted = Baskets.from_labels(labelled.selectExpr(*baskets.keys, "category AS item"))
-    index = index_baskets(lifted, min_support)
+    lineage = F.expr("sort_array(collect_set(category)) AS lineage")
+    lineages = measure(own.unionByName(inherited).groupBy("item").agg(lineage))
+    lifted = (
+        baskets.entries()
+        .join(lineages.for_join(), "item")
+        .groupBy(*baskets.keys)
+        .agg(F.expr("array_distinct(flatten(collect_set(lineage))) AS members"))
+    )
+    index = index_baskets(Baskets(checkpoint(lifted)), min_support)
 
     lineal = above.frame.selectExpr("array(category, ancestor) AS itemset")
     related = measure(index.items.encode(lineal).selectExpr("codes AS related"))

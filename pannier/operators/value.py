@@ -23,7 +23,8 @@ def high_value_itemsets(lines: DataFrame, divisor: int) -> DataFrame:
     and ``value``.
 
     A set can earn more than its subsets, so its value cannot prune the search. What can is its
-    value plus that of all later items in its baskets, which no extension exceeds (Liu and Qu, 2012).
+    value plus that of all later items in its baskets, which no extension exceeds
+    (Liu and Qu, 2012).
     """
     keys = [name for name in lines.columns if name not in ("item", "value")]
     baskets = measure(

@@ -81,7 +81,8 @@ OUTING_SETS = f"""
     WITH outings AS (
         SELECT DISTINCT business_id AS item, struct_pack(
             user_id,
-            outing := count(*) FILTER (pause > 4 * 3600 * 1e6) OVER (PARTITION BY user_id ORDER BY micros)
+            outing := count(*) FILTER (pause > 4 * 3600 * 1e6)
+                      OVER (PARTITION BY user_id ORDER BY micros)
         ) AS basket
         FROM (SELECT *, micros - lag(micros) OVER (PARTITION BY user_id ORDER BY micros) AS pause
               FROM {_TIMED_VISITS})

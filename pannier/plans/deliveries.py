@@ -52,7 +52,8 @@ def mining_entry_point(
     requests: Mapping[int, Mapping[str, Any]] = REQUESTS,
 ) -> DataFrame:
     """Work off a queue of mining requests over the visits, and summarize the outcome of each."""
-    return run_requests(spark, table_path(data_dir, "visits"), output_folder(spark, output), requests)
+    source = table_path(data_dir, "visits")
+    return run_requests(spark, source, output_folder(spark, output), requests)
 
 
 def mining_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ SUBSET_SIZE = 3
 
 def baskets_containing_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users behind each watched set: those who have visited all its businesses."""
-    return containment_join(user_baskets(spark, data_dir), listed_sets(spark, data_dir, "watch_sets"))
+    watched = listed_sets(spark, data_dir, "watch_sets")
+    return containment_join(user_baskets(spark, data_dir), watched)
 
 
 def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def canonical_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched sets and the handed-in candidates as one list, numbered in report order."""
     watched = listed_sets(spark, data_dir, "watch_sets").select("itemset")
-    handed_in = read_table(spark, data_dir, "level_lists").selectExpr("explode(itemsets) AS itemset")
+    levels = read_table(spark, data_dir, "level_lists")
+    handed_in = levels.selectExpr("explode(itemsets) AS itemset")
     merged = sets.distinct_itemsets(watched.unionByName(handed_in))
     return sets.order_itemsets(merged).select("place", "itemset", "k")
 

@@ -90,7 +90,7 @@ def locally_frequent(chunks: str) -> str:
 def tidied(rows: str) -> str:
     """The rows whose ``members`` are not all null, with the ``itemset`` and ``k`` of those."""
     return f"""(
-        SELECT *, list_sort(list_distinct(members)) AS itemset, len(list_distinct(members))::INT AS k
+        SELECT *, list_sort(list_distinct(members)) AS itemset, len(itemset)::INT AS k
         FROM {rows} WHERE len(list_distinct(members)) > 0
     )"""
 
@@ -99,7 +99,7 @@ def containing(itemsets: str, entries: str) -> str:
     """Each distinct ``itemset`` with every ``basket`` that holds it."""
     return f"""(
         SELECT itemset, basket
-        FROM (SELECT itemset, unnest(itemset) AS item FROM (SELECT DISTINCT itemset FROM {itemsets}))
+        FROM (SELECT DISTINCT itemset, unnest(itemset) AS item FROM {itemsets})
         JOIN {entries} USING (item) GROUP BY itemset, basket HAVING count(*) = len(itemset)
     )"""
 

@@ -14,6 +14,7 @@ from pannier.models.fake_accounts import FakeAccountModel, account_features
 from pannier.models.neighbors import NeighborModel
 from pannier.models.segments import SegmentModel
 from pannier.operators.baskets import Baskets, orient_pairs
+from pannier.operators.mining import mine_groups
 from pannier.plans.inputs import MIN_SUPPORT, RECENT_FROM, statement_baskets
 from pannier.runtime import checkpoint, output_folder
 from pannier.sources.tables import read_table
@@ -57,7 +58,7 @@ def next_business_model(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def fake_account_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score every account as fake or not, holding out half of the verdicts to judge the scores."""
+    """Score every account as fake or not, holding out half of the verdicts to check the scores."""
     held_out = last_code_point("user_id") % 2 == 1
     labels = read_table(spark, data_dir, "user_labels").where(~held_out)
     features = account_features(read_table(spark, data_dir, "visits"), labels)
@@ -69,13 +70,24 @@ def fake_account_scores(spark: SparkSession, data_dir: str, output: str | None =
 
 def basket_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group the statements into six segments of similar content."""
+    sizes = _segmented_statements(spark, data_dir, output).sizes()
+    return sizes.selectExpr("basket_id", "int(n_members) AS n_members", "segment")
+
+
+def segment_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Describe each of the six segments by the sets that one in ten of its statements holds."""
+    segmented = _segmented_statements(spark, data_dir, output)
+    return mine_groups(segmented, ["segment"], divisor=10, at_least=MIN_SUPPORT)
+
+
+def _segmented_statements(spark: SparkSession, data_dir: str, output: str | None) -> Baskets:
     baskets, folder = statement_baskets(spark, data_dir), _model_folder(spark, output)
     SegmentModel.train(baskets, n_segments=6).save(folder)
     return SegmentModel.load(folder).assign(baskets)
 
 
 def compressing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A code table, with at most 100 sets beside the single chains, that describes all statements."""
+    """A code table of the single chains and up to 100 sets that describes all statements."""
     baskets = statement_baskets(spark, data_dir)
     min_usage = one_in(baskets.count(), 1000, at_least=MIN_SUPPORT)
     return learn_code_table(baskets, max_sets=100, min_usage=min_usage)

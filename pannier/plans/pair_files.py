@@ -14,7 +14,10 @@ from pannier.sources.tables import read_table
 
 
 def pair_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's headers, pairs and malformed lines, to see which a strict load accepts."""
+    """Count each file's headers, pairs and malformed lines, to see which a strict load accepts.
+
+    ``ingest_pair_files(..., strict=True)`` fails on the others, and writes no pairs.
+    """
     return validate_files(read_table(spark, data_dir, "pair_lines"))
 
 

@@ -31,6 +31,13 @@ def merged_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.son_candidates(statement_chunks(spark, data_dir))
 
 
+def false_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second pass rejects: the habits of single sites, and how far they fall short."""
+    sites = statement_chunks(spark, data_dir)
+    shortfall = f"{sites.min_support} - support AS shortfall"
+    return chunks.counted_candidates(sites).selectExpr("*", shortfall).where("shortfall > 0")
+
+
 def surviving_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chains that are still in play at each set size in each chunk."""
     survivors = chunks.surviving_items(statement_chunks(spark, data_dir))
@@ -40,4 +47,5 @@ def surviving_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_count_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many false candidates one, two and four chunks cause, to choose a number of chunks."""
     baskets = statement_baskets(spark, data_dir)
-    return chunks.compare_chunk_counts(baskets, statement_support(baskets), CHUNK_COUNTS, "basket_id")
+    support = statement_support(baskets)
+    return chunks.compare_chunk_counts(baskets, support, CHUNK_COUNTS, "basket_id")

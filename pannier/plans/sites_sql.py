@@ -10,6 +10,7 @@ from pannier.plans.inputs_sql import (
     STATEMENT_SUPPORT,
     chunked,
     containing,
+    counted,
     locally_frequent,
     tidied,
 )
@@ -40,6 +41,14 @@ MERGED_CANDIDATES = f"""
     SELECT itemset, k, count(*)::INT AS n_chunks FROM ({LOCAL_FREQUENT_ITEMSETS}) GROUP BY ALL
 """
 
+FALSE_CANDIDATES = f"""
+    WITH candidates AS MATERIALIZED (
+        SELECT itemset FROM ({MERGED_CANDIDATES}) EXCEPT SELECT itemset FROM {FREQUENT_CHAIN_SETS}
+    )
+    SELECT *, {STATEMENT_SUPPORT} - support AS shortfall
+    FROM {counted("candidates", STATEMENT_BASKETS)}
+"""
+
 SURVIVING_MEMBERS = f"""
     SELECT chunk, 0 AS k, item AS member_id FROM {STATEMENT_CHUNKS}
     UNION SELECT chunk, k, unnest(itemset) FROM ({LOCAL_FREQUENT_ITEMSETS})

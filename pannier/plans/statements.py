@@ -15,7 +15,12 @@ from pannier.operators.estimates import sampled_itemsets
 from pannier.operators.mining import mine
 from pannier.operators.sets import group_by_size
 from pannier.operators.taxonomy import generalized_itemsets
-from pannier.plans.inputs import MIN_SUPPORT, STATEMENT_DIVISOR, statement_baskets, statement_support
+from pannier.plans.inputs import (
+    MIN_SUPPORT,
+    STATEMENT_DIVISOR,
+    statement_baskets,
+    statement_support,
+)
 from pannier.sources.tables import read_table
 
 SWEEP_DIVISORS = (10, 20, 50, 100, 250)
@@ -76,6 +81,18 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.association_rules(frequent, baskets.count(), min_confidence=Fraction(1, 2))
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few confident rules that beat each of their simpler forms by five points or more."""
+    baskets = statement_baskets(spark, data_dir)
+    found = rules.productive_rules(
+        mine(baskets, statement_support(baskets)),
+        baskets.count(),
+        min_confidence=Fraction(1, 2),
+        min_improvement=Fraction(5, 100),
+    )
+    return found.withColumnRenamed("item", "consequent")
+
+
 def rival_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common chains that meet half as often as expected or less, a sign that they compete."""
     baskets = statement_baskets(spark, data_dir)

@@ -116,6 +116,23 @@ ASSOCIATION_RULES = f"""
     WHERE 2 * whole.support >= a.support
 """
 
+PRODUCTIVE_RULES = f"""
+    WITH common AS MATERIALIZED (
+        SELECT itemset, support FROM {FREQUENT_CHAIN_SETS} UNION ALL SELECT [], {N_STATEMENTS}
+    ), rules AS MATERIALIZED (
+        SELECT common.itemset AS antecedent, consequent, whole.support, common.support AS cases
+        FROM (SELECT *, unnest(itemset) AS consequent FROM common) whole
+        JOIN common ON common.itemset = list_filter(whole.itemset, lambda item: item != consequent)
+    )
+    SELECT r.antecedent, consequent, r.support, r.support / r.cases AS confidence,
+           confidence - max(s.support / s.cases) AS improvement
+    FROM rules r JOIN rules s USING (consequent)
+    WHERE 2 * r.support >= r.cases
+      AND s.antecedent != r.antecedent AND list_has_all(r.antecedent, s.antecedent)
+    GROUP BY r.antecedent, consequent, r.support, r.cases
+    HAVING bool_and(20 * (r.support * s.cases - s.support * r.cases) >= r.cases * s.cases)
+"""
+
 RIVAL_PAIRS = f"""
     WITH common AS MATERIALIZED (
         SELECT item, count(*) AS n, {N_STATEMENTS} AS total FROM {STATEMENT_BASKETS}

@@ -53,6 +53,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_through(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but by way of a Parquet table, for loops that join in every step.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, and after
+    a dozen steps the planner does little else. A table has its real size.
+    """
+    path = output_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table together with its row count and size in bytes."""
@@ -158,8 +169,9 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     Adaptive execution sizes partitions by their bytes and would leave such a step to a few
     tasks.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *by)
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return frame.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -12,8 +12,16 @@ SETTINGS = {
     # Split the partitions of hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark clear its own checkpoints once nothing refers to them.
+    # Keep checkpoints small, and let Spark clear them once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # Streams remember every ID seen, which has to spill to disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A few shuffled bytes stand for much work here, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The jobs are many short stages, whose fixed costs these settings cut.
     "spark.buffer.pageSize": "4m",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -74,6 +74,8 @@ def _lay_out(entries: DataFrame) -> tuple[DataFrame, str]:
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a delivered report, empty ones included: ``line_no`` from 1 and ``line``."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value AS line", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS at"
+        "value AS line",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS at",
     )
     return number_rows(lines, ["block", "at"], name="line_no").select("line_no", "line")

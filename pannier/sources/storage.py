@@ -63,10 +63,10 @@ class Folder:
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[Folder]:
-        """Lend a new hidden folder in which to prepare the file ``name``, then put it in place.
+        """Lend a new hidden folder in which to prepare ``name``, then put that in place.
 
-        The file takes its place by one rename, so readers never see a part of it. The hidden
-        folder is removed afterwards, also after a failure.
+        A file or folder takes its place by one rename, so readers never see a part of it. The
+        hidden folder is removed afterwards, also after a failure.
         """
         draft = Folder(self.spark, self.path(f"_draft-{uuid.uuid4().hex}"))
         try:

@@ -54,15 +54,16 @@ class BundleWindows(StreamingJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # Baskets are counted once, by week. Only the counts are copied to the windows.
-        windows = F.expr(f"explode(transform(sequence(0, {self.weeks - 1}), n -> week_start - 7 * n))")
-        windows = windows.alias("window_start")
+        starts = f"transform(sequence(0, {self.weeks - 1}), n -> week_start - 7 * n)"
+        windows = f"explode({starts}) AS window_start"
         baskets = Baskets(batch)
-        supports = support_by_group(baskets, self.itemsets, ["week_start"])
-        sizes = basket_stats(baskets, ["week_start"])
+        weekly = support_by_group(baskets, self.itemsets, ["week_start"])
+        supports = weekly.selectExpr(windows, "itemset", "support")
+        sizes = basket_stats(baskets, ["week_start"]).selectExpr(windows, "n_baskets")
         self.store.commit(
             version,
-            supports=self.store.added_up("supports", supports.select(windows, "itemset", "support")),
-            windows=self.store.added_up("windows", sizes.select(windows, "n_baskets")),
+            supports=self.store.added_up("supports", supports),
+            windows=self.store.added_up("windows", sizes),
         )
 
     def result(self) -> DataFrame:
@@ -132,7 +133,8 @@ class HeavyPairs(StreamingJob):
         super().__init__(TableStore(spark, folder, self.TABLES, error=str(error)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_members("members")).select(distinct_members("members").alias("members"))
+        members = distinct_members("members").alias("members")
+        return stream.where(has_members("members")).select(members)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         baskets = Baskets(batch.withColumn("row_id", F.monotonically_increasing_id()))

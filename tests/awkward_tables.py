@@ -21,7 +21,8 @@ ITEMS = [*AWKWARD_IDS, *(f"i{n}" for n in range(23))]
 def write_tables(spark, folder, tables):
     """Write every standard table into a data folder; those not given are empty."""
     for name, schema in SCHEMAS.items():
-        frame(spark, tables.get(name, []), schema).coalesce(2).write.parquet(table_path(folder, name))
+        rows = frame(spark, tables.get(name, []), schema)
+        rows.coalesce(2).write.parquet(table_path(folder, name))
     return str(folder)
 
 
@@ -42,7 +43,9 @@ def awkward_tables():
                 + [visit[1:3] for visit in rng.sample(visits, 12)]
             )
         ],
-        "user_labels": [(user, rng.choice([True, False, False, None])) for user in [*USERS, "gone"]],
+        "user_labels": [
+            (user, rng.choice([True, False, False, None])) for user in [*USERS, "gone"]
+        ],
         "watch_sets": list(enumerate(_untidy_lists(rng, 40))),
         "bundles": list(enumerate(_untidy_lists(rng, 15))),
         "level_lists": [(n % 3, n % 4, _untidy_lists(rng, 6)) for n in range(6)] * 2
@@ -94,7 +97,8 @@ def _pair_lines(rng, visits):
     lines += ["", " ", ",", ",,", "no comma", "1;2", '"a,b",c', "a\u2028b,\tc"]
     rng.shuffle(lines)
     numbered = [(min(number % 7, 4) - 1, number + 1, line) for number, line in enumerate(lines)]
-    return [*numbered, (8, 1, "user_id,business_id"), (9, 1, "\ufeffuser_id,business_id"), (10, 1, "")]
+    one_liners = ["user_id,business_id", "\ufeffuser_id,business_id", ""]
+    return numbered + [(file_id, 1, line) for file_id, line in enumerate(one_liners, 8)]
 
 
 def _untidy_lists(rng, count):
@@ -104,7 +108,8 @@ def _untidy_lists(rng, count):
 
 
 def _baskets(rng):
-    patterns = [["1", "a, b"], ["", "11", "2"], ["a", "a b", "o'hara"], ['"q"', "\uff5e", "\U0001f950"]]
+    patterns = [["1", "a, b"], ["", "11", "2"], ["a", "a b", "o'hara"]]
+    patterns += [['"q"', "\uff5e", "\U0001f950"]]
     rows = []
     for number in range(1200):
         members = [*rng.choice(patterns), *rng.choices([*ITEMS, None], k=2), f"rare{number % 300}"]

@@ -1,4 +1,4 @@
-"""The session, the supplied tables, and limits that make small inputs take the large-scale paths."""
+"""The session, the supplied tables, and limits that send small inputs down the large paths."""
 
 import os
 from pathlib import Path

@@ -51,10 +51,11 @@ def test_a_lenient_load_quarantines_and_a_later_one_replaces_it(spark, inbox, tm
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
-def test_every_id_survives_a_table_and_a_rewrite_leaves_no_stale_sizes(spark, tmp_path, file_format):
+def test_every_id_survives_and_a_rewrite_leaves_no_stale_sizes(spark, tmp_path, file_format):
     ids = [*AWKWARD_IDS, "a,b", "line\nbreak\r", "tab\t", "trailing ", "\\", '\\"', "\0", "#", "[]"]
     uri = str(tmp_path / "sets")
-    for rows in ([((i,), 1, 2**40) for i in ids] + [(tuple(ids), len(ids), 1)], [(("a",), 1, 1)], []):
+    awkward = [((item,), 1, 2**40) for item in ids] + [(tuple(ids), len(ids), 1)]
+    for rows in (awkward, [(("a",), 1, 1)], []):
         write_itemsets(frame(spark, rows, ITEMSETS), uri, file_format)
         stored = read_itemsets(spark, uri, file_format)
         assert rows_of(stored) == dict.fromkeys(rows, 1)
@@ -78,13 +79,14 @@ def test_a_rejected_request_reads_and_writes_nothing(spark, tmp_path, caplog):
 def test_the_command_line_leads_from_files_to_a_table_and_a_report(spark, inbox, tmp_path):
     out = ["--output", str(tmp_path)]
     cli.main(["ingest", "--input", str(inbox), *out])
-    cli.main(["mine", "--input", str(tmp_path / "pairs"), *out, "--support", "2", "--format", "csv"])
+    cli.main(["mine", "--input", str(tmp_path / "pairs"), *out, "--support=2", "--format=csv"])
     stored = read_itemsets(spark, str(tmp_path / "itemsets"), "csv")
     assert supports_of(stored) == {("a",): 2, ("b",): 2, ("a", "b"): 2}
 
     cli.main(["report", "--input", str(inbox), *out, "--case=2", "--support=2", "--chunks=1"])
     levels = "('1'),('5')\n\n('1', '5')\n\n"
-    assert (tmp_path / "report.txt").read_text() == f"Candidates:\n{levels}Frequent Itemsets:\n{levels}"
+    report = (tmp_path / "report.txt").read_text()
+    assert report == f"Candidates:\n{levels}Frequent Itemsets:\n{levels}"
 
 
 def test_the_command_line_lists_and_runs_analyses(spark, supplied_tables, tmp_path, capsys):

@@ -46,7 +46,8 @@ def test_max_size_holds_in_split_and_in_finished_branches(spark, monkeypatch, ma
     monkeypatch.setattr(growth, "SMALL_BRANCH_CELLS", 60)
     sets = random_sets(seed=3, widest=12)
     assert max(map(len, frequent_sets(sets, 3))) > max_size
-    assert supports_of(mine(as_baskets(spark, sets), 3, max_size)) == frequent_sets(sets, 3, max_size)
+    found = mine(as_baskets(spark, sets), 3, max_size)
+    assert supports_of(found) == frequent_sets(sets, 3, max_size)
 
 
 def test_branches_can_be_split_all_the_way_down(spark, monkeypatch):
@@ -132,6 +133,13 @@ def test_items_of_any_type_and_name_sort_as_text(spark):
     assert supports_of(found) == {("11",): 1, ("2",): 1, ("11", "2"): 1}
 
 
+def test_a_run_over_its_budget_is_refused_and_one_within_is_whole(spark):
+    table = frame(spark, [(user, str(n)) for user in "uv" for n in range(10)], PAIRS)
+    with pytest.raises(ValueError, match="about 1,023 sets"):
+        frequent_itemsets(table, 2, budget=1000)
+    assert frequent_itemsets(table, 2, budget=2000).count() == 1023
+
+
 def test_an_empty_result_has_the_usual_columns(spark):
     found = frequent_itemsets(frame(spark, [("u", "b")], PAIRS), 10**12)
     assert found.dtypes == [("itemset", "array<string>"), ("k", "int"), ("support", "bigint")]
@@ -148,6 +156,7 @@ def test_an_empty_result_has_the_usual_columns(spark):
         {"max_size": 0},
         {"n_chunks": 0},
         {"method": "guess"},
+        {"budget": 0},
     ],
 )
 def test_bad_arguments_are_rejected_before_the_data_is_touched(bad):

@@ -11,9 +11,9 @@ from pannier.models.code_table import learn_code_table
 from pannier.models.neighbors import NeighborModel
 from pannier.models.segments import SegmentModel
 from pannier.plans import learning
-from pannier.plans.inputs import RECENT_FROM
+from pannier.plans.inputs import RECENT_FROM, statement_baskets
 from pannier.sources.tables import read_table, table_path
-from tests.support import as_baskets, as_list_baskets, random_sets, rows_of
+from tests.support import as_baskets, as_list_baskets, frequent_sets, random_sets, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +74,9 @@ def test_next_businesses_beat_popularity(spark, data_dir):
 
 def test_suggestions_run_out_only_when_the_items_do(spark, tmp_path):
     NeighborModel.train(as_baskets(spark, ["ab", "ab", "ab", "c", "c", "d"])).save(str(tmp_path))
-    found = NeighborModel.load(spark, str(tmp_path)).suggest(as_baskets(spark, ["b", "abc", "z"]), 2)
-    assert sorted(rows_of(found)) == [(0, 1, "a"), (0, 2, "c"), (1, 1, "d"), (2, 1, "a"), (2, 2, "b")]
+    model = NeighborModel.load(spark, str(tmp_path))
+    found = rows_of(model.suggest(as_baskets(spark, ["b", "abc", "z"]), limit=2))
+    assert sorted(found) == [(0, 1, "a"), (0, 2, "c"), (1, 1, "d"), (2, 1, "a"), (2, 2, "b")]
 
 
 def test_fake_accounts_score_higher_and_held_out_verdicts_are_unused(spark, data_dir, tmp_path):
@@ -111,19 +112,36 @@ def test_segments_are_tighter_than_the_whole_and_take_new_baskets(
     assert sum(map(squared_spread, segments.values())) < 0.94 * squared_spread(members.values())
 
     new = as_baskets(spark, [segments[number][0] | {"never seen"} for number in range(6)])
-    assigned = SegmentModel.load(str(tmp_path / "model")).assign(new).collect()
-    assert all(row.segment == row.basket_id for row in assigned)
+    assigned = SegmentModel.load(str(tmp_path / "model")).assign(new)
+    assert all(row.segment == row.basket_id for row in assigned.frame.collect())
+
+
+def test_each_segment_is_mined_on_its_own(spark, supplied_tables, tmp_path):
+    small = str(supplied_tables / "sf0.001")
+    found = rows_of(learning.segment_itemsets(spark, small, str(tmp_path)))
+    model, segments = SegmentModel.load(str(tmp_path / "model")), defaultdict(list)
+    for row in model.assign(statement_baskets(spark, small)).frame.collect():
+        segments[row.segment].append(set(row.members))
+    expected = set()
+    for segment, sets in segments.items():
+        needed = max(5, math.ceil(len(sets) / 10))
+        common = {item for (item,) in frequent_sets(sets, needed, max_size=1)}
+        for itemset, count in frequent_sets([held & common for held in sets], needed).items():
+            expected.add((segment, itemset, len(itemset), count, len(sets)))
+    assert found == dict.fromkeys(expected, 1)
 
 
 def test_the_code_table_is_lossless_shorter_and_finds_planted_sets(spark, either_scale):
     planted = [("p", "q", "r", "s"), ("x", "y"), (), ()]
-    sets = [held | set(planted[n % 4]) for n, held in enumerate(random_sets(18, 400, 300, widest=3))]
+    noise = random_sets(seed=18, count=400, n_items=300, widest=3)
+    sets = [held | set(planted[n % 4]) for n, held in enumerate(noise)]
     table = learn_code_table(as_list_baskets(spark, sets), max_sets=6, min_usage=30).collect()
     counts, described = Counter(item for members in sets for item in members), Counter()
     for row in table:
         described.update(dict.fromkeys(row.itemset, row.usage))
     assert described == counts
-    assert {tuple(row.itemset): row.usage for row in table if row.k > 1} == dict.fromkeys(planted[:2], 100)
+    learned = {tuple(row.itemset): row.usage for row in table if row.k > 1}
+    assert learned == dict.fromkeys(planted[:2], 100)
 
     plain_bits = sum(count * math.log2(counts.total() / count) for count in counts.values())
     coded_bits = sum(row.usage * row.code_bits for row in table)

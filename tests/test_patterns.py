@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, repeat
 
 import pytest
 
@@ -15,7 +15,7 @@ from tests.support import as_baskets, as_list_baskets, frame, frequent_sets, ran
 
 
 def ranked(supports, limit):
-    order = sorted((-n, len(itemset), itemset) for itemset, n in supports.items() if len(itemset) > 1)
+    order = sorted((-n, len(items), items) for items, n in supports.items() if len(items) > 1)
     return [(place, itemset, k, -n) for place, (n, k, itemset) in enumerate(order[:limit], 1)]
 
 
@@ -37,17 +37,18 @@ def test_top_itemsets_do_not_list_the_subsets_of_copies_of_a_wide_basket(spark):
 def test_covering_equals_a_plain_greedy_choice(spark, either_scale, min_support, limit):
     sets = random_sets(seed=13, widest=11)
     cells = {
-        itemset: {(n, item) for n, held in enumerate(sets) if set(itemset) <= held for item in itemset}
-        for itemset in frequent_sets(sets, min_support)
-        if len(itemset) > 1
+        items: {(n, item) for n, held in enumerate(sets) if set(items) <= held for item in items}
+        for items in frequent_sets(sets, min_support)
+        if len(items) > 1
     }
     covered, expected = set(), []
     for place in range(1, min(limit, len(cells)) + 1):
-        best = min(cells, key=lambda itemset: (-len(cells[itemset] - covered), len(itemset), itemset))
+        best = min(cells, key=lambda items: (-len(cells[items] - covered), len(items), items))
         if gain := len(cells[best] - covered):
             covered |= cells[best]
             expected.append((place, best, gain, len(covered)))
-    assert sorted(rows_of(covering_itemsets(as_baskets(spark, sets), min_support, limit))) == expected
+    found = covering_itemsets(as_baskets(spark, sets), min_support, limit)
+    assert sorted(rows_of(found)) == expected
 
 
 @pytest.mark.parametrize("min_degree", [3, 9])
@@ -63,14 +64,16 @@ def test_the_core_equals_peeling_by_hand(spark, either_scale, min_degree):
 
 
 def test_long_chains_stars_and_cliques_are_each_one_component(spark):
-    shuffled = [f"s{n}" for n in range(100)]
+    shuffled, rising = [f"s{n}" for n in range(1000)], [f"r{n:05}" for n in range(20_000)]
     random.Random(15).shuffle(shuffled)
-    rising, star, clique = [f"r{n:03}" for n in range(100)], ["z", *"mnop"], ["", "a", "A", "é"]
-    links = [*pairwise(shuffled), *pairwise(rising), *combinations(clique, 2), ("a", ""), ("a", "a")]
-    links += [(star[0], leaf) for leaf in star[1:]]
-    assert rows_of(connected_components(frame(spark, links, "first string, second string"))) == {
-        (node, min(nodes), len(nodes)): 1 for nodes in (shuffled, rising, star, clique) for node in nodes
-    }
+    star, clique = ["z", *"mnop"], ["", "a", "A", "é"]
+    links = [*pairwise(shuffled), *pairwise(rising), *combinations(clique, 2)]
+    links += [("a", ""), ("a", "a"), *((star[0], leaf) for leaf in star[1:])]
+    expected = []
+    for nodes in (shuffled, rising, star, clique):
+        expected += zip(nodes, repeat(min(nodes)), repeat(len(nodes)))
+    found = connected_components(frame(spark, links, "first string, second string"))
+    assert rows_of(found) == dict.fromkeys(expected, 1)
 
 
 @pytest.mark.parametrize("bound", [Fraction(1, 3), Fraction(3, 5), Fraction(1)])

@@ -35,7 +35,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_broadcast_depends_on_bytes_and_not_on_rows(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 10_000)
     for length, join in [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")]:
-        table = measure(spark.range(3).selectExpr("id", f"array(struct(repeat('x', {length}))) AS v"))
+        payload = f"array(struct(repeat('x', {length}))) AS payload"
+        table = measure(spark.range(3).selectExpr("id", payload))
         assert table.rows == 3
         assert join in plan_of(spark.range(10).join(table.for_join(), "id"))
 
@@ -52,8 +53,8 @@ def test_joining_hot_keys_apart_changes_no_row(spark, at_scale, how):
 def test_rows_of_a_group_that_spans_tasks_are_numbered_in_order(spark):
     rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(rows, [F.desc("id")], ["key"]).withColumn("task", F.spark_partition_id())
-        found = numbered.collect()
+        numbered = number_rows(rows, [F.desc("id")], ["key"])
+        found = numbered.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.place == (1 if row.key else 2000 - row.id) for row in found)
     assert len({row.task for row in found if row.key == 0}) > 1
 
@@ -80,4 +81,4 @@ def test_mining_and_matching_need_no_python_and_no_cross_join(spark, at_scale, m
     baskets = as_baskets(spark, random_sets(seed=19))
     checkpoint(mine(baskets, 5))
     checkpoint(containment_join(baskets, as_itemsets(spark, [["1", "2"]])))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin|SinglePartition", str(plans))
+    assert not re.search("Python|Pandas|Cartesian|NestedLoopJoin|SinglePartition", str(plans))

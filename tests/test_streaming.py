@@ -32,7 +32,7 @@ def deliver(job, table, rows=None):
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_stop_near_the_commit_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, after_commit):
+def test_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, after_commit):
     def job():
         return DailySupport(spark, str(tmp_path), grace=timedelta(hours=24))
 
@@ -62,9 +62,14 @@ def test_pair_files_arrive_in_several_batches_and_bad_lines_are_quarantined(spar
     assert rows_of(job.store.read("quarantine").select("line")) == {("no comma",): 1}
     assert job.store.version > 0
 
+    resumed = UserBaskets(spark, str(tmp_path))
+    again = replay_pair_files(resumed, frame(spark, lines, SCHEMAS["pair_lines"]))
+    assert (rows_of(again), resumed.store.version) == (rows_of(baskets), job.store.version)
+
 
 def test_an_alert_is_raised_in_its_batch_and_corrected_later(spark, tmp_path):
-    job = WatchAlerts(as_itemsets(spark, [["b", "a"], ["a", "never"]]), str(tmp_path), min_support=2)
+    watched = as_itemsets(spark, [["b", "a"], ["a", "never"]])
+    job = WatchAlerts(watched, str(tmp_path), min_support=2)
 
     def alerts_after(*visits):
         deliver(job, "visits", [(0, user, item, None, january(day)) for user, item, day in visits])

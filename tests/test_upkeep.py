@@ -69,7 +69,7 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
 
 
 def test_stored_sets_equal_a_fresh_run_after_every_change_and_its_repeat(spark, tmp_path):
-    pairs = [(f"u{n}", item) for n, members in enumerate(random_sets(10)) for item in sorted(members)]
+    pairs = [(f"u{n}", item) for n, held in enumerate(random_sets(10)) for item in sorted(held)]
     table = FrequentSetTable(spark, str(tmp_path), min_support=4)
     table.add(frame(spark, [pair for n, pair in enumerate(pairs) if n % 40], PAIRS))
     for _ in range(2):
