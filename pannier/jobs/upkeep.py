@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pannier.operators.baskets import Baskets, gather_members, orient_pairs
 from pannier.operators.containment import count_codes
 from pannier.operators.index import index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.threshold import Threshold
 from pannier.runtime import checkpoint, measure
 from pannier.sources.store import Table, TableStore
@@ -95,7 +95,7 @@ class FrequentSetTable:
             in_grown = entries.join(grown.for_join(), "user_id", "left_semi")
             in_play = in_grown.select("item").distinct()
             index = index_baskets(Baskets(entries), self.threshold.lowest, only=in_play)
-        found = index.items.decode(mine_codes(index, self.threshold, self.max_size))
+        found = mine_index(index, self.threshold, self.max_size).drop("codes")
         changed = found.join(self.itemsets(), ["itemset", "support"], "left_anti")
         self.store.commit(version, baskets=new, itemsets=changed)
 

@@ -50,9 +50,8 @@ def cohesive_itemsets(baskets: Baskets, min_support: int, min_cohesion: Fraction
         .drop("codes", "item_supports")
     )
     sets = index.items.with_item_supports(grow(index, pairs)).where(cohesive)
-    return index.items.decode(
-        sets.selectExpr("codes", "support", "support / array_max(item_supports) AS cohesion")
-    )
+    cohesion = "support / array_max(item_supports) AS cohesion"
+    return sets.selectExpr("itemset", "k", "support", cohesion)
 
 
 def rival_pairs(

@@ -14,9 +14,9 @@ from pannier.runtime import checkpoint, join_counted, measure
 
 # The operators add columns of these names beside a basket's keys.
 RESERVED_NAMES = frozenset(
-    """ahead anchor branch cells chosen code codes complete confidence degree first found itemset k
-    n_members other parent partner partners place position prefix rank score second small start
-    stripe support supports tails threshold width""".split()
+    """ahead anchor apart branch cells chosen code codes complete confidence count degree entries
+    first found itemset k n_members other parent partner partners place position prefix rank score
+    second set_no small start stripe support supports tails threshold width""".split()
 )
 
 

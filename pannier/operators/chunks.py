@@ -24,7 +24,7 @@ from pannier.functions.arithmetic import ceil_div, require_count
 from pannier.operators.baskets import Baskets, basket_stats
 from pannier.operators.containment import count_codes, filter_support, support_by_group, with_zeros
 from pannier.operators.index import BasketIndex, index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.sets import distinct_itemsets, item_universe
 from pannier.operators.threshold import Threshold
 from pannier.runtime import checkpoint, union_all
@@ -104,7 +104,7 @@ def qualifying_itemsets(chunks: Chunks, itemsets: DataFrame) -> DataFrame:
 
 def local_frequent_itemsets(chunks: Chunks, max_size: int | None = None) -> DataFrame:
     """Each chunk's own frequent sets: ``chunk``, ``itemset``, ``k`` and the ``support`` there."""
-    return chunks.index.items.decode(mine_codes(chunks.index, chunks.threshold, max_size))
+    return mine_index(chunks.index, chunks.threshold, max_size).drop("codes")
 
 
 def surviving_items(chunks: Chunks) -> DataFrame:
@@ -132,8 +132,8 @@ def son_verify(baskets: Baskets, candidates: DataFrame, min_support: int) -> Dat
 
 def counted_candidates(chunks: Chunks, max_size: int | None = None) -> DataFrame:
     """Both passes over one index: every candidate with its ``support`` over all baskets."""
-    candidates = mine_codes(chunks.index, chunks.threshold, max_size).select("codes").distinct()
-    return chunks.index.items.decode(count_codes(chunks.index, candidates))
+    local = mine_index(chunks.index, chunks.threshold, max_size)
+    return count_codes(chunks.index, local.drop("chunk", "support").distinct()).drop("codes")
 
 
 def compare_chunk_counts(
@@ -145,7 +145,7 @@ def compare_chunk_counts(
     ``counts``. That division's candidates include all others, so it alone is mined and counted.
     """
     finest = split_into_chunks(baskets, min_support, math.lcm(*counts), number)
-    candidates = mine_codes(finest.index, finest.threshold).select("codes").distinct()
+    candidates = mine_index(finest.index, finest.threshold).select("codes").distinct()
     supports = checkpoint(count_codes(finest.index, candidates, ["chunk"]))
 
     def regrouped(n_chunks: int) -> DataFrame:

@@ -51,14 +51,21 @@ def with_zeros(counts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def count_codes(index: BasketIndex, sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each coded set its ``support`` in every group of baskets where it occurs."""
-    stored, support = measure(sets), F.expr("count(1) AS support")
+    numbered = measure(sets.selectExpr("*", "monotonically_increasing_id() AS set_no"))
+    # Without groups, single items were counted for the dictionary already.
+    shortest = 1 if by else 2
+    wanted = numbered.narrowed(
+        lambda t: t.where(f"size(codes) >= {shortest}").select("set_no", "codes")
+    )
+    counts = match_codes(index, wanted, shortest).groupBy(*by, "set_no").count()
+    counted = counts.join(numbered.for_join(), "set_no").selectExpr(
+        *by, *sets.columns, "count AS support"
+    )
     if by:
-        return match_codes(index, stored).groupBy(*by, *sets.columns).agg(support)
-    # Single items were counted for the dictionary.
-    counted = index.items.table.narrowed(lambda t: t.selectExpr("array(code) AS codes", "support"))
-    singles = stored.frame.where("size(codes) = 1").join(counted.for_join(), "codes")
-    longer = match_codes(index, stored.narrowed(lambda t: t.where("size(codes) > 1")), shortest=2)
-    return longer.groupBy(*sets.columns).agg(support).unionByName(singles)
+        return counted
+    items = index.items.table.narrowed(lambda t: t.select("code", "support")).for_join()
+    singles = numbered.frame.where("size(codes) = 1").join(items, F.expr("code = codes[0]"))
+    return counted.unionByName(singles.drop("set_no", "code"))
 
 
 def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFrame:

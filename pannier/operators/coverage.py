@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pannier.operators.baskets import Baskets
 from pannier.operators.containment import match_codes
 from pannier.operators.index import BasketIndex, index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.threshold import Threshold
 from pannier.runtime import Measured, literal_rows, measure
 
@@ -23,7 +23,8 @@ def typicality_scores(baskets: Baskets, min_support: int) -> DataFrame:
     """
     keys = baskets.keys
     index = index_baskets(baskets, min_support)
-    sets = measure(mine_codes(index, Threshold(min_support)), total=F.sum("support"))
+    frequent = mine_index(index, Threshold(min_support)).select("codes", "support")
+    sets = measure(frequent, total=F.sum("support"))
     held = match_codes(index, sets).selectExpr(*keys, "size(codes) AS k", "support")
     return (
         held.unionByName(baskets.sizes().selectExpr(*keys, "0 AS k", "0L AS support"))
@@ -44,7 +45,7 @@ def covering_itemsets(baskets: Baskets, min_support: int, limit: int) -> DataFra
     ``place``, ``itemset``, its ``gain`` and the total ``covered`` so far.
     """
     index = index_baskets(baskets, min_support)
-    sets = index.items.spell_out(mine_codes(index, Threshold(min_support)).where("size(codes) > 1"))
+    sets = mine_index(index, Threshold(min_support)).where("k > 1")
     gains = sets.selectExpr("itemset", "codes", "k * support AS gain")
     best = F.expr("min_by(struct(itemset, codes, gain), struct(-gain, size(codes), itemset))")
     picked, rows, covered = [], [], 0

@@ -117,14 +117,14 @@ class ItemDictionary:
         columns, at = coded.columns, coded.columns.index("codes")
         return decoded.selectExpr(*columns[:at], "itemset", "size(itemset) AS k", *columns[at:])
 
-    def describe(self, frame: DataFrame, column: str) -> DataFrame:
-        """Replace the code in ``column`` by its item, and add ``<column>_support``."""
-        labels = self.table.narrowed(
-            lambda items: items.selectExpr(
-                f"code AS {column}", "item AS _item", f"support AS {column}_support"
-            )
-        )
-        return frame.join(labels.for_join(), column).drop(column).withColumnRenamed("_item", column)
+    def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
+        """Replace the code in each given column by a struct of ``code``, ``item``, ``support``."""
+        entry = "struct(code, item, support) AS _entry"
+        entries = self.table.narrowed(lambda t: t.selectExpr("code AS _code", entry)).for_join()
+        for column in columns:
+            joined = frame.join(entries, F.expr(f"{column} = _code")).drop(column, "_code")
+            frame = joined.withColumnRenamed("_entry", column)
+        return frame
 
     def with_item_supports(self, coded: DataFrame) -> DataFrame:
         """Add to each distinct row ``item_supports``: the support of each of its ``codes``."""

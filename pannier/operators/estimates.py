@@ -109,10 +109,10 @@ def forecast_itemset_counts(baskets: Baskets, supports: Sequence[int]) -> DataFr
 
 
 def _walk(branches: DataFrame) -> DataFrame:
-    options = "filter(partners, (code, position) -> supports[position] >= min_support) AS options"
+    options = "filter(partner_codes, (code, at) -> supports[at] >= min_support) AS options"
     n_walks = f"int(least(ceil(pow(2, size(options)) / 16), {MAX_WALKS})) AS n_walks"
     return (
-        branches.selectExpr("*", options, "xxhash64(prefix) AS seed")
+        branches.selectExpr("*", options, "xxhash64(prefix.item) AS seed")
         .where("size(options) > 1")
         .selectExpr("*", n_walks)
         .selectExpr("*", "explode(sequence(1, n_walks)) AS walk")

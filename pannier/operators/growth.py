@@ -26,18 +26,19 @@ from pannier.runtime import Measured, measure, spread, union_all, write_through
 
 # A branch is small if its partners times its possible distinct tails do not exceed this.
 SMALL_BRANCH_CELLS = 500_000
-# A set of partners is held as the bits of one bigint.
-MASK_BITS = 63
+# Nor may it have more partners than this, which bounds the sets that one task has to list.
+SMALL_BRANCH_PARTNERS = 24
 # A row yields at most two to this power sets at a time, however many the branch has.
 PARTNERS_PER_FOLD = 8
 
 PairFilter = Callable[[DataFrame], DataFrame]
 
+# Within a branch, a set of partners is held as the bits of one bigint.
 _TAILS_AS_MASKS = """
     transform(tails, tail -> named_struct(
         'mask', aggregate(
             tail.members, 0L,
-            (mask, code) -> mask | shiftleft(1L, int(array_position(partners, code)) - 1)),
+            (mask, code) -> mask | shiftleft(1L, int(array_position(partner_codes, code)) - 1)),
         'support', tail.support)) AS tails
 """
 
@@ -65,9 +66,9 @@ class Step:
 
     Attributes:
         size: The size of the sets that it counted.
-        itemsets: Those sets: the group keys, ``codes`` and ``support``.
+        itemsets: Those sets: the group keys, their dictionary ``entries`` and ``support``.
         small_branches: One row per branch that needs no further step: the group keys,
-            ``prefix``, ``partners``, their ``supports``, ``threshold`` and ``tails``.
+            ``prefix``, ``partners``, ``partner_codes``, ``supports``, ``threshold`` and ``tails``.
             ``None`` if there is no such branch.
         most_partners: The most partners that one of the small branches has.
     """
@@ -85,7 +86,7 @@ def grow(
     max_size: int | None = None,
     keep: PairFilter | None = None,
 ) -> DataFrame:
-    """All frequent sets of two or more items: the group keys, sorted ``codes`` and ``support``.
+    """All frequent sets of two or more items, in the form that ``spelled_out`` gives.
 
     ``pairs`` comes from ``frequent_pairs``. ``keep`` may remove rows of ``first`` and ``second``
     that no wanted set holds together. That prunes the search, but does not remove all such sets.
@@ -95,7 +96,18 @@ def grow(
         found.append(step.itemsets)
         if step.small_branches is not None:
             found.append(_finish(step, by, max_size))
-    return union_all(found)
+    return spelled_out(union_all(found), by)
+
+
+def spelled_out(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn sets of dictionary ``entries`` into ``itemset``, ``k``, ``codes`` and ``support``."""
+    return sets.selectExpr(
+        *by,
+        "sort_array(entries.item) AS itemset",
+        "size(entries) AS k",
+        "entries.code AS codes",
+        "support",
+    )
 
 
 def descend(
@@ -104,16 +116,16 @@ def descend(
     by: Sequence[str] = (),
     max_size: int | None = None,
     keep: PairFilter | None = None,
-    max_partners: int = MASK_BITS,
+    max_partners: int = SMALL_BRANCH_PARTNERS,
 ) -> Iterator[Step]:
     """Split branches until all are small, with at most ``max_partners`` partners each."""
     rows, parent = index.packed.selectExpr(*by, "members", "1L AS support"), list(by)
-    pairs = pairs.selectExpr("*", "CAST(array() AS array<bigint>) AS prefix")
+    pairs = pairs.selectExpr("*", "array() AS prefix")
     for size in count(2):
-        pairs = pairs if keep is None else keep(pairs)
+        pairs = index.items.describe(pairs if keep is None else keep(pairs), "first", "second")
         if size == max_size:
-            codes = "concat(prefix, array(first, second)) AS codes"
-            yield Step(size, pairs.selectExpr(*by, codes, "support"))
+            entries = "concat(prefix, array(first, second)) AS entries"
+            yield Step(size, pairs.selectExpr(*by, entries, "support"))
             return
 
         branches = _branches(pairs, max_partners)
@@ -136,12 +148,12 @@ def descend(
 
 def _branches(pairs: DataFrame, max_partners: int) -> Measured:
     """Group pairs by all but their last item, and decide from their supports which are small."""
-    keys = [name for name in pairs.columns if name not in ("prefix", "second", "support")]
+    keys = [name for name in pairs.columns if name not in ("prefix", "first", "second", "support")]
     # A tail that matters has two partners or more, which bounds the tails by half the cells.
     most_tails = "least(pow(2, size(found)), cells / 2)"
     fits = f"size(found) <= {max_partners} AND size(found) * {most_tails} <= {SMALL_BRANCH_CELLS}"
     branches = (
-        pairs.groupBy(*keys, "prefix")
+        pairs.groupBy(*keys, "prefix", "first")
         .agg(
             F.expr("sort_array(collect_list(struct(second, support))) AS found"),
             F.expr("sum(support) AS cells"),
@@ -150,7 +162,9 @@ def _branches(pairs: DataFrame, max_partners: int) -> Measured:
             *keys,
             "monotonically_increasing_id() AS branch",
             "concat(prefix, array(first)) AS prefix",
+            "first.code AS first",
             "found.second AS partners",
+            "found.second.code AS partner_codes",
             "found.support AS supports",
             f"size(found) = 1 OR ({fits}) AS small",
         )
@@ -165,7 +179,7 @@ def _branches(pairs: DataFrame, max_partners: int) -> Measured:
 def _itemsets_of(branches: DataFrame, by: Sequence[str]) -> DataFrame:
     each_partner = "inline(arrays_zip(partners, supports)) AS (partner, support)"
     return branches.selectExpr(*by, "prefix", each_partner).selectExpr(
-        *by, "concat(prefix, array(partner)) AS codes", "support"
+        *by, "concat(prefix, array(partner)) AS entries", "support"
     )
 
 
@@ -173,7 +187,7 @@ def _tails(rows: DataFrame, branches: Measured, parent: Sequence[str]) -> DataFr
     """Each row's tail in every branch that one of its members opens."""
     openers = "explode(slice(members, 1, greatest(size(members) - 2, 0))) AS first"
     # Exploding one element keeps a later filter from computing the intersection a second time.
-    tail = "explode(array(array_intersect(partners, members))) AS members"
+    tail = "explode(array(array_intersect(partner_codes, members))) AS members"
     return (
         rows.selectExpr(*parent, "members", "support", openers)
         .join(branches.for_join(), [*parent, "first"])
@@ -187,7 +201,7 @@ def _wide_tails(index: BasketIndex, branches: Measured, by: Sequence[str]) -> Da
     return (
         index.wide.frame.selectExpr(*keys, "code AS first")
         .join(branches.for_join(), [*by, "first"])
-        .selectExpr(*keys, "branch", "small", "explode(partners) AS code")
+        .selectExpr(*keys, "branch", "small", "explode(partner_codes) AS code")
         .join(index.wide_members(), [*keys, "code"], "left_semi")
         .groupBy(*keys, "branch", "small")
         .agg(F.expr("sort_array(collect_list(code)) AS members"))
@@ -219,20 +233,17 @@ def _gather_small(tails: DataFrame, branches: Measured, by: Sequence[str]) -> Da
         .groupBy("branch")
         .agg(F.expr("collect_list(struct(members, support)) AS tails"))
         .join(branches.for_join(), "branch")
-        .select(*by, "prefix", "partners", "supports", "threshold", "tails")
+        .select(*by, "prefix", "partners", "partner_codes", "supports", "threshold", "tails")
     )
 
 
 def _finish(step: Step, by: Sequence[str], max_size: int | None) -> DataFrame:
     """The frequent sets that add two or more partners to the prefix of a small branch."""
-    room = MASK_BITS if max_size is None else max_size - step.size + 1
+    room = SMALL_BRANCH_PARTNERS if max_size is None else max_size - step.size + 1
     branch = [*by, "prefix", "partners", "threshold"]
     sets = step.small_branches.selectExpr(*branch, "0L AS chosen", "0L AS support", _TAILS_AS_MASKS)
     for start in range(0, step.most_partners, PARTNERS_PER_FOLD):
-        if start == 2 * PARTNERS_PER_FOLD:
-            # A branch this long may hold millions of sets, which no task should list alone.
-            sets = spread(sets, "prefix", "chosen")
         fold = _FOLD.format(start=start, length=PARTNERS_PER_FOLD, room=room)
         sets = sets.selectExpr(*branch, fold)
-    codes = F.concat("prefix", members_at("partners", "chosen"))
-    return sets.where("bit_count(chosen) > 1").select(*by, codes.alias("codes"), "support")
+    entries = F.concat("prefix", members_at("partners", "chosen")).alias("entries")
+    return sets.where("bit_count(chosen) > 1").select(*by, entries, "support")

@@ -20,8 +20,6 @@ AFFORDABLE_PAIRS = 2_000_000
 CROWDED_DEGREE = 8
 ALWAYS_WIDE_BASKET = 2048
 
-_MEMBERS = "sort_array(collect_list(code)) AS members"
-
 
 @dataclass(frozen=True)
 class BasketIndex:
@@ -58,7 +56,7 @@ class BasketIndex:
         """
         if self.wide is None:
             return self.packed
-        return self.packed.unionByName(self.wide.frame.groupBy(*self.keys).agg(F.expr(_MEMBERS)))
+        return self.packed.unionByName(_gather(self.wide.frame, self.keys))
 
 
 def index_baskets(
@@ -74,21 +72,30 @@ def index_baskets(
         return BasketIndex(keys, items, checkpoint(packed), None)
 
     coded = items.encode_entries(entries)
-    members = F.expr(_MEMBERS)
     if items.is_small or not items.mean_wide_degree:
-        return BasketIndex(keys, items, checkpoint(coded.groupBy(*keys).agg(members)), None)
+        return BasketIndex(keys, items, checkpoint(_gather(coded, keys)), None)
 
     if items.mean_wide_degree > CROWDED_DEGREE:
         coded = coded.withColumn("width", F.expr(f"if(width > {ALWAYS_WIDE_BASKET}, width, NULL)"))
     # Each member of a wide basket is a group of its own, so one shuffle serves both kinds.
-    apart = F.expr("if(width IS NULL, NULL, code) AS code")
-    rows = coded.groupBy(*keys, "width", apart).agg(members)
+    apart = coded.selectExpr("*", "if(width IS NULL, NULL, code) AS apart")
+    rows = _gather(apart, [*keys, "width", "apart"]).withColumnRenamed("apart", "code")
     stored, wide = measure_part(rows, "width IS NOT NULL")
     packed = stored.frame.where("width IS NULL").select(*keys, "members")
     wide = wide.narrowed(lambda frame: frame.drop("members"))
     return BasketIndex(keys, items, packed, wide if wide.rows else None)
 
 
+def _gather(coded: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's sorted codes as ``members``.
+
+    The groups are of bounded size and their rows are scattered, so merging them ahead of the
+    shuffle would cost a sort and save nothing.
+    """
+    members = F.expr("sort_array(collect_list(code)) AS members")
+    return coded.repartition(*keys).groupBy(*keys).agg(members)
+
+
 def _entries_with_width(baskets: Baskets) -> DataFrame:
     """One row per basket and ``item``, with the basket's ``width`` if it is wide."""
     if baskets.are_lists:

@@ -9,7 +9,7 @@ from pannier.functions.itemsets import subsets_one_smaller
 from pannier.operators.baskets import Baskets
 from pannier.operators.containment import count_codes, match_codes, with_zeros
 from pannier.operators.index import BasketIndex, index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.pairs import frequent_pairs
 from pannier.operators.sets import k_subsets
 from pannier.operators.threshold import Threshold
@@ -37,7 +37,7 @@ def complete_groups(baskets: Baskets, min_support: int) -> DataFrame:
     """
     (key,) = baskets.keys
     index = index_baskets(baskets, min_support)
-    sets = mine_codes(index, Threshold(min_support)).where("size(codes) > 1")
+    sets = mine_index(index, Threshold(min_support)).where("k > 1")
     closed = _with_superset_support(sets, "codes").where(_IS_CLOSED).select("codes", "support")
     groups = match_codes(index, measure(index.items.spell_out(closed)), shortest=2)
     return groups.groupBy("itemset", "k", "support").agg(
@@ -77,7 +77,7 @@ def negative_border(baskets: Baskets, min_support: int) -> DataFrame:
     index = index_baskets(baskets, min_support)
     pairs = all_pair_supports(index).where(f"support < {min_support}")
     frequent = measure(
-        mine_codes(index, Threshold(min_support)).where("size(codes) > 1").select("codes")
+        mine_index(index, Threshold(min_support)).where("k > 1").select("codes")
     )
     longer = checkpoint(_next_candidates(frequent).join(frequent.for_join(), "codes", "left_anti"))
     counted = pairs.unionByName(with_zeros(count_codes(index, longer), longer))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.arithmetic import require_count
+from pannier.functions.arithmetic import one_in, require_count
 from pannier.operators.baskets import Baskets, basket_stats
 from pannier.operators.containment import match_codes
-from pannier.operators.growth import PairFilter, grow
+from pannier.operators.growth import PairFilter, grow, spelled_out
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.pairs import frequent_pairs
 from pannier.operators.threshold import Threshold
@@ -23,8 +23,7 @@ def mine(baskets: Baskets, min_support: int | Threshold, max_size: int | None =
     Returns the threshold's group keys, the sorted ``itemset``, its size ``k`` and its ``support``.
     """
     threshold = min_support if isinstance(min_support, Threshold) else Threshold(min_support)
-    index = index_baskets(baskets, threshold.lowest)
-    return index.items.decode(mine_codes(index, threshold, max_size))
+    return mine_index(index_baskets(baskets, threshold.lowest), threshold, max_size).drop("codes")
 
 
 def mine_groups(baskets: Baskets, by: Sequence[str], divisor: int, at_least: int = 1) -> DataFrame:
@@ -34,10 +33,11 @@ def mine_groups(baskets: Baskets, by: Sequence[str], divisor: int, at_least: int
     the group keys, ``itemset``, ``k``, ``support`` and the group's ``n_baskets``.
     """
     require_count("divisor", divisor)
-    totals = measure(basket_stats(baskets, by).drop("widest"))
+    totals = measure(basket_stats(baskets, by).drop("widest"), smallest=F.min("n_baskets"))
+    lowest = one_in(totals.metrics["smallest"] or 0, divisor, at_least)
     sized = Baskets(join_counted(baskets.frame, totals, by, "n_baskets"))
     share = F.expr(f"greatest({at_least}, (n_baskets + {divisor - 1}) div {divisor})")
-    found = mine(sized, Threshold(at_least, (*by, "n_baskets"), share))
+    found = mine(sized, Threshold(lowest, (*by, "n_baskets"), share))
     return found.select(*by, "itemset", "k", "support", "n_baskets")
 
 
@@ -48,33 +48,38 @@ def mine_pairs(baskets: Baskets, min_support: int) -> DataFrame:
     """
     threshold = Threshold(min_support)
     index = index_baskets(baskets, min_support)
-    pairs = frequent_pairs(index, threshold).drop("threshold")
-    return index.items.describe(index.items.describe(pairs, "first"), "second")
+    return index.items.describe(frequent_pairs(index, threshold), "first", "second").selectExpr(
+        "first.item AS first",
+        "second.item AS second",
+        "support",
+        "first.support AS first_support",
+        "second.support AS second_support",
+    )
 
 
 def mine_occurrences(baskets: Baskets, min_support: int) -> DataFrame:
     """Each frequent set of two or more items, once with the keys of every basket that holds it."""
     index = index_baskets(baskets, min_support)
-    sets = mine_codes(index, Threshold(min_support)).where("size(codes) > 1")
-    return match_codes(index, measure(index.items.spell_out(sets)), shortest=2).drop("codes")
+    sets = mine_index(index, Threshold(min_support)).where("k > 1")
+    return match_codes(index, measure(sets), shortest=2).drop("codes")
 
 
-def mine_codes(
+def mine_index(
     index: BasketIndex,
     threshold: Threshold,
     max_size: int | None = None,
     keep: PairFilter | None = None,
 ) -> DataFrame:
-    """The frequent sets of an index, still coded: the group keys, ``codes`` and ``support``."""
+    """Like ``mine`` for an index. Each set also has its sorted ``codes``, for matching."""
     if max_size is not None:
         require_count("max_size", max_size)
     by = threshold.by
-    counts = index.items.table.frame
     if by:
         counts = index.entries().groupBy(*by, "code").agg(F.expr("count(1) AS support"))
-    singles = counts.where(F.col("support") >= threshold.column).selectExpr(
-        *by, "array(code) AS codes", "support"
-    )
+        items = index.items.describe(counts, "code").selectExpr("*", "array(code) AS entries")
+    else:
+        items = index.items.table.frame.selectExpr("support", "array(struct(*)) AS entries")
+    singles = spelled_out(items.where(F.col("support") >= threshold.column), by)
     if max_size == 1 or index.items.table.rows < 2:
         return singles
     return singles.unionByName(grow(index, frequent_pairs(index, threshold), by, max_size, keep))

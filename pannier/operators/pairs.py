@@ -17,7 +17,6 @@ from pannier.operators.dictionary import MAX_WIDE_DEGREE, support_ceiling, wide_
 from pannier.operators.index import BasketIndex
 from pannier.operators.threshold import Threshold
 from pannier.operators.wide import add_wide_support
-from pannier.runtime import spread
 
 # The stripes of an item in no more baskets than this are short enough to sort in one row.
 RARE_SUPPORT = 2048
@@ -71,7 +70,8 @@ def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> Data
         return _sum_stripes(stripes, by)
     rare = support_ceiling("first") <= RARE_SUPPORT
     runs = (
-        spread(stripes.where(rare), *by, "first")
+        stripes.where(rare)
+        .repartition(*by, "first")
         .groupBy(*by, "first")
         .agg(F.expr("sort_array(flatten(collect_list(stripe))) AS stripe"))
         .selectExpr("*", "posexplode(stripe) AS (position, second)")

@@ -18,17 +18,23 @@ def number_rows(
     The rows are range-partitioned, so a large group spans many tasks. Each task numbers its
     own rows, and only the row counts per task meet to become offsets.
     """
-    ordered = checkpoint(
-        frame.orderBy(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    return number_sorted(sort_and_store(frame, [*by, *order]), by, name)
+
+
+def sort_and_store(frame: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Checkpoint the rows in order, with a ``_serial`` that rises but jumps between tasks."""
+    serials = ("spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+    return checkpoint(frame.orderBy(*order).selectExpr("*", *serials))
+
+
+def number_sorted(ordered: DataFrame, by: Sequence[str] = (), name: str = "place") -> DataFrame:
+    """Replace the serials from ``sort_and_store`` by gapless numbers from 1 in each group."""
     runs = ordered.groupBy(*by, "_part").agg(F.expr("count(1) AS n"), F.expr("max(_serial) AS end"))
     # The window has one row per task and group.
     last_place = F.sum("n").over(Window.partitionBy(*by).orderBy("_part"))
     offsets = measure(runs.select(*by, "_part", (last_place - F.col("end")).alias("_offset")))
     return ordered.join(offsets.for_join(), [*by, "_part"]).selectExpr(
-        *frame.columns, f"_serial + _offset AS {name}"
+        *ordered.drop("_part", "_serial").columns, f"_serial + _offset AS {name}"
     )
 
 

@@ -12,7 +12,7 @@ from pannier.functions.itemsets import members_at
 from pannier.operators.baskets import Baskets
 from pannier.operators.containment import match_codes
 from pannier.operators.index import index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.ranking import top_per_group
 from pannier.operators.threshold import Threshold
 from pannier.runtime import Measured, measure, spread
@@ -88,7 +88,7 @@ def recommend_by_rules(
     """
     keys = baskets.keys
     index = index_baskets(baskets, min_support)
-    sets = measure(mine_codes(index, Threshold(min_support)))
+    sets = measure(mine_index(index, Threshold(min_support)).select("codes", "support"))
     rules = (
         sets.frame.where("size(codes) > 1")
         .selectExpr("*", "explode(codes) AS item")
@@ -106,7 +106,7 @@ def recommend_by_rules(
         .agg(F.expr("max(confidence) AS confidence"))
         .join(owned.hint("merge"), [*keys, "item"], "left_anti")
     )
-    named = index.items.describe(suggestions, "item")
+    named = index.items.describe(suggestions, "item").withColumn("item", F.col("item.item"))
     best = top_per_group(named, keys, [F.desc("confidence"), "item"], limit)
     return best.select(*keys, "place", "item", "confidence")
 

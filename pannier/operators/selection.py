@@ -12,7 +12,7 @@ from pannier.operators.baskets import Baskets
 from pannier.operators.containment import count_codes
 from pannier.operators.growth import grow
 from pannier.operators.index import BasketIndex, index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.pairs import frequent_pairs
 from pannier.operators.threshold import Threshold
 from pannier.runtime import checkpoint, measure
@@ -39,8 +39,8 @@ def top_itemsets(baskets: Baskets, limit: int) -> DataFrame:
         if not any(row.k == size and row.support > bar for row in leaders):
             break
         above = pairs.where(f"support > {bar}").withColumn("threshold", F.lit(bar + 1))
-        larger = grow(index, above, max_size=2 * size).where(f"size(codes) > {size}")
-        found, size = checkpoint(found.unionByName(larger)), 2 * size
+        larger = grow(index, above, max_size=2 * size).where(f"k > {size}")
+        found, size = checkpoint(found.unionByName(larger.select("codes", "support"))), 2 * size
 
     order = [F.desc("support"), "k", "itemset"]
     best = index.items.decode(found).orderBy(*order).limit(limit)
@@ -70,7 +70,7 @@ def emerging_itemsets(baskets: Baskets, divisor: int, at_least: int, factor: int
     threshold = Threshold.listed("later", needed)
     # Without baskets in both periods there is nothing to compare.
     index = index_baskets(baskets.where(F.lit(all(sizes.values()))), threshold.lowest)
-    candidates = mine_codes(index, threshold).select("codes").distinct()
+    candidates = mine_index(index, threshold).select("codes").distinct()
     supports = (
         count_codes(index, candidates, ["later"])
         .groupBy("codes")
@@ -100,8 +100,8 @@ def support_sweep(baskets: Baskets, thresholds: Mapping[int, int], label: str) -
     listed = ", ".join(f"{number}, {support}L" for number, support in thresholds.items())
     each_threshold = f"stack({len(thresholds)}, {listed}) AS ({label}, min_support)"
     return (
-        mine_codes(index_baskets(baskets, lowest.lowest), lowest)
-        .selectExpr(each_threshold, "size(codes) AS k", "support")
+        mine_index(index_baskets(baskets, lowest.lowest), lowest)
+        .selectExpr(each_threshold, "k", "support")
         .where("support >= min_support")
         .groupBy(label, "k", "min_support")
         .agg(F.expr("count(1) AS n_itemsets"), F.expr("sum(support) AS support_sum"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pannier.operators.baskets import Baskets
 from pannier.operators.index import index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.ranking import number_rows
 from pannier.operators.threshold import Threshold
 from pannier.runtime import checkpoint
@@ -42,14 +42,14 @@ def significant_itemsets(
     """
     n_items = baskets.entries().select("item").distinct().count()
     index = index_baskets(baskets, min_support)
-    sets = mine_codes(index, Threshold(min_support)).where("size(codes) > 1")
+    sets = mine_index(index, Threshold(min_support)).where("k > 1")
     log_p = "if(support > expected, support - expected + support * ln(expected / support), 0D)"
     # The log of: possible sets of this size, divided by the size's share of the error budget.
     log_tests = f"""aggregate(
-        sequence(1, size(codes)), -ln(2), (total, i) -> total + ln(2 * ({n_items}L - i + 1) / i))"""
+        sequence(1, k), -ln(2), (total, i) -> total + ln(2 * ({n_items}L - i + 1) / i))"""
     tested = checkpoint(
         index.items.with_item_supports(sets)
-        .select("codes", "support", _expected_support(baskets).alias("expected"))
+        .select("itemset", "k", "support", _expected_support(baskets).alias("expected"))
         .selectExpr("*", f"{log_p} AS log_p")
         .selectExpr("*", f"log_p + {log_tests} AS score")
     )
@@ -57,9 +57,7 @@ def significant_itemsets(
     passing = number_rows(tested.select("score"), ["score"]).where(F.col("score") <= allowed)
     cutoff = passing.agg(F.max("score")).first()[0]
     found = tested.where(F.col("score") <= F.lit(cutoff))
-    return index.items.decode(
-        found.selectExpr("codes", "support", "expected", "log_p / ln(10) AS log10_p")
-    )
+    return found.selectExpr("itemset", "k", "support", "expected", "log_p / ln(10) AS log10_p")
 
 
 def _expected_support(baskets: Baskets) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pannier.operators.baskets import Baskets, without_nulls
 from pannier.operators.index import index_baskets
-from pannier.operators.mining import mine_codes
+from pannier.operators.mining import mine_index
 from pannier.operators.sets import k_subsets
 from pannier.operators.threshold import Threshold
 from pannier.runtime import Measured, checkpoint, measure
@@ -55,7 +55,7 @@ def generalized_itemsets(
     def unrelated(pairs: DataFrame) -> DataFrame:
         return pairs.join(related.for_join(), F.expr("related = array(first, second)"), "left_anti")
 
-    found = checkpoint(mine_codes(index, Threshold(min_support), keep=unrelated))
+    found = checkpoint(mine_index(index, Threshold(min_support), keep=unrelated))
     inner_pairs = k_subsets(found.selectExpr("codes", "codes AS itemset"), 2)
     redundant = inner_pairs.join(related.for_join(), F.expr("related = itemset"), "left_semi")
-    return index.items.decode(found.join(redundant.hint("merge"), "codes", "left_anti"))
+    return found.join(redundant.hint("merge"), "codes", "left_anti").drop("codes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pannier.functions.dates import time_slot
 from pannier.operators.baskets import Baskets, without_nulls
 from pannier.operators.mining import mine_occurrences
-from pannier.runtime import checkpoint
+from pannier.runtime import checkpoint, measure
 
 
 def session_baskets(events: DataFrame, gap: timedelta) -> Baskets:
@@ -27,14 +27,18 @@ def session_baskets(events: DataFrame, gap: timedelta) -> Baskets:
         .agg(F.expr("unix_micros(min(at)) AS start"), F.expr("unix_micros(max(at)) AS end"))
     )
     in_time = Window.partitionBy("owner").orderBy("slot")
-    sessions = (
+    # A session is named after its first slot, so only the slots that continue one need listing.
+    opening = F.when(F.coalesce(F.col("pause") > micros, F.lit(True)), F.col("slot"))
+    continued = measure(
         entries.groupBy("owner", "slot")
         .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
         .withColumn("pause", F.col("start") - F.lag("end").over(in_time))
-        .select("owner", "slot", F.count_if(F.col("pause") > micros).over(in_time).alias("session"))
+        .select("owner", "slot", F.max(opening).over(in_time).alias("session"))
+        .where("session < slot")
     )
-    placed = entries.join(sessions.hint("merge"), ["owner", "slot"])
-    return Baskets.from_pairs(placed.select("owner", "session", "item"))
+    placed = entries.join(continued.for_join(), ["owner", "slot"], "left")
+    session = "coalesce(session, slot) AS session"
+    return Baskets.from_pairs(placed.selectExpr("owner", session, "item"))
 
 
 def session_itemsets(events: DataFrame, gap: timedelta, min_support: int) -> DataFrame:

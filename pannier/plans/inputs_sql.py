@@ -31,30 +31,27 @@ STATEMENT_SUPPORT = f"(({N_STATEMENTS} + 99) // 100)"
 ENTRY = """'(''' || array_to_string(itemset, ''', ''') || ''')'"""
 
 
-def occurrences(entries: str, threshold: object, group: str = "0", allowed: str = "true") -> str:
-    """Each frequent ``itemset`` of each ``grp``, once for every ``basket`` that holds it.
-
-    A set is extended by an entry only where the condition ``allowed`` holds for the two.
-    """
+def occurrences(entries: str, threshold: object, group: str = "0") -> str:
+    """Each frequent ``itemset`` of each ``grp``, once for every ``basket`` that holds it."""
     return f"""(
         WITH RECURSIVE members AS MATERIALIZED (
-            SELECT *, {group} AS grp, {threshold} AS needed FROM {entries}
+            SELECT {group} AS grp, basket, item, {threshold} AS needed FROM {entries}
         ), held(grp, basket, itemset) AS (
             SELECT grp, basket, [item] FROM members
             QUALIFY count(*) OVER (PARTITION BY grp, item) >= needed
             UNION ALL
             SELECT grp, basket, list_append(itemset, item)
-            FROM held JOIN members USING (grp, basket) WHERE item > itemset[-1] AND {allowed}
+            FROM held JOIN members USING (grp, basket) WHERE item > itemset[-1]
             QUALIFY count(*) OVER (PARTITION BY grp, itemset, item) >= needed
         ) SELECT * FROM held
     )"""
 
 
-def frequent(entries: str, threshold: object, allowed: str = "true") -> str:
+def frequent(entries: str, threshold: object) -> str:
     """The ``itemset``, ``k`` and ``support`` of the frequent sets in rows of basket and item."""
     return f"""(
         SELECT itemset, len(itemset)::INT AS k, count(*) AS support
-        FROM {occurrences(entries, threshold, allowed=allowed)} GROUP BY itemset
+        FROM {occurrences(entries, threshold)} GROUP BY itemset
     )"""
 
 

@@ -41,8 +41,6 @@ TOP_ITEMSETS = f"""
     WHERE k > 1 QUALIFY place <= 1000
 """
 
-_UNRELATED = "NOT list_has_any(itemset, relatives)"
-
 TAXONOMY_ITEMSETS = f"""
     WITH RECURSIVE lineage(category, ancestor) AS (
         SELECT category, category
@@ -57,12 +55,24 @@ TAXONOMY_ITEMSETS = f"""
         FROM (FROM lineage UNION SELECT ancestor, category FROM lineage) AS kin(item, relative)
         GROUP BY item
     ), lifted AS (
-        SELECT * FROM families JOIN (
-            SELECT DISTINCT basket, ancestor AS item
-            FROM {STATEMENT_BASKETS} JOIN chains ON item = chain_id JOIN lineage USING (category)
-        ) USING (item)
+        SELECT basket, list(DISTINCT ancestor) AS members
+        FROM {STATEMENT_BASKETS} JOIN chains ON item = chain_id JOIN lineage USING (category)
+        GROUP BY basket
+    ), items AS MATERIALIZED (
+        SELECT item, relatives, (
+            SELECT string_agg(if(list_contains(members, item), '1', '0'), '' ORDER BY basket)
+            FROM lifted
+        )::BITSTRING AS holders
+        FROM families
+    ), sets(itemset, shared) AS (
+        SELECT [item], holders FROM items
+        UNION ALL
+        SELECT list_append(itemset, item), shared & holders
+        FROM sets JOIN items ON item > itemset[-1] AND NOT list_has_any(itemset, relatives)
+        WHERE 20 * bit_count(shared) >= {N_STATEMENTS}
     )
-    SELECT * FROM {frequent("lifted", f"({N_STATEMENTS} + 19) // 20", _UNRELATED)}
+    SELECT itemset, len(itemset)::INT AS k, bit_count(shared) AS support
+    FROM sets WHERE 20 * support >= {N_STATEMENTS}
 """
 
 EMERGING_ITEMSETS = f"""

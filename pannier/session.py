@@ -20,6 +20,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A few shuffled bytes stand for much work here, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The jobs are many short stages, whose fixed costs these settings cut.

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.itemsets import ENTRY_CLOSE
-from pannier.operators.ranking import number_rows
-from pannier.operators.sets import format_itemsets, order_itemsets
+from pannier.operators.ranking import number_rows, number_sorted, sort_and_store
+from pannier.operators.sets import format_itemsets
 from pannier.runtime import union_all
 from pannier.sources.storage import Folder
 
@@ -42,7 +42,7 @@ def write_report(candidates: DataFrame, frequent: DataFrame, folder: str, name:
         itemsets.selectExpr(f"{section} AS section", "k", "itemset")
         for section, itemsets in enumerate((candidates, frequent))
     )
-    entries = format_itemsets(order_itemsets(sections, ["section", "k"]))
+    entries = format_itemsets(sort_and_store(sections, ["section", "k", "itemset"]))
     body, ending = _lay_out(entries)
     with Folder(candidates.sparkSession, folder).publishing(name) as draft:
         body.write.text(draft.uri, compression="none", lineSep=ENTRY_CLOSE)
@@ -50,25 +50,28 @@ def write_report(candidates: DataFrame, frequent: DataFrame, folder: str, name:
         parts = sorted(draft.names("part-*"), key=lambda part: int(part.split("-")[1]))
         draft.concatenate([*parts, "ending"], name)
     heading = F.lit(list(HEADINGS))[F.col("section")].alias("heading")
-    return entries.select(heading, "k", "place", "entry")
+    return number_sorted(entries, ["section", "k"]).select(heading, "k", "place", "entry")
 
 
 def _lay_out(entries: DataFrame) -> tuple[DataFrame, str]:
-    """The report as sorted rows, one per entry, and the text that follows the last of them.
+    """The report as one row for each of the sorted entries, and the text after the last.
 
     The text writer must end each row with something. The closing bracket serves as that, so
     a row is whatever precedes an entry, and the entry without its bracket.
     """
-    smallest_k = dict(entries.groupBy("section").agg(F.min("k")).collect())
-    lead, pending = F.when(F.col("place") > 1, ENTRY_JOINER), ""
+    # One row per line of the report.
+    levels = sorted(entries.groupBy("section", "k").agg(F.min("_serial").alias("start")).collect())
+    leads, pending = {}, ""
     for section, heading in enumerate(HEADINGS):
         pending += heading + HEADING_END
-        if section in smallest_k:
-            lead = lead.when(F.expr(f"section = {section} AND k = {smallest_k[section]}"), pending)
-            pending = LEVEL_END
+        for level in levels:
+            if level.section == section:
+                leads[level.start], pending = pending, LEVEL_END
+    lead = F.lit(ENTRY_JOINER)
+    for start, text in leads.items():
+        lead = F.when(F.col("_serial") == start, text).otherwise(lead)
     unclosed = F.expr(f"left(entry, length(entry) - {len(ENTRY_CLOSE)})")
-    rows = entries.orderBy("section", "k", "place")
-    return rows.select(F.concat(lead.otherwise(LEVEL_END), unclosed)), pending
+    return entries.select(F.concat(lead, unclosed)), pending
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

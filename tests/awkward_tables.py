@@ -79,6 +79,8 @@ def _visits(rng):
     ]
     pairs += [("crawler", business) for business in ITEMS]
     pairs += [(user, business) for user in USERS[14:21] for business in ITEMS[12:18]]
+    pairs += [(f"regular{n}", business) for n in range(25) for business in ("pub", "taxi")]
+    pairs += [(f"passer{n}", f"kiosk{n}") for n in range(400)]
     pairs += [*rng.sample(pairs, 40), (None, "1"), ("1", None), (None, None)]
     steps = [timedelta(0), timedelta(hours=1), timedelta(hours=4), timedelta(hours=4) + TICK]
     delays = [timedelta(hours=-1), timedelta(0), timedelta(hours=24), timedelta(hours=24) + TICK]

@@ -62,7 +62,7 @@ def test_a_long_shared_basket_yields_all_its_subsets(spark):
     assert tuple(totals.first()) == (2**18 - 1, 2**18 - 1, 2 * (2**18 - 1), 18)
 
 
-def test_a_branch_with_more_partners_than_mask_bits(spark):
+def test_a_branch_with_many_partners_is_split(spark):
     common = [f"c{n}" for n in range(70)]
     sets = [{"hub", *common[start : start + 5]} for start in range(0, 70, 5)] * 2
     sets += [{item} for item in common] * 40
