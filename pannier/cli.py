@@ -56,14 +56,16 @@ def _analyze(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, analysis in analyses().items():
-        print(f"{name:28}{inspect.getdoc(analysis).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in analyses().items()}
+    print("\n".join(f"{name:28}{summary}" for name, summary in summaries.items()))
 
 
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--input", required=True, help="the file or folder to read")
-    places.add_argument("--output", required=True, help="the folder to write into")
+    places.add_argument(
+        "--output", type=lambda uri: uri.rstrip("/"), required=True, help="the folder to write into"
+    )
 
     request = argparse.ArgumentParser(add_help=False)
     request.add_argument(

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.functions.arithmetic import require_count
 from pannier.operators.baskets import Baskets, gather_members, orient_pairs
 from pannier.operators.containment import count_codes
 from pannier.operators.index import index_baskets
-from pannier.operators.mining import mine_index
-from pannier.operators.threshold import Threshold
+from pannier.operators.mining import mine
 from pannier.runtime import checkpoint, measure
 from pannier.sources.store import Table, TableStore
 
@@ -46,7 +46,7 @@ class BasketTable:
             )
             .where("n_added > 0")
         )
-        self.store.commit(baskets=changed)
+        self.store.commit(upsert={"baskets": changed})
         return changed
 
 
@@ -65,7 +65,7 @@ class FrequentSetTable:
     def __init__(
         self, spark: SparkSession, folder: str, min_support: int, max_size: int | None = None
     ) -> None:
-        self.threshold = Threshold(min_support)
+        self.min_support = require_count("min_support", min_support)
         self.max_size = max_size
         self.store = TableStore(
             spark, folder, self.TABLES, min_support=min_support, max_size=max_size
@@ -82,22 +82,17 @@ class FrequentSetTable:
     def add(self, pairs: DataFrame, version: int | None = None) -> None:
         """Take in pairs, inserting newly frequent sets and updating changed supports.
 
-        A set gains support only inside a basket that grew. So only the items of those baskets
-        are mined again, and only the sets that differ are written.
+        A set gains support only inside a basket that the delivery touches. So only the items of
+        those baskets are mined again, and only the sets that differ are written. For a small
+        delivery the stored baskets are scanned, but not shuffled.
         """
-        stored = self.store.read("baskets")
-        new = checkpoint(orient_pairs(pairs).distinct().join(stored, stored.columns, "left_anti"))
         if self.store.version < 0:
-            index = index_baskets(Baskets(new), self.threshold.lowest)
+            new = in_play = checkpoint(orient_pairs(pairs).distinct())
         else:
-            entries = stored.unionByName(new)
-            grown = measure(new.select("user_id").distinct())
-            in_grown = entries.join(grown.for_join(), "user_id", "left_semi")
-            in_play = in_grown.select("item").distinct()
-            index = index_baskets(Baskets(entries), self.threshold.lowest, only=in_play)
-        found = mine_index(index, self.threshold, self.max_size).drop("codes")
+            new, in_play = self._growth(orient_pairs(pairs))
+        found = mine(Baskets(in_play), self.min_support, self.max_size)
         changed = found.join(self.itemsets(), ["itemset", "support"], "left_anti")
-        self.store.commit(version, baskets=new, itemsets=changed)
+        self.store.commit(version, insert={"baskets": new}, upsert={"itemsets": changed})
 
     def erase(self, erasures: DataFrame) -> DataFrame:
         """Forget pairs of ``user_id`` and ``business_id``, where a null business means all.
@@ -116,12 +111,25 @@ class FrequentSetTable:
             .where("support < stored")
             .drop("stored")
         )
-        self.store.commit(
-            baskets=entries.where("deleted"),
-            itemsets=changed.selectExpr("*", f"support < {self.threshold.lowest} AS deleted"),
-        )
+        revised = changed.selectExpr("*", f"support < {self.min_support} AS deleted")
+        self.store.commit(upsert={"baskets": entries.where("deleted"), "itemsets": revised})
         return changed
 
+    def _growth(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries that are new, and all entries of the items in the touched baskets."""
+        stored = self.store.read("baskets")
+        users = measure(delivered.select("user_id").distinct())
+        touched = checkpoint(
+            stored.join(users.for_join(), "user_id", "left_semi")
+            .selectExpr("*", "false AS new")
+            .unionByName(delivered.selectExpr("*", "true AS new"))
+            .groupBy("user_id", "item")
+            .agg(F.expr("every(new) AS new"))
+        )
+        new = touched.where("new").drop("new")
+        items = measure(touched.select("item").distinct())
+        return new, checkpoint(new.unionByName(stored.join(items.for_join(), "item", "left_semi")))
+
     def _affected_entries(self, erasures: DataFrame) -> DataFrame:
         """All stored members of the users named, with those to forget marked ``deleted``."""
         whole = F.expr("any(business_id IS NULL) AS whole")

@@ -169,9 +169,13 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     Adaptive execution sizes partitions by their bytes and would leave such a step to a few
     tasks.
     """
-    conf = frame.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return frame.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *by)
+    spark = frame.sparkSession
+    partitions = (
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        or spark.sparkContext.defaultParallelism
+    )
+    return frame.repartition(int(partitions), *by)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pannier.operators.baskets import Baskets, basket_stats
 from pannier.operators.containment import support_by_group
 from pannier.operators.mining import mine_groups, mine_pairs
 from pannier.operators.sets import distinct_itemsets, fingerprint
-from pannier.runtime import checkpoint
+from pannier.runtime import checkpoint, literal_rows
 from pannier.sources.store import Table, TableStore
 from pannier.streaming.job import StreamingJob
 
@@ -60,11 +60,11 @@ class BundleWindows(StreamingJob):
         weekly = support_by_group(baskets, self.itemsets, ["week_start"])
         supports = weekly.selectExpr(windows, "itemset", "support")
         sizes = basket_stats(baskets, ["week_start"]).selectExpr(windows, "n_baskets")
-        self.store.commit(
-            version,
-            supports=self.store.added_up("supports", supports),
-            windows=self.store.added_up("windows", sizes),
-        )
+        totals = {
+            "supports": self.store.added_up("supports", supports),
+            "windows": self.store.added_up("windows", sizes),
+        }
+        self.store.commit(version, upsert=totals)
 
     def result(self) -> DataFrame:
         return self.store.read("supports").join(self.store.read("windows"), "window_start")
@@ -102,8 +102,8 @@ class MonthlyItemsets(StreamingJob):
         revised = found.join(self.result().where(touched).select(*key), key, "full")
         self.store.commit(
             version,
-            baskets=batch.sortWithinPartitions("month_start"),
-            itemsets=revised.selectExpr("*", "support IS NULL AS deleted"),
+            insert={"baskets": batch.sortWithinPartitions("month_start")},
+            upsert={"itemsets": revised.selectExpr("*", "support IS NULL AS deleted")},
         )
 
     def result(self) -> DataFrame:
@@ -121,8 +121,8 @@ class HeavyPairs(StreamingJob):
     """
 
     TABLES = {
-        "counters": Table("member_a string, member_b string, support bigint", replaced=True),
-        "seen": Table("n_rows bigint", replaced=True),
+        "counters": Table("member_a string, member_b string, support bigint"),
+        "seen": Table("n_rows bigint"),
     }
 
     def __init__(self, spark: SparkSession, folder: str, share: Fraction, error: Fraction) -> None:
@@ -151,8 +151,8 @@ class HeavyPairs(StreamingJob):
             .agg(F.expr(f"sum(support) - {toll} AS support"))
             .where("support > 0")
         )
-        seen = self.store.spark.range(after, after + 1, numPartitions=1).toDF("n_rows")
-        self.store.commit(version, counters=counters, seen=seen)
+        seen = literal_rows(self.store.spark, [(after,)], self.TABLES["seen"].schema)
+        self.store.commit(version, replace={"counters": counters, "seen": seen})
 
     def result(self) -> DataFrame:
         n_rows = self._rows_seen()

@@ -33,7 +33,9 @@ class UserBaskets(StreamingJob):
                 "new_lines + coalesce(n_lines, 0) AS n_lines",
             )
         )
-        self.store.commit(version, baskets=baskets, quarantine=malformed_lines(batch))
+        self.store.commit(
+            version, upsert={"baskets": baskets}, insert={"quarantine": malformed_lines(batch)}
+        )
 
     def result(self) -> DataFrame:
         return self.store.read("baskets")

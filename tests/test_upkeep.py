@@ -12,7 +12,7 @@ PAIRS = "user_id string, business_id string"
 TABLES = {
     "keyed": Table("id int, n int", key=("id",)),
     "log": Table("id int"),
-    "last": Table("id int", replaced=True),
+    "last": Table("id int"),
 }
 
 
@@ -23,9 +23,9 @@ def expected_sets(pairs, min_support):
     return frequent_sets(baskets.values(), min_support)
 
 
-@pytest.mark.parametrize("max_folders", [2, 32])
-def test_commits_upsert_delete_append_and_replace(spark, tmp_path, monkeypatch, max_folders):
-    monkeypatch.setattr(store, "MAX_FOLDERS", max_folders)
+@pytest.mark.parametrize("max_folders", [1, 32])
+def test_commits_upsert_delete_insert_and_replace(spark, tmp_path, monkeypatch, max_folders):
+    monkeypatch.setattr(store, "MAX_UPSERT_FOLDERS", max_folders)
     commits = [
         [(1, 10, False), (2, 20, False), (3, 30, False)],
         [(1, None, True), (2, 21, False)],
@@ -35,9 +35,13 @@ def test_commits_upsert_delete_append_and_replace(spark, tmp_path, monkeypatch,
     for number, changes in enumerate(commits):
         one = frame(spark, [(number,)], "id int")
         keyed = frame(spark, changes, "id int, n int, deleted boolean")
-        TableStore(spark, str(tmp_path), TABLES).commit(keyed=keyed, log=one, last=one)
+        TableStore(spark, str(tmp_path), TABLES).commit(
+            upsert={"keyed": keyed}, insert={"log": one}, replace={"last": one}
+        )
     reopened = TableStore(spark, str(tmp_path), TABLES)
     assert rows_of(reopened.read("keyed")) == {(1, 12): 1, (2, 21): 1, (4, 40): 1}
+    reopened.commit(insert={"keyed": frame(spark, [(3, 33)], "id int, n int")})
+    assert rows_of(reopened.read("keyed").where("id = 3")) == {(3, 33): 1}
     assert reopened.read("log").count() == 4
     assert rows_of(reopened.read("last")) == {(3,): 1}
 
