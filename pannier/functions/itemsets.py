@@ -35,17 +35,18 @@ def render(itemset: Column | str) -> Column:
     return F.concat(F.lit(ENTRY_OPEN), F.array_join(itemset, ENTRY_SEPARATOR), F.lit(ENTRY_CLOSE))
 
 
-def contains_all(basket: str, itemset: str) -> Column:
-    """Whether the array column ``basket`` holds every member of the array column ``itemset``.
+def contains_all(basket: str, itemset: str, skip: int = 0) -> Column:
+    """Whether the array ``basket`` holds all members of ``itemset`` after the first ``skip``.
 
     Most tests fail on one of the first members, and those are checked without allocating.
     """
+    direct = skip + _DIRECT_LOOKUPS
     tests = [
         f"(size({itemset}) <= {i} OR array_contains({basket}, get({itemset}, {i})))"
-        for i in range(_DIRECT_LOOKUPS)
+        for i in range(skip, direct)
     ]
-    rest = f"(size({itemset}) <= {_DIRECT_LOOKUPS} OR size(array_except({itemset}, {basket})) = 0)"
-    return F.expr(" AND ".join([*tests, rest]))
+    missing = f"array_except(slice({itemset}, {direct + 1}, size({itemset})), {basket})"
+    return F.expr(" AND ".join([*tests, f"(size({itemset}) <= {direct} OR size({missing}) = 0)"]))
 
 
 def subsets_one_smaller(itemset: str) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.sources.pair_files import malformed_lines, parse_pairs, read_lines, read_pairs
+from pannier.sources.storage import replace_table
 
 
 def quarantine_and_parse(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """The pairs of the files at ``source``. Malformed lines go to ``<folder>/quarantine``."""
     lines = read_lines(spark.read, source)
-    malformed_lines(lines).write.parquet(f"{folder}/quarantine", mode="overwrite")
+    replace_table(malformed_lines(lines), f"{folder}/quarantine")
     return parse_pairs(lines)
 
 
@@ -25,5 +26,5 @@ def ingest_pair_files(
     """
     pairs = read_pairs(spark, source) if strict else quarantine_and_parse(spark, source, folder)
     counted = pairs.groupBy("user_id", "business_id").agg(F.expr("count(1) AS n_lines"))
-    counted.write.parquet(f"{folder}/pairs", mode="overwrite")
+    replace_table(counted, f"{folder}/pairs")
     return spark.read.schema(counted.schema).parquet(f"{folder}/pairs")

@@ -90,6 +90,7 @@ class NeighborModel:
             votes.unionByName(self._popular_items(baskets, limit))
             .unionByName(vetoes)
             .groupBy(*keys, "other")
+            # Single precision hides the order of summation, so that equal scores stay ties.
             .agg(F.expr("float(sum(score)) AS score"))
             .where("score >= 0")
         )

@@ -15,6 +15,7 @@ from pannier.functions.arithmetic import require_count
 from pannier.functions.itemsets import contains_all
 from pannier.operators.baskets import Baskets
 from pannier.operators.index import BasketIndex, index_baskets
+from pannier.operators.pairs import stripes_of
 from pannier.operators.sets import distinct_itemsets, item_universe
 from pannier.runtime import Measured, checkpoint, measure
 
@@ -75,18 +76,17 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     anchors, which keeps the hottest keys out of the join.
     """
     keys, columns = index.keys, sets.frame.columns
-    anchored = F.expr("anchor = codes[0]")
-    anchors = f"explode(slice(members, 1, greatest(size(members) - {shortest - 1}, 0))) AS anchor"
+    anchored = F.expr("first = codes[0]")
     matches = (
-        index.packed.selectExpr("*", anchors)
+        stripes_of(index.packed, shortest - 1)
         .join(sets.for_join(), anchored)
-        .where(contains_all("members", "codes"))
+        .where(contains_all("stripe", "codes", skip=1))
         .select(*columns, *keys)
     )
     if index.wide is None:
         return matches
     wide_matches = (
-        index.wide.frame.selectExpr(*keys, "code AS anchor")
+        index.wide.frame.selectExpr(*keys, "code AS first")
         .join(sets.for_join(), anchored)
         .selectExpr(*columns, *keys, "explode(codes) AS code")
         .join(index.wide_members(), [*keys, "code"], "left_semi")

@@ -28,6 +28,7 @@ INLINE_BYTES = 1 << 20
 
 _HASH_SLOTS = 256
 _CLASSES_PER_DOUBLING = 3
+# This leaves the serial numbers room for half a million partitions.
 _CLASS_SHIFT = 56
 _CODE = f"""
     shiftleft(least(floor({_CLASSES_PER_DOUBLING} * log2(support)), 127L), {_CLASS_SHIFT})

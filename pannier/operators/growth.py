@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.itemsets import members_at
 from pannier.operators.index import BasketIndex
-from pannier.operators.pairs import count_pairs
+from pannier.operators.pairs import count_pairs, stripes_of
 from pannier.runtime import Measured, measure, spread, union_all, write_through
 
 # A branch is small if its partners times its possible distinct tails do not exceed this.
@@ -142,7 +142,8 @@ def descend(
         yield Step(size, _itemsets_of(branches.frame, by), small, most_partners)
         if not n_large:
             return
-        rows, parent = tails.where("NOT small").withColumnRenamed("branch", "parent"), ["parent"]
+        rows = tails.where("NOT small").selectExpr("branch AS parent", "members", "support")
+        parent = ["parent"]
         pairs = _frequent_in_tails(rows, forks, by)
 
 
@@ -185,11 +186,10 @@ def _itemsets_of(branches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _tails(rows: DataFrame, branches: Measured, parent: Sequence[str]) -> DataFrame:
     """Each row's tail in every branch that one of its members opens."""
-    openers = "explode(slice(members, 1, greatest(size(members) - 2, 0))) AS first"
     # Exploding one element keeps a later filter from computing the intersection a second time.
-    tail = "explode(array(array_intersect(partner_codes, members))) AS members"
+    tail = "explode(array(array_intersect(partner_codes, stripe))) AS members"
     return (
-        rows.selectExpr(*parent, "members", "support", openers)
+        stripes_of(rows, shortest=2)
         .join(branches.for_join(), [*parent, "first"])
         .selectExpr("branch", "small", tail, "support")
     )

@@ -38,24 +38,25 @@ def frequent_pairs(index: BasketIndex, threshold: Threshold) -> DataFrame:
 
 def count_pairs(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count pairs in rows of sorted ``members`` that each stand for ``support`` baskets."""
-    return _sum_stripes(_stripes(rows, by), by)
+    return _sum_stripes(stripes_of(rows), by)
 
 
-def _stripes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def stripes_of(rows: DataFrame, shortest: int = 1) -> DataFrame:
+    """Replace sorted ``members`` by each member as ``first``, with the ``stripe`` that follows it.
+
+    Members that fewer than ``shortest`` others follow are left out.
+    """
     stripe = "slice(members, position + 2, size(members)) AS stripe"
     return (
-        rows.selectExpr(*by, "support", "members", "posexplode(members) AS (position, first)")
-        .where("position + 1 < size(members)")
-        .selectExpr(*by, "first", stripe, "support")
+        rows.selectExpr("*", "posexplode(members) AS (position, first)")
+        .where(f"position + {shortest} < size(members)")
+        .selectExpr("* EXCEPT (members, position)", stripe)
     )
 
 
 def _sum_stripes(stripes: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _add_up(stripes.selectExpr(*by, "first", "explode(stripe) AS second", "support"), by)
-
-
-def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by, "first", "second").agg(F.expr("sum(support) AS support"))
+    pairs = stripes.selectExpr(*by, "first", "explode(stripe) AS second", "support")
+    return pairs.groupBy(*by, "first", "second").agg(F.expr("sum(support) AS support"))
 
 
 def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> DataFrame:
@@ -65,7 +66,7 @@ def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> Data
     mostly occur once and would only fill hash tables, so its stripes are sorted instead, and a
     partner that occurs often enough shows as a long run.
     """
-    stripes = _stripes(index.packed.selectExpr(*by, "members", "1L AS support"), by)
+    stripes = stripes_of(index.packed.selectExpr(*by, "members", "1L AS support"))
     if index.items.is_small:
         return _sum_stripes(stripes, by)
     rare = support_ceiling("first") <= RARE_SUPPORT

@@ -6,6 +6,7 @@ from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pannier.functions.dates import utc_date
 from pannier.operators import significance
@@ -18,6 +19,7 @@ from pannier.operators.rules import recommend_by_rules
 from pannier.operators.temporal import frequent_routes, session_itemsets
 from pannier.plans.inputs import MIN_SUPPORT, user_baskets
 from pannier.runtime import measure, output_folder
+from pannier.sources.storage import replace_table
 from pannier.sources.tables import read_table
 
 TOWN_DIVISOR = 100
@@ -94,10 +96,9 @@ def approx_business_support(
     )
     sketches = support_sketches(visits, "user_id", ["business_id", "time_span"])
     table = f"{output_folder(spark, output)}/sketches"
-    sketches.write.parquet(table, mode="overwrite")
-    spans = spark.read.schema(sketches.schema).parquet(table).selectExpr(
-        "business_id", "explode(array(time_span, 'all')) AS time_span", "sketch"
-    )
+    replace_table(sketches, table)
+    stored = spark.read.schema(sketches.schema).parquet(table)
+    spans = stored.withColumn("time_span", F.explode(F.array("time_span", F.lit("all"))))
     return estimate_support(spans, ["business_id", "time_span"])
 
 

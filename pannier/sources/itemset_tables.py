@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.sources.storage import Folder
+from pannier.sources.storage import replace_table
 
 FORMATS = ("parquet", "json", "csv")
 COLUMNS = ("itemset", "k", "support")
 
-_TABLE_CONTENT = ("k=", "_SUCCESS", "_temporary")
 # Quotes are doubled, as other CSV readers expect, and not escaped by a backslash.
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
 
@@ -18,17 +17,12 @@ _CSV_OPTIONS = {"header": "true", "escape": '"'}
 def write_itemsets(itemsets: DataFrame, uri: str, file_format: str = "parquet") -> None:
     """Write ``itemset``, ``k`` and ``support``, replacing an earlier table and all its sizes.
 
-    A folder that holds anything but such a table is refused. CSV has no lists, so there a set is
-    a JSON array, which keeps every ID as it is.
+    CSV has no lists, so there a set is a JSON array, which keeps every ID as it is.
     """
-    options = _options(file_format)
-    present = Folder(itemsets.sparkSession, uri).names()
-    if foreign := [name for name in present if not name.startswith(_TABLE_CONTENT)]:
-        raise FileExistsError(f"{uri} is not a table of itemsets: it holds {foreign[0]}")
     rows = itemsets.select(*COLUMNS)
     if file_format == "csv":
         rows = rows.withColumn("itemset", F.to_json("itemset"))
-    rows.write.save(uri, file_format, "overwrite", "k", partitionOverwriteMode="static", **options)
+    replace_table(rows, uri, file_format, partition_by="k", **_options(file_format))
 
 
 def read_itemsets(spark: SparkSession, uri: str, file_format: str = "parquet") -> DataFrame:

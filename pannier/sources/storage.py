@@ -5,11 +5,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
+# What Spark's writers leave in a table's folder beside the data.
+_WRITER_FILES = ("_SUCCESS", "_temporary", ".*.crc")
+
+
+def replace_table(
+    rows: DataFrame,
+    uri: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    **options: str,
+) -> None:
+    """Write a table in place of an earlier one. A folder with any other content is refused."""
+    own = (f"{partition_by}=*" if partition_by else f"part-*.{file_format}", *_WRITER_FILES)
+    for name in Folder(rows.sparkSession, uri).names():
+        if not any(fnmatchcase(name, pattern) for pattern in own):
+            raise FileExistsError(f"{uri} is not an earlier result: it holds {name}")
+    options["partitionOverwriteMode"] = "static"
+    rows.write.save(uri, file_format, "overwrite", partition_by, **options)
 
 
 class Folder:
@@ -61,15 +80,22 @@ class Folder:
                 with closing(self._system.open(self._child(part))) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES, False)
 
+    @contextmanager
+    def scratch(self) -> Iterator[Folder]:
+        """Lend a new hidden subfolder, which is removed afterwards, also after a failure."""
+        hidden = Folder(self.spark, self.path(f"_scratch-{uuid.uuid4().hex}"))
+        try:
+            yield hidden
+        finally:
+            self._system.delete(hidden._root, True)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[Folder]:
-        """Lend a new hidden folder in which to prepare ``name``, then put that in place.
+        """Lend a scratch folder in which to prepare ``name``, then put that in place.
 
-        A file or folder takes its place by one rename, so readers never see a part of it. The
-        hidden folder is removed afterwards, also after a failure.
+        A file or folder takes its place by one rename, so readers never see a part of it.
         """
-        draft = Folder(self.spark, self.path(f"_draft-{uuid.uuid4().hex}"))
-        try:
+        with self.scratch() as draft:
             yield draft
             rename = self._hadoop.fs.Options.Rename
             context = self._hadoop.fs.FileContext.getFileContext(
@@ -77,8 +103,6 @@ class Folder:
             )
             options = self._java_array(rename, [rename.OVERWRITE])
             context.rename(draft._child(name), self._child(name), options)
-        finally:
-            self._system.delete(draft._root, True)
 
     def publish_text(self, name: str, text: str) -> None:
         """Put a small UTF-8 file in place in one step."""

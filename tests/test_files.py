@@ -68,6 +68,14 @@ def test_a_folder_with_other_content_is_not_replaced(spark, inbox):
     assert (inbox / "good.csv").exists()
 
 
+def test_a_load_does_not_replace_its_own_input(spark, tmp_path):
+    (tmp_path / "pairs").mkdir()
+    (tmp_path / "pairs" / "a.csv").write_text("1,a")
+    with pytest.raises(FileExistsError):
+        ingest_pair_files(spark, str(tmp_path / "pairs"), str(tmp_path))
+    assert (tmp_path / "pairs" / "a.csv").exists()
+
+
 def test_a_rejected_request_reads_and_writes_nothing(spark, tmp_path, caplog):
     requests = {7: {"case": 1, "support": 0}}
     summary = run_requests(spark, str(tmp_path / "missing"), str(tmp_path), requests)
