@@ -9,8 +9,9 @@ manner of Smets and Vreeken (2012). The frequent sets are never listed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import Baskets
@@ -22,6 +23,16 @@ from pannier.runtime import Measured, checkpoint, literal_rows, measure
 BATCH_GAIN_SHARE = 0.1
 
 
+class _Merge(NamedTuple):
+    """A new entry, which takes the place of two others wherever both are used."""
+
+    token: int
+    itemset: list[str]
+    usage: int
+    plain_bits: float
+    parts: tuple[int, int]
+
+
 def learn_code_table(baskets: Baskets, max_sets: int, min_usage: int) -> DataFrame:
     """A code table of all single items and up to ``max_sets`` larger sets.
 
@@ -29,7 +40,6 @@ def learn_code_table(baskets: Baskets, max_sets: int, min_usage: int) -> DataFra
     the baskets. Returns the entries in use: ``itemset``, ``k``, ``usage``, ``code_bits``, and
     ``bits_saved`` against writing the same members one by one without any larger set.
     """
-    spark = baskets.frame.sparkSession
     items = measure(
         baskets.entries().groupBy("item").agg(F.expr("count(1) AS usage")), total=F.sum("usage")
     )
@@ -37,28 +47,20 @@ def learn_code_table(baskets: Baskets, max_sets: int, min_usage: int) -> DataFra
     index = index_baskets(baskets, min_usage)
     rows = index.lists().selectExpr("members", "1L AS support")
     # An entry is known by its token; `plain_bits` is the length of its members' original codes.
-    entries = index.items.table.narrowed(
-        lambda t: t.selectExpr(
-            "code AS token",
-            "array(item) AS itemset",
-            "support AS usage",
-            f"log2({n_members} / support) AS plain_bits",
-        )
+    entries = index.items.table.select(
+        "code AS token",
+        "array(item) AS itemset",
+        "support AS usage",
+        f"log2({n_members} / support) AS plain_bits",
     )
-
-    n_sets = 0
-    while n_sets < max_sets:
-        merges = _best_merges(rows, entries, n_codes, min_usage, max_sets - n_sets)
-        if not merges:
-            break
-        tokens = range(-n_sets - 1, -n_sets - 1 - len(merges), -1)
-        n_sets += len(merges)
-        n_codes -= sum(merge.support for merge in merges)
-        merged = [(t, m.itemset, m.support, m.plain_bits) for t, m in zip(tokens, merges)]
-        added = literal_rows(spark, merged, entries.frame.schema.simpleString())
-        entries = measure(_after_use(entries.frame, merges).unionByName(added))
-        if n_sets < max_sets:
-            rows = checkpoint(_rewrite(rows, merges, tokens))
+    # No item has a negative code.
+    free_tokens = range(-max_sets, 0)
+    while free_tokens and (merges := _best_merges(rows, entries, n_codes, min_usage, free_tokens)):
+        free_tokens = free_tokens[len(merges) :]
+        n_codes -= sum(merge.usage for merge in merges)
+        entries = measure(_with_merges(entries.frame, merges))
+        if free_tokens:
+            rows = checkpoint(_rewrite(rows, merges))
 
     unmerged = items.frame.where(f"usage < {min_usage}").selectExpr(
         "array(item) AS itemset", "usage", f"log2({n_members} / usage) AS plain_bits"
@@ -79,13 +81,13 @@ def learn_code_table(baskets: Baskets, max_sets: int, min_usage: int) -> DataFra
 
 
 def _best_merges(
-    rows: DataFrame, entries: Measured, n_codes: int, min_usage: int, limit: int
-) -> list[Row]:
-    """Up to ``limit`` pairs of entries that save most when merged, no two sharing an entry."""
+    rows: DataFrame, entries: Measured, n_codes: int, min_usage: int, tokens: Sequence[int]
+) -> list[_Merge]:
+    """The merges that save most, at most one for each of ``tokens``, no two sharing a part."""
 
     def side(name: str) -> DataFrame:
         columns = [name, *(f"{name}_{column}" for column in entries.frame.columns[1:])]
-        return entries.narrowed(lambda t: t.toDF(*columns)).for_join()
+        return entries.renamed(*columns).for_join()
 
     def drop(count: str) -> str:
         """SQL for how much ``n * log2(n)`` falls when the pair's support is taken from a count."""
@@ -108,28 +110,31 @@ def _best_merges(
         .selectExpr("*", f"{saved} + support * log2(support) - ({entry_cost}) AS gain")
         .where("gain > 0")
         .orderBy(F.desc("gain"), "itemset")
-        .take(limit)
+        .take(len(tokens))
     )
     merges, taken = [], set()
-    for merge in ranked:
-        parts = {merge.first, merge.second}
-        if merge.gain >= BATCH_GAIN_SHARE * ranked[0].gain and parts.isdisjoint(taken):
-            merges.append(merge)
-            taken |= parts
+    for pair in ranked:
+        parts = (pair.first, pair.second)
+        if pair.gain >= BATCH_GAIN_SHARE * ranked[0].gain and taken.isdisjoint(parts):
+            token = tokens[len(merges)]
+            merges.append(_Merge(token, pair.itemset, pair.support, pair.plain_bits, parts))
+            taken.update(parts)
     return merges
 
 
-def _after_use(entries: DataFrame, merges: Sequence[Row]) -> DataFrame:
-    """Lower the usage of the entries that went into merges."""
-    used = ", ".join(f"{t}L, {m.support}L" for m in merges for t in (m.first, m.second))
-    return entries.withColumn("usage", F.expr(f"usage - coalesce(map({used})[token], 0)"))
+def _with_merges(entries: DataFrame, merges: Sequence[_Merge]) -> DataFrame:
+    """Add the merges as entries, and take their usage from that of their parts."""
+    used = ", ".join(f"{part}L, {merge.usage}L" for merge in merges for part in merge.parts)
+    lowered = entries.withColumn("usage", F.expr(f"usage - coalesce(map({used})[token], 0)"))
+    rows = [(merge.token, merge.itemset, merge.usage, merge.plain_bits) for merge in merges]
+    return lowered.union(literal_rows(entries.sparkSession, rows, entries.schema.simpleString()))
 
 
-def _rewrite(rows: DataFrame, merges: Sequence[Row], tokens: Sequence[int]) -> DataFrame:
-    """Put each merge's new token in the place of its two parts, wherever both are used."""
+def _rewrite(rows: DataFrame, merges: Sequence[_Merge]) -> DataFrame:
+    """Put each merge's token in the place of its two parts, wherever both are used."""
     listed = ", ".join(
-        f"named_struct('first', {m.first}L, 'second', {m.second}L, 'token', {token}L)"
-        for m, token in zip(merges, tokens)
+        f"named_struct('first', {m.parts[0]}L, 'second', {m.parts[1]}L, 'token', {m.token}L)"
+        for m in merges
     )
     both_used = "array_contains(members, merge.first) AND array_contains(members, merge.second)"
     kept = "array_except(members, concat(applied.first, applied.second))"

@@ -55,16 +55,14 @@ def count_codes(index: BasketIndex, sets: DataFrame, by: Sequence[str] = ()) ->
     numbered = measure(sets.selectExpr("*", "monotonically_increasing_id() AS set_no"))
     # Without groups, single items were counted for the dictionary already.
     shortest = 1 if by else 2
-    wanted = numbered.narrowed(
-        lambda t: t.where(f"size(codes) >= {shortest}").select("set_no", "codes")
-    )
+    wanted = numbered.where(f"size(codes) >= {shortest}").select("set_no", "codes")
     counts = match_codes(index, wanted, shortest).groupBy(*by, "set_no").count()
     counted = counts.join(numbered.for_join(), "set_no").selectExpr(
         *by, *sets.columns, "count AS support"
     )
     if by:
         return counted
-    items = index.items.table.narrowed(lambda t: t.select("code", "support")).for_join()
+    items = index.items.table.select("code", "support").for_join()
     singles = numbered.frame.where("size(codes) = 1").join(items, F.expr("code = codes[0]"))
     return counted.unionByName(singles.drop("set_no", "code"))
 

@@ -72,7 +72,7 @@ def _gains_after(
             fresh = F.array_except(fresh, F.when(_holds(codes), F.lit(codes)).otherwise(F.array()))
     holders = index.lists().where(_holds(pick)).select(fresh.alias("fresh"), "members")
     touched = BasketIndex(["fresh"], index.items, holders, wide=None)
-    overlapping = candidates.narrowed(lambda t: t.where(F.arrays_overlap("codes", F.lit(pick))))
+    overlapping = candidates.where(F.arrays_overlap("codes", F.lit(pick)))
     losses = match_codes(touched, overlapping, shortest=2)
     return (
         losses.selectExpr("itemset", "codes", "-size(array_intersect(codes, fresh)) AS gain")

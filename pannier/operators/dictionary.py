@@ -55,9 +55,9 @@ class ItemDictionary:
 
     @classmethod
     def build(
-        cls, entries: DataFrame, min_support: int, only: DataFrame | None = None
+        cls, entries: DataFrame, min_support: int, only: DataFrame | None, repeatable: bool
     ) -> ItemDictionary:
-        """Code the items found in at least ``min_support`` baskets, and in ``only`` if given.
+        """Count and code the items, with the options of ``index_baskets``.
 
         ``entries`` has one row per basket and ``item``, with a ``width`` in wide baskets only.
         """
@@ -68,6 +68,8 @@ class ItemDictionary:
         )
         if only is not None:
             items = items.join(only.hint("merge"), "item", "left_semi")
+        if repeatable:
+            items = items.orderBy("item")
         coded = items.selectExpr("item", "support", f"{_CODE} AS code")
         return cls(measure(coded, mean_wide_degree=F.avg(F.nullifzero(wide_degree("code")))))
 
@@ -121,7 +123,7 @@ class ItemDictionary:
     def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Replace the code in each given column by a struct of ``code``, ``item``, ``support``."""
         entry = "struct(code, item, support) AS _entry"
-        entries = self.table.narrowed(lambda t: t.selectExpr("code AS _code", entry)).for_join()
+        entries = self.table.select("code AS _code", entry).for_join()
         for column in columns:
             joined = frame.join(entries, F.expr(f"{column} = _code")).drop(column, "_code")
             frame = joined.withColumnRenamed("_entry", column)
@@ -134,7 +136,7 @@ class ItemDictionary:
 
     def _look_up(self, frame: DataFrame, column: str, key: str, value: str, name: str) -> DataFrame:
         """Add ``name``: the sorted ``value`` of all entries whose ``key`` is in a list column."""
-        lookup = self.table.narrowed(lambda t: t.selectExpr(f"{key} AS _key", f"{value} AS _value"))
+        lookup = self.table.select(f"{key} AS _key", f"{value} AS _value")
         return (
             frame.selectExpr("*", f"explode({column}) AS _key")
             .join(lookup.for_join(), "_key")

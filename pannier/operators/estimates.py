@@ -23,6 +23,8 @@ SKETCH_BITS = 13
 # A branch gets one random walk for every 16 sets that it might hold, up to this many.
 MAX_WALKS = 64
 
+_LARGEST_COUNT = 2**63 - 1
+
 # One walk from a branch's prefix to a maximal set, adding a random frequent partner each time.
 # The product of the numbers of options, over the orders of choosing, estimates the sets of a size.
 _WALK = """
@@ -87,7 +89,7 @@ def forecast_itemset_counts(baskets: Baskets, supports: Sequence[int]) -> DataFr
     """
     lowest = Threshold(min(supports))
     each_support = f"explode(array({', '.join(map(str, sorted(set(supports))))})) AS min_support"
-    index = index_baskets(baskets, lowest.lowest)
+    index = index_baskets(baskets, lowest.lowest, repeatable=True)
 
     def counted(sets: DataFrame) -> DataFrame:
         return sets.selectExpr(each_support, "support").selectExpr(
@@ -101,11 +103,13 @@ def forecast_itemset_counts(baskets: Baskets, supports: Sequence[int]) -> DataFr
         if step.small_branches is not None:
             counts.append(_walk(step.small_branches.selectExpr("*", each_support)))
 
-    totals = union_all(counts).groupBy("min_support").agg(F.expr("sum(sets) AS sets"))
+    # Decimals add up to the same in any order.
+    sets = f"CAST(least(sets, {_LARGEST_COUNT}) AS decimal(28, 4))"
+    totals = union_all(counts).groupBy("min_support").agg(F.expr(f"sum({sets}) AS sets"))
     # One row per threshold. Chance must not let a higher one promise more sets.
-    never_rising = F.min("sets").over(Window.orderBy("min_support"))
-    estimate = F.floor(never_rising + 0.5)
-    return totals.select("min_support", estimate.alias("est_itemsets"))
+    never_rising = totals.withColumn("sets", F.min("sets").over(Window.orderBy("min_support")))
+    estimate = f"bigint(least(sets + 0.5, {_LARGEST_COUNT})) AS est_itemsets"
+    return never_rising.selectExpr("min_support", estimate)
 
 
 def _walk(branches: DataFrame) -> DataFrame:

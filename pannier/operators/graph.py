@@ -34,15 +34,10 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
             .where("degree > 0")
         )
 
-    def with_degree(rows: DataFrame, side: str) -> DataFrame:
-        own = nodes.narrowed(
-            lambda t: t.where(F.col("is_left") == (side == "left")).selectExpr(
-                f"node AS {side}", f"degree AS {side}_degree"
-            )
-        )
-        return join_counted(rows, own, [side], f"{side}_degree")
-
-    core = with_degree(with_degree(pairs, "left"), "right")
+    lefts = nodes.where("is_left").select("node AS left", "degree AS left_degree")
+    rights = nodes.where("NOT is_left").select("node AS right", "degree AS right_degree")
+    core = join_counted(pairs, lefts, ["left"], "left_degree")
+    core = join_counted(core, rights, ["right"], "right_degree")
     return core.select("left", "right", "left_degree", "right_degree")
 
 
@@ -66,9 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         handed = join_counted(edges, _neighborhoods(edges), ["node"], "degree")
         edges = handed.selectExpr("explode(array(node, other)) AS node", "smallest AS other")
 
-    centers = nodes.narrowed(
-        lambda t: t.where("node = smallest").selectExpr("node AS component", "degree + 1 AS size")
-    )
+    centers = nodes.where("node = smallest").select("node AS component", "degree + 1 AS size")
     members = nodes.frame.selectExpr("node", "smallest AS component")
     return join_counted(members, centers, ["component"], "size").select("node", "component", "size")
 

@@ -130,7 +130,7 @@ def descend(
 
         branches = _branches(pairs, max_partners)
         most_partners, n_large = branches.metrics["most_partners"], branches.metrics["n_large"]
-        forks = branches.narrowed(lambda frame: frame.where("size(partners) > 1"))
+        forks = branches.where("size(partners) > 1")
         tails = _tails(rows, forks, parent)
         if size == 2 and index.wide is not None:
             tails = tails.unionByName(_wide_tails(index, forks, by))
@@ -218,11 +218,8 @@ def _merge_equal(tails: DataFrame) -> DataFrame:
 
 
 def _frequent_in_tails(rows: DataFrame, branches: Measured, by: Sequence[str]) -> DataFrame:
-    parents = branches.narrowed(
-        lambda frame: frame.where("NOT small").selectExpr(
-            "branch AS parent", *by, "prefix", "threshold"
-        )
-    )
+    """The pairs of partners that keep the prefix of a large branch frequent."""
+    parents = branches.where("NOT small").select("branch AS parent", *by, "prefix", "threshold")
     counts = count_pairs(rows, ["parent"])
     return counts.join(parents.for_join(), "parent").where("support >= threshold")
 

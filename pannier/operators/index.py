@@ -46,7 +46,7 @@ class BasketIndex:
 
     def wide_members(self, name: str = "code") -> DataFrame:
         """The members of the wide baskets as a join side: the keys, and the code as ``name``."""
-        return self.wide.narrowed(lambda t: t.selectExpr(*self.keys, f"code AS {name}")).for_join()
+        return self.wide.select(*self.keys, f"code AS {name}").for_join()
 
     def lists(self) -> DataFrame:
         """One row per basket with its ``members``, wide baskets included.
@@ -60,12 +60,16 @@ class BasketIndex:
 
 
 def index_baskets(
-    baskets: Baskets, min_support: int = 1, only: DataFrame | None = None
+    baskets: Baskets, min_support: int = 1, only: DataFrame | None = None, repeatable: bool = False
 ) -> BasketIndex:
-    """Index the items that are in ``min_support`` baskets and, if given, in ``only.item``."""
+    """Index the items that are in ``min_support`` baskets and, if given, in ``only.item``.
+
+    Items of like popularity are coded in any order, which no exact result depends on. With
+    ``repeatable`` they are sorted, so that the order is the same in every run.
+    """
     keys = baskets.keys
     entries = _entries_with_width(baskets)
-    items = ItemDictionary.build(entries, min_support, only)
+    items = ItemDictionary.build(entries, min_support, only, repeatable)
     # A small dictionary bounds the width of every basket.
     if items.is_small and baskets.are_lists:
         packed = baskets.frame.withColumn("members", items.codes_of("members"))
@@ -82,7 +86,7 @@ def index_baskets(
     rows = _gather(apart, [*keys, "width", "apart"]).withColumnRenamed("apart", "code")
     stored, wide = measure_part(rows, "width IS NOT NULL")
     packed = stored.frame.where("width IS NULL").select(*keys, "members")
-    wide = wide.narrowed(lambda frame: frame.drop("members"))
+    wide = wide.select(*keys, "width", "code")
     return BasketIndex(keys, items, packed, wide if wide.rows else None)
 
 

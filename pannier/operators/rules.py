@@ -59,7 +59,7 @@ def productive_rules(
         .join(_as_side(sets, "antecedent"), "antecedent", "left")
         .fillna(n_baskets, "antecedent_support")
     )
-    simpler = rules.narrowed(lambda frame: frame.toDF("part", "item", "hits", "part_support"))
+    simpler = rules.renamed("part", "item", "hits", "part_support")
     each_part = "explode(sequence(0L, shiftleft(1L, size(antecedent)) - 2)) AS mask"
     gain = product("support", "part_support") - product("hits", "antecedent_support")
     improves = ratio_at_least(gain, product("antecedent_support", "part_support"), min_improvement)
@@ -112,4 +112,5 @@ def recommend_by_rules(
 
 
 def _as_side(sets: Measured, side: str) -> DataFrame:
-    return sets.narrowed(lambda frame: frame.toDF(side, f"{side}_support")).for_join()
+    """Sets and their supports as a join side, named after one side of a rule."""
+    return sets.renamed(side, f"{side}_support").for_join()

@@ -21,7 +21,7 @@ def ancestors(categories: DataFrame) -> Measured:
     links = without_nulls(categories.selectExpr("category", "parent_category AS ancestor"))
     known = measure(links.distinct())
     while True:
-        onward = known.narrowed(lambda t: t.toDF("via", "ancestor"))
+        onward = known.renamed("via", "ancestor")
         further = known.frame.toDF("category", "via").join(onward.for_join(), "via").drop("via")
         extended = measure(known.frame.unionByName(further).distinct())
         if extended.rows == known.rows:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.arithmetic import one_in
-from pannier.runtime import measure, union_all
+from pannier.runtime import checkpoint, measure, union_all
 
 # For each position of a basket, the summed value of the items after it.
 _REMAINING = """
@@ -57,6 +57,9 @@ def high_value_itemsets(lines: DataFrame, divisor: int) -> DataFrame:
             found = union_all(levels).where(f"value >= {needed}")
             return found.selectExpr("itemset", "size(itemset) AS k", "support", "value")
         rows = rows.join(level.for_join(), "itemset", "left_semi")
+        # Broadcast joins are cheaper to repeat for the next size than their rows are to store.
+        if not level.fits_broadcast:
+            rows = checkpoint(rows)
 
 
 def _extend(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ exact filters leave few such pairs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +32,17 @@ def add_wide_support(index: BasketIndex, counts: DataFrame, threshold: Threshold
     columns, and a row for at least every pair that reaches the threshold.
     """
     by, needed = list(threshold.by), threshold.column
-    pair, words = [*by, "first", "second"], [f"word{n}" for n in range(SIGNATURE_WORDS)]
-    profiles = _profiles(index, threshold, words)
-    shared = _shared_at_most(words)
+    pair = [*by, "first", "second"]
+    profiles, shared = _profiles(index, threshold), _shared_at_most()
 
     for side in ("first", "second"):
-        known = profiles.narrowed(lambda rows, side=side: _as_side(rows, side, by, words))
-        counts = counts.join(known.for_join(), [*by, side], "left")
+        counts = counts.join(profiles.select(*by, *_as_side(side)).for_join(), [*by, side], "left")
     hopeful = counts.where(F.col("support") + shared >= needed).select(
         *pair, "support", (shared > 0).alias("look_up")
     )
-    if profiles.metrics["n_self_sufficient"]:
-        met = _meetings(index, profiles, threshold, words).where(shared >= needed)
+    # Only items that the wide baskets alone make frequent can form pairs that counts lacks.
+    if profiles.metrics["n_frequent"]:
+        met = _meetings(index, profiles, threshold).where(shared >= needed)
         hopeful = (
             hopeful.unionByName(met.selectExpr(*pair, "0L AS support", "true AS look_up"))
             .groupBy(*pair, "look_up")
@@ -63,53 +60,52 @@ def add_wide_support(index: BasketIndex, counts: DataFrame, threshold: Threshold
     return rows.groupBy(*pair).agg(F.expr("sum(support) AS support"))
 
 
-def _profiles(index: BasketIndex, threshold: Threshold, words: Sequence[str]) -> Measured:
+def _words() -> list[str]:
+    return [f"word{n}" for n in range(SIGNATURE_WORDS)]
+
+
+def _profiles(index: BasketIndex, threshold: Threshold) -> Measured:
     """Per group and ``code``, the ``degree``, which counts its wide baskets, and its signature."""
-    bit = F.pmod(F.hash(*index.keys), 64 * len(words))
     signature = [
         F.expr(f"bit_or(if(_bit div 64 = {n}, shiftleft(1L, _bit % 64), 0L)) AS {word}")
-        for n, word in enumerate(words)
+        for n, word in enumerate(_words())
     ]
     profiles = (
-        index.wide.frame.withColumn("_bit", bit)
+        index.wide.frame.withColumn("_bit", F.pmod(F.hash(*index.keys), 64 * SIGNATURE_WORDS))
         .groupBy(*threshold.by, "code")
         .agg(F.expr("count(1) AS degree"), *signature)
     )
-    return measure(profiles, n_self_sufficient=F.count_if(F.col("degree") >= threshold.column))
+    return measure(profiles, n_frequent=F.count_if(F.col("degree") >= threshold.column))
 
 
-def _as_side(rows: DataFrame, side: str, kept: Sequence[str], words: Sequence[str]) -> DataFrame:
-    """Name a profile's columns after one side of a pair, and count its ``hidden`` baskets.
+def _as_side(side: str) -> list[str]:
+    """SQL that names a profile after one side of a pair, and counts its ``hidden`` baskets.
 
     A basket is hidden if another of the same item has set its bit already.
     """
-    visible = " + ".join(f"bit_count({word})" for word in words)
-    return rows.selectExpr(
-        *kept,
-        f"code AS {side}",
-        f"degree - ({visible}) AS {side}_hidden",
-        *(f"{word} AS {side}_{word}" for word in words),
-    )
+    visible = " + ".join(f"bit_count({word})" for word in _words())
+    signature = [f"{word} AS {side}_{word}" for word in _words()]
+    return [f"code AS {side}", f"degree - ({visible}) AS {side}_hidden", *signature]
 
 
-def _shared_at_most(words: Sequence[str]) -> Column:
-    common = " + ".join(f"bit_count(first_{word} & second_{word})" for word in words)
+def _shared_at_most() -> Column:
+    """An upper bound on the wide baskets that hold both sides, or 0 if one has no profile."""
+    common = " + ".join(f"bit_count(first_{word} & second_{word})" for word in _words())
     return F.expr(f"coalesce({common} + least(first_hidden, second_hidden), 0)")
 
 
-def _meetings(
-    index: BasketIndex, profiles: Measured, threshold: Threshold, words: Sequence[str]
-) -> DataFrame:
+def _meetings(index: BasketIndex, profiles: Measured, threshold: Threshold) -> DataFrame:
     """The profiles of items that still share a wide basket once each has left its widest."""
     keys, needed = index.keys, threshold.column
-    able = profiles.narrowed(lambda rows: rows.where(F.col("degree") >= needed))
+    frequent = profiles.where(F.col("degree") >= needed)
     unsorted = F.col("degree") > MAX_SORTED_DEGREE
     salt = F.when(unsorted, F.hash(*keys))
     widest_first = Window.partitionBy(*threshold.by, "code", salt).orderBy(F.desc("width"), *keys)
     remaining = checkpoint(
-        join_counted(index.wide.frame, able, [*threshold.by, "code"], "degree")
+        join_counted(index.wide.frame, frequent, [*threshold.by, "code"], "degree")
         .withColumn("place", F.row_number().over(widest_first))
         .where(unsorted | (F.col("place") >= needed))
     )
-    firsts, seconds = (_as_side(remaining, s, [*keys, "width"], words) for s in ("first", "second"))
+    firsts = remaining.selectExpr(*keys, "width", *_as_side("first"))
+    seconds = remaining.selectExpr(*keys, "width", *_as_side("second"))
     return join_in_slices(firsts, seconds, keys, "width").where("first < second")

@@ -77,9 +77,17 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size <= BROADCAST_BYTES
 
-    def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> Measured:
-        """Apply a step that adds no data, so that the measurements stay upper bounds."""
-        return replace(self, frame=step(self.frame))
+    def where(self, condition: Column | str) -> Measured:
+        """Some of the rows. The measurements stay, as upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def select(self, *expressions: str) -> Measured:
+        """Pick or rename columns with SQL expressions that do not enlarge the rows."""
+        return replace(self, frame=self.frame.selectExpr(*expressions))
+
+    def renamed(self, *names: str) -> Measured:
+        """Give all columns new names."""
+        return replace(self, frame=self.frame.toDF(*names))
 
     def for_join(self) -> DataFrame:
         """The table as a join side: broadcast if it fits, else shuffled and sort-merged.

@@ -96,7 +96,7 @@ class MonthlyItemsets(StreamingJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         months = [row.month_start for row in batch.select("month_start").distinct().collect()]
         touched = F.col("month_start").isin(months)
-        baskets = Baskets(self.store.read("baskets").where(touched).unionByName(batch))
+        baskets = Baskets(batch.unionByName(self.store.read("baskets").where(touched)))
         found = mine_groups(baskets, ["month_start"], self.divisor, self.at_least)
         key = ["month_start", "itemset"]
         revised = found.join(self.result().where(touched).select(*key), key, "full")

@@ -13,7 +13,14 @@ from pannier.plans.businesses import approx_business_support, itemset_count_fore
 from pannier.plans.inputs import user_baskets
 from pannier.sources.tables import read_table
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import as_baskets, as_list_baskets, rows_of, subsets, supports_of
+from tests.support import (
+    as_baskets,
+    as_list_baskets,
+    rows_of,
+    session_settings,
+    subsets,
+    supports_of,
+)
 
 
 def test_a_sample_finds_the_common_sets_and_repeats_itself(spark, supplied_tables):
@@ -43,11 +50,14 @@ def test_sketched_supports_are_close(spark, supplied_tables, tmp_path, tables):
     assert estimates == pytest.approx(true, rel=0.05)
 
 
-def test_the_forecast_is_close_on_the_supplied_visits(spark, supplied_tables):
+def test_the_forecast_is_close_and_repeats_itself(spark, supplied_tables):
     data_dir = str(supplied_tables / "sf0.01")
     supports = supports_of(mine(user_baskets(spark, data_dir), 3)).values()
     true = {needed: sum(count >= needed for count in supports) for needed in (3, 5, 10)}
-    assert dict(itemset_count_forecast(spark, data_dir).collect()) == pytest.approx(true, rel=0.2)
+    forecast = dict(itemset_count_forecast(spark, data_dir).collect())
+    assert forecast == pytest.approx(true, rel=0.2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert dict(itemset_count_forecast(spark, data_dir).collect()) == forecast
 
 
 def test_the_forecast_sees_results_too_large_to_list(spark):
