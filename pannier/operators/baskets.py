@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pannier.functions.arithmetic import require_count
 from pannier.functions.itemsets import distinct_members, has_members
 from pannier.operators.ranking import number_rows
-from pannier.runtime import checkpoint, join_counted, measure
+from pannier.runtime import checkpoint, checkpoint_with, join_counted, measure
 
 # The operators add columns of these names beside a basket's keys.
 RESERVED_NAMES = frozenset(
@@ -49,8 +49,7 @@ class Baskets:
         With brands or categories as items, even the busiest basket is sure to fit one row.
         """
         entries = pairs.withColumn("item", F.expr("CAST(item AS string)"))
-        stored = measure(gather_members(without_nulls(entries)))
-        return cls(stored.frame, stored.rows)
+        return cls._stored(gather_members(without_nulls(entries)))
 
     @classmethod
     def from_lists(cls, rows: DataFrame) -> Baskets:
@@ -59,8 +58,12 @@ class Baskets:
         Rows with the same keys must be copies of each other, and count once.
         """
         distinct = without_nulls(rows).where(has_members("members")).distinct()
-        stored = measure(distinct.withColumn("members", distinct_members("members")))
-        return cls(stored.frame, stored.rows)
+        return cls._stored(distinct.withColumn("members", distinct_members("members")))
+
+    @classmethod
+    def _stored(cls, lists: DataFrame) -> Baskets:
+        stored, seen = checkpoint_with(lists, count=F.count("*"))
+        return cls(stored, seen["count"])
 
     def entries(self) -> DataFrame:
         """One row per basket and ``item``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.arithmetic import one_in
-from pannier.runtime import checkpoint, measure, union_all
+from pannier.runtime import checkpoint, checkpoint_with, measure, union_all
 
 # For each position of a basket, the summed value of the items after it.
 _REMAINING = """
@@ -27,7 +27,7 @@ def high_value_itemsets(lines: DataFrame, divisor: int) -> DataFrame:
     (Liu and Qu, 2012).
     """
     keys = [name for name in lines.columns if name not in ("item", "value")]
-    baskets = measure(
+    baskets, seen = checkpoint_with(
         lines.groupBy(*keys, "item")
         .agg(F.expr("sum(value) AS value"))
         .groupBy(*keys)
@@ -35,9 +35,9 @@ def high_value_itemsets(lines: DataFrame, divisor: int) -> DataFrame:
         .selectExpr("lines.item AS items", "lines.value AS values", f"{_REMAINING} AS remaining"),
         total=F.expr("coalesce(sum(values[0] + remaining[0]), 0)"),
     )
-    needed = one_in(baskets.metrics["total"], divisor)
+    needed = one_in(seen["total"], divisor)
 
-    rows = baskets.frame.selectExpr(
+    rows = baskets.selectExpr(
         "*", "CAST(array() AS array<string>) AS itemset", "0L AS value", "-1 AS position"
     )
     levels = []

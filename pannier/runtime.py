@@ -53,6 +53,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame``, and compute aggregates over it in the same pass."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(frame.observe(seen, *named)), dict(seen.get)
+
+
 def write_through(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but by way of a Parquet table, for loops that join in every step.
 
@@ -99,16 +106,7 @@ class Measured:
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and any further aggregates in the same pass."""
-    seen = Observation()
-    stored = checkpoint(
-        frame.observe(
-            seen,
-            F.expr("count(1) AS _rows"),
-            _size_of(frame).alias("_size"),
-            *(metric.alias(name) for name, metric in metrics.items()),
-        )
-    )
-    values = dict(seen.get)
+    stored, values = checkpoint_with(frame, _rows=F.count("*"), _size=_size_of(frame), **metrics)
     return Measured(stored, values.pop("_rows"), values.pop("_size"), values)
 
 
