@@ -1,4 +1,4 @@
-"""What the analyses in ``users`` return, in DuckDB's SQL, where SQL can say it."""
+"""What the analyses in ``users`` return, in DuckDB's SQL."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ _OVERLAPS = f"""(
     FROM sized a JOIN sized b USING (business_id) WHERE a.user_id != b.user_id GROUP BY ALL
 )"""
 
+_DEGREES = "count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY business_id)"
+
 USER_GROUPS = f"""
     SELECT * FROM (
         SELECT itemset AS user_ids, list(basket ORDER BY basket) AS business_ids,
@@ -35,3 +37,15 @@ SIMILAR_USERS = f"""
     WHERE user_a < user_b AND least(size_a, size_b) >= 5
       AND 5 * n_shared >= 3 * (size_a + size_b - n_shared)
 """
+
+PAIR_CORE = f"""
+    WITH RECURSIVE peeled(step, user_id, business_id, user_degree, business_degree) AS (
+        SELECT 0, user_id, business_id, {_DEGREES} FROM {VISIT_PAIRS}
+        UNION ALL
+        SELECT step + 1, user_id, business_id, {_DEGREES}
+        FROM (FROM peeled QUALIFY min(least(user_degree, business_degree)) OVER () < 5)
+        WHERE least(user_degree, business_degree) >= 5
+    )
+    SELECT * EXCLUDE (step) FROM peeled
+    QUALIFY min(least(user_degree, business_degree)) OVER (PARTITION BY step) >= 5
+"""

@@ -13,7 +13,7 @@ from pannier.models.segments import SegmentModel
 from pannier.plans import learning
 from pannier.plans.inputs import RECENT_FROM, statement_baskets
 from pannier.sources.tables import read_table, table_path
-from tests.support import as_baskets, as_list_baskets, frequent_sets, random_sets, rows_of
+from tests.support import as_baskets, as_list_baskets, frequent_sets, random_sets, rows_of, support
 
 
 @pytest.fixture(scope="module")
@@ -125,9 +125,11 @@ def test_each_segment_is_mined_on_its_own(spark, supplied_tables, tmp_path):
     expected = set()
     for segment, sets in segments.items():
         needed = max(5, math.ceil(len(sets) / 10))
-        common = {item for (item,) in frequent_sets(sets, needed, max_size=1)}
-        for itemset, count in frequent_sets([held & common for held in sets], needed).items():
-            expected.add((segment, itemset, len(itemset), count, len(sets)))
+        level = singles = frequent_sets(sets, needed, max_size=1)
+        while level:
+            expected |= {(segment, items, len(items), n, len(sets)) for items, n in level.items()}
+            longer = [items + one for items in level for one in singles if one[0] > items[-1]]
+            level = {items: n for items in longer if (n := support(sets, items)) >= needed}
     assert found == dict.fromkeys(expected, 1)
 
 
