@@ -106,17 +106,17 @@ class Measured:
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and any further aggregates in the same pass."""
-    stored, values = checkpoint_with(frame, _rows=F.count("*"), _size=_size_of(frame), **metrics)
+    stored, values = checkpoint_with(frame, _rows=F.count("*"), _size=size_of(frame), **metrics)
     return Measured(stored, values.pop("_rows"), values.pop("_size"), values)
 
 
 def measure_part(frame: DataFrame, condition: str) -> tuple[Measured, Measured]:
     """Measure ``frame`` and, in the same pass, its rows that meet a SQL condition."""
-    whole = measure(frame, rows=F.count_if(F.expr(condition)), size=_size_of(frame, condition))
+    whole = measure(frame, rows=F.count_if(F.expr(condition)), size=size_of(frame, condition))
     return whole, Measured(whole.frame.where(condition), **whole.metrics)
 
 
-def _size_of(frame: DataFrame, condition: str = "true") -> Column:
+def size_of(frame: DataFrame, condition: str = "true") -> Column:
     """An aggregate: the bytes taken by the rows of ``frame`` that meet a SQL condition."""
     row_size = " + ".join(_size_sql(f"`{f.name}`", f.dataType) for f in frame.schema)
     return F.expr(f"coalesce(sum(if({condition}, {row_size}, 0)), 0)")
@@ -175,13 +175,16 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     Adaptive execution sizes partitions by their bytes and would leave such a step to a few
     tasks.
     """
-    spark = frame.sparkSession
-    partitions = (
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *by)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session's shuffles start."""
+    return int(
         spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or spark.conf.get("spark.sql.shuffle.partitions", None)
         or spark.sparkContext.defaultParallelism
     )
-    return frame.repartition(int(partitions), *by)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
