@@ -15,8 +15,9 @@ from pannier.runtime import checkpoint, checkpoint_with, join_counted, measure
 # The operators add columns of these names beside a basket's keys.
 RESERVED_NAMES = frozenset(
     """ahead apart branch cells chosen code codes complete confidence count degree entries
-    first found itemset k n_members other parent partner partners place position prefix rank score
-    second set_no small start stripe support supports tails threshold width""".split()
+    first found itemset k n_members n_rows opens other parent partner partners place position
+    prefix rank score second set_no small start stripe support supports tails threshold whole
+    width""".split()
 )
 
 

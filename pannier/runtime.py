@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pannier.sources.storage import Folder
+
 # The largest measured size of a table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 # A join key is hot if it holds more than one in this many rows, so there are fewer hot keys.
@@ -23,6 +26,8 @@ HOT_KEY_DIVISOR = 1000
 # A group that is joined with itself is cut into slices of about this many rows.
 SLICE_ROWS = 2048
 MAX_SLICES = 256
+# A hot join key is never cut into slices of fewer rows than this.
+MIN_SLICE_ROWS = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,13 +65,13 @@ def checkpoint_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return checkpoint(frame.observe(seen, *named)), dict(seen.get)
 
 
-def write_through(frame: DataFrame) -> DataFrame:
+def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but by way of a Parquet table, for loops that join in every step.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, and after
     a dozen steps the planner does little else. A table has its real size.
     """
-    path = output_folder(frame.sparkSession)
+    path = output_folder(frame.sparkSession, path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -105,18 +110,55 @@ class Measured:
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint ``frame``, taking its size and any further aggregates in the same pass."""
-    stored, values = checkpoint_with(frame, _rows=F.count("*"), _size=size_of(frame), **metrics)
+    """Checkpoint ``frame``, taking its size and any further aggregates in the same pass.
+
+    A column ``n_rows`` is summed into the metric of that name, for ``join_salted``.
+    """
+    return _measured(frame, checkpoint, metrics)
+
+
+def _measured(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+) -> Measured:
+    seen, metrics = Observation(), {"_rows": F.count("*"), "_size": _size_of(frame), **metrics}
+    if "n_rows" in frame.columns:
+        metrics["n_rows"] = F.expr("coalesce(sum(n_rows), 0)")
+    stored = store(frame.observe(seen, *(metric.alias(name) for name, metric in metrics.items())))
+    values = dict(seen.get)
     return Measured(stored, values.pop("_rows"), values.pop("_size"), values)
 
 
-def measure_part(frame: DataFrame, condition: str) -> tuple[Measured, Measured]:
+@dataclass(frozen=True)
+class Workspace:
+    """Holds the intermediate tables of one operator call."""
+
+    folder: Folder
+
+    def new_path(self) -> str:
+        """A path in the workspace that is not in use."""
+        return self.folder.path(uuid.uuid4().hex)
+
+    def store(self, frame: DataFrame, **metrics: Column) -> Measured:
+        """Like ``measure``, but by ``write_through`` to a table that goes with the workspace."""
+        return _measured(frame, lambda rows: write_through(rows, self.new_path()), metrics)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new folder inside the shared one, removed with its tables on leaving."""
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        yield Workspace(folder)
+
+
+def measure_part(frame: DataFrame, condition: str, **metrics: Column) -> tuple[Measured, Measured]:
     """Measure ``frame`` and, in the same pass, its rows that meet a SQL condition."""
-    whole = measure(frame, rows=F.count_if(F.expr(condition)), size=size_of(frame, condition))
-    return whole, Measured(whole.frame.where(condition), **whole.metrics)
+    rows, size = F.count_if(F.expr(condition)), _size_of(frame, condition)
+    whole = measure(frame, rows=rows, size=size, **metrics)
+    part = Measured(whole.frame.where(condition), whole.metrics["rows"], whole.metrics["size"])
+    return whole, part
 
 
-def size_of(frame: DataFrame, condition: str = "true") -> Column:
+def _size_of(frame: DataFrame, condition: str = "true") -> Column:
     """An aggregate: the bytes taken by the rows of ``frame`` that meet a SQL condition."""
     row_size = " + ".join(_size_sql(f"`{f.name}`", f.dataType) for f in frame.schema)
     return F.expr(f"coalesce(sum(if({condition}, {row_size}, 0)), 0)")
@@ -156,6 +198,43 @@ def join_counted(
     return rows.join(hot.for_join(), on).unionByName(others)
 
 
+def row_count() -> Column:
+    """The aggregate that ``join_salted`` expects for each key."""
+    return F.expr("count(1) AS n_rows")
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: Measured,
+    on: str | Sequence[str],
+    spread_by: str | Sequence[str],
+    how: str = "inner",
+    counts: Measured | None = None,
+) -> DataFrame:
+    """Inner- or left-join ``rows`` to ``lookup``, dealing the rows of hot keys over many tasks.
+
+    ``counts``, by default ``lookup`` itself, says in ``n_rows`` how much work each value of the
+    first key means. A value is hot if it would fill a quarter of an average partition, so the
+    broadcast list of hot values has at most four for each partition. Their rows are dealt by the
+    columns ``spread_by``, and their part of ``lookup`` is copied to each slice.
+    """
+    on, spread_by = ([names] if isinstance(names, str) else list(names) for names in (on, spread_by))
+    if lookup.fits_broadcast:
+        return rows.join(lookup.for_join(), on, how)
+    counts, key = counts or lookup, on[0]
+    most_slices = 4 * shuffle_partitions(rows.sparkSession)
+    slice_rows = max(counts.metrics["n_rows"] / most_slices, MIN_SLICE_ROWS)
+    hot = counts.frame.where(F.col("n_rows") > slice_rows)
+    hot = F.broadcast(hot.select(key, F.ceil(F.col("n_rows") / slice_rows).alias("_slices")))
+    slices = F.expr("coalesce(int(_slices), 1)")
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
+    copied = lookup.frame.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def join_in_slices(left: DataFrame, right: DataFrame, on: Sequence[str], count: str) -> DataFrame:
     """A many-to-many join that salts large groups, so that many tasks share each one's work.
 

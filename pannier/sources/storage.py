@@ -10,6 +10,7 @@ from fnmatch import fnmatchcase
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+REPLACED = "_replaced"
 _COPY_BUFFER_BYTES = 1 << 20
 # What Spark's writers leave in a table's folder beside the data.
 _WRITER_FILES = ("_SUCCESS", "_temporary", ".*.crc")
@@ -22,13 +23,36 @@ def replace_table(
     partition_by: str | None = None,
     **options: str,
 ) -> None:
-    """Write a table in place of an earlier one. A folder with any other content is refused."""
-    own = (f"{partition_by}=*" if partition_by else f"part-*.{file_format}", *_WRITER_FILES)
-    for name in Folder(rows.sparkSession, uri).names():
-        if not any(fnmatchcase(name, pattern) for pattern in own):
-            raise FileExistsError(f"{uri} is not an earlier result: it holds {name}")
-    options["partitionOverwriteMode"] = "static"
-    rows.write.save(uri, file_format, "overwrite", partition_by, **options)
+    """Write a table in place of an earlier one, in the manner of ``replacing``."""
+    own = (f"{partition_by}=*" if partition_by else f"part-*.{file_format}",)
+    with replacing(rows.sparkSession, uri, own) as draft:
+        rows.write.save(draft, file_format, partitionBy=partition_by, **options)
+
+
+@contextmanager
+def replacing(spark: SparkSession, uri: str, own: Sequence[str]) -> Iterator[str]:
+    """Lend a path at which to write a folder, and then swap that in for the one at ``uri``.
+
+    After a failure the earlier folder is still in its place. After a success it lies in
+    ``_replaced`` beside the new one, for its owner to remove. A folder that holds names other than
+    the patterns ``own`` is no earlier result, and is refused.
+    """
+    target = Folder(spark, uri)
+    for found in target.names():
+        if not any(fnmatchcase(found, pattern) for pattern in (*own, *_WRITER_FILES)):
+            raise FileExistsError(f"{uri} is not an earlier result: it holds {found}")
+    parent, name = target.split()
+    with parent.scratch() as draft:
+        yield draft.path(name)
+        retired = parent.path(f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+        if had_earlier := parent.holds(name):
+            parent.move(target.uri, retired)
+        try:
+            parent.move(draft.path(name), target.uri)
+        except BaseException:
+            if had_earlier:
+                parent.move(retired, target.uri)
+            raise
 
 
 class Folder:
@@ -39,13 +63,18 @@ class Folder:
         self.uri = str(uri).rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._root = self._hadoop.fs.Path(self.uri)
+        self._root = self._hadoop.fs.Path(f"{self.uri}/")
         self._system = self._root.getFileSystem(self._settings)
 
     def path(self, name: str) -> str:
         """The URI of a file or folder in this one."""
         return f"{self.uri}/{name}"
 
+    def split(self) -> tuple[Folder, str]:
+        """The folder above this one, and this one's name there."""
+        whole = self._system.makeQualified(self._root)
+        return Folder(self.spark, whole.getParent().toString()), whole.getName()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._child(name))
@@ -67,6 +96,14 @@ class Folder:
         with closing(self._system.create(self._child(name), False)) as target:
             target.write(text.encode())
 
+    def move(self, source: str, target: str) -> None:
+        """Rename one URI to another on this file system. A file takes the place of a file."""
+        fs = self._hadoop.fs
+        self._system.mkdirs(fs.Path(target).getParent())
+        context = fs.FileContext.getFileContext(self._system.getUri(), self._settings)
+        options = self._java_array(fs.Options.Rename, [fs.Options.Rename.OVERWRITE])
+        context.rename(fs.Path(source), fs.Path(target), options)
+
     def concatenate(self, parts: Sequence[str], name: str) -> None:
         """Join files into a new one: by relinking blocks on HDFS, else through a fixed buffer."""
         whole = self._child(name)
@@ -97,12 +134,7 @@ class Folder:
         """
         with self.scratch() as draft:
             yield draft
-            rename = self._hadoop.fs.Options.Rename
-            context = self._hadoop.fs.FileContext.getFileContext(
-                self._system.getUri(), self._settings
-            )
-            options = self._java_array(rename, [rename.OVERWRITE])
-            context.rename(draft._child(name), self._child(name), options)
+            self.move(draft.path(name), self.path(name))
 
     def publish_text(self, name: str, text: str) -> None:
         """Put a small UTF-8 file in place in one step."""

@@ -39,6 +39,7 @@ def lower_limits(monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 200)
     monkeypatch.setattr(runtime, "HOT_KEY_DIVISOR", 8)
     monkeypatch.setattr(runtime, "SLICE_ROWS", 4)
+    monkeypatch.setattr(runtime, "MIN_SLICE_ROWS", 2)
     monkeypatch.setattr(dictionary, "INLINE_ITEMS", 0)
     monkeypatch.setattr(index, "WIDE_BASKET", 5)
     monkeypatch.setattr(index, "ALWAYS_WIDE_BASKET", 6)
@@ -47,6 +48,7 @@ def lower_limits(monkeypatch):
     monkeypatch.setattr(wide, "MAX_SORTED_DEGREE", 25)
     monkeypatch.setattr(wide, "SIGNATURE_WORDS", 2)
     monkeypatch.setattr(growth, "SMALL_BRANCH_CELLS", 200)
+    monkeypatch.setattr(growth, "PARTNERS_PER_ROW", 5)
 
 
 @contextmanager
@@ -65,6 +67,16 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
 
 
+def shuffled_rows(spark, action):
+    """How many rows the Spark stages that an action starts write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def stop(*_):
     """Stands in for a step during which the process is stopped."""
     raise InterruptedError
