@@ -1,25 +1,21 @@
-"""Intermediate tables in the shared folder, and joins that split their hot keys."""
+"""Intermediate tables for corpus-sized steps, and a few aids for writing expressions."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.runtime import Measured, measure, shared_folder, shuffle_partitions, size_of
-from pannier.sources.storage import Folder
+from pannier import runtime
 
-# A join key is never cut into slices of fewer rows than this.
-MIN_SLICE_ROWS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Table(Measured):
+class Table(runtime.Measured):
     """A measured table that is broadcast only within the session's own threshold."""
 
     @property
@@ -28,86 +24,29 @@ class Table(Measured):
         return self.size <= settings.autoBroadcastJoinThreshold()
 
 
-class Workspace:
-    """Holds the intermediate tables of one operator call."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
+class Workspace(runtime.Workspace):
+    """Has Spark free the shuffle files of each stored step, so that steps do not add up on disk."""
 
     def store(self, frame: DataFrame, **metrics: Column) -> Table:
-        """Write ``frame`` as Parquet and continue from there, measuring it on the way.
-
-        A column ``n_rows`` is summed into the metric of that name, for ``join_salted``.
-        """
-        spark, path, seen = frame.sparkSession, self._folder.path(uuid.uuid4().hex), Observation()
-        metrics |= {"_rows": F.count("*"), "_size": size_of(frame)}
-        if "n_rows" in frame.columns:
-            metrics["n_rows"] = F.coalesce(F.sum("n_rows"), F.lit(0))
-        named = (metric.alias(name) for name, metric in metrics.items())
-        with _releasing_shuffles(spark):
-            frame.observe(seen, *named).write.parquet(path)
-        values = dict(seen.get)
-        stored = spark.read.schema(frame.schema).parquet(path)
-        return Table(stored, values.pop("_rows"), values.pop("_size"), values)
+        settings = frame.sparkSession.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return Table(**vars(super().store(frame, **metrics)))
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A new folder inside ``spark.checkpoint.dir``, removed with its tables on leaving."""
-    with Folder(spark, shared_folder(spark)).scratch() as folder:
-        yield Workspace(folder)
+    with runtime.workspace(spark) as plain:
+        yield Workspace(plain.folder)
 
 
 def keep(frame: DataFrame, **metrics: Column) -> Table:
     """Checkpoint and measure a result that has to outlive its workspace."""
-    kept = measure(frame, **metrics)
-    return Table(kept.frame, kept.rows, kept.size, kept.metrics)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, so that steps do not add up on disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def row_count() -> Column:
-    """The aggregate that ``join_salted`` expects for each key."""
-    return F.count("*").alias("n_rows")
-
-
-def join_salted(
-    rows: DataFrame,
-    lookup: Table,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    counts: Table | None = None,
-) -> DataFrame:
-    """Inner- or left-join ``rows`` to ``lookup``, dealing the rows of hot keys over many tasks.
-
-    ``counts``, by default ``lookup`` itself, says in ``n_rows`` how many rows each key has. A key
-    is hot if it would fill a quarter of an average partition, so the broadcast list of hot keys
-    has at most four for each partition. Their rows are dealt by the column ``spread_by``.
-    """
-    if lookup.fits_broadcast:
-        return rows.join(lookup.for_join(), key, how)
-    counts = counts or lookup
-    most_slices = 4 * shuffle_partitions(rows.sparkSession)
-    slice_rows = max(-(-counts.metrics["n_rows"] // most_slices), MIN_SLICE_ROWS)
-    hot = counts.frame.where(F.col("n_rows") > slice_rows)
-    hot = F.broadcast(hot.select(key, F.ceil(F.col("n_rows") / slice_rows).alias("_slices")))
-    slices = F.coalesce(F.col("_slices").cast("int"), F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), slices))
-    copied = lookup.frame.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [key, "_salt"], how)
-    return joined.drop("_salt")
+    return Table(**vars(runtime.measure(frame, **metrics)))
 
 
 def constant(value: Any, sql_type: str) -> Column:

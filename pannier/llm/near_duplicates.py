@@ -17,11 +17,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pannier.llm.execution import Table, Workspace, join_salted, keep, once, row_count, workspace
+from pannier.llm.execution import Table, Workspace, keep, once, workspace
 from pannier.llm.superminhash import SET_SCHEMA, SKETCH_SCHEMA, Sketcher
 from pannier.llm.tables import keyed_texts, wrapped
 from pannier.llm.union_find import find_roots
-from pannier.runtime import join_in_slices
+from pannier.runtime import join_in_slices, join_salted, row_count
 
 BAND_ROWS = 5
 _DOCUMENT = ["doc_id", "text_key"]

@@ -36,8 +36,9 @@ from pannier.llm.arrays import (
     span_hashes,
     text_array,
 )
-from pannier.llm.execution import Workspace, join_salted, keep, once, row_count, workspace
+from pannier.llm.execution import Workspace, keep, once, workspace
 from pannier.llm.tables import keyed_texts, wrapped
+from pannier.runtime import join_salted, row_count
 
 # Longer anchors are hardly more selective, and winnowing needs more of them.
 MAX_ANCHOR_WORDS = 12

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.llm.execution import Table, Workspace, join_salted
+from pannier.llm.execution import Table, Workspace
+from pannier.runtime import join_salted
 
 
 def find_roots(space: Workspace, links: DataFrame) -> Table:

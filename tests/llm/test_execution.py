@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from pannier.llm.execution import join_salted, row_count, workspace
+from pannier.llm.execution import workspace
+from pannier.runtime import join_salted, row_count
 
 
 def test_a_workspace_removes_its_tables_also_after_a_failure(spark):
