@@ -14,7 +14,7 @@ import math
 import warnings
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +22,18 @@ from pyspark.sql import functions as F
 
 from pannier.functions.arithmetic import ceil_div, require_count
 from pannier.operators.baskets import Baskets, basket_stats
-from pannier.operators.containment import count_codes, filter_support, support_by_group, with_zeros
+from pannier.operators.containment import (
+    count_codes,
+    filter_support,
+    match_codes,
+    support_by_group,
+    with_zeros,
+)
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.mining import mine_index
 from pannier.operators.sets import distinct_itemsets, item_universe
 from pannier.operators.threshold import Threshold
-from pannier.runtime import checkpoint, union_all
+from pannier.runtime import checkpoint, measure, union_all
 
 
 @dataclass(frozen=True)
@@ -131,9 +137,32 @@ def son_verify(baskets: Baskets, candidates: DataFrame, min_support: int) -> Dat
 
 
 def counted_candidates(chunks: Chunks, max_size: int | None = None) -> DataFrame:
-    """Both passes over one index: every candidate with its ``support`` over all baskets."""
-    local = mine_index(chunks.index, chunks.threshold, max_size)
-    return count_codes(chunks.index, local.drop("chunk", "support").distinct()).drop("codes")
+    """Both passes over one index: every candidate with its ``support`` over all baskets.
+
+    The first pass has counted a set in the chunks where it is frequent. The second adds the others.
+    """
+    index, every_chunk = chunks.index, F.lit(list(chunks.sizes)).cast("array<int>")
+    local = mine_index(index, chunks.threshold, max_size)
+    known = measure(
+        local.repartition("codes")
+        .groupBy("codes", "itemset", "k")
+        .agg(
+            F.expr("sum(support) AS support"),
+            F.array_except(every_chunk, F.collect_list("chunk")).alias("uncounted"),
+        )
+        .selectExpr("*", "monotonically_increasing_id() AS set_no"),
+        cells=F.expr("coalesce(sum(size(uncounted) * (48L + 8L * k)), 0)"),
+    )
+    cells = known.frame.where("k > 1").selectExpr("set_no", "codes", "explode(uncounted) AS chunk")
+    cells = replace(known, frame=cells, size=known.metrics["cells"])
+    rest = match_codes(index, cells, shortest=2).groupBy("set_no").count()
+    # The counts are fewer and narrower than the candidates, whose size thus bounds theirs.
+    longer = known.frame.where("k > 1").join(replace(known, frame=rest).for_join(), "set_no", "left")
+    items = index.items.table.select("code", "support AS count").for_join()
+    singles = known.frame.where("k = 1").join(items, F.expr("code = codes[0]"))
+    return longer.selectExpr("itemset", "k", "support + coalesce(count, 0) AS support").union(
+        singles.select("itemset", "k", "count")
+    )
 
 
 def compare_chunk_counts(

@@ -1,7 +1,8 @@
 """Match given itemsets with the baskets that contain them, by equi-joins only.
 
 Each set is anchored on its rarest member and meets only the baskets that hold that member.
-Neither side has to be small: the sets are broadcast only if their measured size allows it.
+Neither side has to be small: the sets are broadcast only if their measured size allows it, and
+otherwise the baskets of a much-used anchor are dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pannier.functions.arithmetic import require_count
 from pannier.functions.itemsets import contains_all
 from pannier.operators.baskets import Baskets
+from pannier.operators.dictionary import support_ceiling
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.pairs import stripes_of
 from pannier.operators.sets import distinct_itemsets, item_universe
-from pannier.runtime import Measured, checkpoint, measure
+from pannier.runtime import Measured, checkpoint, join_salted, measure
 
 
 def containment_join(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
@@ -71,24 +73,33 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     """Join distinct rows with sorted ``codes`` to the keys of the baskets that hold all those.
 
     ``shortest`` promises a least set size. A basket's most popular members then cannot be
-    anchors, which keeps the hottest keys out of the join.
+    anchors, which keeps the hottest keys out of the join. If the sets have some of the baskets'
+    keys as columns, they are matched only where those agree.
     """
-    keys, columns = index.keys, sets.frame.columns
-    anchored = F.expr("first = codes[0]")
+    keys = index.keys
+    on = ["first", *(key for key in keys if key in sets.frame.columns)]
+    columns = [name for name in sets.frame.columns if name not in keys]
+    anchored = sets.select("*", "codes[0] AS first")
+    work = None if sets.fits_broadcast else _work_by_anchor(anchored.frame)
     matches = (
-        stripes_of(index.packed, shortest - 1)
-        .join(sets.for_join(), anchored)
+        join_salted(stripes_of(index.packed, shortest - 1), anchored, on, keys, counts=work)
         .where(contains_all("stripe", "codes", skip=1))
         .select(*columns, *keys)
     )
     if index.wide is None:
         return matches
+    wide_members = index.wide.frame.selectExpr(*keys, "code AS first")
     wide_matches = (
-        index.wide.frame.selectExpr(*keys, "code AS first")
-        .join(sets.for_join(), anchored)
+        join_salted(wide_members, anchored, on, keys, counts=work)
         .selectExpr(*columns, *keys, "explode(codes) AS code")
         .join(index.wide_members(), [*keys, "code"], "left_semi")
         .groupBy(*columns, *keys)
         .agg(F.expr("count(1) = size(codes) AS complete"))
     )
     return matches.unionByName(wide_matches.where("complete").drop("complete"))
+
+
+def _work_by_anchor(anchored: DataFrame) -> Measured:
+    """Each anchor's sets times its baskets: a fan-out that adaptive execution cannot see."""
+    meetings = F.count("*") * support_ceiling("first")
+    return measure(anchored.groupBy("first").agg(meetings.alias("n_rows")))

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.itemsets import members_at
@@ -30,6 +30,8 @@ SMALL_BRANCH_CELLS = 500_000
 SMALL_BRANCH_PARTNERS = 24
 # A row yields at most two to this power sets at a time, however many the branch has.
 PARTNERS_PER_FOLD = 8
+# No row holds more of a branch's partners than this.
+PARTNERS_PER_ROW = 16_384
 
 PairFilter = Callable[[DataFrame], DataFrame]
 
@@ -130,7 +132,7 @@ def descend(
 
         branches = _branches(pairs, max_partners)
         most_partners, n_large = branches.metrics["most_partners"], branches.metrics["n_large"]
-        forks = branches.where("size(partners) > 1")
+        forks = branches.where("size(partners) > 1 OR NOT whole")
         tails = _tails(rows, forks, parent)
         if size == 2 and index.wide is not None:
             tails = tails.unionByName(_wide_tails(index, forks, by))
@@ -148,26 +150,41 @@ def descend(
 
 
 def _branches(pairs: DataFrame, max_partners: int) -> Measured:
-    """Group pairs by all but their last item, and decide from their supports which are small."""
+    """Group pairs by all but their last item, and decide from their supports which are small.
+
+    A branch with very many partners takes several rows. The first of those ``opens`` it, and
+    none is ``whole``.
+    """
     keys = [name for name in pairs.columns if name not in ("prefix", "first", "second", "support")]
+    in_order = Window.partitionBy(*keys, "prefix", "first").orderBy("second.code")
+    # A branch's rows follow each other, so serial numbers rise in step with their places.
+    placed = pairs.select(
+        "*",
+        (F.row_number().over(in_order) - 1).alias("place"),
+        F.lead("support").over(in_order).isNull().alias("complete"),
+    ).selectExpr("*", "monotonically_increasing_id() - place AS branch")
     # A tail that matters has two partners or more, which bounds the tails by half the cells.
     most_tails = "least(pow(2, size(found)), cells / 2)"
     fits = f"size(found) <= {max_partners} AND size(found) * {most_tails} <= {SMALL_BRANCH_CELLS}"
+    page = F.expr(f"place div {PARTNERS_PER_ROW} AS position")
     branches = (
-        pairs.groupBy(*keys, "prefix", "first")
+        placed.groupBy("branch", page, *keys, "prefix", "first")
         .agg(
             F.expr("sort_array(collect_list(struct(second, support))) AS found"),
             F.expr("sum(support) AS cells"),
+            F.expr("position = 0 AND any(complete) AS whole"),
         )
         .selectExpr(
             *keys,
-            "monotonically_increasing_id() AS branch",
+            "branch",
             "concat(prefix, array(first)) AS prefix",
             "first.code AS first",
             "found.second AS partners",
             "found.second.code AS partner_codes",
             "found.support AS supports",
-            f"size(found) = 1 OR ({fits}) AS small",
+            "position = 0 AS opens",
+            "whole",
+            f"whole AND (size(found) = 1 OR ({fits})) AS small",
         )
     )
     return measure(
@@ -185,12 +202,15 @@ def _itemsets_of(branches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _tails(rows: DataFrame, branches: Measured, parent: Sequence[str]) -> DataFrame:
-    """Each row's tail in every branch that one of its members opens."""
+    """Each row's tail in every branch that one of its members opens.
+
+    Where the partners do not fit one row, the tail keeps other items too. The next count drops them.
+    """
     # Exploding one element keeps a later filter from computing the intersection a second time.
-    tail = "explode(array(array_intersect(partner_codes, stripe))) AS members"
+    tail = "explode(array(if(whole, array_intersect(partner_codes, stripe), stripe))) AS members"
     return (
         stripes_of(rows, shortest=2)
-        .join(branches.for_join(), [*parent, "first"])
+        .join(branches.where("opens").for_join(), [*parent, "first"])
         .selectExpr("branch", "small", tail, "support")
     )
 
@@ -219,7 +239,8 @@ def _merge_equal(tails: DataFrame) -> DataFrame:
 
 def _frequent_in_tails(rows: DataFrame, branches: Measured, by: Sequence[str]) -> DataFrame:
     """The pairs of partners that keep the prefix of a large branch frequent."""
-    parents = branches.where("NOT small").select("branch AS parent", *by, "prefix", "threshold")
+    large = branches.where("opens AND NOT small")
+    parents = large.select("branch AS parent", *by, "prefix", "threshold")
     counts = count_pairs(rows, ["parent"])
     return counts.join(parents.for_join(), "parent").where("support >= threshold")
 

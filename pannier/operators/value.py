@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pannier.functions.arithmetic import one_in
 from pannier.runtime import checkpoint, checkpoint_with, measure, union_all
 
+# A few broadcast joins are cheaper to repeat for the next size than their rows are to store.
+LEVELS_PER_CHECKPOINT = 3
+
 # For each position of a basket, the summed value of the items after it.
 _REMAINING = """
     transform(lines, (line, position) -> aggregate(
@@ -57,8 +60,7 @@ def high_value_itemsets(lines: DataFrame, divisor: int) -> DataFrame:
             found = union_all(levels).where(f"value >= {needed}")
             return found.selectExpr("itemset", "size(itemset) AS k", "support", "value")
         rows = rows.join(level.for_join(), "itemset", "left_semi")
-        # Broadcast joins are cheaper to repeat for the next size than their rows are to store.
-        if not level.fits_broadcast:
+        if not level.fits_broadcast or len(levels) % LEVELS_PER_CHECKPOINT == 0:
             rows = checkpoint(rows)
 
 

@@ -11,7 +11,7 @@ from pannier import containment_join, mine, orient_pairs, runtime
 from pannier.operators.ranking import number_rows, top_per_group
 from pannier.runtime import checkpoint, join_counted, measure, shared_folder
 from pannier.sources.tables import read_table
-from tests.support import as_baskets, as_itemsets, random_sets, rows_of, session_settings
+from tests.support import as_baskets, as_itemsets, random_sets, rows_of, session_settings, subsets
 
 
 def plan_of(frame):
@@ -50,6 +50,16 @@ def test_joining_hot_keys_apart_changes_no_row(spark, at_scale, how):
     assert rows_of(joined) == rows_of(rows.join(counts.frame, "key", how))
 
 
+def test_the_baskets_of_a_much_used_anchor_are_matched_in_several_tasks(spark, at_scale):
+    others = [f"i{n}" for n in range(4)]
+    baskets = as_baskets(spark, [["anchor", *others]] * 50 + [others] * 50)
+    wanted = as_itemsets(spark, [["anchor", *some] for some in subsets(others)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = containment_join(baskets, wanted).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 50 * 15
+    assert len({row.task for row in found}) > 2
+
+
 def test_rows_of_a_group_that_spans_tasks_are_numbered_in_order(spark):
     rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
