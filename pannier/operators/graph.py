@@ -6,34 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import without_nulls
-from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part, write_through
+from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part, workspace
+
+# While peeling, the pairs are written anew once no more than this share of them is left.
+REWRITE_AT_SHARE = 0.75
 
 
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of distinct pairs in which every ``left`` and ``right`` has enough pairs.
 
     Adds ``left_degree`` and ``right_degree`` within that set. Weak nodes are peeled off until
-    none is left. The pairs are written once; each step only lowers the degrees of the
-    neighbors of the nodes that it removes.
+    none is left. A step only lowers the degrees of the neighbors of the nodes that it removes.
+    The pairs are written again without the removed ones whenever a good share of them is gone,
+    so a step reads little more than what is left.
     """
-    pairs = checkpoint(without_nulls(pairs.select("left", "right")).distinct())
-    both_ways = "stack(2, true, left, right, false, right, left) AS (is_left, node, other)"
-    arcs = pairs.selectExpr(both_ways)
-    degrees = arcs.groupBy("is_left", "node").agg(F.expr("count(1) AS degree"))
     is_weak = f"degree < {min_degree}"
-    while True:
-        nodes, weak = measure_part(degrees, is_weak)
-        if not weak.rows:
-            break
-        lost = arcs.join(weak.for_join(), ["is_left", "node"], "left_semi")
-        degrees = (
-            lost.selectExpr("NOT is_left AS is_left", "other AS node", "-1L AS degree")
-            .unionByName(nodes.frame.where(f"NOT {is_weak}"))
-            .groupBy("is_left", "node")
-            .agg(F.expr("sum(degree) AS degree"))
-            .where("degree > 0")
-        )
+    both_ways = "stack(2, true, left, right, false, right, left) AS (is_left, node, other)"
+    with workspace(pairs.sparkSession) as space:
+        stored = space.store(without_nulls(pairs.select("left", "right")).distinct())
+        arcs = stored.frame.selectExpr(both_ways)
+        degrees = arcs.groupBy("is_left", "node").agg(F.expr("count(1) AS degree"))
+        while True:
+            nodes, weak = measure_part(degrees, is_weak, ends=F.sum("degree"))
+            if not weak.rows:
+                return checkpoint(_pairs_among(stored.frame, nodes))
+            if nodes.metrics["ends"] / 2 <= REWRITE_AT_SHARE * stored.rows:
+                stored = space.store(_pairs_among(stored.frame, nodes).select("left", "right"))
+                arcs = stored.frame.selectExpr(both_ways)
+            lost = arcs.join(weak.for_join(), ["is_left", "node"], "left_semi")
+            degrees = (
+                lost.selectExpr("NOT is_left AS is_left", "other AS node", "-1L AS degree")
+                .unionByName(nodes.frame.where(f"NOT {is_weak}"))
+                .groupBy("is_left", "node")
+                .agg(F.expr("sum(degree) AS degree"))
+                .where("degree > 0")
+            )
+
 
+def _pairs_among(pairs: DataFrame, nodes: Measured) -> DataFrame:
+    """The pairs between the given nodes, with both their degrees."""
     lefts = nodes.where("is_left").select("node AS left", "degree AS left_degree")
     rights = nodes.where("NOT is_left").select("node AS right", "degree AS right_degree")
     core = join_counted(pairs, lefts, ["left"], "left_degree")
@@ -50,16 +61,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     are ever gathered.
     """
     edges = links.selectExpr("greatest(first, second) AS node", "least(first, second) AS other")
-    while True:
-        edges = write_through(edges.where("node != other").distinct())
-        arcs = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        nodes = _neighborhoods(arcs)
-        if not nodes.metrics["unsettled"]:
-            break
-        handed = join_counted(arcs.where("other > node"), nodes, ["node"], "degree")
-        edges = checkpoint(handed.selectExpr("other AS node", "smallest AS other").distinct())
-        handed = join_counted(edges, _neighborhoods(edges), ["node"], "degree")
-        edges = handed.selectExpr("explode(array(node, other)) AS node", "smallest AS other")
+    with workspace(links.sparkSession) as space:
+        while True:
+            edges = space.store(edges.where("node != other").distinct()).frame
+            arcs = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+            nodes = _neighborhoods(arcs)
+            if not nodes.metrics["unsettled"]:
+                break
+            handed = join_counted(arcs.where("other > node"), nodes, ["node"], "degree")
+            edges = checkpoint(handed.selectExpr("other AS node", "smallest AS other").distinct())
+            handed = join_counted(edges, _neighborhoods(edges), ["node"], "degree")
+            edges = handed.selectExpr("explode(array(node, other)) AS node", "smallest AS other")
 
     centers = nodes.where("node = smallest").select("node AS component", "degree + 1 AS size")
     members = nodes.frame.selectExpr("node", "smallest AS component")

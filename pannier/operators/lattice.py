@@ -1,4 +1,4 @@
-"""The edges of a collection of frequent sets: its maximal and closed sets, and its border."""
+"""The border of the frequent sets: the smallest sets that are not among them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.itemsets import subsets_one_smaller
 from pannier.operators.baskets import Baskets
-from pannier.operators.containment import count_codes, match_codes, with_zeros
+from pannier.operators.containment import count_codes, with_zeros
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.mining import mine_index
 from pannier.operators.pairs import frequent_pairs
@@ -15,52 +15,6 @@ from pannier.operators.sets import k_subsets
 from pannier.operators.threshold import Threshold
 from pannier.runtime import Measured, checkpoint, measure
 
-_IS_CLOSED = "support > coalesce(superset_support, 0)"
-
-
-def maximal_itemsets(frequent: DataFrame) -> DataFrame:
-    """Of all frequent sets, those that no other contains."""
-    kept = _with_superset_support(frequent, "itemset").where("superset_support IS NULL")
-    return kept.selectExpr("itemset", "size(itemset) AS k", "support")
-
-
-def closed_itemsets(frequent: DataFrame) -> DataFrame:
-    """Of all frequent sets, those whose supersets all have lower support."""
-    kept = _with_superset_support(frequent, "itemset").where(_IS_CLOSED)
-    return kept.selectExpr("itemset", "size(itemset) AS k", "support")
-
-
-def complete_groups(baskets: Baskets, min_support: int) -> DataFrame:
-    """Each closed frequent set of two or more items, with the sorted keys of its ``baskets``.
-
-    Neither list can grow without the other shrinking. The baskets must have a single key.
-    """
-    (key,) = baskets.keys
-    index = index_baskets(baskets, min_support)
-    sets = mine_index(index, Threshold(min_support)).where("k > 1")
-    closed = _with_superset_support(sets, "codes").where(_IS_CLOSED).select("codes", "support")
-    groups = match_codes(index, measure(index.items.spell_out(closed)), shortest=2)
-    return groups.groupBy("itemset", "k", "support").agg(
-        F.sort_array(F.collect_list(key)).alias("baskets")
-    )
-
-
-def _with_superset_support(frequent: DataFrame, column: str) -> DataFrame:
-    """Add the highest support among each set's frequent supersets, or null if it has none.
-
-    Support only falls as a set grows, so each set need only report to those one member smaller.
-    """
-    itself_and_subsets = F.concat(F.array(column), subsets_one_smaller(column))
-    return (
-        frequent.select(F.posexplode(itself_and_subsets).alias("position", column), "support")
-        .groupBy(column)
-        .agg(
-            F.expr("max(if(position = 0, support, NULL)) AS support"),
-            F.expr("max(if(position > 0, support, NULL)) AS superset_support"),
-        )
-        .where("support IS NOT NULL")
-    )
-
 
 def negative_border(baskets: Baskets, min_support: int) -> DataFrame:
     """The infrequent sets whose proper subsets are all frequent, with supports from 0 up.

@@ -57,10 +57,10 @@ def mine_pairs(baskets: Baskets, min_support: int) -> DataFrame:
     )
 
 
-def mine_occurrences(baskets: Baskets, min_support: int) -> DataFrame:
+def mine_occurrences(baskets: Baskets, min_support: int, max_size: int | None = None) -> DataFrame:
     """Each frequent set of two or more items, once with the keys of every basket that holds it."""
     index = index_baskets(baskets, min_support)
-    sets = mine_index(index, Threshold(min_support)).where("k > 1")
+    sets = mine_index(index, Threshold(min_support), max_size).where("k > 1")
     return match_codes(index, measure(sets), shortest=2).drop("codes")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pannier.functions.dates import time_slot
 from pannier.operators.baskets import Baskets, without_nulls
 from pannier.operators.mining import mine_occurrences
-from pannier.runtime import checkpoint, measure
+from pannier.runtime import checkpoint, join_counted, measure, union_all, workspace
 
 
 def session_baskets(events: DataFrame, gap: timedelta) -> Baskets:
@@ -52,24 +53,41 @@ def session_itemsets(events: DataFrame, gap: timedelta, min_support: int) -> Dat
 def frequent_routes(events: DataFrame, min_support: int) -> DataFrame:
     """Lists of two or more items that ``min_support`` owners first met in that strict order.
 
-    An owner meets a set of items in one order at most. So routes are counted among the
-    occurrences of frequent sets, and no owner's events are ever paired up. Returns ``route``,
-    its length ``k`` and ``support``.
+    Routes grow from the frequent routes of two items, the *steps*. An owner extends a route only
+    by a step of their own from its last item, and the routes of each length are pruned by their
+    support before any is extended. Returns ``route``, its length ``k`` and ``support``.
     """
+    levels, steps = [], None
+    with workspace(events.sparkSession) as space:
+        followed = space.store(_ordered_pairs(events, min_support)).frame
+        for length in count(2):
+            supports = followed.groupBy("route").agg(F.expr("count(1) AS support"))
+            level = measure(supports.where(f"support >= {min_support}"))
+            levels.append(level.frame.selectExpr("route", "size(route) AS k", "support"))
+            # A longer route would have more frequent parts of this length.
+            if level.rows <= length:
+                break
+            followed = space.store(join_counted(followed, level, ["route"], "support")).frame
+            if steps is None:
+                steps = followed.selectExpr("owner", "route[0] AS last", "route[1] AS next")
+            followed = (
+                followed.withColumn("last", F.element_at("route", -1))
+                .join(steps.hint("merge"), ["owner", "last"])
+                .selectExpr("owner", "array_append(route, next) AS route")
+            )
+    return union_all(levels)
+
+
+def _ordered_pairs(events: DataFrame, min_support: int) -> DataFrame:
+    """Each ``owner`` with the ``route`` on which they met the items of a frequent pair, if any."""
     firsts = checkpoint(
         without_nulls(events.selectExpr("owner", "CAST(item AS string) AS item", "at"))
         .groupBy("owner", "item")
         .agg(F.expr("min(at) AS at"))
     )
-    return (
-        mine_occurrences(Baskets(firsts.drop("at")), min_support)
-        .selectExpr("itemset", "owner", "explode(itemset) AS item")
-        .join(firsts.hint("merge"), ["owner", "item"])
-        .groupBy("itemset", "owner")
-        .agg(F.expr("sort_array(collect_list(struct(at, item))) AS stops"))
-        .where("size(array_distinct(stops.at)) = size(stops)")
-        .groupBy(F.expr("stops.item AS route"))
-        .agg(F.expr("count(1) AS support"))
-        .where(f"support >= {min_support}")
-        .selectExpr("route", "size(route) AS k", "support")
-    )
+    pairs = mine_occurrences(Baskets(firsts.drop("at")), min_support, max_size=2)
+    for place in (0, 1):
+        times = firsts.withColumnRenamed("at", f"at{place}").hint("merge")
+        pairs = pairs.withColumn("item", F.col("itemset")[place]).join(times, ["owner", "item"])
+    route = "if(at0 < at1, itemset, reverse(itemset)) AS route"
+    return pairs.where("at0 != at1").selectExpr("owner", route)

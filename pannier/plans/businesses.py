@@ -12,9 +12,9 @@ from pannier.functions.dates import utc_date
 from pannier.operators import significance
 from pannier.operators.affinity import cohesive_itemsets, related_items
 from pannier.operators.baskets import Baskets, without_nulls
+from pannier.operators.closed import closed_itemsets, maximal_itemsets
 from pannier.operators.estimates import estimate_support, forecast_itemset_counts, support_sketches
-from pannier.operators.lattice import closed_itemsets, maximal_itemsets
-from pannier.operators.mining import mine, mine_groups
+from pannier.operators.mining import mine_groups
 from pannier.operators.rules import recommend_by_rules
 from pannier.operators.temporal import frequent_routes, session_itemsets
 from pannier.plans.inputs import MIN_SUPPORT, user_baskets
@@ -29,12 +29,12 @@ FORECAST_SUPPORTS = (3, 5, 10)
 
 def maximal_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets that no frequent set extends: the shortest account of all of them."""
-    return maximal_itemsets(mine(user_baskets(spark, data_dir), MIN_SUPPORT))
+    return maximal_itemsets(user_baskets(spark, data_dir), MIN_SUPPORT)
 
 
 def closed_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets that no superset matches in support: a short account that loses nothing."""
-    return closed_itemsets(mine(user_baskets(spark, data_dir), MIN_SUPPORT))
+    return closed_itemsets(user_baskets(spark, data_dir), MIN_SUPPORT)
 
 
 def cohesive_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:

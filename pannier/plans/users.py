@@ -6,8 +6,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pannier.operators.closed import complete_groups
 from pannier.operators.graph import connected_components, dense_core
-from pannier.operators.lattice import complete_groups
 from pannier.operators.mining import mine_pairs
 from pannier.operators.similarity import similar_baskets
 from pannier.plans.inputs import MIN_SUPPORT, business_baskets, user_baskets
