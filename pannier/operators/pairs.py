@@ -66,7 +66,7 @@ def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> Data
     mostly occur once and would only fill hash tables, so its stripes are sorted instead, and a
     partner that occurs often enough shows as a long run.
     """
-    stripes = stripes_of(index.packed.selectExpr(*by, "members", "1L AS support"))
+    stripes = index.wanted(stripes_of(index.packed.selectExpr(*by, "members", "1L AS support")))
     if index.items.is_small:
         return _sum_stripes(stripes, by)
     rare = support_ceiling("first") <= RARE_SUPPORT

@@ -106,6 +106,8 @@ def _meetings(index: BasketIndex, profiles: Measured, threshold: Threshold) -> D
         .withColumn("place", F.row_number().over(widest_first))
         .where(unsorted | (F.col("place") >= needed))
     )
-    firsts = remaining.selectExpr(*keys, "width", *_as_side("first"))
+    sizes = measure(remaining.groupBy(*keys).agg(F.expr("count(1) AS width")))
+    remaining = join_counted(remaining.drop("width"), sizes, keys, "width")
+    firsts = index.wanted(remaining.selectExpr(*keys, "width", *_as_side("first")))
     seconds = remaining.selectExpr(*keys, "width", *_as_side("second"))
     return join_in_slices(firsts, seconds, keys, "width").where("first < second")

@@ -6,7 +6,7 @@ from datetime import UTC
 
 import pytest
 
-from pannier import Baskets, mine
+from pannier import Baskets, MiningRequest, mine
 from pannier.operators.estimates import forecast_itemset_counts, sampled_itemsets
 from pannier.operators.significance import significant_itemsets
 from pannier.plans.businesses import approx_business_support, itemset_count_forecast
@@ -66,6 +66,21 @@ def test_the_forecast_sees_results_too_large_to_list(spark):
     assert forecast == pytest.approx({2: 2**63 - 1, 3: 2**40 - 1, 4: 0})
 
 
+def test_a_forecast_from_sampled_branches_stays_within_a_factor_of_two(spark, supplied_tables):
+    data_dir = str(supplied_tables / "sf0.1")
+    by_support = mine(user_baskets(spark, data_dir), 3).groupBy("support").count().collect()
+    for needed, estimate in itemset_count_forecast(spark, data_dir).collect():
+        assert 1 / 2 < estimate / sum(n for support, n in by_support if support >= needed) < 2
+
+
+@pytest.mark.parametrize(("max_size", "n_sets"), [(1, 10), (2, 55), (3, 175), (None, 1023)])
+def test_a_budget_counts_only_the_sizes_asked_for(spark, max_size, n_sets):
+    baskets = as_list_baskets(spark, ["abcdefghij"] * 2)
+    MiningRequest(1, 2, max_size, budget=n_sets).check_budget(baskets)
+    with pytest.raises(ValueError, match="over the budget"):
+        MiningRequest(1, 2, max_size, budget=n_sets - 1).check_budget(baskets)
+
+
 def test_only_planted_sets_are_significant(spark):
     rng = random.Random(17)
     popularity = {f"i{n}": 0.3 / (n + 1) ** 0.7 for n in range(150)}
