@@ -3,87 +3,80 @@
 A basket is written as disjoint entries of a code table, and an entry that is used often has a
 short code. The table costs bits too, so a set earns its place only if it saves more than it
 costs. Starting from single items, entries that are often used together are merged, in the
-manner of Smets and Vreeken (2012). The frequent sets are never listed.
+manner of Smets and Vreeken (2012), until no merge pays. The frequent sets are never listed.
+
+An entry is known by a token, the XOR of its members' hashes, so a set is the same entry by
+whatever merges it comes about.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import Baskets
-from pannier.operators.index import index_baskets
-from pannier.operators.pairs import count_pairs
-from pannier.runtime import Measured, checkpoint, literal_rows, measure
-
-# One pass makes all disjoint merges that save at least this share of what the best one saves.
-BATCH_GAIN_SHARE = 0.1
-
-
-class _Merge(NamedTuple):
-    """A new entry, which takes the place of two others wherever both are used."""
-
-    token: int
-    itemset: list[str]
-    usage: int
-    plain_bits: float
-    parts: tuple[int, int]
+from pannier.operators.pairs import count_pairs, stripes_of
+from pannier.runtime import Measured, checkpoint, join_counted, measure, spread, workspace
+
+# One pass tries all merges that save at least this share of what the best one saves. The number
+# of passes thus grows with the logarithm of the savings, not with the number of entries.
+BATCH_GAIN_SHARE = 0.05
+
+# Going from the best offer down, a basket takes each one whose two entries are still free.
+_TAKE_DISJOINT = """
+    aggregate(offers, slice(offers, 1, 0), (taken, offer) -> if(
+        arrays_overlap(concat(taken.first, taken.second), array(offer.first, offer.second)),
+        taken, concat(taken, array(offer))))
+"""
 
 
-def learn_code_table(baskets: Baskets, max_sets: int, min_usage: int) -> DataFrame:
-    """A code table of all single items and up to ``max_sets`` larger sets.
+def learn_code_table(baskets: Baskets) -> DataFrame:
+    """A code table of single items and of all the larger sets that pay for themselves.
 
-    A set is added only if it would be used ``min_usage`` times, which should be a fixed share of
-    the baskets. Returns the entries in use: ``itemset``, ``k``, ``usage``, ``code_bits``, and
-    ``bits_saved`` against writing the same members one by one without any larger set.
+    Returns the entries in use: ``itemset``, ``k``, ``usage``, ``code_bits``, and ``bits_saved``
+    against writing the same members one by one without any larger set.
     """
-    items = measure(
-        baskets.entries().groupBy("item").agg(F.expr("count(1) AS usage")), total=F.sum("usage")
-    )
-    n_codes = n_members = items.metrics["total"] or 1
-    index = index_baskets(baskets, min_usage)
-    rows = index.lists().selectExpr("members", "1L AS support")
-    # An entry is known by its token; `plain_bits` is the length of its members' original codes.
-    entries = index.items.table.select(
-        "code AS token",
+    n_codes = F.expr("coalesce(sum(usage), 1)")
+    items = baskets.entries().groupBy("item").agg(F.expr("count(1) AS usage"))
+    items = measure(items, n_codes=n_codes)
+    # `plain_bits` is the length of an entry's members in the code of single items.
+    entries = items.select(
+        "xxhash64(item) AS token",
         "array(item) AS itemset",
-        "support AS usage",
-        f"log2({n_members} / support) AS plain_bits",
-    )
-    # No item has a negative code.
-    free_tokens = range(-max_sets, 0)
-    while free_tokens and (merges := _best_merges(rows, entries, n_codes, min_usage, free_tokens)):
-        free_tokens = free_tokens[len(merges) :]
-        n_codes -= sum(merge.usage for merge in merges)
-        entries = measure(_with_merges(entries.frame, merges))
-        if free_tokens:
-            rows = checkpoint(_rewrite(rows, merges))
-
-    unmerged = items.frame.where(f"usage < {min_usage}").selectExpr(
-        "array(item) AS itemset", "usage", f"log2({n_members} / usage) AS plain_bits"
+        "usage",
+        f"log2({items.metrics['n_codes']} / usage) AS plain_bits",
     )
-    code_bits = f"log2({n_codes} / usage)"
-    return (
-        entries.frame.where("usage > 0")
-        .drop("token")
-        .unionByName(unmerged)
-        .selectExpr(
-            "itemset",
-            "size(itemset) AS k",
-            "usage",
-            f"{code_bits} AS code_bits",
-            f"usage * (plain_bits - {code_bits}) AS bits_saved",
+    tokens = F.expr("sort_array(transform(members, item -> xxhash64(item))) AS members")
+    rows = spread(baskets.lists().groupBy(tokens).count(), "members")
+    rows = rows.selectExpr("monotonically_increasing_id() AS row", "members", "count AS support")
+    with workspace(rows.sparkSession) as space:
+        while True:
+            rows = space.store(rows.where("size(members) > 1")).frame
+            offers = measure(_paying(count_pairs(rows, []), entries), best=F.max("gain"))
+            if not offers.rows:
+                break
+            batch = offers.where(F.col("gain") >= BATCH_GAIN_SHARE * offers.metrics["best"])
+            taken = measure(_take(rows, batch))
+            # Merges compete for entries, so each is judged again by the baskets that took it.
+            uses = taken.frame.groupBy("first", "second").agg(F.expr("sum(support) AS support"))
+            merges = measure(_paying(uses, entries))
+            entries = space.store(_with_merges(entries.frame, merges.frame), n_codes=n_codes)
+            rows = _rewrite(rows, taken.frame, merges)
+        code_bits = f"log2({entries.metrics['n_codes']} / usage)"
+        return checkpoint(
+            entries.frame.selectExpr(
+                "itemset",
+                "size(itemset) AS k",
+                "usage",
+                f"{code_bits} AS code_bits",
+                f"usage * (plain_bits - {code_bits}) AS bits_saved",
+            )
         )
-    )
 
 
-def _best_merges(
-    rows: DataFrame, entries: Measured, n_codes: int, min_usage: int, tokens: Sequence[int]
-) -> list[_Merge]:
-    """The merges that save most, at most one for each of ``tokens``, no two sharing a part."""
+def _paying(pairs: DataFrame, entries: Measured) -> DataFrame:
+    """The pairs of entries whose merge in ``support`` baskets has a net ``gain`` in bits."""
+    n_codes = entries.metrics["n_codes"]
 
     def side(name: str) -> DataFrame:
         columns = [name, *(f"{name}_{column}" for column in entries.frame.columns[1:])]
@@ -97,9 +90,9 @@ def _best_merges(
     # Baskets take n * log2(n) bits for n codes in all, less the same term for each entry's usage.
     saved = f"{drop(str(n_codes))} - {drop('first_usage')} - {drop('second_usage')}"
     entry_cost = f"plain_bits + log2({n_codes} / support)"
-    ranked = (
-        count_pairs(rows, [])
-        .where(f"support >= {min_usage}")
+    # An entry that is used once costs more than the codes that it stands for.
+    return (
+        pairs.where("support > 1")
         .join(side("first"), "first")
         .join(side("second"), "second")
         .selectExpr(
@@ -109,37 +102,50 @@ def _best_merges(
         )
         .selectExpr("*", f"{saved} + support * log2(support) - ({entry_cost}) AS gain")
         .where("gain > 0")
-        .orderBy(F.desc("gain"), "itemset")
-        .take(len(tokens))
+        .select("first", "second", "support", "itemset", "plain_bits", "gain")
+    )
+
+
+def _take(rows: DataFrame, batch: Measured) -> DataFrame:
+    """The merges that each ``row`` takes, no two sharing an entry. The best is taken everywhere."""
+    pairs = stripes_of(rows).selectExpr("row", "support", "first", "explode(stripe) AS second")
+    offers = batch.select("first", "second", "gain", "support AS count")
+    return (
+        join_counted(pairs, offers, ["first", "second"], "count")
+        .repartition("row")
+        .groupBy("row", "support")
+        .agg(F.expr("sort_array(collect_list(struct(gain, first, second)), false) AS offers"))
+        .selectExpr("row", "support", f"inline({_TAKE_DISJOINT})")
+        .drop("gain")
     )
-    merges, taken = [], set()
-    for pair in ranked:
-        parts = (pair.first, pair.second)
-        if pair.gain >= BATCH_GAIN_SHARE * ranked[0].gain and taken.isdisjoint(parts):
-            token = tokens[len(merges)]
-            merges.append(_Merge(token, pair.itemset, pair.support, pair.plain_bits, parts))
-            taken.update(parts)
-    return merges
 
 
-def _with_merges(entries: DataFrame, merges: Sequence[_Merge]) -> DataFrame:
+def _with_merges(entries: DataFrame, merges: DataFrame) -> DataFrame:
     """Add the merges as entries, and take their usage from that of their parts."""
-    used = ", ".join(f"{part}L, {merge.usage}L" for merge in merges for part in merge.parts)
-    lowered = entries.withColumn("usage", F.expr(f"usage - coalesce(map({used})[token], 0)"))
-    rows = [(merge.token, merge.itemset, merge.usage, merge.plain_bits) for merge in merges]
-    return lowered.union(literal_rows(entries.sparkSession, rows, entries.schema.simpleString()))
+    merged = merges.selectExpr("first ^ second AS token", "itemset", "support AS usage", "plain_bits")
+    spent = merges.selectExpr("explode(array(first, second)) AS token", "-support AS usage")
+    return (
+        entries.unionByName(merged)
+        .unionByName(spent, allowMissingColumns=True)
+        .groupBy("token")
+        .agg(
+            F.expr("max(itemset) AS itemset"),
+            F.expr("sum(usage) AS usage"),
+            F.expr("max(plain_bits) AS plain_bits"),
+        )
+        .where("usage > 0")
+    )
 
 
-def _rewrite(rows: DataFrame, merges: Sequence[_Merge]) -> DataFrame:
-    """Put each merge's token in the place of its two parts, wherever both are used."""
-    listed = ", ".join(
-        f"named_struct('first', {m.parts[0]}L, 'second', {m.parts[1]}L, 'token', {m.token}L)"
-        for m in merges
+def _rewrite(rows: DataFrame, taken: DataFrame, merges: Measured) -> DataFrame:
+    """Put each merge's token in the place of its two parts, in the rows that took it."""
+    made = merges.select("first", "second", "support AS count")
+    applied = (
+        join_counted(taken, made, ["first", "second"], "count")
+        .transform(spread, "row")
+        .groupBy("row")
+        .agg(F.expr("collect_list(struct(first, second, first ^ second AS token)) AS applied"))
     )
-    both_used = "array_contains(members, merge.first) AND array_contains(members, merge.second)"
     kept = "array_except(members, concat(applied.first, applied.second))"
-    return (
-        rows.where("size(members) > 1")
-        .selectExpr("*", f"filter(array({listed}), merge -> {both_used}) AS applied")
-        .selectExpr(f"sort_array(concat({kept}, applied.token)) AS members", "support")
-    )
+    members = f"coalesce(sort_array(concat({kept}, applied.token)), members) AS members"
+    return rows.join(applied.hint("merge"), "row", "left").selectExpr("row", members, "support")

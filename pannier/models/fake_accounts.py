@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.models.pipelines import UNTIL_CONVERGED, StagedModel
 from pannier.operators.baskets import Baskets, orient_pairs, without_nulls
 from pannier.operators.mining import mine_pairs
-from pannier.runtime import checkpoint, measure
+from pannier.runtime import checkpoint, checkpoint_with, measure
 
 # Two users are peers if they share this many businesses.
 PEER_SUPPORT = 5
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 25
 # Scores are cut to this many decimals, beyond which they only reflect the order of summation.
 SCORE_DECIMALS = 6
 
@@ -59,36 +58,30 @@ def account_features(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return checkpoint(users.select("user_id", features.alias("features")))
 
 
-@dataclass(frozen=True)
-class FakeAccountModel:
+class FakeAccountModel(StagedModel):
     """A logistic regression over ``account_features``."""
 
-    regression: LogisticRegressionModel
-
     @classmethod
     def train(cls, features: DataFrame, labels: DataFrame) -> FakeAccountModel:
-        """Learn from the users who have a verdict ``fake`` in ``labels``."""
+        """Learn until convergence from the users who have a verdict ``fake`` in ``labels``.
+
+        Unless there are verdicts of both kinds, every user gets the chance that the next verdict
+        is 'fake', by the rule of succession.
+        """
         verdicts = measure(without_nulls(labels.selectExpr("user_id", "double(fake) AS label")))
-        examples = features.join(verdicts.for_join(), "user_id").drop("user_id")
-        # One blank example of each kind keeps the fit defined when a kind has no verdict yet.
-        blanks = features.sparkSession.range(2, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))).alias("features"),
-            F.expr("double(id) AS label"),
+        examples, seen = checkpoint_with(
+            features.join(verdicts.for_join(), "user_id").drop("user_id"),
+            n_all=F.count("*"),
+            n_fake=F.expr("count_if(label = 1)"),
         )
-        learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-        return cls(learner.fit(checkpoint(examples.unionByName(blanks))))
-
-    def save(self, folder: str) -> None:
-        """Store the model in a folder that does not exist yet."""
-        self.regression.save(folder)
-
-    @classmethod
-    def load(cls, folder: str) -> FakeAccountModel:
-        """Read a stored model."""
-        return cls(LogisticRegressionModel.load(folder))
+        if seen["n_fake"] in (0, seen["n_all"]):
+            return cls.constant(f"{seen['n_fake'] + 1} / {seen['n_all'] + 2} AS chance")
+        learner = LogisticRegression(regParam=REGULARIZATION, maxIter=UNTIL_CONVERGED)
+        return cls(PipelineModel([learner.fit(examples)]))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Each ``user_id`` with a ``score`` from 0 to 1, higher for the more likely fake."""
-        chance = vector_to_array("probability")[1].cast(f"decimal(9, {SCORE_DECIMALS})")
-        scored = self.regression.transform(features)
-        return scored.select("user_id", chance.cast("double").alias("score"))
+        scored = self.stages.transform(features)
+        chance = F.col("chance") if "chance" in scored.columns else vector_to_array("probability")[1]
+        score = chance.cast(f"decimal(9, {SCORE_DECIMALS})").cast("double")
+        return scored.select("user_id", score.alias("score"))

@@ -1,4 +1,10 @@
-"""Suggest the items that a basket lacks, from the items that tend to accompany its members."""
+"""Suggest the items that a basket lacks, from the items that tend to accompany its members.
+
+An item's score is its popularity plus the votes of all the basket's members. The best items are
+found exactly without reading every vote of a popular member, in the manner of Fagin, Lotem and Naor
+(2003): the strongest votes propose items, those are scored in full, and a basket reads deeper only
+while the votes that it left unread could still lift another item among its best.
+"""
 
 from __future__ import annotations
 
@@ -10,30 +16,43 @@ from pyspark.sql import functions as F
 from pannier.operators.baskets import Baskets
 from pannier.operators.mining import mine_pairs
 from pannier.operators.ranking import number_rows, top_per_group
-from pannier.runtime import checkpoint, concurrently, join_counted, measure, spread
+from pannier.runtime import (
+    Measured,
+    checkpoint,
+    concurrently,
+    join_counted,
+    join_salted,
+    measure,
+    row_count,
+    spread,
+    union_all,
+)
+from pannier.sources.storage import replacing
 
-# A pair seen once is mostly noise, and ignoring it spares pairing up the widest baskets.
-MIN_PAIR_SUPPORT = 2
-# The model's size: how many of its strongest neighbors each item remembers.
-NEIGHBORS_PER_ITEM = 20
 # Imagined baskets without the neighbor, which damp the evidence of rare items.
 SHRINKAGE = 5
 # How much an item's popularity counts beside the vote of one member.
 POPULARITY_WEIGHT = 0.5
+# Scores are whole multiples of one over this, so that their sums are the same in any order.
+SCORE_UNITS = 1 << 32
+# How many of a member's votes are read at first, and by what factor that grows where needed.
+FIRST_DEPTH = 16
+DEPTH_FACTOR = 8
 
 _RANKS_PER_ROW = 1024
 _SCHEMAS = {
-    "neighbors": "item string, other string, score double",
-    "popularity": "other string, score double, rank bigint, support bigint",
+    "neighbors": "item string, other string, score bigint, rank bigint, degree bigint",
+    "popularity": "other string, score bigint, rank bigint, support bigint",
 }
 
 
 @dataclass(frozen=True)
 class NeighborModel:
-    """Item-to-item votes, with popularity as the tie-breaker and the fallback.
+    """Item-to-item votes, on top of each item's popularity.
 
     Attributes:
-        neighbors: The ``score`` that an ``item`` in a basket gives to an ``other``.
+        neighbors: The ``score`` that an ``item`` in a basket gives to an ``other``, with its
+            ``rank`` among the item's ``degree`` votes.
         popularity: Each known item as ``other``, with a base ``score``, ``rank`` and ``support``.
     """
 
@@ -41,35 +60,41 @@ class NeighborModel:
     popularity: DataFrame
 
     @classmethod
-    def train(cls, baskets: Baskets, sharpness: int = 1) -> NeighborModel:
+    def train(cls, baskets: Baskets, sharpness: int = 1, min_pair_support: int = 2) -> NeighborModel:
         """Learn each vote as a power of the chance that the other item accompanies the item.
 
         A higher power, the ``sharpness``, lets one strong tie outweigh several weak ones, which
-        suits dense baskets.
+        suits dense baskets. Every pair in ``min_pair_support`` baskets votes. At 1, the model grows
+        with the square of the widest basket.
         """
 
+        def score(chance: str, weight: float = 1) -> str:
+            return f"bigint({weight * SCORE_UNITS}D * pow({chance}, {sharpness})) AS score"
+
         def neighbors() -> DataFrame:
             both_ways = "stack(2, first, second, first_support, second, first, second_support)"
-            votes = mine_pairs(baskets, MIN_PAIR_SUPPORT).selectExpr(
+            votes = mine_pairs(baskets, min_pair_support).selectExpr(
                 f"{both_ways} AS (item, other, total)", "support"
             )
-            score = f"pow(support / (total + {SHRINKAGE}), {sharpness}) AS score"
-            scored = votes.selectExpr("item", "other", score)
-            order = [F.desc("score"), "other"]
-            return top_per_group(scored, ["item"], order, NEIGHBORS_PER_ITEM).drop("place")
+            chance = f"support / (total + {SHRINKAGE})"
+            votes = checkpoint(votes.selectExpr("item", "other", score(chance)))
+            degrees = measure(votes.groupBy("item").agg(F.expr("count(1) AS degree")))
+            ranked = number_rows(votes, [F.desc("score"), "other"], ["item"], name="rank")
+            return join_counted(ranked, degrees, ["item"], "degree")
 
         def popularity() -> DataFrame:
-            score = f"{POPULARITY_WEIGHT}D * pow(count / {baskets.count()}, {sharpness}) AS score"
+            base = score(f"count / {baskets.count()}", POPULARITY_WEIGHT)
             counts = baskets.entries().groupBy("item").count()
-            items = checkpoint(counts.selectExpr("item AS other", score, "count AS support"))
+            items = checkpoint(counts.selectExpr("item AS other", base, "count AS support"))
             return number_rows(items, [F.desc("support"), "other"], name="rank")
 
         return cls(*concurrently(baskets.frame.sparkSession, neighbors, popularity))
 
     def save(self, folder: str) -> None:
-        """Store the model as two Parquet tables, which must not exist yet."""
-        for name in _SCHEMAS:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
+        """Store the model as two Parquet tables, in place of an earlier one."""
+        with replacing(self.neighbors.sparkSession, folder, own=list(_SCHEMAS)) as draft:
+            for name in _SCHEMAS:
+                getattr(self, name).write.parquet(f"{draft}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighborModel:
@@ -80,29 +105,80 @@ class NeighborModel:
     def suggest(self, baskets: Baskets, limit: int) -> DataFrame:
         """Each basket's ``limit`` best missing items: its keys, ``place`` and ``item``.
 
-        A basket gets fewer only if it holds nearly every item that the model knows.
+        Ties go to the more popular item, then to the smaller. A basket gets fewer only if it holds
+        nearly every item that the model knows.
+        """
+        keys, search = baskets.keys, _Search(self, baskets, limit)
+        waiting, depth, found = measure(baskets.sizes()), FIRST_DEPTH, []
+        while True:
+            best, waiting = search.run(waiting, depth)
+            found.append(best.join(waiting.for_join(), keys, "left_anti") if waiting.rows else best)
+            if not waiting.rows:
+                return union_all(found).selectExpr(*keys, "place", "other AS item")
+            depth *= DEPTH_FACTOR
+
+
+class _Search:
+    """Finds the best items of some baskets from their members' strongest votes."""
+
+    def __init__(self, model: NeighborModel, baskets: Baskets, limit: int) -> None:
+        self.entries, self.keys, self.limit = baskets.entries(), baskets.keys, limit
+        self.votes, self.popularity = measure(model.neighbors), measure(model.popularity)
+        self.holders = measure(self.entries.groupBy("item").agg(row_count()))
+
+    def run(self, sizes: Measured, depth: int) -> tuple[DataFrame, Measured]:
+        """The best items of the baskets in ``sizes``, and the baskets for which they are in doubt."""
+        keys, reach = self.keys, f"n_members + {max(self.limit, depth)}"
+        voters = checkpoint(self._voters(sizes, depth))
+        scores = self._complete(checkpoint(self._proposals(sizes, voters, depth, reach)), voters, depth)
+        best = checkpoint(top_per_group(scores, keys, [F.desc("score"), "rank"], self.limit))
+
+        # An item that nobody proposed has at most the first unread vote of each member, and no
+        # more popularity than the first item beyond the basket's reach.
+        unread = voters.where("_cut").groupBy(*keys, "n_members").agg(F.expr("sum(_next) AS _next"))
+        beyond = self.popularity.select("rank", "score AS _base", "support")
+        bounds = join_counted(unread.selectExpr("*", f"{reach} + 1 AS rank"), beyond, ["rank"], "support")
+        weakest = best.where(f"place = {self.limit}").select(*keys, "score")
+        in_doubt = bounds.join(weakest.hint("merge"), keys).where("score <= _next + _base")
+        return best, measure(in_doubt.select(*keys, "n_members"))
+
+    def _voters(self, sizes: Measured, depth: int) -> DataFrame:
+        """Each member with its ``_next`` vote beyond the depth, and whether its list is ``_cut``.
+
+        A list is read to its end if that costs no more than looking the proposals up in it.
         """
-        keys, entries = baskets.keys, baskets.entries()
-        votes = entries.join(measure(self.neighbors).for_join(), "item").drop("item")
-        # A basket's own members sink below every other item.
-        vetoes = entries.selectExpr(*keys, "item AS other", "double('-inf') AS score")
-        scores = (
-            votes.unionByName(self._popular_items(baskets, limit))
-            .unionByName(vetoes)
-            .groupBy(*keys, "other")
-            # Single precision hides the order of summation, so that equal scores stay ties.
-            .agg(F.expr("float(sum(score)) AS score"))
-            .where("score >= 0")
-        )
-        best = top_per_group(scores, keys, [F.desc("score"), "other"], limit)
-        return best.selectExpr(*keys, "place", "other AS item")
-
-    def _popular_items(self, baskets: Baskets, limit: int) -> DataFrame:
-        """For each basket, so many of the most popular items that ``limit`` are not its own."""
-        keys = baskets.keys
-        starts = f"explode(sequence(1L, n_members + {limit}, {_RANKS_PER_ROW})) AS start"
-        end = f"least(start + {_RANKS_PER_ROW - 1}, n_members + {limit})"
-        blocks = spread(baskets.sizes().selectExpr("*", starts), *keys, "start")
-        ranks = blocks.selectExpr(*keys, f"explode(sequence(start, {end})) AS rank")
-        ranked = join_counted(ranks, measure(self.popularity), ["rank"], "support")
-        return ranked.select(*keys, "other", "score")
+        members = join_counted(self.entries, sizes, self.keys, "n_members")
+        beyond = self.votes.where(f"rank = {depth + 1}").select("item", "degree", "score AS _next")
+        voters = join_salted(members, beyond, "item", self.keys, "left", self.holders)
+        return voters.withColumn("_cut", F.expr(f"degree > {depth} * n_members")).drop("degree")
+
+    def _cast(self, voters: DataFrame, ranks: str, *also: str) -> DataFrame:
+        """The votes of these ranks that the voters give."""
+        votes = self.votes.where(ranks).select("item", "other", "score")
+        cast = join_salted(voters, votes, ["item", *also], self.keys, counts=self.holders)
+        return cast.select(*self.keys, "other", "score")
+
+    def _proposals(self, sizes: Measured, voters: DataFrame, depth: int, reach: str) -> DataFrame:
+        """The missing items that are popular or have a vote within the depth, with those votes."""
+        keys = self.keys
+        starts = f"explode(sequence(1L, {reach}, {_RANKS_PER_ROW})) AS start"
+        ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, {reach}))) AS rank"
+        blocks = spread(sizes.frame.selectExpr("*", starts), *keys, "start")
+        popular = join_counted(blocks.selectExpr(*keys, ranks), self.popularity, ["rank"], "support")
+        mentions = [
+            self._cast(voters, f"rank <= {depth}"),
+            self._cast(voters.where("NOT _cut"), f"rank > {depth}"),
+            popular.selectExpr(*keys, "other", "0L AS score"),
+            voters.selectExpr(*keys, "item AS other", "bigint(NULL) AS score"),
+        ]
+        sums = F.expr("if(any(score IS NULL), NULL, sum(score)) AS score")
+        return union_all(mentions).groupBy(*keys, "other").agg(sums).where("score IS NOT NULL")
+
+    def _complete(self, proposals: DataFrame, voters: DataFrame, depth: int) -> DataFrame:
+        """Add to each proposal the unread votes for it and its popularity, with that ``rank``."""
+        keys = self.keys
+        unread = voters.where("_cut").select(*keys, "item").hint("merge")
+        late = self._cast(proposals.drop("score").join(unread, keys), f"rank > {depth}", "other")
+        votes = proposals.union(late).groupBy(*keys, "other").agg(F.expr("sum(score) AS _votes"))
+        scored = join_counted(votes, self.popularity, ["other"], "support")
+        return scored.selectExpr(*keys, "other", "rank", "_votes + score AS score")

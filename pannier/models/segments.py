@@ -2,47 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer
 
+from pannier.models.pipelines import UNTIL_CONVERGED, StagedModel
 from pannier.operators.baskets import Baskets
-from pannier.runtime import checkpoint
+from pannier.runtime import checkpoint, spread
 
-MAX_ITERATIONS = 10
 SEED = 7
 
 
-@dataclass(frozen=True)
-class SegmentModel:
+class SegmentModel(StagedModel):
     """K-means over baskets as vectors with a 1 for each member."""
 
-    stages: PipelineModel
-
     @classmethod
     def train(cls, baskets: Baskets, n_segments: int) -> SegmentModel:
-        """Learn up to ``n_segments`` segments. Without any baskets there is just segment 0."""
+        """Learn up to ``n_segments`` segments over all items, until their centers come to rest.
+
+        Without any baskets there is just segment 0.
+        """
         if not baskets.count():
-            constant = SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")
-            return cls(PipelineModel([constant]))
-        lists = baskets.lists()
-        counter = CountVectorizer(inputCol="members", outputCol="features", binary=True)
-        vectorizer = counter.fit(lists)
+            return cls.constant("0 AS segment")
+        n_items = baskets.entries().select("item").distinct().count()
+        counter = CountVectorizer(
+            inputCol="members", outputCol="features", binary=True, vocabSize=n_items
+        )
+        vectorizer = counter.fit(baskets.lists())
+        # The first centers are drawn by place, so a fixed order makes the fit repeatable.
+        lists = spread(baskets.lists(), *baskets.keys).sortWithinPartitions(*baskets.keys)
         vectors = checkpoint(vectorizer.transform(lists).select("features"))
-        learner = KMeans(k=n_segments, predictionCol="segment", maxIter=MAX_ITERATIONS, seed=SEED)
+        learner = KMeans(k=n_segments, predictionCol="segment", maxIter=UNTIL_CONVERGED, seed=SEED)
         return cls(PipelineModel([vectorizer, learner.fit(vectors)]))
 
-    def save(self, folder: str) -> None:
-        """Store the model in a folder that does not exist yet."""
-        self.stages.save(folder)
-
-    @classmethod
-    def load(cls, folder: str) -> SegmentModel:
-        """Read a stored model."""
-        return cls(PipelineModel.load(folder))
-
     def assign(self, baskets: Baskets) -> Baskets:
         """The baskets with the further key ``segment``: the number, from 0, of the nearest one."""
         assigned = self.stages.transform(baskets.lists())

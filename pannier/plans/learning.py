@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.functions.arithmetic import one_in
 from pannier.functions.keys import last_code_point
 from pannier.models.code_table import learn_code_table
 from pannier.models.fake_accounts import FakeAccountModel, account_features
@@ -87,10 +86,8 @@ def _segmented_statements(spark: SparkSession, data_dir: str, output: str | None
 
 
 def compressing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A code table of the single chains and up to 100 sets that describes all statements."""
-    baskets = statement_baskets(spark, data_dir)
-    min_usage = one_in(baskets.count(), 1000, at_least=MIN_SUPPORT)
-    return learn_code_table(baskets, max_sets=100, min_usage=min_usage)
+    """A code table that describes all statements: single chains, and every set that pays."""
+    return learn_code_table(statement_baskets(spark, data_dir))
 
 
 def _model_folder(spark: SparkSession, output: str | None) -> str:

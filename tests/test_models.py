@@ -6,14 +6,25 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pannier import Baskets
 from pannier.functions.keys import last_code_point
+from pannier.models import neighbors
 from pannier.models.code_table import learn_code_table
+from pannier.models.fake_accounts import FakeAccountModel, account_features
 from pannier.models.neighbors import NeighborModel
 from pannier.models.segments import SegmentModel
 from pannier.plans import learning
 from pannier.plans.inputs import RECENT_FROM, statement_baskets
 from pannier.sources.tables import read_table, table_path
-from tests.support import as_baskets, as_list_baskets, frequent_sets, random_sets, rows_of, support
+from tests.support import (
+    as_baskets,
+    as_list_baskets,
+    frame,
+    frequent_sets,
+    random_sets,
+    rows_of,
+    support,
+)
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +90,51 @@ def test_suggestions_run_out_only_when_the_items_do(spark, tmp_path):
     assert sorted(found) == [(0, 1, "a"), (0, 2, "c"), (1, 1, "d"), (2, 1, "a"), (2, 2, "b")]
 
 
+@pytest.mark.parametrize(("sharpness", "floor"), [(1, 1), (2, 2)])
+def test_suggestions_equal_scoring_every_item_by_every_vote(
+    spark, monkeypatch, request, sharpness, floor
+):
+    if floor == 2:
+        request.getfixturevalue("at_scale")
+    monkeypatch.setattr(neighbors, "FIRST_DEPTH", 1)
+    monkeypatch.setattr(neighbors, "DEPTH_FACTOR", 4)
+    sets = random_sets(seed=23, count=150, n_items=60, widest=7)
+    counts, units = frequent_sets(sets, 1, max_size=2), neighbors.SCORE_UNITS
+
+    def score(held, item):
+        together = [(counts.get(tuple(sorted((member, item))), 0), member) for member in held]
+        votes = (n / (counts[member,] + 5) for n, member in together if n >= floor)
+        base = int(units / 2 * (counts[item,] / len(sets)) ** sharpness)
+        return base + sum(int(units * vote**sharpness) for vote in votes)
+
+    expected = []
+    for key, held in enumerate(sets):
+        ranked = sorted(
+            (-score(held, item), rank, item)
+            for rank, item in enumerate(by_popularity(sets))
+            if item not in held
+        )
+        expected += [(key, place, item) for place, (_, _, item) in enumerate(ranked[:5], 1)]
+    baskets = as_baskets(spark, sets)
+    model = NeighborModel.train(baskets, sharpness, min_pair_support=floor)
+    assert rows_of(model.suggest(baskets, limit=5)) == Counter(expected)
+
+
+def test_with_verdicts_of_one_kind_all_accounts_score_alike(spark):
+    labels = frame(spark, [("u", False), ("v", False), ("w", None)], "user_id string, fake boolean")
+    pairs = frame(spark, [(user, "b") for user in "uvw"], "user_id string, business_id string")
+    features = account_features(pairs, labels)
+    scores = FakeAccountModel.train(features, labels).score(features)
+    assert dict(scores.collect()) == dict.fromkeys("uvw", 0.25)
+
+
+def test_the_segment_vocabulary_holds_every_item(spark):
+    members = "transform(sequence(0, 2999), n -> string(id * 3000 + n)) AS members"
+    baskets = Baskets.from_lists(spark.range(90).selectExpr("id AS basket_id", members))
+    vectors = SegmentModel.train(baskets, 2).stages.transform(baskets.lists())
+    assert vectors.first().features.size == 270_000
+
+
 def test_fake_accounts_score_higher_and_held_out_verdicts_are_unused(spark, data_dir, tmp_path):
     labels = read_table(spark, data_dir, "user_labels")
     verdicts = dict(labels.collect())
@@ -137,7 +193,7 @@ def test_the_code_table_is_lossless_shorter_and_finds_planted_sets(spark, either
     planted = [("p", "q", "r", "s"), ("x", "y"), (), ()]
     noise = random_sets(seed=18, count=400, n_items=300, widest=3)
     sets = [held | set(planted[n % 4]) for n, held in enumerate(noise)]
-    table = learn_code_table(as_list_baskets(spark, sets), max_sets=6, min_usage=30).collect()
+    table = learn_code_table(as_list_baskets(spark, sets)).collect()
     counts, described = Counter(item for members in sets for item in members), Counter()
     for row in table:
         described.update(dict.fromkeys(row.itemset, row.usage))
@@ -150,3 +206,10 @@ def test_the_code_table_is_lossless_shorter_and_finds_planted_sets(spark, either
     assert sum(2**-row.code_bits for row in table) == pytest.approx(1)
     assert sum(row.bits_saved for row in table) == pytest.approx(plain_bits - coded_bits)
     assert coded_bits < 0.85 * plain_bits
+
+
+def test_the_code_table_learns_as_many_sets_as_pay(spark):
+    planted = [tuple(f"{letter}{n}" for letter in "abc") for n in range(150)]
+    sets = [{*planted[n % 150], f"once{n}"} for n in range(900)]
+    table = learn_code_table(as_list_baskets(spark, sets)).where("k > 1")
+    assert rows_of(table.select("itemset", "usage")) == {(items, 6): 1 for items in planted}
