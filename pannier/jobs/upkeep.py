@@ -1,6 +1,7 @@
 """Keep stored baskets and frequent sets right as pairs are delivered or erased.
 
-Every change is one commit to a ``TableStore``, and repeating it changes nothing.
+Every change is one commit to a ``TableStore``, and repeating it changes nothing. Its cost follows
+the baskets that it touches, not the size of the tables.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from pannier.functions.arithmetic import require_count
 from pannier.operators.baskets import Baskets, gather_members, orient_pairs
-from pannier.operators.containment import count_codes
+from pannier.operators.containment import count_codes, match_codes
 from pannier.operators.index import index_baskets
 from pannier.operators.mining import mine
-from pannier.runtime import checkpoint, measure
+from pannier.runtime import checkpoint, join_counted, measure
 from pannier.sources.store import Table, TableStore
 
 
@@ -29,15 +30,19 @@ class BasketTable:
         """The current ``user_id`` and ``members``."""
         return self.store.read("baskets")
 
+    def rebuild(self, pairs: DataFrame) -> None:
+        """Make the table that of these pairs alone, whatever it held before."""
+        self.store.commit(replace={"baskets": gather_members(orient_pairs(pairs))})
+
     def merge(self, pairs: DataFrame) -> DataFrame:
         """Add a delivery of pairs, writing only the baskets that change, and return those.
 
         Each has its ``members``, ``n_added`` and the ``outcome`` 'inserted' or 'updated'.
         """
-        stored = self.baskets().withColumnRenamed("members", "stored")
+        delivered = checkpoint(gather_members(orient_pairs(pairs)))
+        stored = self.store.lookup("baskets", delivered.select("user_id"))
         changed = checkpoint(
-            gather_members(orient_pairs(pairs))
-            .join(stored, "user_id", "left")
+            delivered.join(stored.toDF("user_id", "stored").hint("merge"), "user_id", "left")
             .selectExpr(
                 "user_id",
                 "sort_array(array_union(members, coalesce(stored, array()))) AS members",
@@ -54,11 +59,12 @@ class FrequentSetTable:
     """Users' baskets, and the sets of businesses that are frequent in them.
 
     The baskets are stored as one row per member, so a huge one is no huge row, and one that
-    loses its last member is gone.
+    loses its last member is gone. ``visitors`` has the same rows, to be looked up by business.
     """
 
     TABLES = {
         "baskets": Table("user_id string, item string", key=("user_id", "item")),
+        "visitors": Table("user_id string, item string", key=("item", "user_id")),
         "itemsets": Table("itemset array<string>, k int, support bigint", key=("itemset",)),
     }
 
@@ -79,29 +85,56 @@ class FrequentSetTable:
         """The current ``itemset``, ``k`` and ``support``."""
         return self.store.read("itemsets")
 
-    def add(self, pairs: DataFrame, version: int | None = None) -> None:
+    def rebuild(self, pairs: DataFrame, batch: int | None = None) -> None:
+        """Make the tables those of these pairs alone, whatever they held before."""
+        baskets = Baskets.from_pairs(orient_pairs(pairs))
+        found = mine(baskets, self.min_support, self.max_size)
+        self.store.commit(batch, replace=_both_ways(baskets.frame) | {"itemsets": found})
+
+    def add(self, pairs: DataFrame, batch: int | None = None) -> None:
         """Take in pairs, inserting newly frequent sets and updating changed supports.
 
-        A set gains support only inside a basket that the delivery touches. So only the items of
-        those baskets are mined again, and only the sets that differ are written. For a small
-        delivery the stored baskets are scanned, but not shuffled.
+        A set gains support only in a basket that grew. The stored sets get those gains added.
+        Only the others need the history, and only that of a few rare items, their ``_anchors``.
         """
         if self.store.version < 0:
-            new = in_play = checkpoint(orient_pairs(pairs).distinct())
-        else:
-            new, in_play = self._growth(orient_pairs(pairs))
-        found = mine(Baskets(in_play), self.min_support, self.max_size)
-        changed = found.join(self.itemsets(), ["itemset", "support"], "left_anti")
-        self.store.commit(version, insert={"baskets": new}, upsert={"itemsets": changed})
-
-    def erase(self, erasures: DataFrame) -> DataFrame:
+            self.rebuild(pairs, batch)
+            return
+        grown = self._grown_baskets(orient_pairs(pairs))
+        new = grown.where("new").drop("new")
+        index = index_baskets(Baskets(grown.drop("new")))
+        stored = measure(index.items.encode(self.itemsets()))
+        singles = stored.where("k = 1").select("itemset[0] AS item", "support AS visitors")
+        members = join_counted(grown, singles, ["item"], "visitors", "left")
+        members = members.fillna({"visitors": self.min_support - 1})
+        held = checkpoint(
+            match_codes(index, stored)
+            .selectExpr("user_id", "itemset", "support", "explode(itemset) AS item")
+            .join(members.hint("merge"), ["user_id", "item"])
+            .groupBy("user_id", "itemset", "support")
+            .agg(F.expr("any(new) AS new"), F.expr("sum(visitors) AS visitors"))
+        )
+        gains = held.where("new").groupBy("itemset", "support").count()
+        risen = gains.selectExpr("itemset", "size(itemset) AS k", "support + count AS support")
+
+        users = self.store.lookup("visitors", _anchors(members, held)).unionByName(new)
+        history = self.store.lookup("baskets", users.select("user_id"))
+        history = history.join(index.items.table.select("item").for_join(), "item", "left_semi")
+        # A set that is frequent here but not stored has an anchor, so all its baskets are here.
+        found = mine(Baskets(checkpoint(history.unionByName(new))), self.min_support, self.max_size)
+        newcomers = found.join(stored.select("itemset").for_join(), "itemset", "left_anti")
+        changes = {"itemsets": risen.unionByName(newcomers)}
+        self.store.commit(batch, insert=_both_ways(new), upsert=changes)
+
+    def erase(self, erasures: DataFrame, batch: int | None = None) -> DataFrame:
         """Forget pairs of ``user_id`` and ``business_id``, where a null business means all.
 
-        No mining is needed, as no set can gain: the stored sets are counted in the affected
-        baskets, before and after. Returns the sets that lost support, with their new ``support``.
+        The pairs leave every file of the baskets. No mining is needed, as no set can gain: the
+        stored sets are counted in the affected baskets, before and after. Returns the sets that
+        lost support, with their new ``support``.
         """
         entries = checkpoint(self._affected_entries(erasures))
-        states = "explode(if(deleted, array(false), array(false, true))) AS after"
+        states = "explode(if(erased, array(false), array(false, true))) AS after"
         index = index_baskets(Baskets(entries.selectExpr("user_id", states, "item")))
         sets = index.items.encode(self.itemsets().withColumnRenamed("support", "stored"))
         changed = checkpoint(
@@ -112,32 +145,54 @@ class FrequentSetTable:
             .drop("stored")
         )
         revised = changed.selectExpr("*", f"support < {self.min_support} AS deleted")
-        self.store.commit(upsert={"baskets": entries.where("deleted"), "itemsets": revised})
+        erased = _both_ways(entries.where("erased").drop("erased"))
+        self.store.commit(batch, erase=erased, upsert={"itemsets": revised})
         return changed
 
-    def _growth(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The entries that are new, and all entries of the items in the touched baskets."""
-        stored = self.store.read("baskets")
-        users = measure(delivered.select("user_id").distinct())
+    def _grown_baskets(self, delivered: DataFrame) -> DataFrame:
+        """All members of the baskets that gain one, with those marked that are ``new``."""
         touched = checkpoint(
-            stored.join(users.for_join(), "user_id", "left_semi")
+            self.store.lookup("baskets", delivered.select("user_id"))
             .selectExpr("*", "false AS new")
             .unionByName(delivered.selectExpr("*", "true AS new"))
             .groupBy("user_id", "item")
             .agg(F.expr("every(new) AS new"))
         )
-        new = touched.where("new").drop("new")
-        items = measure(touched.select("item").distinct())
-        return new, checkpoint(new.unionByName(stored.join(items.for_join(), "item", "left_semi")))
+        growing = measure(touched.where("new").select("user_id").distinct())
+        return touched.join(growing.for_join(), "user_id", "left_semi")
 
     def _affected_entries(self, erasures: DataFrame) -> DataFrame:
-        """All stored members of the users named, with those to forget marked ``deleted``."""
+        """All stored members of the users named, with those to forget marked ``erased``."""
         whole = F.expr("any(business_id IS NULL) AS whole")
         users = measure(erasures.groupBy("user_id").agg(whole))
         named = measure(orient_pairs(erasures).distinct().selectExpr("*", "true AS named"))
         return (
-            self.store.read("baskets")
+            self.store.lookup("baskets", users.frame.select("user_id"))
             .join(users.for_join(), "user_id")
             .join(named.for_join(), ["user_id", "item"], "left")
-            .selectExpr("user_id", "item", "whole OR named IS NOT NULL AS deleted")
+            .selectExpr("user_id", "item", "whole OR named IS NOT NULL AS erased")
         )
+
+
+def _both_ways(entries: DataFrame) -> dict[str, DataFrame]:
+    return {"baskets": entries, "visitors": entries}
+
+
+def _anchors(members: DataFrame, held: DataFrame) -> DataFrame:
+    """Items of which every set holds one that gains support but is not stored.
+
+    In the basket where it gains, such a set has a new member. It also has one outside any stored
+    set, since the subsets of that are stored too. Each basket names the kind with fewer visitors,
+    so a new visit to the busiest business does not call up that one's history.
+    """
+    costs = members.groupBy("user_id").agg(
+        F.expr("sum(visitors) AS all_visitors"), F.expr("sum(if(new, visitors, 0)) AS new_visitors")
+    )
+    spared = held.groupBy("user_id").agg(
+        F.expr("max_by(itemset, visitors) AS spared"), F.expr("max(visitors) AS spared_visitors")
+    )
+    cheaper = costs.join(spared.hint("merge"), "user_id").where(
+        "all_visitors - spared_visitors < new_visitors"
+    )
+    chosen = members.join(measure(cheaper.select("user_id", "spared")).for_join(), "user_id", "left")
+    return chosen.where("coalesce(NOT array_contains(spared, item), new)").select("item")

@@ -7,6 +7,7 @@ from pannier.plans.inputs_sql import (
     STATEMENT_BASKETS,
     USER_BASKETS,
     containing,
+    frequent,
     frequent_per_group,
     tidied,
 )
@@ -60,3 +61,14 @@ STREAM_BUNDLE_WINDOWS = f"""
 """
 
 STREAM_MONTHLY_ITEMSETS = f"SELECT * FROM {frequent_per_group(_DATED_STATEMENTS, 'month_start')}"
+
+STREAM_ERASURES = f"""
+    WITH remaining AS MATERIALIZED (
+        SELECT * FROM {USER_BASKETS}
+        ANTI JOIN erasures ON basket = user_id AND item = coalesce(business_id, item)
+    )
+    SELECT 'basket' AS kind, basket AS user_id, list(item ORDER BY item) AS members,
+           NULL::BIGINT AS support
+    FROM remaining GROUP BY basket
+    UNION ALL SELECT 'itemset', NULL, itemset, support FROM {frequent("remaining", 5)}
+"""

@@ -15,7 +15,7 @@ def basket_table_merge(spark: SparkSession, data_dir: str, output: str | None =
     """Store the earlier visits as baskets, merge in the recent ones, and list every outcome."""
     earlier, recent = _earlier_and_recent(spark, data_dir)
     table = BasketTable(spark, output_folder(spark, output))
-    table.merge(earlier)
+    table.rebuild(earlier)
     changed = table.merge(recent).drop("members")
     merged = table.baskets().join(changed.hint("merge"), "user_id", "left")
     return merged.fillna({"n_added": 0, "outcome": "unchanged"})
@@ -27,7 +27,7 @@ def frequent_sets_refresh(
     """Store the earlier visits' frequent sets, add the recent visits, and show both supports."""
     earlier, recent = _earlier_and_recent(spark, data_dir)
     table = FrequentSetTable(spark, output_folder(spark, output), MIN_SUPPORT)
-    table.add(earlier)
+    table.rebuild(earlier)
     before = table.itemsets().selectExpr("itemset", "support AS old_support")
     table.add(recent)
     return table.itemsets().join(before, "itemset", "left")
@@ -36,7 +36,7 @@ def frequent_sets_refresh(
 def erasure_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store baskets and frequent sets, apply the erasures, and show which sets are kept."""
     table = FrequentSetTable(spark, output_folder(spark, output), MIN_SUPPORT)
-    table.add(read_table(spark, data_dir, "visits"))
+    table.rebuild(read_table(spark, data_dir, "visits"))
     before = table.itemsets().withColumnRenamed("support", "old_support")
     changed = table.erase(read_table(spark, data_dir, "erasures"))
     return (

@@ -52,7 +52,7 @@ class BundleWindows(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _dated_baskets(stream, "week")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         # Baskets are counted once, by week. Only the counts are copied to the windows.
         starts = f"transform(sequence(0, {self.weeks - 1}), n -> week_start - 7 * n)"
         windows = f"explode({starts}) AS window_start"
@@ -64,7 +64,7 @@ class BundleWindows(StreamingJob):
             "supports": self.store.added_up("supports", supports),
             "windows": self.store.added_up("windows", sizes),
         }
-        self.store.commit(version, upsert=totals)
+        self.store.commit(number, upsert=totals)
 
     def result(self) -> DataFrame:
         return self.store.read("supports").join(self.store.read("windows"), "window_start")
@@ -74,11 +74,14 @@ class MonthlyItemsets(StreamingJob):
     """Each month's sets that are in one in ``divisor`` of its baskets, and ``at_least`` many.
 
     A month's threshold moves with its size, so the months that a batch touches are mined again,
-    all in one run. The other months are neither read nor written.
+    all in one run. The tables are clustered by month, so the scans skip the other months.
     """
 
     TABLES = {
-        "baskets": Table("month_start date, basket_id bigint, members array<string>"),
+        "baskets": Table(
+            "month_start date, basket_id bigint, members array<string>",
+            key=("month_start", "basket_id"),
+        ),
         "itemsets": Table(
             "month_start date, itemset array<string>, k int, support bigint, n_baskets bigint",
             key=("month_start", "itemset"),
@@ -93,16 +96,15 @@ class MonthlyItemsets(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _dated_baskets(stream, "month")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        months = [row.month_start for row in batch.select("month_start").distinct().collect()]
-        touched = F.col("month_start").isin(months)
-        baskets = Baskets(batch.unionByName(self.store.read("baskets").where(touched)))
+    def apply(self, batch: DataFrame, number: int) -> None:
+        months = batch.select("month_start")
+        baskets = Baskets(batch.unionByName(self.store.lookup("baskets", months)))
         found = mine_groups(baskets, ["month_start"], self.divisor, self.at_least)
         key = ["month_start", "itemset"]
-        revised = found.join(self.result().where(touched).select(*key), key, "full")
+        revised = found.join(self.store.lookup("itemsets", months).select(*key), key, "full")
         self.store.commit(
-            version,
-            insert={"baskets": batch.sortWithinPartitions("month_start")},
+            number,
+            insert={"baskets": batch},
             upsert={"itemsets": revised.selectExpr("*", "support IS NULL AS deleted")},
         )
 
@@ -136,7 +138,7 @@ class HeavyPairs(StreamingJob):
         members = distinct_members("members").alias("members")
         return stream.where(has_members("members")).select(members)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         baskets = Baskets(batch.withColumn("row_id", F.monotonically_increasing_id()))
         before = self._rows_seen()
         after = before + baskets.count()
@@ -152,7 +154,7 @@ class HeavyPairs(StreamingJob):
             .where("support > 0")
         )
         seen = literal_rows(self.store.spark, [(after,)], self.TABLES["seen"].schema)
-        self.store.commit(version, replace={"counters": counters, "seen": seen})
+        self.store.commit(number, replace={"counters": counters, "seen": seen})
 
     def result(self) -> DataFrame:
         n_rows = self._rows_seen()

@@ -21,12 +21,13 @@ class UserBaskets(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(TableStore(spark, folder, self.TABLES))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
+        pairs = parse_pairs(batch)
+        stored = self.store.lookup("baskets", pairs.select("user_id"))
         baskets = (
-            parse_pairs(batch)
-            .groupBy("user_id")
+            pairs.groupBy("user_id")
             .agg(F.expr("collect_set(business_id) AS seen"), F.expr("count(1) AS new_lines"))
-            .join(self.result(), "user_id", "left")
+            .join(stored.hint("merge"), "user_id", "left")
             .selectExpr(
                 "user_id",
                 "sort_array(array_union(seen, coalesce(members, array()))) AS members",
@@ -34,7 +35,7 @@ class UserBaskets(StreamingJob):
             )
         )
         self.store.commit(
-            version, upsert={"baskets": baskets}, insert={"quarantine": malformed_lines(batch)}
+            number, upsert={"baskets": baskets}, insert={"quarantine": malformed_lines(batch)}
         )
 
     def result(self) -> DataFrame:

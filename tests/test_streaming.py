@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 from itertools import combinations
@@ -9,6 +10,8 @@ from itertools import combinations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pannier.plans.catalog import analyses
+from pannier.sources.storage import Folder
 from pannier.sources.store import TableStore
 from pannier.sources.tables import SCHEMAS
 from pannier.streaming.baskets import BundleWindows, HeavyPairs, MonthlyItemsets
@@ -54,6 +57,36 @@ def test_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, after_co
     assert quarantined == {(2, "late"): 1, (3, "incomplete"): 1, (5, "late"): 1}
 
 
+def test_every_stream_resumes_after_stops_before_and_after_a_commit(
+    spark, supplied_tables, tmp_path, monkeypatch
+):
+    streams = {name: run for name, run in analyses().items() if name.startswith("stream_")}
+    data_dir, stops = str(supplied_tables / "sf0.001"), Counter()
+
+    def publish_or_stop(folder, name, text, publish=Folder.publish_text):
+        """The second commit is stopped once just before it takes effect, and once just after."""
+        doomed = "/stopped/" in folder.uri and name == f"{1:019d}.json"
+        stops[folder.uri] += doomed
+        if not doomed or stops[folder.uri] > 1:
+            publish(folder, name, text)
+        if doomed:
+            raise RuntimeError("stopped by the test")
+
+    def resumed(name):
+        folder = str(tmp_path / "stopped" / name)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                streams[name](spark, data_dir, folder)
+        return rows_of(streams[name](spark, data_dir, folder))
+
+    monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
+    with ThreadPoolExecutor(8) as pool:
+        interrupted = pool.map(resumed, streams)
+        straight = pool.map(lambda run: rows_of(run(spark, data_dir)), streams.values())
+        for name, rows, expected in zip(streams, interrupted, straight, strict=True):
+            assert rows == expected, name
+
+
 def test_pair_files_arrive_in_several_batches_and_bad_lines_are_quarantined(spark, tmp_path):
     lines = [(1, 1, "u,b"), (2, 1, "u,a"), (2, 2, "no comma"), (3, 1, "u,b"), (3, 2, "v,b")]
     job = UserBaskets(spark, str(tmp_path))

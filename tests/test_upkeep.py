@@ -1,12 +1,24 @@
 """Stored tables under upserts, stops, deliveries and erasures."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from pannier.jobs import upkeep
 from pannier.jobs.upkeep import BasketTable, FrequentSetTable
 from pannier.sources import store
 from pannier.sources.storage import Folder
 from pannier.sources.store import Table, TableStore
-from tests.support import frame, frequent_sets, random_sets, rows_of, stop, supports_of
+from pannier.streaming.pair_files import UserBaskets
+from tests.support import (
+    frame,
+    frequent_sets,
+    random_sets,
+    rows_of,
+    session_settings,
+    shuffled_rows,
+    stop,
+    supports_of,
+)
 
 PAIRS = "user_id string, business_id string"
 TABLES = {
@@ -86,3 +98,75 @@ def test_stored_sets_equal_a_fresh_run_after_every_change_and_its_repeat(spark,
         table.erase(frame(spark, erasures, PAIRS))
         assert rows_of(table.baskets().entries()) == dict.fromkeys(remaining, 1)
         assert supports_of(table.itemsets()) == expected_sets(remaining, 4)
+
+
+def pairs_on_disk(folder):
+    """Every pair in any Parquet file below a folder, read without the store."""
+    tables = (pq.ParquetFile(file).read() for file in folder.rglob("*.parquet"))
+    rows = (row for table in tables for row in table.to_pylist())
+    return {(row["user_id"], row["item"]) for row in rows if row.get("user_id") is not None}
+
+
+@pytest.mark.parametrize("stopped_at", ["commit", "second_file"])
+def test_erased_pairs_leave_every_file_also_after_a_stop(spark, tmp_path, monkeypatch, stopped_at):
+    def table():
+        return FrequentSetTable(spark, str(tmp_path), min_support=2)
+
+    def assert_whole(pairs):
+        assert rows_of(table().baskets().entries()) == dict.fromkeys(pairs, 1)
+        assert supports_of(table().itemsets()) == expected_sets(pairs, 2)
+
+    def move_one(folder, source, target, move=Folder.move):
+        if target.endswith(".parquet") and moved:
+            stop()
+        moved.extend([target] if target.endswith(".parquet") else [])
+        move(folder, source, target)
+
+    pairs, moved = [(user, business) for user in "uvw" for business in "abc"], []
+    table().rebuild(frame(spark, pairs[:1], PAIRS))
+    table().rebuild(frame(spark, pairs, PAIRS))
+    erasures, remaining = frame(spark, [("u", None), ("v", "a")], PAIRS), pairs[4:]
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(Folder, *(("publish_text", stop) if stopped_at == "commit" else ("move", move_one)))
+        table().erase(erasures)
+    if stopped_at == "commit":
+        assert_whole(pairs)
+        erasures, remaining = erasures.union(frame(spark, pairs[-1:], PAIRS)), remaining[:-1]
+        table().erase(erasures)
+    assert_whole(remaining)
+    assert pairs_on_disk(tmp_path) == set(remaining)
+
+
+def test_folders_of_inserts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
+    tables = TableStore(spark, str(tmp_path), TABLES)
+    for number in range(6):
+        tables.commit(insert={"log": frame(spark, [(number,)], "id int")})
+    assert rows_of(tables.read("log")) == {(number,): 1 for number in range(6)}
+    assert len({file.rpartition("/")[0] for file in tables.read("log").inputFiles()}) == 3
+
+
+def test_one_more_visit_to_the_busiest_business_leaves_the_history_alone(spark, tmp_path, monkeypatch):
+    pairs = [(f"u{n}", shop) for n in range(6000) for shop in ("busiest", f"shop{n // 6}")]
+    pairs += [(f"u{n}", "second") for n in range(0, 6000, 2)]
+    delivery, history = frame(spark, pairs[:1], PAIRS), frame(spark, pairs[1:], PAIRS)
+    sets = FrequentSetTable(spark, str(tmp_path / "sets"), min_support=3)
+    baskets = BasketTable(spark, str(tmp_path / "baskets"))
+    stream = UserBaskets(spark, str(tmp_path / "stream"))
+    as_line = "'' AS file", "user_id || ',' || business_id AS line"
+    sets.rebuild(history)
+    baskets.rebuild(history)
+    stream.apply(history.selectExpr(*as_line), 0)
+
+    def recording(mined, *options, mine=upkeep.mine):
+        mined_rows.append(mined.frame.count())
+        return mine(mined, *options)
+
+    mined_rows = []
+    monkeypatch.setattr(upkeep, "mine", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: sets.add(delivery)) < 200
+        assert shuffled_rows(spark, lambda: baskets.merge(delivery)) < 20
+        assert shuffled_rows(spark, lambda: stream.apply(delivery.selectExpr(*as_line), 1)) < 20
+    assert mined_rows == [15]
+    assert supports_of(sets.itemsets()) == expected_sets(pairs, 3)
