@@ -7,11 +7,12 @@ import inspect
 from collections.abc import Sequence
 
 from pannier.jobs.ingest import ingest_pair_files
-from pannier.jobs.mining import METHODS, MiningRequest, run_mining
+from pannier.jobs.mining import METHODS, MiningRequest, mine_pair_files, run_mining
 from pannier.jobs.reporting import REPORT_NAME, report_on_pair_files
 from pannier.plans.catalog import analyses
 from pannier.session import get_session
 from pannier.sources.itemset_tables import FORMATS
+from pannier.sources.storage import replace_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,14 +32,21 @@ def _request(args: argparse.Namespace) -> MiningRequest:
 
 
 def _report(args: argparse.Namespace) -> None:
-    request = _request(args)
-    report_on_pair_files(get_session(), args.input, args.output, request, args.name)
+    request, options = _request(args), {"strict": args.strict, "one_file": args.one_file}
+    result = report_on_pair_files(
+        get_session(), args.input, args.output, request, args.name, **options
+    )
+    print(f"{result.n_malformed} malformed lines")
     print(f"{args.output}/{args.name}")
 
 
 def _mine(args: argparse.Namespace) -> None:
-    request = _request(args)
-    result = run_mining(get_session(), args.input, args.output, request, args.format)
+    job = (args.input, args.output, _request(args), args.format)
+    if args.text:
+        result = mine_pair_files(get_session(), *job, strict=args.strict)
+        print(f"{result.n_malformed} malformed lines")
+    else:
+        result = run_mining(get_session(), *job)
     print(f"{result.itemsets.count()} itemsets in {args.output}/itemsets")
 
 
@@ -51,7 +59,7 @@ def _analyze(args: argparse.Namespace) -> None:
     analysis = analyses()[args.name]
     stores = "output" in inspect.signature(analysis).parameters
     result = analysis(get_session(), args.input, **({"output": args.output} if stores else {}))
-    result.write.parquet(f"{args.output}/result")
+    replace_table(result, f"{args.output}/result")
     print(f"{args.output}/result")
 
 
@@ -75,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--max-size", type=int, help="the largest size of set; all by default")
     request.add_argument("--chunks", type=int, default=2, help="chunks of a two-pass run")
     request.add_argument("--budget", type=int, help="refuse if more sets than this are expected")
+    request.add_argument(
+        "--strict",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="fail on any malformed line of a pair file (the default), or set such lines aside",
+    )
 
     parser = argparse.ArgumentParser(prog="pannier", description="Find what occurs together.")
     commands = parser.add_subparsers(required=True)
@@ -82,12 +96,14 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser(
         "report", parents=[places, request], help="turn pair files into the text report"
     )
-    report.add_argument("--name", default=REPORT_NAME, help="the report's file name")
+    report.add_argument("--name", default=REPORT_NAME, help="the report's name in the output folder")
+    report.add_argument("--one-file", action="store_true", help="join the report's parts")
     report.set_defaults(command=_report, method="son")
 
     mine = commands.add_parser(
-        "mine", parents=[places, request], help="turn a Parquet table of pairs into itemsets"
+        "mine", parents=[places, request], help="turn pairs into a table of itemsets"
     )
+    mine.add_argument("--text", action="store_true", help="read pair files, not a Parquet table")
     mine.add_argument("--method", choices=METHODS, default=METHODS[0])
     mine.add_argument("--format", choices=FORMATS, default=FORMATS[0])
     mine.set_defaults(command=_mine)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.runtime import row_count
 from pannier.sources.pair_files import malformed_lines, parse_pairs, read_lines, read_pairs
 from pannier.sources.storage import replace_table
 
 
-def quarantine_and_parse(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """The pairs of the files at ``source``. Malformed lines go to ``<folder>/quarantine``."""
-    lines = read_lines(spark.read, source)
-    replace_table(malformed_lines(lines), f"{folder}/quarantine")
-    return parse_pairs(lines)
+def load_pairs(spark: SparkSession, source: str, folder: str, strict: bool) -> tuple[DataFrame, int]:
+    """The pairs of the files at ``source``, and the number of malformed lines.
+
+    Those go to ``<folder>/quarantine``, unless the load is ``strict``: then any of them raises a
+    ``MalformedLineError``, and nothing is written.
+    """
+    if strict:
+        return read_pairs(spark, source), 0
+    lines, seen = read_lines(spark.read, source), Observation()
+    replace_table(malformed_lines(lines).observe(seen, row_count()), f"{folder}/quarantine")
+    return parse_pairs(lines), seen.get["n_rows"]
 
 
 def ingest_pair_files(
@@ -21,10 +28,9 @@ def ingest_pair_files(
 ) -> DataFrame:
     """Replace ``<folder>/pairs`` by the files' distinct pairs with their ``n_lines``, and read it.
 
-    Malformed lines are set aside, unless the load is ``strict``: then the first one raises a
-    ``MalformedLineError`` and nothing is written.
+    Malformed lines are treated as by ``load_pairs``.
     """
-    pairs = read_pairs(spark, source) if strict else quarantine_and_parse(spark, source, folder)
+    pairs, _ = load_pairs(spark, source, folder, strict)
     counted = pairs.groupBy("user_id", "business_id").agg(F.expr("count(1) AS n_lines"))
     replace_table(counted, f"{folder}/pairs")
     return spark.read.schema(counted.schema).parquet(f"{folder}/pairs")

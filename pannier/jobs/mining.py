@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.arithmetic import require_count
+from pannier.jobs.ingest import load_pairs
 from pannier.operators.baskets import Baskets, orient_pairs, require_case
 from pannier.operators.chunks import counted_candidates, split_into_chunks
 from pannier.operators.containment import filter_support
@@ -40,8 +41,8 @@ class MiningRequest:
         max_size: The largest size of set wanted, or ``None`` for all.
         method: ``"growth"`` counts over all baskets at once. ``"son"`` finds candidates in
             ``n_chunks`` chunks and then counts those. The results are the same.
-        budget: If given, the run is refused where a forecast, made without regard to
-            ``max_size``, expects more sets than this. Results are never cut short.
+        budget: If given, the run is refused where a forecast expects more sets than this.
+            Results are never cut short.
     """
 
     case: int
@@ -66,7 +67,7 @@ class MiningRequest:
         """Raise a ``ValueError`` if these baskets have more frequent sets than the budget."""
         if self.budget is None:
             return
-        expected = forecast_itemset_counts(baskets, [self.support]).first().est_itemsets
+        _, expected = forecast_itemset_counts(baskets, [self.support], self.max_size).first()
         if expected > self.budget:
             raise ValueError(
                 f"support {self.support} would give about {expected:,} sets, "
@@ -84,10 +85,11 @@ class MiningRequest:
 
 @dataclass(frozen=True)
 class MiningResult:
-    """The baskets that a run mined, and the table that it stored."""
+    """The baskets that a run mined, the table that it stored, and the lines that it skipped."""
 
     baskets: Baskets
     itemsets: DataFrame
+    n_malformed: int = 0
 
 
 def frequent_itemsets(
@@ -119,10 +121,32 @@ def run_mining(
     """Mine the Parquet table of pairs at ``source`` into ``<folder>/itemsets``, replacing that."""
     require_format(file_format)
     pairs = spark.read.schema(PAIR_SCHEMA).parquet(source)
+    return mine_into(pairs, folder, request, file_format)
+
+
+def mine_pair_files(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    request: MiningRequest,
+    file_format: str = "parquet",
+    *,
+    strict: bool = True,
+) -> MiningResult:
+    """Like ``run_mining`` for the pair files at ``source``. See ``load_pairs`` for ``strict``."""
+    require_format(file_format)
+    pairs, n_malformed = load_pairs(spark, source, folder, strict)
+    return replace(mine_into(pairs, folder, request, file_format), n_malformed=n_malformed)
+
+
+def mine_into(
+    pairs: DataFrame, folder: str, request: MiningRequest, file_format: str = "parquet"
+) -> MiningResult:
+    """Like ``run_mining`` for rows of ``user_id`` and ``business_id``."""
     baskets = Baskets.from_pairs(orient_pairs(pairs, request.case))
     table = f"{folder}/itemsets"
     write_itemsets(request.mine(baskets), table, file_format)
-    return MiningResult(baskets, read_itemsets(spark, table, file_format))
+    return MiningResult(baskets, read_itemsets(pairs.sparkSession, table, file_format))
 
 
 def run_requests(

@@ -1,40 +1,83 @@
-"""From pair files or ready-made baskets to the delivered text report."""
+"""From pair files or ready-made baskets to the delivered text report, and back to a table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pannier.functions.keys import last_code_point
-from pannier.jobs.ingest import quarantine_and_parse
+from pannier.jobs.ingest import load_pairs
 from pannier.jobs.mining import MiningRequest
 from pannier.operators.baskets import Baskets, orient_pairs
 from pannier.operators.chunks import Chunks, counted_candidates, split_into_chunks
-from pannier.operators.containment import filter_support
-from pannier.runtime import checkpoint
-from pannier.sources.report import write_report
+from pannier.operators.containment import itemset_support
+from pannier.sources.report import parse_report, write_sections
+from pannier.sources.storage import replace_table
+
+REPORT_NAME = "report"
+
+
+@dataclass(frozen=True)
+class ReportResult:
+    """The baskets that a run mined, the entries that it delivered, and the lines that it skipped."""
+
+    baskets: Baskets
+    entries: DataFrame
+    n_malformed: int
 
-REPORT_NAME = "report.txt"
+
+@dataclass(frozen=True)
+class ImportResult:
+    """A report's sets as stored, and how many of them its frequent section is wrong about."""
+
+    itemsets: DataFrame
+    n_contradictions: int
 
 
 def publish_report(
-    chunks: Chunks, folder: str, name: str = REPORT_NAME, max_size: int | None = None
+    chunks: Chunks,
+    folder: str,
+    name: str = REPORT_NAME,
+    max_size: int | None = None,
+    one_file: bool = False,
 ) -> DataFrame:
-    """Run both passes and deliver their report as ``<folder>/<name>``. Returns its entries."""
-    candidates = checkpoint(counted_candidates(chunks, max_size))
-    return write_report(candidates, filter_support(candidates, chunks.min_support), folder, name)
+    """Run both passes and deliver their report, like ``write_report``. Returns its entries."""
+    listed_in = f"explode(sequence(0, int(support >= {chunks.min_support}))) AS section"
+    sections = counted_candidates(chunks, max_size).selectExpr(listed_in, "k", "itemset")
+    return write_sections(sections, folder, name, one_file)
 
 
 def report_on_pair_files(
-    spark: SparkSession, source: str, folder: str, request: MiningRequest, name: str = REPORT_NAME
-) -> DataFrame:
-    """The whole job for the pair files at ``source``. Malformed lines are set aside.
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    request: MiningRequest,
+    name: str = REPORT_NAME,
+    *,
+    strict: bool = True,
+    one_file: bool = False,
+) -> ReportResult:
+    """The whole job for the pair files at ``source``. See ``load_pairs`` for malformed lines.
 
     A basket's chunk follows from the last character of its ID, so anyone can reproduce the
     candidates; with two chunks, numeric IDs divide into even and odd.
     """
-    pairs = quarantine_and_parse(spark, source, folder)
+    pairs, n_malformed = load_pairs(spark, source, folder, strict)
     baskets = Baskets.from_pairs(orient_pairs(pairs, request.case))
     request.check_budget(baskets)
     number = last_code_point(*baskets.keys)
     chunks = split_into_chunks(baskets, request.support, request.n_chunks, number)
-    return publish_report(chunks, folder, name, request.max_size)
+    entries = publish_report(chunks, folder, name, request.max_size, one_file)
+    return ReportResult(baskets, entries, n_malformed)
+
+
+def import_report(report: str, baskets: Baskets, min_support: int, table: str) -> ImportResult:
+    """Store a report's sets at ``table``, with the ``support`` in ``baskets`` that its text omits."""
+    spark, seen = baskets.frame.sparkSession, Observation()
+    listed = parse_report(spark, report)
+    counted = listed.join(itemset_support(baskets, listed).hint("merge"), ["itemset", "k"])
+    contradictions = F.expr(f"count_if(frequent != (support >= {min_support})) AS n")
+    replace_table(counted.observe(seen, contradictions), table)
+    return ImportResult(spark.read.schema(counted.schema).parquet(table), seen.get["n"])

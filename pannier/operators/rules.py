@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pannier.functions.arithmetic import product, ratio_at_least
 from pannier.functions.itemsets import members_at
 from pannier.operators.baskets import Baskets
-from pannier.operators.containment import match_codes
+from pannier.operators.containment import itemset_support, match_codes
 from pannier.operators.index import index_baskets
 from pannier.operators.mining import mine_index
 from pannier.operators.ranking import top_per_group
@@ -44,6 +44,23 @@ def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: Fract
     )
 
 
+def backtest_rules(rules: DataFrame, baskets: Baskets) -> DataFrame:
+    """Add to each rule how it fares on other baskets.
+
+    ``n_applied`` of them hold its ``antecedent``, ``n_right`` its ``consequent`` too, and
+    ``later_confidence`` is the ratio, or null if the rule never applies.
+    """
+    sided = rules.withColumn("whole", F.expr("sort_array(concat(antecedent, consequent))"))
+    wanted = sided.selectExpr("explode(array(antecedent, whole)) AS itemset")
+    counts = measure(itemset_support(baskets, wanted).drop("k"))
+    return (
+        sided.join(counts.renamed("antecedent", "n_applied").for_join(), "antecedent")
+        .join(counts.renamed("whole", "n_right").for_join(), "whole")
+        .select(*rules.columns, "n_applied", "n_right")
+        .withColumn("later_confidence", F.try_divide("n_right", "n_applied"))
+    )
+
+
 def productive_rules(
     frequent: DataFrame, n_baskets: int, min_confidence: Fraction, min_improvement: Fraction
 ) -> DataFrame:

@@ -90,6 +90,21 @@ def k_subsets(itemsets: DataFrame, k: int) -> DataFrame:
     return rows.selectExpr(*others, f"array({members}) AS itemset")
 
 
+def compare_itemsets(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sets whose ``support`` differs between two results, or that only one of them has.
+
+    Returns ``itemset``, ``k``, ``old_support``, ``new_support`` and the ``outcome``: 'appeared',
+    'vanished', 'rose' or 'fell'.
+    """
+    before = old.selectExpr("itemset", "k", "support AS old_support")
+    after = new.selectExpr("itemset", "k", "support AS new_support")
+    outcome = """CASE
+        WHEN old_support IS NULL THEN 'appeared' WHEN new_support IS NULL THEN 'vanished'
+        WHEN new_support > old_support THEN 'rose' ELSE 'fell' END AS outcome"""
+    both = before.join(after, ["itemset", "k"], "full")
+    return both.where("old_support IS DISTINCT FROM new_support").selectExpr("*", outcome)
+
+
 def fingerprint(itemsets: DataFrame) -> int:
     """A number that tells one collection of distinct itemsets from another, whatever its order."""
     return itemsets.agg(F.expr("coalesce(bit_xor(xxhash64(itemset)), 0)")).first()[0]

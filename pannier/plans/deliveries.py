@@ -3,21 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pannier.jobs.mining import MiningRequest, run_mining, run_requests
-from pannier.jobs.reporting import REPORT_NAME, publish_report
+from pannier.jobs.mining import MiningRequest, mine_into, run_mining, run_requests
+from pannier.jobs.reporting import publish_report
 from pannier.jobs.restartable import RestartableRun
 from pannier.operators.mining import mine
-from pannier.plans.inputs import MIN_SUPPORT, statement_baskets, statement_chunks, statement_support
+from pannier.operators.sets import compare_itemsets
+from pannier.plans.inputs import (
+    MIN_SUPPORT,
+    RECENT_FROM,
+    statement_baskets,
+    statement_chunks,
+    statement_support,
+)
 from pannier.runtime import checkpoint, concurrently, output_folder, union_all
 from pannier.sources.itemset_tables import FORMATS, read_itemsets, write_itemsets
 from pannier.sources.report import read_report
-from pannier.sources.tables import table_path
+from pannier.sources.tables import read_table, table_path
 
+# The newer of two runs to compare begins here, and the older ends where recent visits begin.
+NEW_RUN_FROM = datetime(2024, 4, 1, tzinfo=UTC)
 # A queue with every kind of outcome: three results, an empty one and three rejections.
 REQUESTS = {
     1: {"case": 1, "support": 10},
@@ -64,11 +75,11 @@ def mining_restart(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def report_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None, name: str = REPORT_NAME
+    spark: SparkSession, data_dir: str, output: str | None = None, name: str = "report.txt"
 ) -> DataFrame:
     """Deliver the text report on the card statements, and return the lines of the file."""
     folder = output_folder(spark, output)
-    publish_report(statement_chunks(spark, data_dir), folder, name)
+    publish_report(statement_chunks(spark, data_dir), folder, name, one_file=True)
     return read_report(spark, f"{folder}/{name}")
 
 
@@ -83,3 +94,15 @@ def itemset_export(spark: SparkSession, data_dir: str, output: str | None = None
         return stored.selectExpr(f"'{file_format}' AS file_format", "*")
 
     return union_all(concurrently(spark, *(partial(deliver, name) for name in FORMATS)))
+
+
+def report_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the runs of two overlapping periods, and list how their stored tables differ."""
+    visits, folder = read_table(spark, data_dir, "visits"), output_folder(spark, output)
+    received, request = F.col("received_at"), MiningRequest(1, MIN_SUPPORT)
+    old, new = concurrently(
+        spark,
+        partial(mine_into, visits.where(received < RECENT_FROM), f"{folder}/old", request),
+        partial(mine_into, visits.where(received >= NEW_RUN_FROM), f"{folder}/new", request),
+    )
+    return compare_itemsets(old.itemsets, new.itemsets)

@@ -10,6 +10,7 @@ from pannier.plans.inputs_sql import (
     STATEMENT_CHUNKS,
     STATEMENT_SUPPORT,
     VISIT_PAIRS,
+    frequent,
     report_entries,
 )
 
@@ -55,3 +56,21 @@ REPORT_PUBLISH = f"""
 ITEMSET_EXPORT = f"""
     SELECT unnest(['parquet', 'json', 'csv']) AS file_format, * FROM {FREQUENT_CHAIN_SETS}
 """
+
+
+def _run(received: str) -> str:
+    entries = f"""(
+        SELECT DISTINCT user_id AS basket, business_id AS item FROM visits
+        WHERE basket IS NOT NULL AND item IS NOT NULL AND received_at {received}
+    )"""
+    return frequent(entries, 5)
+
+
+REPORT_CHANGES = f"""
+    SELECT itemset, k, a.support AS old_support, b.support AS new_support,
+           CASE WHEN a.support IS NULL THEN 'appeared' WHEN b.support IS NULL THEN 'vanished'
+                WHEN b.support > a.support THEN 'rose' ELSE 'fell' END AS outcome
+    FROM {_run("< TIMESTAMPTZ '2024-10-01 00:00:00+00'")} a
+    FULL JOIN {_run(">= TIMESTAMPTZ '2024-04-01 00:00:00+00'")} b USING (itemset, k)
+    WHERE a.support IS DISTINCT FROM b.support
+"""

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pannier.jobs.ingest import ingest_pair_files
-from pannier.jobs.mining import MiningRequest
-from pannier.jobs.reporting import report_on_pair_files
+from pannier.jobs.mining import MiningRequest, mine_pair_files
+from pannier.jobs.reporting import REPORT_NAME, ReportResult, import_report, report_on_pair_files
 from pannier.plans.inputs import MIN_SUPPORT
-from pannier.runtime import output_folder
-from pannier.sources.pair_files import validate_files, write_pair_files
+from pannier.runtime import (
+    concurrently,
+    join_counted,
+    literal_rows,
+    measure,
+    output_folder,
+    union_all,
+    workspace,
+)
+from pannier.sources.pair_files import MalformedLineError, validate_files, write_pair_files
+from pannier.sources.report import parse_report
 from pannier.sources.tables import read_table
 
+_RUN_SCHEMA = (
+    "run_no int, succeeded boolean, n_malformed bigint, n_candidates bigint, n_frequent bigint"
+)
+_log = logging.getLogger(__name__)
+
 
 def pair_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's headers, pairs and malformed lines, to see which a strict load accepts.
@@ -23,28 +43,85 @@ def pair_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the files into a table of distinct pairs, setting malformed lines aside."""
-    return ingest_pair_files(spark, _restore_files(spark, data_dir), output_folder(spark, output))
+    with _as_files(read_table(spark, data_dir, "pair_lines")) as files:
+        return ingest_pair_files(spark, files, output_folder(spark, output))
 
 
 def business_sets_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Deliver the report on the sets of businesses that five users share; return its entries."""
-    return _report(spark, data_dir, output, case=1)
+    return _report(spark, data_dir, output_folder(spark, output), case=1).entries
 
 
 def user_sets_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the report on the sets of users who share five businesses; return its entries."""
-    return _report(spark, data_dir, output, case=2)
+    return _report(spark, data_dir, output_folder(spark, output), case=2).entries
+
 
+def pair_files_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mine the files straight into a table of frequent sets for each of the two cases."""
+    folder = output_folder(spark, output)
 
-def _report(spark: SparkSession, data_dir: str, output: str | None, case: int) -> DataFrame:
-    request = MiningRequest(case, MIN_SUPPORT, method="son", n_chunks=2)
-    files = _restore_files(spark, data_dir)
-    return report_on_pair_files(spark, files, output_folder(spark, output), request)
+    def run(files: str, case: int) -> DataFrame:
+        request = MiningRequest(case, MIN_SUPPORT)
+        result = mine_pair_files(spark, files, f"{folder}/case-{case}", request, strict=False)
+        if result.n_malformed:
+            _log.warning("case %d: %d malformed lines were set aside", case, result.n_malformed)
+        return result.itemsets.selectExpr(f"{case} AS case_no", "*")
 
+    with _as_files(read_table(spark, data_dir, "pair_lines")) as files:
+        return union_all(concurrently(spark, partial(run, files, 1), partial(run, files, 2)))
 
-def _restore_files(spark: SparkSession, data_dir: str) -> str:
-    folder = output_folder(spark)
-    write_pair_files(read_table(spark, data_dir, "pair_lines"), folder)
-    return folder
+
+def strict_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show what strictness costs: report on all files leniently, strictly, then on the clean ones.
+
+    The three runs deliver to one folder. Each row counts the sets of the report found there after
+    its run, which is the earlier one if the run failed.
+    """
+    folder, lines = output_folder(spark, output), read_table(spark, data_dir, "pair_lines")
+
+    def run(files: str, strict: bool) -> tuple[bool, int, int, int]:
+        try:
+            result = report_on_pair_files(spark, files, folder, _two_passes(1), strict=strict)
+            outcome = True, result.n_malformed
+        except MalformedLineError as error:
+            _log.warning("no report was delivered: %s", error)
+            outcome = False, error.n_malformed
+        delivered = parse_report(spark, f"{folder}/{REPORT_NAME}")
+        return *outcome, *delivered.agg(F.count("*"), F.count_if("frequent")).first()
+
+    with _as_files(lines) as files:
+        outcomes = [run(files, strict=False), run(files, strict=True)]
+    accepted = measure(validate_files(lines).where("accepted").select("file_id", "n_lines"))
+    with _as_files(join_counted(lines, accepted, ["file_id"], "n_lines")) as files:
+        outcomes.append(run(files, strict=True))
+    return literal_rows(spark, [(n, *outcome) for n, outcome in enumerate(outcomes, 1)], _RUN_SCHEMA)
+
+
+def report_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the report on sets of businesses, and load its text back with exact supports."""
+    folder = output_folder(spark, output)
+    baskets = _report(spark, data_dir, folder, case=1).baskets
+    result = import_report(f"{folder}/{REPORT_NAME}", baskets, MIN_SUPPORT, f"{folder}/imported")
+    level = logging.WARNING if result.n_contradictions else logging.INFO
+    _log.log(level, "%d supports contradict the frequent section", result.n_contradictions)
+    return result.itemsets
+
+
+def _two_passes(case: int) -> MiningRequest:
+    return MiningRequest(case, MIN_SUPPORT, method="son", n_chunks=2)
+
+
+def _report(spark: SparkSession, data_dir: str, folder: str, case: int) -> ReportResult:
+    with _as_files(read_table(spark, data_dir, "pair_lines")) as files:
+        return report_on_pair_files(spark, files, folder, _two_passes(case), strict=False)
+
+
+@contextmanager
+def _as_files(lines: DataFrame) -> Iterator[str]:
+    """Lend a folder in which archived lines are text files again."""
+    with workspace(lines.sparkSession) as space:
+        write_pair_files(lines, folder := space.new_path())
+        yield folder

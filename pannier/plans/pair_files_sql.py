@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pannier.plans.inputs_sql import FILE_PAIRS, chunked, report_entries
+from pannier.plans.inputs_sql import (
+    FILE_PAIRS,
+    chunked,
+    counted,
+    frequent,
+    locally_frequent,
+    report_entries,
+)
 
 PAIR_FILE_VALIDATION = """
     SELECT file_id, count(*) AS n_lines, count(*) FILTER (is_header) AS n_headers,
@@ -17,12 +24,49 @@ PAIR_FILE_VALIDATION = """
 PAIR_FILE_INGEST = f"SELECT *, count(*) AS n_lines FROM {FILE_PAIRS} GROUP BY ALL"
 
 
-def _report(key: str, item: str) -> str:
-    entries = f"(SELECT DISTINCT {key} AS basket, {item} AS item FROM {FILE_PAIRS})"
-    chunks = chunked(entries, "greatest(unicode(right(basket, 1)), 0)", 2, 5)
-    return f"SELECT * FROM {report_entries(entries, chunks, 5)}"
+def _entries(key: str, item: str, pairs: str = FILE_PAIRS) -> str:
+    return f"(SELECT DISTINCT {key} AS basket, {item} AS item FROM {pairs})"
 
 
-BUSINESS_SETS_REPORT = _report("user_id", "business_id")
+def _chunks(entries: str) -> str:
+    return chunked(entries, "greatest(unicode(right(basket, 1)), 0)", 2, 5)
 
-USER_SETS_REPORT = _report("business_id", "user_id")
+
+def _report(entries: str) -> str:
+    return f"SELECT * FROM {report_entries(entries, _chunks(entries), 5)}"
+
+
+def _section_sizes(entries: str) -> str:
+    return f"""(
+        SELECT count(*) FILTER (heading = 'Candidates') AS n_candidates,
+               count(*) FILTER (heading != 'Candidates') AS n_frequent
+        FROM ({_report(entries)})
+    )"""
+
+
+_BY_USER = _entries("user_id", "business_id")
+_BY_BUSINESS = _entries("business_id", "user_id")
+_CLEAN_PAIRS = FILE_PAIRS.replace("pair_lines", "pair_lines ANTI JOIN malformed USING (file_id)")
+
+BUSINESS_SETS_REPORT = _report(_BY_USER)
+
+USER_SETS_REPORT = _report(_BY_BUSINESS)
+
+PAIR_FILES_TO_TABLE = f"""
+    SELECT 1 AS case_no, * FROM {frequent(_BY_USER, 5)}
+    UNION ALL SELECT 2, * FROM {frequent(_BY_BUSINESS, 5)}
+"""
+
+STRICT_REPORT_JOB = f"""
+    WITH malformed AS (SELECT file_id FROM pair_lines WHERE len(string_split(line, ',')) != 2)
+    SELECT run_no, run_no = 1 OR n_malformed = 0 AS succeeded, n_malformed, n_candidates, n_frequent
+    FROM (VALUES (1), (2)) runs(run_no), (SELECT count(*) AS n_malformed FROM malformed),
+         {_section_sizes(_BY_USER)}
+    UNION ALL
+    SELECT 3, true, 0, * FROM {_section_sizes(_entries("user_id", "business_id", _CLEAN_PAIRS))}
+"""
+
+REPORT_IMPORT = f"""
+    WITH listed AS MATERIALIZED {locally_frequent(_chunks(_BY_USER))}
+    SELECT itemset, k, support >= 5 AS frequent, support FROM {counted("listed", _BY_USER)}
+"""

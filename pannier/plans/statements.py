@@ -21,6 +21,8 @@ from pannier.plans.inputs import (
     statement_baskets,
     statement_support,
 )
+from pannier.runtime import output_folder
+from pannier.sources.storage import replace_table
 from pannier.sources.tables import read_table
 
 SWEEP_DIVISORS = (10, 20, 50, 100, 250)
@@ -62,9 +64,7 @@ def taxonomy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emerging_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets whose share of the statements doubled or halved from mid-2024 on."""
-    later = (F.col("closed_at") >= SECOND_HALF_FROM).alias("later")
-    rows = read_table(spark, data_dir, "baskets").select("basket_id", later, "members")
-    baskets = Baskets.from_lists(rows)
+    baskets = _statements_by_half(spark, data_dir)
     return selection.emerging_itemsets(baskets, STATEMENT_DIVISOR, at_least=MIN_SUPPORT, factor=2)
 
 
@@ -81,6 +81,17 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.association_rules(frequent, baskets.count(), min_confidence=Fraction(1, 2))
 
 
+def rule_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the rules of the first half of 2024, and see how they fare on later statements."""
+    baskets, table = _statements_by_half(spark, data_dir), f"{output_folder(spark, output)}/rules"
+    earlier = baskets.where("NOT later")
+    frequent = mine(earlier, one_in(earlier.count(), STATEMENT_DIVISOR, at_least=MIN_SUPPORT))
+    found = rules.association_rules(frequent, earlier.count(), min_confidence=Fraction(1, 2))
+    replace_table(found, table)
+    stored = spark.read.schema(found.schema).parquet(table).drop("support", "lift")
+    return rules.backtest_rules(stored, baskets.where("later"))
+
+
 def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few confident rules that beat each of their simpler forms by five points or more."""
     baskets = statement_baskets(spark, data_dir)
@@ -111,3 +122,10 @@ def covering_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = statement_baskets(spark, data_dir)
     picks = coverage.covering_itemsets(baskets, statement_support(baskets), limit=10)
     return picks.withColumnRenamed("place", "round_no")
+
+
+def _statements_by_half(spark: SparkSession, data_dir: str) -> Baskets:
+    """The dated statements, with the further key ``later``: whether closed from mid-2024 on."""
+    later = (F.col("closed_at") >= SECOND_HALF_FROM).alias("later")
+    rows = read_table(spark, data_dir, "baskets").select("basket_id", later, "members")
+    return Baskets.from_lists(rows)

@@ -21,12 +21,17 @@ SEPARATOR = ","
 LINES_PER_PART = 2_000_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_QUOTED_CHARS = 200
 _IS_HEADER = f"line = '{HEADER}'"
 _IS_MALFORMED = f"octet_length(line) - octet_length(replace(line, '{SEPARATOR}')) != 1"
 
 
 class MalformedLineError(ValueError):
-    """A strict load met a line that is neither a header nor a pair."""
+    """A strict load met ``n_malformed`` lines that are neither a header nor a pair."""
+
+    def __init__(self, n_malformed: int, file: str, line: str) -> None:
+        super().__init__(f"{n_malformed:,} malformed line(s), such as {line!r} in {file}")
+        self.n_malformed = n_malformed
 
 
 def read_pairs(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
@@ -38,8 +43,11 @@ def read_pairs(spark: SparkSession, path: str, on_malformed: str = "fail") -> Da
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
     lines = read_lines(spark.read, path)
-    if on_malformed == "fail" and (bad := malformed_lines(lines).first()):
-        raise MalformedLineError(f"malformed line in {bad.file}: {bad.line!r}")
+    if on_malformed == "fail":
+        example = F.min(F.struct("file", F.left("line", F.lit(_QUOTED_CHARS))))
+        n_malformed, first = malformed_lines(lines).agg(F.count("*"), example).first()
+        if n_malformed:
+            raise MalformedLineError(n_malformed, *first)
     return parse_pairs(lines)
 
 

@@ -10,18 +10,22 @@ Under each heading, every size has one line of its sets in order, followed by an
     Frequent Itemsets:
     ('a'),('b')
 
+A report is delivered as a folder of parts, which give that text when joined in the order of the
+folder's manifest, or on request as one file.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.functions.itemsets import ENTRY_CLOSE
+from pannier.functions.itemsets import ENTRY_CLOSE, ENTRY_OPEN, ENTRY_SEPARATOR
 from pannier.operators.ranking import number_rows, number_sorted, sort_and_store
 from pannier.operators.sets import format_itemsets
-from pannier.runtime import union_all
-from pannier.sources.storage import Folder
+from pannier.runtime import checkpoint, checkpoint_with, literal_rows, union_all
+from pannier.sources.storage import Folder, replacing
 
 # The report's fixed text: its headings in order, and what ends or separates its pieces.
 HEADINGS = ("Candidates", "Frequent Itemsets")
@@ -29,12 +33,23 @@ HEADING_END = ":\n"
 ENTRY_JOINER = ","
 LEVEL_END = "\n\n"
 
+MANIFEST = "_manifest.json"
+# This name sorts after those of the numbered parts.
+_LAST_PART = "part-last.txt"
+
+
+class BrokenReportError(ValueError):
+    """A text is not a whole, well-formed report."""
 
-def write_report(candidates: DataFrame, frequent: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deliver the report as one UTF-8 file, replacing an earlier one in a single step.
 
-    No task ever holds a whole line. The entries are sorted, rendered and written in parts by
-    the whole cluster, and the parts are then joined as bytes.
+def write_report(
+    candidates: DataFrame, frequent: DataFrame, folder: str, name: str, one_file: bool = False
+) -> DataFrame:
+    """Deliver the report as ``<folder>/<name>`` in UTF-8. A failure leaves an earlier one whole.
+
+    No task ever holds a whole line: the entries are sorted, rendered and written in parts by the
+    whole cluster. With ``one_file`` the parts are then joined, which is one sequential copy unless
+    the file system can relink their blocks.
 
     Returns what the report lists: ``heading``, ``k``, ``place`` within the size, and ``entry``.
     """
@@ -42,17 +57,33 @@ def write_report(candidates: DataFrame, frequent: DataFrame, folder: str, name:
         itemsets.selectExpr(f"{section} AS section", "k", "itemset")
         for section, itemsets in enumerate((candidates, frequent))
     )
+    return write_sections(sections, folder, name, one_file)
+
+
+def write_sections(sections: DataFrame, folder: str, name: str, one_file: bool) -> DataFrame:
+    """Like ``write_report`` for one table, which has each set's ``section`` as 0 or 1."""
+    spark = sections.sparkSession
     entries = format_itemsets(sort_and_store(sections, ["section", "k", "itemset"]))
-    body, ending = _lay_out(entries)
-    with Folder(candidates.sparkSession, folder).publishing(name) as draft:
-        body.write.text(draft.uri, compression="none", lineSep=ENTRY_CLOSE)
-        draft.write_text("ending", ending)
-        parts = sorted(draft.names("part-*"), key=lambda part: int(part.split("-")[1]))
-        draft.concatenate([*parts, "ending"], name)
+    if one_file:
+        with Folder(spark, folder).publishing(name) as draft:
+            draft.concatenate(_write_parts(entries, draft), name)
+    else:
+        with replacing(spark, f"{folder}/{name}", own=("part-*.txt", MANIFEST)) as path:
+            draft = Folder(spark, path)
+            draft.write_text(MANIFEST, json.dumps({"parts": _write_parts(entries, draft)}))
     heading = F.lit(list(HEADINGS))[F.col("section")].alias("heading")
     return number_sorted(entries, ["section", "k"]).select(heading, "k", "place", "entry")
 
 
+def _write_parts(entries: DataFrame, folder: Folder) -> list[str]:
+    """Write the text into a new folder, and return the names of its parts in order."""
+    body, ending = _lay_out(entries)
+    body.write.text(folder.uri, compression="none", lineSep=ENTRY_CLOSE)
+    parts = sorted(folder.names("part-*"), key=lambda part: int(part.split("-")[1]))
+    folder.write_text(_LAST_PART, ending)
+    return [*parts, _LAST_PART]
+
+
 def _lay_out(entries: DataFrame) -> tuple[DataFrame, str]:
     """The report as one row for each of the sorted entries, and the text after the last.
 
@@ -75,10 +106,74 @@ def _lay_out(entries: DataFrame) -> tuple[DataFrame, str]:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a delivered report, empty ones included: ``line_no`` from 1 and ``line``."""
+    """The lines of a one-file report, empty ones included: ``line_no`` from 1 and ``line``."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS line",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS at",
     )
     return number_rows(lines, ["block", "at"], name="line_no").select("line_no", "line")
+
+
+def parse_report(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``itemset`` of a delivered report once, with ``k`` and whether it is listed ``frequent``.
+
+    The text is cut at the entries and not at the lines, so a huge level is parsed by many tasks.
+    IDs may hold anything but commas and line feeds, as in pair files. A missing or misplaced
+    heading and a broken entry raise a ``BrokenReportError``.
+    """
+    first, second = (F.col("piece") == heading + HEADING_END.strip() for heading in HEADINGS)
+    brackets = len(ENTRY_OPEN + ENTRY_CLOSE)
+    inner = F.substring("piece", len(ENTRY_OPEN) + 1, F.length("piece") - brackets)
+    well_formed = (
+        F.col("piece").startswith(ENTRY_OPEN)
+        & F.col("piece").endswith(ENTRY_CLOSE)
+        & (F.length("piece") >= brackets)
+        & (F.size(F.array_distinct("itemset")) == F.regexp_count("piece", F.lit(",")) + 1)
+    )
+    pieces, seen = checkpoint_with(
+        _pieces(spark, path).withColumn("itemset", F.sort_array(F.split(inner, ENTRY_SEPARATOR))),
+        n_headings=F.array(F.count_if(first), F.count_if(second)),
+        opens_right=F.min_by(first, "at"),
+        broken=F.min(F.when(~(first | second | well_formed), F.left("piece", F.lit(200)))),
+        turn=F.min(F.when(second, F.col("at"))),
+    )
+    for heading, count in zip(HEADINGS, seen["n_headings"], strict=True):
+        if count != 1:
+            raise BrokenReportError(f"{path} has the heading {heading!r} {count} times")
+    if not seen["opens_right"]:
+        raise BrokenReportError(f"{path} does not begin with the heading {HEADINGS[0]!r}")
+    if seen["broken"] is not None:
+        raise BrokenReportError(f"{path} has a broken entry: {seen['broken']}")
+    return (
+        pieces.where(~(first | second))
+        .groupBy("itemset", F.size("itemset").alias("k"))
+        .agg(F.some(F.col("at") > F.lit(list(seen["turn"]))).alias("frequent"))
+    )
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each heading or entry of a report as a ``piece``, with a place ``at`` that gives the order."""
+    folder = Folder(spark, path)
+    if MANIFEST in folder.names(MANIFEST):
+        names = json.loads(folder.read_text(MANIFEST))["parts"]
+        if missing := set(names) - set(folder.names()):
+            raise BrokenReportError(f"{path} lacks its part {min(missing)}")
+        files = [folder.path(name) for name in names]
+    else:
+        files, names = [path], []
+    opening = ENTRY_OPEN[0]
+    # One row for each part.
+    numbers = F.broadcast(literal_rows(spark, enumerate(names), "part bigint, name string"))
+    records = checkpoint(
+        spark.read.text(files, lineSep=ENTRY_JOINER + opening)
+        .selectExpr("value", "_metadata.file_name AS name", "_metadata.file_block_start AS block")
+        .join(numbers, "name", "left")
+        .fillna({"part": 0})
+        .selectExpr("value", "part", "array(part, block, monotonically_increasing_id()) AS at")
+    )
+    starts = F.broadcast(records.groupBy("part").agg(F.min("at").alias("start")))
+    # Cutting took the opening bracket from every record but the first of its part.
+    text = F.concat_ws("", F.when(F.col("at") != F.col("start"), opening), "value")
+    lines = records.join(starts, "part").select("at", F.posexplode(F.split(text, "\n")))
+    return lines.where("col != ''").selectExpr("col AS piece", "concat(at, array(pos)) AS at")

@@ -1,11 +1,16 @@
 """Pair files in, tables of itemsets out, and the command line that ties them together."""
 
+import re
+from contextlib import nullcontext
+
 import pytest
 
 from pannier import MalformedLineError, cli, read_itemsets, read_pairs, write_itemsets
 from pannier.jobs.ingest import ingest_pair_files
 from pannier.jobs.mining import run_requests
 from pannier.sources.itemset_tables import FORMATS
+from pannier.sources.pair_files import validate_files, write_pair_files
+from pannier.sources.tables import SCHEMAS
 from tests.support import AWKWARD_IDS, frame, rows_of, supports_of
 
 ITEMSETS = "itemset array<string>, k int, support bigint"
@@ -84,17 +89,46 @@ def test_a_rejected_request_reads_and_writes_nothing(spark, tmp_path, caplog):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_command_line_leads_from_files_to_a_table_and_a_report(spark, inbox, tmp_path):
-    out = ["--output", str(tmp_path)]
-    cli.main(["ingest", "--input", str(inbox), *out])
+def test_a_failed_rewrite_leaves_the_earlier_table_whole(spark, tmp_path):
+    uri, earlier = str(tmp_path / "sets"), frame(spark, [(("a",), 1, 1)], ITEMSETS)
+    write_itemsets(earlier, uri)
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_itemsets(earlier.where("raise_error('stopped by the test') IS NULL"), uri)
+    assert rows_of(read_itemsets(spark, uri)) == rows_of(earlier)
+    assert [path.name for path in tmp_path.iterdir()] == ["sets"]
+
+
+def test_a_strict_load_takes_just_the_files_that_validation_accepts(spark, tmp_path):
+    texts = ["user_id,business_id", "User_ID,x", ",", "", "a;b", '"a,b",c']
+    lines = frame(spark, [(n, 1, text) for n, text in enumerate(texts)], SCHEMAS["pair_lines"])
+    write_pair_files(lines, str(tmp_path / "files"))
+    for row in validate_files(lines).collect():
+        file = f"file_id={row.file_id}"
+        with nullcontext() if row.accepted else pytest.raises(MalformedLineError, match=file):
+            read_pairs(spark, str(tmp_path / "files" / file))
+        assert row.accepted == (row.file_id < 3)
+
+
+def test_the_command_line_leads_from_files_to_a_table_and_a_report(spark, inbox, tmp_path, capsys):
+    files, out = ["--input", str(inbox)], ["--output", str(tmp_path)]
+    cli.main(["ingest", *files, *out])
     cli.main(["mine", "--input", str(tmp_path / "pairs"), *out, "--support=2", "--format=csv"])
     stored = read_itemsets(spark, str(tmp_path / "itemsets"), "csv")
     assert supports_of(stored) == {("a",): 2, ("b",): 2, ("a", "b"): 2}
 
-    cli.main(["report", "--input", str(inbox), *out, "--case=2", "--support=2", "--chunks=1"])
+    cli.main(["mine", "--text", "--no-strict", *files, *out, "--support=2", "--case=2"])
+    stored = read_itemsets(spark, str(tmp_path / "itemsets"))
+    assert supports_of(stored) == {("1",): 2, ("5",): 2, ("1", "5"): 2}
+
+    report = ["report", *files, *out, "--case=2", "--chunks=1", "--one-file", "--name=report.txt"]
+    cli.main([*report, "--support=2", "--no-strict"])
+    assert capsys.readouterr().out.count("3 malformed lines") == 2
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([*report, "--support=1"])
+    assert re.search("3 malformed .* in .*bad.csv", capsys.readouterr().err)
     levels = "('1'),('5')\n\n('1', '5')\n\n"
-    report = (tmp_path / "report.txt").read_text()
-    assert report == f"Candidates:\n{levels}Frequent Itemsets:\n{levels}"
+    text = (tmp_path / "report.txt").read_text()
+    assert text == f"Candidates:\n{levels}Frequent Itemsets:\n{levels}"
 
 
 def test_the_command_line_lists_and_runs_analyses(spark, supplied_tables, tmp_path, capsys):

@@ -1,12 +1,16 @@
 """The text report, byte for byte."""
 
 import hashlib
+import json
 
 import pytest
 
 from pannier import (
+    BrokenReportError,
     MiningRequest,
     frequent_itemsets,
+    import_report,
+    parse_report,
     read_pairs,
     report_on_pair_files,
     write_report,
@@ -14,7 +18,7 @@ from pannier import (
 from pannier.operators.sets import distinct_itemsets
 from pannier.sources.report import read_report
 from pannier.sources.storage import Folder
-from tests.support import as_itemsets, rows_of, session_settings
+from tests.support import AWKWARD_IDS, as_baskets, as_itemsets, rows_of, session_settings
 
 # A small example whose results are known: the users of each business.
 EXAMPLE = {
@@ -45,19 +49,23 @@ def example_file(tmp_path):
 
 def deliver(spark, folder, candidates, frequent):
     sections = (distinct_itemsets(as_itemsets(spark, sets)) for sets in (candidates, frequent))
-    write_report(*sections, str(folder), "report.txt")
+    write_report(*sections, str(folder), "report.txt", one_file=True)
     return (folder / "report.txt").read_text(encoding="utf-8")
 
 
 @pytest.mark.parametrize("one_part", ["true", "false"])
 def test_the_example_report_is_exact_however_many_tasks_write_it(
-    spark, example_file, tmp_path, one_part
+    spark, example_file, tmp_path, monkeypatch, one_part
 ):
+    monkeypatch.delattr(Folder, "concatenate")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": one_part}):
-        entries = report_on_pair_files(spark, example_file, str(tmp_path), MiningRequest(2, 3))
-    report = (tmp_path / "report.txt").read_bytes()
+        result = report_on_pair_files(spark, example_file, str(tmp_path), MiningRequest(2, 3))
+    parts = sorted((tmp_path / "report").glob("part-*"))
+    manifest = json.loads((tmp_path / "report" / "_manifest.json").read_text())
+    assert manifest["parts"] == [part.name for part in parts]
+    report = b"".join(part.read_bytes() for part in parts)
     assert (len(report), hashlib.sha256(report).hexdigest()) == (32_014, EXAMPLE_REPORT_SHA256)
-    sections = rows_of(entries.groupBy("heading").count())
+    sections = rows_of(result.entries.groupBy("heading").count())
     assert set(sections) == {("Candidates", 1139), ("Frequent Itemsets", 80)}
 
 
@@ -127,3 +135,41 @@ def test_parts_are_joined_by_a_file_system_that_can(spark, tmp_path):
     with session_settings(spark, concatenating):
         text = deliver(spark, tmp_path, [["a"], ["b"]], [["a"]])
     assert text == "Candidates:\n('a'),('b')\n\nFrequent Itemsets:\n('a')\n\n"
+
+
+@pytest.mark.parametrize("one_file", [False, True])
+def test_awkward_ids_come_back_from_the_text_and_are_checked(spark, tmp_path, one_file):
+    ids = [*AWKWARD_IDS, "'", "')", "('", "(", "' '", " ", "Candidates:", "\r"]
+    listed = [(item,) for item in ids] + [tuple(sorted(pair)) for pair in zip(ids, ids[1:])]
+    sections = (distinct_itemsets(as_itemsets(spark, sets)) for sets in (listed, listed[:3]))
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "700",
+    }
+    with session_settings(spark, many_tasks):
+        write_report(*sections, str(tmp_path), "a report", one_file)
+        baskets = as_baskets(spark, [ids, ids[:2]])
+        result = import_report(str(tmp_path / "a report"), baskets, 2, str(tmp_path / "sets"))
+    assert rows_of(result.itemsets) == {
+        (items, len(items), items in listed[:3], 1 + (set(items) <= set(ids[:2]))): 1
+        for items in listed
+    }
+    assert result.n_contradictions == 2
+
+
+# Reports damaged for the test.
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        ("", "'Candidates' 0 times"),
+        ("Candidates:\n('a')\n\n", "'Frequent Itemsets' 0 times"),
+        ("Frequent Itemsets:\nCandidates:\n", "does not begin"),
+        ("Candidates:\n('a'),('b\n\nFrequent Itemsets:\n", "broken entry"),
+        ("Candidates:\n('a','b')\n\nFrequent Itemsets:\n", "broken entry"),
+        ("Candidates:\n('a'),(,('b')\n\nFrequent Itemsets:\n", "broken entry"),
+    ],
+)
+def test_a_damaged_report_is_refused_with_a_reason(spark, tmp_path, text, reason):
+    (tmp_path / "report.txt").write_text(text)
+    with pytest.raises(BrokenReportError, match=reason):
+        parse_report(spark, str(tmp_path / "report.txt"))
