@@ -1,21 +1,27 @@
-"""Every ready-made analysis against its SQL statement, on supplied, awkward and empty tables."""
+"""Every ready-made analysis against SQL and plain Python, on supplied, awkward and empty tables."""
 
 import importlib
 import importlib.util
+import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from pannier.plans.catalog import analyses
 from pannier.sources.tables import SCHEMAS, table_path
+from tests import definitions
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import lower_limits
 
 ANALYSES = analyses()
+STORING = [name for name, run in ANALYSES.items() if "output" in inspect.signature(run).parameters]
 
 
 def sql_of(name):
@@ -43,8 +49,26 @@ def run_sql(sql, data_dir):
         return result.columns, Counter(map(comparable, result.fetchall()))
 
 
-def run_analysis(spark, name, data_dir):
-    result = ANALYSES[name](spark, data_dir)
+@cache
+def tuples_in(data_dir):
+    """The rows of every table."""
+    tables = {}
+    for table, schema in SCHEMAS.items():
+        columns = pq.read_table(table_path(data_dir, table), columns=StructType.fromDDL(schema).names)
+        tables[table] = [tuple(row.values()) for row in columns.to_pylist()]
+    return tables
+
+
+def run_analysis(spark, name, data_dir, output=None):
+    """Columns and rows. Given a folder, a storing analysis runs into it twice and must not vary."""
+    if output is None or name not in STORING:
+        return outcome_of(ANALYSES[name](spark, data_dir))
+    first, second = (outcome_of(ANALYSES[name](spark, data_dir, str(output / name))) for _ in "12")
+    assert first == second
+    return second
+
+
+def outcome_of(result):
     return result.columns, Counter(map(comparable, result.collect()))
 
 
@@ -64,7 +88,8 @@ def outcomes(request, spark, supplied_tables, tmp_path_factory):
             lower_limits(monkeypatch)
         else:
             data_dir = write_tables(spark, tmp_path_factory.mktemp("empty"), {})
-        runs = {name: pool.submit(run_analysis, spark, name, data_dir) for name in selected}
+        output = tmp_path_factory.mktemp("output") if request.param == "supplied" else None
+        runs = {name: pool.submit(run_analysis, spark, name, data_dir, output) for name in selected}
     return request.param, data_dir, runs
 
 
@@ -83,3 +108,10 @@ def test_analysis_without_sql_gives_distinct_complete_rows(outcomes, name):
     assert rows or tables == "empty"
     assert set(rows.values()) <= {1}
     assert all(None not in row for row in rows)
+
+
+@pytest.mark.parametrize("name", [name for name in ANALYSES if hasattr(definitions, name)])
+def test_analysis_equals_its_plain_definition(outcomes, name):
+    _, data_dir, runs = outcomes
+    _, rows = runs[name].result()
+    assert rows == Counter(map(comparable, getattr(definitions, name)(tuples_in(data_dir))))
