@@ -182,6 +182,7 @@ def _branches(pairs: DataFrame, max_partners: int) -> Measured:
             "found.second AS partners",
             "found.second.code AS partner_codes",
             "found.support AS supports",
+            "cells AS n_rows",
             "position = 0 AS opens",
             "whole",
             f"whole AND (size(found) = 1 OR ({fits})) AS small",
@@ -204,23 +205,21 @@ def _itemsets_of(branches: DataFrame, by: Sequence[str]) -> DataFrame:
 def _tails(rows: DataFrame, branches: Measured, parent: Sequence[str]) -> DataFrame:
     """Each row's tail in every branch that one of its members opens.
 
-    Where the partners do not fit one row, the tail keeps other items too. The next count drops them.
+    Where the partners fill several rows, the tail keeps other items too, until the next count.
     """
     # Exploding one element keeps a later filter from computing the intersection a second time.
     tail = "explode(array(if(whole, array_intersect(partner_codes, stripe), stripe))) AS members"
-    return (
-        stripes_of(rows, shortest=2)
-        .join(branches.where("opens").for_join(), [*parent, "first"])
-        .selectExpr("branch", "small", tail, "support")
-    )
+    stripes = stripes_of(rows, shortest=2)
+    met = join_salted(stripes, branches.where("opens"), ["first", *parent], "stripe")
+    return met.selectExpr("branch", "small", tail, "support")
 
 
 def _wide_tails(index: BasketIndex, branches: Measured, by: Sequence[str]) -> DataFrame:
     """The tails of wide baskets, found by looking each partner up among their members."""
     keys = index.keys
+    members = index.wide.frame.selectExpr(*keys, "code AS first")
     return (
-        index.wide.frame.selectExpr(*keys, "code AS first")
-        .join(branches.for_join(), [*by, "first"])
+        join_salted(members, branches, ["first", *by], keys)
         .selectExpr(*keys, "branch", "small", "explode(partner_codes) AS code")
         .join(index.wide_members(), [*keys, "code"], "left_semi")
         .groupBy(*keys, "branch", "small")
