@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pannier.plans.catalog import analyses
@@ -54,7 +55,8 @@ def tuples_in(data_dir):
     """The rows of every table."""
     tables = {}
     for table, schema in SCHEMAS.items():
-        columns = pq.read_table(table_path(data_dir, table), columns=StructType.fromDDL(schema).names)
+        declared = to_arrow_schema(StructType.fromDDL(schema))
+        columns = pq.read_table(table_path(data_dir, table), columns=declared.names).cast(declared)
         tables[table] = [tuple(row.values()) for row in columns.to_pylist()]
     return tables
 
