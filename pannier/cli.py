@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser(
         "report", parents=[places, request], help="turn pair files into the text report"
     )
-    report.add_argument("--name", default=REPORT_NAME, help="the report's name in the output folder")
+    report.add_argument("--name", default=REPORT_NAME, help="the report's name")
     report.add_argument("--one-file", action="store_true", help="join the report's parts")
     report.set_defaults(command=_report, method="son")
 

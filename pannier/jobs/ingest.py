@@ -10,7 +10,9 @@ from pannier.sources.pair_files import malformed_lines, parse_pairs, read_lines,
 from pannier.sources.storage import replace_table
 
 
-def load_pairs(spark: SparkSession, source: str, folder: str, strict: bool) -> tuple[DataFrame, int]:
+def load_pairs(
+    spark: SparkSession, source: str, folder: str, strict: bool
+) -> tuple[DataFrame, int]:
     """The pairs of the files at ``source``, and the number of malformed lines.
 
     Those go to ``<folder>/quarantine``, unless the load is ``strict``: then any of them raises a

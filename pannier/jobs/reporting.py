@@ -21,7 +21,7 @@ REPORT_NAME = "report"
 
 @dataclass(frozen=True)
 class ReportResult:
-    """The baskets that a run mined, the entries that it delivered, and the lines that it skipped."""
+    """A run's baskets, the entries that it delivered, and the lines that it skipped."""
 
     baskets: Baskets
     entries: DataFrame
@@ -74,7 +74,7 @@ def report_on_pair_files(
 
 
 def import_report(report: str, baskets: Baskets, min_support: int, table: str) -> ImportResult:
-    """Store a report's sets at ``table``, with the ``support`` in ``baskets`` that its text omits."""
+    """Store a report's sets at ``table``, each with its ``support`` in ``baskets``."""
     spark, seen = baskets.frame.sparkSession, Observation()
     listed = parse_report(spark, report)
     counted = listed.join(itemset_support(baskets, listed).hint("merge"), ["itemset", "k"])

@@ -191,8 +191,10 @@ def _anchors(members: DataFrame, held: DataFrame) -> DataFrame:
     spared = held.groupBy("user_id").agg(
         F.expr("max_by(itemset, visitors) AS spared"), F.expr("max(visitors) AS spared_visitors")
     )
-    cheaper = costs.join(spared.hint("merge"), "user_id").where(
-        "all_visitors - spared_visitors < new_visitors"
+    cheaper = measure(
+        costs.join(spared.hint("merge"), "user_id")
+        .where("all_visitors - spared_visitors < new_visitors")
+        .select("user_id", "spared")
     )
-    chosen = members.join(measure(cheaper.select("user_id", "spared")).for_join(), "user_id", "left")
+    chosen = members.join(cheaper.for_join(), "user_id", "left")
     return chosen.where("coalesce(NOT array_contains(spared, item), new)").select("item")

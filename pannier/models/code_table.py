@@ -122,7 +122,8 @@ def _take(rows: DataFrame, batch: Measured) -> DataFrame:
 
 def _with_merges(entries: DataFrame, merges: DataFrame) -> DataFrame:
     """Add the merges as entries, and take their usage from that of their parts."""
-    merged = merges.selectExpr("first ^ second AS token", "itemset", "support AS usage", "plain_bits")
+    token = "first ^ second AS token"
+    merged = merges.selectExpr(token, "itemset", "support AS usage", "plain_bits")
     spent = merges.selectExpr("explode(array(first, second)) AS token", "-support AS usage")
     return (
         entries.unionByName(merged)

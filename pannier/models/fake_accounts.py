@@ -82,6 +82,7 @@ class FakeAccountModel(StagedModel):
     def score(self, features: DataFrame) -> DataFrame:
         """Each ``user_id`` with a ``score`` from 0 to 1, higher for the more likely fake."""
         scored = self.stages.transform(features)
-        chance = F.col("chance") if "chance" in scored.columns else vector_to_array("probability")[1]
-        score = chance.cast(f"decimal(9, {SCORE_DECIMALS})").cast("double")
+        if "probability" in scored.columns:
+            scored = scored.withColumn("chance", vector_to_array("probability")[1])
+        score = F.col("chance").cast(f"decimal(9, {SCORE_DECIMALS})").cast("double")
         return scored.select("user_id", score.alias("score"))

@@ -60,7 +60,9 @@ class NeighborModel:
     popularity: DataFrame
 
     @classmethod
-    def train(cls, baskets: Baskets, sharpness: int = 1, min_pair_support: int = 2) -> NeighborModel:
+    def train(
+        cls, baskets: Baskets, sharpness: int = 1, min_pair_support: int = 2
+    ) -> NeighborModel:
         """Learn each vote as a power of the chance that the other item accompanies the item.
 
         A higher power, the ``sharpness``, lets one strong tie outweigh several weak ones, which
@@ -127,17 +129,19 @@ class _Search:
         self.holders = measure(self.entries.groupBy("item").agg(row_count()))
 
     def run(self, sizes: Measured, depth: int) -> tuple[DataFrame, Measured]:
-        """The best items of the baskets in ``sizes``, and the baskets for which they are in doubt."""
+        """The best items of the baskets in ``sizes``, and those baskets that remain in doubt."""
         keys, reach = self.keys, f"n_members + {max(self.limit, depth)}"
         voters = checkpoint(self._voters(sizes, depth))
-        scores = self._complete(checkpoint(self._proposals(sizes, voters, depth, reach)), voters, depth)
+        proposals = checkpoint(self._proposals(sizes, voters, depth, reach))
+        scores = self._complete(proposals, voters, depth)
         best = checkpoint(top_per_group(scores, keys, [F.desc("score"), "rank"], self.limit))
 
         # An item that nobody proposed has at most the first unread vote of each member, and no
         # more popularity than the first item beyond the basket's reach.
         unread = voters.where("_cut").groupBy(*keys, "n_members").agg(F.expr("sum(_next) AS _next"))
         beyond = self.popularity.select("rank", "score AS _base", "support")
-        bounds = join_counted(unread.selectExpr("*", f"{reach} + 1 AS rank"), beyond, ["rank"], "support")
+        unread = unread.selectExpr("*", f"{reach} + 1 AS rank")
+        bounds = join_counted(unread, beyond, ["rank"], "support")
         weakest = best.where(f"place = {self.limit}").select(*keys, "score")
         in_doubt = bounds.join(weakest.hint("merge"), keys).where("score <= _next + _base")
         return best, measure(in_doubt.select(*keys, "n_members"))
@@ -164,7 +168,8 @@ class _Search:
         starts = f"explode(sequence(1L, {reach}, {_RANKS_PER_ROW})) AS start"
         ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, {reach}))) AS rank"
         blocks = spread(sizes.frame.selectExpr("*", starts), *keys, "start")
-        popular = join_counted(blocks.selectExpr(*keys, ranks), self.popularity, ["rank"], "support")
+        in_reach = blocks.selectExpr(*keys, ranks)
+        popular = join_counted(in_reach, self.popularity, ["rank"], "support")
         mentions = [
             self._cast(voters, f"rank <= {depth}"),
             self._cast(voters.where("NOT _cut"), f"rank > {depth}"),

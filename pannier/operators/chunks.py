@@ -157,7 +157,8 @@ def counted_candidates(chunks: Chunks, max_size: int | None = None) -> DataFrame
     cells = replace(known, frame=cells, size=known.metrics["cells"])
     rest = match_codes(index, cells, shortest=2).groupBy("set_no").count()
     # The counts are fewer and narrower than the candidates, whose size thus bounds theirs.
-    longer = known.frame.where("k > 1").join(replace(known, frame=rest).for_join(), "set_no", "left")
+    rest = replace(known, frame=rest)
+    longer = known.frame.where("k > 1").join(rest.for_join(), "set_no", "left")
     items = index.items.table.select("code", "support AS count").for_join()
     singles = known.frame.where("k = 1").join(items, F.expr("code = codes[0]"))
     return longer.selectExpr("itemset", "k", "support + coalesce(count, 0) AS support").union(

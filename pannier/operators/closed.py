@@ -3,7 +3,7 @@
 A set is closed if every further item costs it support. Items that cost none are taken in at once,
 so sixty items that always occur together are one step and not 2^60 sets. Each closed set is
 reached on one path only (Uno, Kiyomi and Arimura, 2004): a set is extended by items later than the
-one that it was last extended by, and an extension is dropped if closing it brings in an earlier one.
+one that it was last extended by, and is dropped if closing it then brings in an earlier one.
 
 A *node* is such an extension, its *partners* are the other items that keep it frequent, and its
 *links* say which basket holds which partner. All three are tables of narrow rows, so neither a wide
@@ -50,11 +50,12 @@ def complete_groups(baskets: Baskets, min_support: int) -> DataFrame:
 
 
 def _closed_codes(index: BasketIndex, min_support: int) -> DataFrame:
-    """Every closed frequent set: its sorted ``codes``, its ``support``, and if it is ``maximal``."""
+    """Every closed frequent set: sorted ``codes``, ``support``, and whether ``maximal``."""
     pairs = frequent_pairs(index, Threshold(min_support))
     pairs = measure(pairs.selectExpr("array(first, second) AS codes", "support"))
     both_ways = "stack(2, codes[0], codes[1], codes[1], codes[0]) AS (node, code)"
-    nodes = index.items.table.select("code AS node", "array(code) AS codes", "code AS last", "support")
+    items = index.items.table
+    nodes = items.select("code AS node", "array(code) AS codes", "code AS last", "support")
     partners = pairs.frame.selectExpr(both_ways, "support AS n_rows")
     links = match_codes(index, pairs.select("codes"), shortest=2).selectExpr(
         f"struct({', '.join(index.keys)}) AS basket", both_ways
@@ -63,9 +64,9 @@ def _closed_codes(index: BasketIndex, min_support: int) -> DataFrame:
     with workspace(links.sparkSession) as space:
         while True:
             closed = measure(_close(nodes, partners), growing=F.count_if("growing"))
-            found.append(closed.frame.selectExpr("sort_array(codes) AS codes", "support", "maximal"))
+            found.append(closed.frame.select("codes", "support", "maximal"))
             if not closed.metrics["growing"]:
-                return union_all(found)
+                return union_all(found).withColumn("codes", F.sort_array("codes"))
             offers = space.store(_offers(closed.where("growing"), partners))
             nodes = offers.where("child IS NOT NULL").select(
                 "child AS node", "codes", "code AS last", "n_rows AS support"

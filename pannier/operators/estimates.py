@@ -101,7 +101,8 @@ def forecast_itemset_counts(
     items = index.items.table
     rate = min(max(SAMPLED_BRANCHES / max(items.rows, 1), MIN_BRANCH_RATE), 1.0)
     if rate < 1:
-        index = replace(index, firsts=items.where(uniform_draw("item") < rate).select("code AS first"))
+        drawn = items.where(uniform_draw("item") < rate)
+        index = replace(index, firsts=drawn.select("code AS first"))
 
     def counted(sets: DataFrame, weight: float = 1) -> DataFrame:
         return sets.selectExpr(each_support, "support").selectExpr(

@@ -97,7 +97,8 @@ def strict_report_job(spark: SparkSession, data_dir: str, output: str | None = N
     accepted = measure(validate_files(lines).where("accepted").select("file_id", "n_lines"))
     with _as_files(join_counted(lines, accepted, ["file_id"], "n_lines")) as files:
         outcomes.append(run(files, strict=True))
-    return literal_rows(spark, [(n, *outcome) for n, outcome in enumerate(outcomes, 1)], _RUN_SCHEMA)
+    rows = [(run_no, *outcome) for run_no, outcome in enumerate(outcomes, 1)]
+    return literal_rows(spark, rows, _RUN_SCHEMA)
 
 
 def report_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

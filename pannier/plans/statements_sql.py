@@ -166,7 +166,9 @@ BASKET_TYPICALITY = f"""
 
 _FIRST_HALF = f"(FROM {STATEMENT_BASKETS} WHERE closed_at < TIMESTAMP '2024-07-01')"
 _SECOND_HALF = f"(FROM {STATEMENT_BASKETS} WHERE closed_at >= TIMESTAMP '2024-07-01')"
-_FIRST_HALF_SUPPORT = f"(SELECT greatest(5, (count(DISTINCT basket) + 99) // 100) FROM {_FIRST_HALF})"
+_FIRST_HALF_SUPPORT = f"""(
+    SELECT greatest(5, (count(DISTINCT basket) + 99) // 100) FROM {_FIRST_HALF}
+)"""
 
 RULE_BACKTEST = f"""
     WITH common AS MATERIALIZED {frequent(_FIRST_HALF, _FIRST_HALF_SUPPORT)},
@@ -175,9 +177,9 @@ RULE_BACKTEST = f"""
         FROM common JOIN {counted("common", _SECOND_HALF)} later USING (itemset)
     )
     SELECT a.itemset AS antecedent,
-           list_filter(whole.itemset, lambda item: NOT list_contains(a.itemset, item)) AS consequent,
-           whole.support / a.support AS confidence, a.n_later AS n_applied, whole.n_later AS n_right,
-           whole.n_later / nullif(a.n_later, 0) AS later_confidence
+           list_filter(whole.itemset, lambda x: NOT list_contains(a.itemset, x)) AS consequent,
+           whole.support / a.support AS confidence, a.n_later AS n_applied,
+           whole.n_later AS n_right, whole.n_later / nullif(a.n_later, 0) AS later_confidence
     FROM tested whole JOIN tested a ON a.k < whole.k AND list_has_all(whole.itemset, a.itemset)
     WHERE 2 * whole.support >= a.support
 """

@@ -116,7 +116,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_report(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``itemset`` of a delivered report once, with ``k`` and whether it is listed ``frequent``.
+    """Each ``itemset`` of a delivered report once, with ``k`` and whether listed ``frequent``.
 
     The text is cut at the entries and not at the lines, so a huge level is parsed by many tasks.
     IDs may hold anything but commas and line feeds, as in pair files. A missing or misplaced
@@ -153,7 +153,7 @@ def parse_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Each heading or entry of a report as a ``piece``, with a place ``at`` that gives the order."""
+    """Each heading or entry of a report as a ``piece``, with its place ``at``."""
     folder = Folder(spark, path)
     if MANIFEST in folder.names(MANIFEST):
         names = json.loads(folder.read_text(MANIFEST))["parts"]

@@ -24,5 +24,7 @@ class Erasures(StreamingJob):
 
     def result(self) -> DataFrame:
         baskets = self.table.baskets().lists().selectExpr("'basket' AS kind", "*")
-        sets = self.table.itemsets().selectExpr("'itemset' AS kind", "itemset AS members", "support")
+        sets = self.table.itemsets().selectExpr(
+            "'itemset' AS kind", "itemset AS members", "support"
+        )
         return baskets.unionByName(sets, allowMissingColumns=True)

@@ -195,7 +195,8 @@ def basket_typicality(tables):
 
 
 def taxonomy_itemsets(tables):
-    baskets, kinds, parents = _statements(tables), dict(tables["chains"]), dict(tables["categories"])
+    baskets = _statements(tables)
+    kinds, parents = dict(tables["chains"]), dict(tables["categories"])
 
     def lineage(category):
         seen = []

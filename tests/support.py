@@ -73,7 +73,8 @@ def shuffled_rows(spark, action):
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = map(context.statusStore().lastStageAttempt, numbers)
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 

@@ -41,7 +41,7 @@ def test_routes_among_forty_shared_businesses_with_equal_times(spark):
         for user in range(5)
         for n in [*range(40), *range(5)]
     ]
-    events = frame(spark, [visit[1:4] for visit in visits], "owner string, item string, at timestamp")
+    events = frame(spark, [row[1:4] for row in visits], "owner string, item string, at timestamp")
     expected = Counter(definitions.visit_sequences({"visits": visits}))
     assert rows_of(frequent_routes(events, 5)) == expected
     assert max(k for _, k, _ in expected) > 2

@@ -55,7 +55,8 @@ def test_the_baskets_of_a_much_used_anchor_are_matched_in_several_tasks(spark, a
     baskets = as_baskets(spark, [["anchor", *others]] * 50 + [others] * 50)
     wanted = as_itemsets(spark, [["anchor", *some] for some in subsets(others)])
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = containment_join(baskets, wanted).withColumn("task", F.spark_partition_id()).collect()
+        matches = containment_join(baskets, wanted)
+        found = matches.withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == 50 * 15
     assert len({row.task for row in found}) > 2
 

@@ -127,7 +127,8 @@ def test_erased_pairs_leave_every_file_also_after_a_stop(spark, tmp_path, monkey
     table().rebuild(frame(spark, pairs, PAIRS))
     erasures, remaining = frame(spark, [("u", None), ("v", "a")], PAIRS), pairs[4:]
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
-        broken.setattr(Folder, *(("publish_text", stop) if stopped_at == "commit" else ("move", move_one)))
+        stops = {"commit": ("publish_text", stop), "second_file": ("move", move_one)}
+        broken.setattr(Folder, *stops[stopped_at])
         table().erase(erasures)
     if stopped_at == "commit":
         assert_whole(pairs)
@@ -146,7 +147,7 @@ def test_folders_of_inserts_are_merged(spark, tmp_path, monkeypatch):
     assert len({file.rpartition("/")[0] for file in tables.read("log").inputFiles()}) == 3
 
 
-def test_one_more_visit_to_the_busiest_business_leaves_the_history_alone(spark, tmp_path, monkeypatch):
+def test_a_visit_to_the_busiest_business_leaves_the_history_alone(spark, tmp_path, monkeypatch):
     pairs = [(f"u{n}", shop) for n in range(6000) for shop in ("busiest", f"shop{n // 6}")]
     pairs += [(f"u{n}", "second") for n in range(0, 6000, 2)]
     delivery, history = frame(spark, pairs[:1], PAIRS), frame(spark, pairs[1:], PAIRS)
