@@ -26,17 +26,20 @@ from pannier.llm.tables import keyed_texts
 from pannier.llm.tokenization import Encoder, share_tokenizer
 
 # The text for one task. Less is dealt out, down to the minimum, while there are idle cores.
-TASK_BYTES = 128 << 20
+TASK_BYTES = 32 << 20
 MIN_TASK_BYTES = 4 << 20
 # The text that is packed together: some thousand documents, enough to fill sequences well.
 POOL_BYTES = 16 << 20
-_ENCODED_BYTES = 4 << 20
-_TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_BATCH = 1 << 18
 _PIECE_FIELDS = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint"
 
 
 def pack_sequences(
-    docs: DataFrame, max_tokens: int = 1024, end_id: int = 0, tokenizer_path: str | None = None
+    docs: DataFrame,
+    max_tokens: int = 1024,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most ``max_tokens`` IDs.
 
@@ -46,7 +49,8 @@ def pack_sequences(
 
     Returns one row for each sequence: a unique ``sequence_id``, the unpadded ``ids``, and
     ``pieces`` in order. A piece has its ``doc_id``, its ``start`` and ``length`` among the
-    ``doc_tokens`` of that document, and its ``offset`` in the sequence.
+    ``doc_tokens`` of that document, and its ``offset`` in the sequence. With ``as_bytes``, the IDs
+    are not a list but a buffer of little-endian 32-bit words, as trainers map them into memory.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
@@ -54,8 +58,9 @@ def pack_sequences(
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     tasks = max(-(-size // TASK_BYTES), busy_cores, 1)
-    packer = _Packer(share_tokenizer(spark, tokenizer_path), max_tokens, end_id)
-    schema = f"sequence_id bigint, ids array<int>, pieces array<struct<{_PIECE_FIELDS}>>"
+    packer = _Packer(share_tokenizer(spark, tokenizer_path), max_tokens, end_id, as_bytes)
+    ids = "binary" if as_bytes else "array<int>"
+    schema = f"sequence_id bigint, ids {ids}, pieces array<struct<{_PIECE_FIELDS}>>"
     dealt = texts.repartition(tasks, "doc_id", "text_key")
     return dealt.sortWithinPartitions("doc_id", "text_key").mapInArrow(packer.pack, schema)
 
@@ -118,6 +123,7 @@ class _Packer:
     tokenizer: Broadcast[str]
     max_tokens: int
     end_id: int
+    as_bytes: bool
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack a partition pool by pool. Sequence IDs hold its number in their upper half."""
@@ -127,12 +133,13 @@ class _Packer:
                 numbers = pa.array(next_id + np.arange(len(sequences)))
                 yield sequences.add_column(0, "sequence_id", numbers)
                 next_id += len(sequences)
+            pa.default_memory_pool().release_unused()
 
     def _pack_pool(
         self, pool: Sequence[pa.RecordBatch], encoder: Encoder
     ) -> Iterator[pa.RecordBatch]:
         doc_ids = pa.concat_arrays([batch["doc_id"] for batch in pool])
-        ids = pa.concat_arrays([encoder.encode(c["text"]) for c in chunks(pool, _ENCODED_BYTES)])
+        ids = pa.concat_arrays([encoder.encode(c["text"]) for c in chunks(pool)])
         doc_tokens = ids.value_lengths().to_numpy().astype(np.int64) + 1
         ids = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], self.end_id)
 
@@ -158,11 +165,17 @@ class _Packer:
             gathered = ids[ranges(sources[some], lengths[some])]
             yield pa.record_batch(
                 {
-                    "ids": list_array(gathered, np.add.reduceat(lengths[some], firsts)),
+                    "ids": self._column(gathered, np.add.reduceat(lengths[some], firsts)),
                     "pieces": list_array(pieces, np.diff(firsts, append=len(some))),
                 }
             )
 
+    def _column(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        if not self.as_bytes:
+            return list_array(ids, lengths)
+        buffers = (4 * offsets_of(lengths)).astype(np.int32), ids.astype("<u4")
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
+
 
 def _pools(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     """Regroup rows by the text before them, regardless of how they came in batches."""

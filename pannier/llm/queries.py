@@ -5,14 +5,9 @@ The results are compact reports: where an operator returns texts or token IDs, t
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.llm.arrays import offsets_of
 from pannier.llm.decontamination import flag_contamination
 from pannier.llm.language import identify_languages, train_language_model
 from pannier.llm.license_rules import BASE_RULES, RULES
@@ -81,19 +76,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    sequences = pack_sequences(read_table(spark, data_dir, "documents"))
-    checksums = F.arrow_udf(_checksums, "array<bigint>")("ids", "pieces.length")
-    pieces = sequences.select("sequence_id", "pieces", checksums.alias("ids_crc32")).select(
-        "sequence_id", F.inline(F.arrays_zip("pieces", "ids_crc32"))
-    )
-    return pieces.select(
-        "pieces.doc_id",
-        "pieces.start",
-        "pieces.length",
-        "ids_crc32",
-        "pieces.doc_tokens",
+    sequences = pack_sequences(read_table(spark, data_dir, "documents"), as_bytes=True)
+    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
+        "doc_tokens",
         "sequence_id",
-        "pieces.offset",
+        "offset",
     )
 
 
@@ -155,11 +146,3 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(n_folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
-
-
-def _checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
-    """The CRC-32 of each piece of each sequence, over its IDs as little-endian 32-bit words."""
-    words = ids.flatten().to_numpy().astype("<u4")
-    borders = offsets_of(lengths.flatten().to_numpy())
-    sums = pa.array([zlib.crc32(words[a:b]) for a, b in pairwise(borders)], pa.int64())
-    return pa.ListArray.from_arrays(lengths.offsets, sums)

@@ -17,7 +17,7 @@ from pannier.llm.arrays import list_array, offsets_of, text_array, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # An encoder forgets the words that it has seen once they take this much memory.
-MEMO_BYTES = 128 << 20
+MEMO_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _CALLS_PER_BATCH = 32
 # The first bytes of all white space beyond ASCII, in UTF-8.
