@@ -16,7 +16,7 @@ from pannier.llm.near_duplicates import near_duplicates
 from pannier.llm.packing import pack_sequences
 from pannier.llm.quality import QualityModel, score_quality, train_quality_model
 from pannier.llm.search import top_k_search
-from pannier.llm.sharding import SlotMap, plan_shards, rebalance, shard_index
+from pannier.llm.sharding import SlotMap, describe_records, plan_shards, rebalance, shard_index
 from pannier.llm.substrings import remove_repeats
 from pannier.llm.tables import read_table, text_or_empty
 from pannier.runtime import output_folder
@@ -113,11 +113,12 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The slot map is kept in ``output``. If one is there already, its next version is derived.
     """
-    docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, output)
+    records = describe_records(read_table(spark, data_dir, "documents"))
+    folder = output_folder(spark, output)
     earlier = SlotMap.load(spark, folder)
-    slot_map = rebalance(docs, earlier, N_SHARDS) if earlier else plan_shards(docs, N_SHARDS)
+    slot_map = rebalance(records, earlier, N_SHARDS) if earlier else plan_shards(records, N_SHARDS)
     slot_map.save(spark, folder)
-    return shard_index(docs, slot_map).selectExpr(
+    return shard_index(records, slot_map).selectExpr(
         "doc_id",
         "size",
         "text_crc32",

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pannier.llm.execution import constant
-from pannier.llm.tables import keyed_texts, text_or_empty, wrapped
+from pannier.llm.tables import keyed_texts, wrapped
+from pannier.runtime import checkpoint
 from pannier.sources.storage import Folder
 
 # What a record takes beside its text.
@@ -41,7 +42,7 @@ class SlotMap:
     scattered: tuple[int, ...]
 
     def virtual_slot(self) -> Column:
-        """The slot of each row of ``keyed_texts``."""
+        """The slot of a row, from its ``text_key`` and ``doc_id``."""
         by_id = F.when(F.col("text_key").isin(*self.scattered), F.xxhash64("text_key", "doc_id"))
         return F.pmod(by_id.otherwise(F.col("text_key")), F.lit(len(self.shards))).cast("int")
 
@@ -67,18 +68,23 @@ class SlotMap:
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()})
 
 
-def record_size() -> Column:
-    """The UTF-8 bytes of ``text``, none for null, plus ``RECORD_OVERHEAD``."""
-    return F.octet_length(text_or_empty()).cast("bigint") + RECORD_OVERHEAD
+def describe_records(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key``, ``size`` and ``text_crc32``, checkpointed.
+
+    Planning, rebalancing and indexing work on this, so the texts are read once. The size is the
+    UTF-8 bytes of the text, none for null, plus ``RECORD_OVERHEAD``. Other columns are ignored.
+    """
+    size = F.octet_length("text").cast("bigint") + RECORD_OVERHEAD
+    described = keyed_texts(docs).withColumns({"size": size, "text_crc32": F.crc32("text")})
+    return checkpoint(described.drop("text"))
 
 
-def plan_shards(docs: DataFrame, n_shards: int, n_slots: int = 4096) -> SlotMap:
-    """The first version of a map that gives the shards of ``docs`` near equal bytes.
+def plan_shards(records: DataFrame, n_shards: int, n_slots: int = 4096) -> SlotMap:
+    """The first version of a map that gives the shards near equal bytes of the described records.
 
     Slots without records, as all are for an empty table, are dealt evenly.
     """
     _check_counts(n_shards, n_slots)
-    records = keyed_texts(docs).select("text_key", record_size().alias("size"))
     total_rows, total_bytes = records.agg(F.count("*"), F.sum("size")).first()
     # Fewer than 2 * n_shards / SCATTER_SHARE texts can pass this filter.
     crowding = (F.col("n") > total_rows * SCATTER_SHARE / n_shards) | (
@@ -87,20 +93,20 @@ def plan_shards(docs: DataFrame, n_shards: int, n_slots: int = 4096) -> SlotMap:
     copies = records.groupBy("text_key").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
     scattered = sorted(row.text_key for row in copies.where("n > 1").where(crowding).collect())
     unassigned = SlotMap(0, n_shards, (n_shards,) * n_slots, tuple(scattered))
-    return rebalance(docs, unassigned)
+    return rebalance(records, unassigned)
 
 
 def rebalance(
-    docs: DataFrame, slot_map: SlotMap, n_shards: int | None = None, tolerance: float = 0.01
+    records: DataFrame, slot_map: SlotMap, n_shards: int | None = None, tolerance: float = 0.01
 ) -> SlotMap:
-    """The next version of a map, for the present ``docs`` and maybe another number of shards.
+    """The next version of a map, for the present records and maybe another number of shards.
 
     Slots move from the fullest shard to the emptiest until those differ by ``tolerance`` of the
     mean at most, or no move helps. Records never change their slot.
     """
     n_shards = slot_map.n_shards if n_shards is None else n_shards
     _check_counts(n_shards, len(slot_map.shards))
-    by_slot = keyed_texts(docs).groupBy(slot_map.virtual_slot()).agg(F.sum(record_size()))
+    by_slot = records.groupBy(slot_map.virtual_slot()).agg(F.sum("size"))
     found = dict(by_slot.collect())
     sizes = [found.get(slot, 0) for slot in range(len(slot_map.shards))]
     holdings = _adopt_orphans(slot_map.shards, sizes, n_shards)
@@ -114,36 +120,34 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Every row with its ``virtual_slot`` and ``shard``, in place of any columns of those names.
 
     A null text is the empty text. Repeated rows go to the same shard, and a null ID is an ID.
+    A record is never split, so one that is larger than an even shard makes its shard that large.
     """
     slot = slot_map.virtual_slot()
     row = F.col("row").withField("virtual_slot", slot).withField("shard", slot_map.shard(slot))
     return wrapped(docs).select(row.alias("row")).select("row.*")
 
 
-def shard_index(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """For every row ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``position``.
+def shard_index(records: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """Add to each described record its ``virtual_slot``, ``shard`` and ``position`` there.
 
     Positions run from 0 without gaps in each shard, by slot and then by hash and ID. No shard
     passes through one task: rows are numbered within lanes, and only the lanes' counts meet.
+    Repeated rows get adjacent positions, and an empty table gives no rows.
     """
-    records = keyed_texts(docs).select(
-        "doc_id",
-        record_size().alias("size"),
-        F.crc32("text").alias("text_crc32"),
-        slot_map.virtual_slot().alias("virtual_slot"),
-        F.pmod(F.hash("doc_id"), F.lit(_LANES)).alias("lane"),
+    records = records.withColumns(
+        {"virtual_slot": slot_map.virtual_slot(), "lane": F.pmod(F.hash("doc_id"), F.lit(_LANES))}
     )
     lane = ["virtual_slot", "lane"]
     counts = records.groupBy(*lane).count().withColumn("shard", slot_map.shard(F.col(lane[0])))
     passed = F.sum("count").over(Window.partitionBy("shard").orderBy(*lane))
     # There is at most one row for each lane of each slot.
     offsets = F.broadcast(counts.select(*lane, "shard", (passed - F.col("count")).alias("offset")))
-    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "text_crc32", "size"))
+    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "text_key"))
     return (
         records.withColumn("in_lane", in_lane)
         .join(offsets, lane)
         .withColumn("position", F.expr("offset + in_lane - 1"))
-        .select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "position")
+        .drop("lane", "in_lane", "offset")
     )
 
 

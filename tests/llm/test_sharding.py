@@ -5,7 +5,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pannier.llm.sharding import SlotMap, plan_shards, rebalance, shard_index, write_shards
+from pannier.llm.sharding import (
+    SlotMap,
+    describe_records,
+    plan_shards,
+    rebalance,
+    shard_index,
+    write_shards,
+)
 from tests.llm.support import ODD_TEXTS, assert_native, documents, prose
 
 TEXTS = [*(prose(n % 1900, 1 + n % 1900 % 60) for n in range(2000)), *ODD_TEXTS]
@@ -21,7 +28,8 @@ def loads(index):
 
 def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
     docs = documents(spark, [*enumerate(TEXTS), (0, TEXTS[0]), (None, TEXTS[0])])
-    result = shard_index(docs, plan_shards(docs, 8))
+    records = describe_records(docs)
+    result = shard_index(records, plan_shards(records, 8))
     assert_native(result)
     index = result.collect()
     assert len(index) == len(TEXTS) + 2
@@ -39,10 +47,10 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
 
 @pytest.mark.parametrize("n_shards", [7, 9])
 def test_another_shard_count_moves_about_one_shard(spark, n_shards):
-    docs = documents(spark, TEXTS)
-    first = plan_shards(docs, 8)
-    assert rebalance(docs, first).shards == first.shards
-    index = shard_index(docs, rebalance(docs, first, n_shards)).collect()
+    records = describe_records(documents(spark, TEXTS))
+    first = plan_shards(records, 8)
+    assert rebalance(records, first).shards == first.shards
+    index = shard_index(records, rebalance(records, first, n_shards)).collect()
     moved = sum(row.size for row in index if row.shard != first.shards[row.virtual_slot])
     assert len(loads(index)) == n_shards
     assert max(loads(index).values()) < 1.02 * min(loads(index).values())
@@ -52,8 +60,9 @@ def test_another_shard_count_moves_about_one_shard(spark, n_shards):
 def test_versions_are_kept_and_written_shards_follow_the_map(spark, tmp_path):
     docs, maps = documents(spark, [*TEXTS[:300], "x" * 3_000_000]), str(tmp_path / "maps")
     assert SlotMap.load(spark, maps) is None
-    first = plan_shards(docs.limit(100), 3)
-    second = rebalance(docs, first)
+    records = describe_records(docs)
+    first = plan_shards(records.limit(100), 3)
+    second = rebalance(records, first)
     for version in (first, second):
         version.save(spark, maps)
     assert (SlotMap.load(spark, maps, 1), SlotMap.load(spark, maps)) == (first, second)
@@ -64,12 +73,12 @@ def test_versions_are_kept_and_written_shards_follow_the_map(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert set(written.columns) == {*docs.columns, "virtual_slot"}
     assert sorted(written.select("doc_id", "shard").collect()) == sorted(
-        shard_index(docs, second).select("doc_id", "shard").collect()
+        shard_index(records, second).select("doc_id", "shard").collect()
     )
 
 
 def test_an_empty_table_gets_an_even_map(spark):
-    docs = documents(spark, [])
-    slot_map = plan_shards(docs, 4)
+    records = describe_records(documents(spark, []))
+    slot_map = plan_shards(records, 4)
     assert Counter(slot_map.shards) == dict.fromkeys(range(4), 1024)
-    assert shard_index(docs, slot_map).collect() == []
+    assert shard_index(records, slot_map).collect() == []
