@@ -19,7 +19,11 @@ from pannier.llm.tables import text_or_empty
 
 # Digits, a-z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_LIST = "array<struct<rule int, label string, keyword string, pattern string, confidence double>>"
+# Appending to an array copies it, so a text's matches are swept in blocks of this many.
+_SWEEP_BLOCK = 512
+_RULE_LIST = (
+    "array<struct<rule int, label string, keyword string, pattern string, confidence double>>"
+)
 _MATCH_LIST = "array<struct<start int, end int, rule int, label string, confidence double>>"
 
 
@@ -33,7 +37,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A match inside a longer one is suppressed: ``cc by`` in ``cc by nc``. Of two that cover the
     same words or overlap in part, the earlier rule wins. Null and empty texts have no words and no
-    matches. Each row is scanned on its own, whatever its ID.
+    matches. Each row is scanned on its own, also a repeated one or one without an ID. Other
+    columns are ignored, and an empty table gives no rows.
     """
     lower_case = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select("doc_id", F.regexp_extract_all(lower_case, F.lit(WORD), 0).alias("words"))
@@ -98,7 +103,13 @@ def _suppress(matches: Column) -> Column:
             .otherwise(F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(match)))
         )
 
-    return F.aggregate(matches, _none(), step)
+    def sweep_block(kept: Column, first: Column) -> Column:
+        settled = F.greatest(F.size(kept) - 1, F.lit(0))
+        block, last = F.slice(matches, first + 1, _SWEEP_BLOCK), F.slice(kept, settled + 1, 1)
+        return F.concat(F.slice(kept, 1, settled), F.aggregate(block, last, step))
+
+    firsts = F.sequence(F.lit(0), F.size(matches), F.lit(_SWEEP_BLOCK))
+    return F.aggregate(firsts, _none(), sweep_block)
 
 
 def _none() -> Column:

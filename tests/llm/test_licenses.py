@@ -57,11 +57,12 @@ def test_matches_equal_those_of_all_rules_without_the_gate(spark):
 def test_containment_goes_before_priority_and_priority_settles_the_rest(spark):
     rules = parse_rules("first BB cc\nsecond AA bb\nthird AA bb\nlong DD bb cc", 1.0)
     docs = documents(spark, [(0, "aa bb cc"), (1, "aa bb"), (1, "aa bb"), (None, "dd bb cc")])
+    docs = docs.union(documents(spark, ["aa bb cc " * 20_000]))
     found = [[match.label for match in r.detections] for r in scan_licenses(docs, rules).collect()]
-    assert found == [["first"], ["second"], ["second"], ["long"]]
+    assert found == [["first"], ["second"], ["second"], ["long"], ["first"] * 20_000]
 
 
-@pytest.mark.parametrize("line", ["x no keyword", "x (?:AA )?bb", "x AA|bb", "x AA (bb)", "x AA BB"])
+@pytest.mark.parametrize("line", ["x none", "x (?:AA )?bb", "x AA|bb", "x AA (bb)", "x AA BB"])
 def test_a_rule_whose_gate_could_hide_a_match_is_refused(line):
     with pytest.raises(ValueError):
         parse_rules(line, 1.0)
