@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.functions.keys import uniform_draw
 from pannier.llm.arrays import Words, chunk_bounds, count_values, mix, span_hashes
 from pannier.llm.execution import Table, Workspace, workspace
 from pannier.llm.tables import keyed_texts, text_or_empty
@@ -77,8 +78,8 @@ class Ftrl:
     that is done ``epochs`` times.
     """
 
-    alpha: float = 1.0
-    beta: float = 0.1
+    alpha: float = 3.0
+    beta: float = 0.3
     l1: float = 0.01
     l2: float = 0.01
     epochs: int = 2
@@ -90,7 +91,9 @@ class Ftrl:
         excess = z - np.clip(z, -self.l1, self.l1)
         return -excess / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update ``state`` by one example."""
         z, n = own = state[:, features]
         weights = self.weights(own)
@@ -165,7 +168,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row, from its whole text and nothing else."""
+    """``doc_id`` and ``score`` for every row, from its whole text and nothing else.
+
+    Equal texts score alike, and a null text like the empty one. Repeated rows and null IDs stay as
+    they are, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.score(docs.sparkSession, text_or_empty()).alias("score"))
 
 
@@ -177,7 +184,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 def _examples(space: Workspace, docs: DataFrame, labels: DataFrame, limit: int) -> Table:
     """The ``text`` and ``label`` of the drawn documents, each with a random ``place``."""
     texts = keyed_texts(docs)
-    agreed = (
+    agreed = space.store(
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
         .where("label IN (0, 1)")
         .groupBy("doc_id")
@@ -185,7 +192,9 @@ def _examples(space: Workspace, docs: DataFrame, labels: DataFrame, limit: int)
         .where("label IS NOT NULL")
         .join(texts.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     )
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    # Thinning out first keeps the rows that meet for the final choice to about twice the limit.
+    draw = uniform_draw("doc_id")
+    drawn = agreed.frame.where(draw * agreed.rows < 2 * limit + 100).orderBy(draw).limit(limit)
     examples = texts.join(F.broadcast(drawn), "doc_id")
     return space.store(examples.selectExpr("xxhash64(text_key, doc_id) AS place", "text", "label"))
 
