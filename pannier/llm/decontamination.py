@@ -31,9 +31,14 @@ UNITS = """
     ms seconds? min minutes? h hours? days? weeks? months? years?
     cents? dollars? euros? yen rupees? percent degrees?
 """.split()
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve
+    (?:thir|four|fif|six|seven|eigh|nine)teen (?:twen|thir|for|fif|six|seven|eigh|nine)ty
+    hundred thousand million billion dozen
+""".split()
 # What stands between words. A point or comma between digits belongs to its number.
 _GAP = r"(?!(?<=\d)[.,]\d)[^\p{L}\p{M}\p{N}]+"
-_NUMBER = r" \d[\d.,]*(?= )"
+_NUMBER = rf" (?:\d[\d.,]*|(?i:{'|'.join(NUMBER_WORDS)}))(?= )"
 _GLUED_UNIT = rf"( \d[\d.,]*)((?i:{'|'.join(UNITS)}))(?= )"
 _UNIT = rf"<number> (?i:{'|'.join(UNITS)})(?= )"
 # A name is any capitalised word. That includes the first of a sentence, which is often one.
@@ -63,7 +68,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     words from 0, its ``consistency``, and ``verbatim``: whether no slot was changed. Punctuation
     and spacing are ignored, and a copy in all lower or all upper case is found too. Null, empty
     and short texts match nothing, on either side. Repeated rows count once, and a null ID is an ID
-    like any other.
+    like any other. Texts of any length are searched whole, other columns are ignored, and if
+    either table is empty, so is the result.
     """
     if not 1 <= matching.min_words <= matching.window_words:
         raise ValueError("min_words must lie between 1 and window_words")
@@ -157,14 +163,14 @@ def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """Every window of one of these lengths, with its template's hash and its own ``words``."""
     placed = _canonical(texts).withColumn("start", _starts(lengths[0])).where("start IS NOT NULL")
     # The hash of the words one by one equals that of their array, and needs no copy of them.
-    choices = (
-        f"{n}, xxhash64({', '.join(f'get(template, start + {i})' for i in range(n))})"
-        for n in lengths
+    ahead = [F.get("template", F.col("start") + step) for step in range(lengths[-1])]
+    windows = (
+        F.struct(F.lit(n).alias("length"), F.xxhash64(*ahead[:n]).alias("window")) for n in lengths
     )
     return (
-        placed.selectExpr("*", f"inline(array({', '.join(f'struct({c})' for c in choices)}))")
-        .where("start + col1 <= size(words)")
-        .selectExpr(*_DOCUMENT, "start", "col2 AS window", "slice(words, start + 1, col1) AS words")
+        placed.select("*", F.inline(F.array(*windows)))
+        .where("start + length <= size(words)")
+        .selectExpr(*_DOCUMENT, "start", "window", "slice(words, start + 1, length) AS words")
     )
 
 

@@ -1,5 +1,7 @@
 """Copied and re-parameterised questions are caught, and look-alikes are left alone."""
 
+from collections import Counter
+
 import pytest
 
 from pannier.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
@@ -16,7 +18,7 @@ ITEMS = [
     (5, None),
     (6, ""),
 ]
-REWORDED = WALK.format("Zoë", "1,200.5 miles", "Li", "40miles", "Zoë", "Li", "6 weeks")
+REWORDED = WALK.format("Zoë", "1,200.5 miles", "Li", "40miles", "Zoë", "Li", "sixteen weeks")
 LEAKS = [
     f"{prose(0, 30)}\n{ITEMS[0][1]}\n{prose(1, 30)}",
     ITEMS[0][1].lower().replace(" ", " \n"),
@@ -49,7 +51,7 @@ def test_leaks_go_and_clean_documents_stay(spark, benchmark, request, large):
     docs = documents(spark, rows * 2)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(str(row.text) for row in kept.collect()) == sorted(map(str, [*CLEAN, "clean"] * 2))
+    assert Counter(row.text for row in kept.collect()) == Counter([*CLEAN, "clean"] * 2)
 
 
 def test_passages_say_where_they_lie_and_whether_slots_changed(spark, benchmark):
