@@ -12,12 +12,12 @@ only the filters of the languages in which it is about as common as anywhere.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pannier.llm.arrays import (
@@ -38,6 +38,10 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 # A task hands in its n-gram counts whenever it holds this many.
 _COUNTS_PER_FLUSH = 2 << 20
+_MODEL_SCHEMA = """
+    orders array<int>, bits int, probes int, languages array<string>, planes binary,
+    rates array<double>
+"""
 # ASCII bytes other than letters all read as a space.
 _LETTER_BYTES = np.arange(256, dtype=np.uint8)
 _LETTER_BYTES[: ord("a")] = _LETTER_BYTES[ord("z") + 1 : 0x80] = ord(" ")
@@ -132,6 +136,23 @@ class LanguageModel:
         best = pa.array(self.languages).take(evidence.argmax(axis=1))
         return pa.StructArray.from_arrays([best, shares], ["lang_pred", "score"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row."""
+        row = asdict(self.layout) | {
+            "languages": self.languages,
+            "planes": self.planes.tobytes(),
+            "rates": self.false_positive_rates,
+        }
+        spark.createDataFrame(pa.Table.from_pylist([row]), _MODEL_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that ``save`` wrote."""
+        row = spark.read.parquet(path).first()
+        layout = FilterLayout(tuple(row.orders), row.bits, row.probes)
+        planes = np.frombuffer(row.planes, np.uint8).reshape(-1, 1 << row.bits)
+        return cls(layout, tuple(row.languages), planes, np.array(row.rates))
+
 
 def train_language_model(
     docs: DataFrame,
@@ -188,7 +209,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1 for every row, from its whole text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Ties go to the language with more training text.
+    knows no language. Ties go to the language with more training text. Repeated rows and null IDs
+    stay as they are, other columns are ignored, and an empty table gives no rows.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     verdict = undetermined

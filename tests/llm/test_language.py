@@ -7,7 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pannier.llm.language import FilterLayout, identify_languages, train_language_model
+from pannier.llm.language import (
+    FilterLayout,
+    LanguageModel,
+    identify_languages,
+    train_language_model,
+)
 from tests.llm.support import documents
 
 N_LANGUAGES = 11
@@ -26,8 +31,10 @@ def training_docs(spark):
 
 
 @pytest.mark.parametrize("bits", [22, 12])
-def test_unseen_texts_get_their_language(spark, bits):
-    model = train_language_model(training_docs(spark), FilterLayout(bits=bits))
+def test_unseen_texts_get_their_language(spark, tmp_path, bits):
+    path = str(tmp_path / "model")
+    train_language_model(training_docs(spark), FilterLayout(bits=bits)).save(spark, path)
+    model = LanguageModel.load(spark, path)
     assert (model.false_positive_rates.min() > 0.1) == (bits == 12)
     rows = [(seed, made_up_text(seed).title()) for seed in range(1000, 1100)]
     rows += [rows[0], (2002, f"{made_up_text(1, 500)} {made_up_text(2002, 300_000)}")]
