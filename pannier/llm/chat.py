@@ -33,7 +33,8 @@ PART_TYPE = (
 SEGMENT_SCHEMA = """
     conv_id bigint, block bigint, segment int, n_turns bigint, text string, n_tokens bigint,
     loss_spans array<struct<start bigint, end bigint>>,
-    attachments array<struct<type string, uri string, start bigint, token_start bigint, tokens bigint>>
+    attachments array<
+        struct<type string, uri string, start bigint, token_start bigint, tokens bigint>>
 """
 # A conversation is formatted in blocks of this many turn numbers, which may go to different tasks.
 BLOCK_TURNS = 1024
@@ -72,7 +73,8 @@ def format_chats(
 
     Rows go by turn with null last, then by role and content, and repeated rows all stay. A null
     role or content is empty, and null is a ``conv_id`` like any other. Null parts are skipped,
-    and parts of unknown type count as their text.
+    and parts of unknown type count as their text. A turn of any length stays whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     content = F.array(F.struct(F.lit("text").alias("type"), text_or_empty().alias("text")))
     rows = turns.select(

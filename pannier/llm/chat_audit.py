@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import batched, groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 from typing import Any
 
@@ -35,7 +35,7 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = (row for batch in batches for row in batch.to_pylist())
-        audits = (_audit(*conversation) for conversation in groupby(segments, itemgetter("conv_id")))
+        audits = starmap(_audit, groupby(segments, itemgetter("conv_id")))
         for rows in batched(audits, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 

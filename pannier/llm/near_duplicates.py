@@ -39,7 +39,8 @@ def near_duplicates(
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID reachable
     over links) and ``kept`` (whether that is its own). Null and wordless texts are linked with
     nothing, and neither are rows without an ID, which are kept. Repeated rows get equal results;
-    different texts under one ID may share their links.
+    different texts under one ID may share their links. Texts of any length count whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     with workspace(docs.sparkSession) as space:
         grouped = _group(space, docs, threshold, shingle_words, miss_rate)
@@ -200,8 +201,8 @@ class _Linker:
             self._suffices(F.col("reach"), F.col("size"), F.col("least_size"))
         )
         holder = F.expr("struct(node, component, size, reach, component = main AS in_main)")
-        outsiders = holders.where("component != main").select("shingle", "n_rows", holder.alias("a"))
         everyone = holders.select("shingle", "n_rows", holder.alias("b"))
+        outsiders = everyone.where("NOT b.in_main").withColumnRenamed("b", "a")
         return (
             join_in_slices(outsiders, everyone, ["shingle"], "n_rows")
             .where("b.in_main OR a.component < b.component")

@@ -39,7 +39,8 @@ def top_k_search(
 
     Rows with a null ID or vector, or a null or non-finite component, take no part. A shorter vector
     is filled up with zeros. Repeated rows count once; different vectors under one ID are searched
-    each on their own, and share one list as queries.
+    each on their own, and share one list as queries. Other columns are ignored, and if either
+    table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -59,7 +59,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Null, empty and short texts have no runs, and repeats within one document do not count. Rows
     without an ID take no part. Rows that share an ID do not count against each other, and a
-    repeated row's runs are listed once.
+    repeated row's runs are listed once. Texts of any length count whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     with workspace(docs.sparkSession) as space:
         return keep(_repeats(space, docs, min_words)).frame

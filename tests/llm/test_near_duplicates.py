@@ -44,9 +44,8 @@ def test_stopping_early_does_not_change_a_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_minhash():
     unions = np.random.default_rng(1).integers(2**64, size=(3000, 40), dtype=np.uint64)
-    left, right = (
-        superminhash(part.ravel(), np.full(3000, 30), 64) for part in (unions[:, :30], unions[:, 10:])
-    )
+    sides = unions[:, :30], unions[:, 10:]
+    left, right = (superminhash(side.ravel(), np.full(3000, 30), 64) for side in sides)
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.7 * (0.5 * 0.5 / 64)
