@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
-tables. All stages but the last return the columns that they were given. An empty table stays empty.
+tables. All stages but the last return the columns that they were given, whatever their names. Every
+stage takes texts of any length whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from pannier.llm.queries import MIN_QUALITY, quality_model
 from pannier.llm.substrings import remove_repeats
 from pannier.llm.tables import read_table
 from pannier.runtime import write_through
+from pannier.session import get_session
 
 NEAR_DUPLICATE_SIMILARITY = 0.8
 # Shorter repeats are mostly set phrases. Cutting them would also break up quoted benchmark items
@@ -78,14 +82,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote.
 
-    The tables lie in the shared folder, and only the last one stays.
+    Those tables lie in the shared folder and are removed at the end. The last one is written to
+    the new folder ``output``, by default one in the shared folder, and stays.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with workspace(spark) as space:
         for _, stage in filters:
             docs = space.store(stage(spark, docs, sf_dir)).frame
-        return write_through(last(spark, docs, sf_dir))
+        return write_through(last(spark, docs, sf_dir), output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    pieces = run(get_session(), args.input, args.output)
+    print(f"{pieces.count()} pieces in {args.output}")
+
+
+if __name__ == "__main__":
+    main()
