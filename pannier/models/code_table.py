@@ -20,7 +20,7 @@ from pannier.runtime import Measured, checkpoint, join_counted, measure, spread,
 
 # One pass tries all merges that save at least this share of what the best one saves. The number
 # of passes thus grows with the logarithm of the savings, not with the number of entries.
-BATCH_GAIN_SHARE = 0.05
+BATCH_GAIN_SHARE = 0.1
 
 # Going from the best offer down, a basket takes each one whose two entries are still free.
 _TAKE_DISJOINT = """
@@ -55,11 +55,11 @@ def learn_code_table(baskets: Baskets) -> DataFrame:
             offers = measure(_paying(count_pairs(rows, []), entries), best=F.max("gain"))
             if not offers.rows:
                 break
-            batch = offers.where(F.col("gain") >= BATCH_GAIN_SHARE * offers.metrics["best"])
-            taken = measure(_take(rows, batch))
+            in_batch = F.col("gain") >= BATCH_GAIN_SHARE * offers.metrics["best"]
+            taken = measure(_take(rows, offers.where(in_batch)))
             # Merges compete for entries, so each is judged again by the baskets that took it.
             uses = taken.frame.groupBy("first", "second").agg(F.expr("sum(support) AS support"))
-            merges = measure(_paying(uses, entries))
+            merges = measure(_paying(uses, entries).where(in_batch))
             entries = space.store(_with_merges(entries.frame, merges.frame), n_codes=n_codes)
             rows = _rewrite(rows, taken.frame, merges)
         code_bits = f"log2({entries.metrics['n_codes']} / usage)"
