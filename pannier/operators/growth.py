@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pannier.functions.itemsets import members_at
 from pannier.operators.index import BasketIndex
 from pannier.operators.pairs import count_pairs, stripes_of
-from pannier.runtime import Measured, measure, spread, union_all, write_through
+from pannier.runtime import Measured, join_salted, measure, spread, union_all, write_through
 
 # A branch is small if its partners times its possible distinct tails do not exceed this.
 SMALL_BRANCH_CELLS = 500_000
