@@ -8,6 +8,9 @@ import pytest
 from pannier import get_session
 from tests.support import lower_limits
 
+# The tests are thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that no result can depend on the session's time zone unnoticed.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
