@@ -10,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -214,25 +216,31 @@ def join_salted(
     """Inner- or left-join ``rows`` to ``lookup``, dealing the rows of hot keys over many tasks.
 
     ``counts``, by default ``lookup`` itself, says in ``n_rows`` how much work each value of the
-    first key means. A value is hot if it would fill a quarter of an average partition, so the
-    broadcast list of hot values has at most four for each partition. Their rows are dealt by the
-    columns ``spread_by``, and their part of ``lookup`` is copied to each slice.
+    first key means. A value is hot if it would fill a quarter of an average partition, so there
+    are at most four hot values for each partition. Their rows are dealt by the columns
+    ``spread_by``, and their part of ``lookup`` is copied to each slice.
     """
     on, spread_by = ([names] if isinstance(names, str) else list(names) for names in (on, spread_by))
     if lookup.fits_broadcast:
         return rows.join(lookup.for_join(), on, how)
-    counts, key = counts or lookup, on[0]
-    most_slices = 4 * shuffle_partitions(rows.sparkSession)
+    slices = _slices_by_key(counts or lookup, on[0])
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
+    copied = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _slices_by_key(counts: Measured, key: str) -> Column:
+    """The number of slices for a row's key, a power of two, by constant sets of the hot keys."""
+    most_slices = 4 * shuffle_partitions(counts.frame.sparkSession)
     slice_rows = max(counts.metrics["n_rows"] / most_slices, MIN_SLICE_ROWS)
-    hot = counts.frame.where(F.col("n_rows") > slice_rows)
-    hot = F.broadcast(hot.select(key, F.ceil(F.col("n_rows") / slice_rows).alias("_slices")))
-    slices = F.expr("coalesce(int(_slices), 1)")
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
-    copied = lookup.frame.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    hashed = f"xxhash64(CAST({key} AS {counts.frame.schema[key].dataType.simpleString()}))"
+    doublings = F.ceil(F.log2(F.col("n_rows") / slice_rows))
+    hot = counts.frame.where(F.col("n_rows") > slice_rows).select(doublings, F.expr(hashed))
+    slices = F.lit(1)
+    for power, rows in groupby(sorted(hot.collect()), itemgetter(0)):
+        listed = ", ".join(f"{value}L" for _, value in rows)
+        slices = F.when(F.expr(f"{hashed} IN ({listed})"), 2**power).otherwise(slices)
+    return slices
 
 
 def join_in_slices(left: DataFrame, right: DataFrame, on: Sequence[str], count: str) -> DataFrame:
