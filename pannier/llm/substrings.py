@@ -45,7 +45,7 @@ MAX_ANCHOR_WORDS = 12
 _DOCUMENT = ["doc_id", "text_key"]
 _PLACE_BITS = 32
 _SEED_SCHEMA = (
-    "anchor bigint, doc_id bigint, text_key bigint, place int, leads boolean, "
+    "anchor bigint, doc_id bigint, text_key bigint, place int, spread int, leads boolean, "
     "before array<bigint>, after array<bigint>"
 )
 
@@ -90,14 +90,10 @@ def _repeats(space: Workspace, docs: DataFrame, min_words: int) -> DataFrame:
     winnower = Winnower(min_words, min((min_words + 1) // 2, MAX_ANCHOR_WORDS))
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     extended = space.store(_extend(_paired_seeds(space, texts, winnower), winnower)).frame
-    matches = extended.where(f"source_id < doc_id AND end - start >= {min_words}").drop("open")
+    matches = extended.where("source_id < doc_id AND end IS NOT NULL").drop("open")
     reseeded = extended.select(*_DOCUMENT, F.inline("open"))
-    late_matches = (
-        join_salted(reseeded, space.store(_shared_anchors(reseeded)), "anchor", "doc_id")
-        .where("source_id < doc_id")
-        .withColumn("end", F.col("start") + min_words)
-    )
-    return _merge_overlaps(matches.unionByName(late_matches.select(*matches.columns)))
+    late = join_salted(reseeded, space.store(_shared_anchors(reseeded)), "anchor", "doc_id")
+    return _merge_overlaps(matches.union(late.where("source_id < doc_id").select(matches.columns)))
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
@@ -126,7 +122,10 @@ def _paired_seeds(space: Workspace, texts: DataFrame, winnower: Winnower) -> Dat
 
 
 def _extend(seeds: DataFrame, winnower: Winnower) -> DataFrame:
-    """Grow each seed while it agrees with its source, and list the windows that remain ``open``."""
+    """Grow each seed while it agrees with its source, and list the windows that remain ``open``.
+
+    A match that stays shorter than a window has no ``end``.
+    """
     flank = winnower.window_words - winnower.anchor_words
     grown = seeds.withColumns({"left": _agreement("before"), "right": _agreement("after")})
     # A window of a seed is known by the number of words that it has before the anchor.
@@ -135,12 +134,15 @@ def _extend(seeds: DataFrame, winnower: Winnower) -> DataFrame:
 
     def as_anchor(n: Column) -> Column:
         anchor = F.xxhash64("anchor", n, F.slice("before", 1, n), F.slice("after", 1, flank - n))
-        return F.struct(anchor.alias("anchor"), (F.col("place") - n).alias("start"))
+        start = F.col("place") - n
+        end = start + winnower.window_words + F.col("spread")
+        return F.struct(anchor.alias("anchor"), start.alias("start"), end.alias("end"))
 
+    reached = f"place + spread + {winnower.anchor_words} + right"
     return grown.select(
         *_DOCUMENT,
         F.expr("place - left AS start"),
-        F.expr(f"place + {winnower.anchor_words} + right AS end"),
+        F.expr(f"if(left + right >= {flank}, {reached}, null) AS end"),
         F.col("source.doc_id").alias("source_id"),
         F.transform(uncovered, as_anchor).alias("open"),
     )
@@ -198,12 +200,19 @@ class Winnower:
             )
 
     def seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The occurrences of each document's ``wanted`` anchors, with their flanks outwards."""
+        """The occurrences of each document's ``wanted`` anchors, with their flanks outwards.
+
+        Periodic text has an anchor in every period. Equal seeds in a row are therefore given once,
+        with the ``spread`` from the first to the last. Their matches would overlap anyway.
+        """
         for batch in chunks(batches):
             words = Words.of(batch["text"])
             hashes = words.hashes()
             picks = self._pick(words, hashes)
             chosen, leads = _look_up(picks, batch["wanted"])
+            runs = self._runs_of_equals(picks, chosen, hashes)
+            last_places = np.maximum.reduceat(picks.places[chosen], runs)
+            chosen = chosen[runs]
             texts, places = picks.texts[chosen], picks.places[chosen]
             n_before, n_after = picks.n_before[chosen], picks.n_after[chosen]
             hashes = hashes.view(np.int64)
@@ -213,7 +222,8 @@ class Winnower:
                     "doc_id": batch["doc_id"].take(texts),
                     "text_key": batch["text_key"].take(texts),
                     "place": (places - words.firsts[texts]).astype(np.int32),
-                    "leads": leads,
+                    "spread": (last_places - places).astype(np.int32),
+                    "leads": leads[runs],
                     "before": list_array(hashes[-ranges(1 - places, n_before)], n_before),
                     "after": list_array(
                         hashes[ranges(places + self.anchor_words, n_after)], n_after
@@ -221,6 +231,13 @@ class Winnower:
                 }
             )
 
+    def _runs_of_equals(self, picks: _Picks, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Where among the chosen picks a run of adjacent ones with the same words begins."""
+        n_before = picks.n_before[chosen]
+        lengths = n_before + self.anchor_words + picks.n_after[chosen]
+        contents = span_hashes(hashes, picks.places[chosen] - n_before, lengths)
+        return run_starts(contents, n_before, picks.texts[chosen], chosen - np.arange(len(chosen)))
+
     def _pick(self, words: Words, hashes: np.ndarray) -> _Picks:
         flank = self.window_words - self.anchor_words
         places = np.arange(max(len(hashes) - self.anchor_words + 1, 0))

@@ -39,6 +39,15 @@ def test_spliced_passages_among_odd_rows(spark, min_words):
     assert_exact(spark, [*rows, rows[-1], rows[20], (30, texts[40])], min_words)
 
 
+def test_periodic_texts_that_break_off_at_all_places(spark):
+    generator, periods = random.Random(2), ["a ", "a b ", "a a b ", "a b a c ", "a a a a a a a b "]
+    texts = [
+        "".join(generator.choice(periods) * generator.randrange(2 + n // 3) for _ in range(4))
+        for n in range(90)
+    ]
+    assert_exact(spark, list(enumerate(texts)), 13)
+
+
 def test_runs_are_maximal_and_name_their_source(spark):
     passage = prose(0, 40)
     texts = [f"a b {passage} c", f"d\n\n{passage}\ne  f", f"{prose(1, 20)} " * 2, passage]
