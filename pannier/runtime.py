@@ -220,7 +220,7 @@ def join_salted(
     are at most four hot values for each partition. Their rows are dealt by the columns
     ``spread_by``, and their part of ``lookup`` is copied to each slice.
     """
-    on, spread_by = ([names] if isinstance(names, str) else list(names) for names in (on, spread_by))
+    on, spread_by = ([cols] if isinstance(cols, str) else list(cols) for cols in (on, spread_by))
     if lookup.fits_broadcast:
         return rows.join(lookup.for_join(), on, how)
     slices = _slices_by_key(counts or lookup, on[0])
@@ -243,13 +243,16 @@ def _slices_by_key(counts: Measured, key: str) -> Column:
     return slices
 
 
-def join_in_slices(left: DataFrame, right: DataFrame, on: Sequence[str], count: str) -> DataFrame:
+def join_in_slices(
+    left: DataFrame, right: DataFrame, on: Sequence[str], count: str, slice_rows: int | None = None
+) -> DataFrame:
     """A many-to-many join that salts large groups, so that many tasks share each one's work.
 
     Both sides say in ``count`` how many rows their group may have. The right side is divided
-    among the slices, and the left side is copied to each.
+    among the slices, and the left side is copied to each. Where that is short, fewer ``slice_rows``
+    than by default spread the work more evenly at little cost.
     """
-    slices = f"least(ceil({count} / {SLICE_ROWS}), {MAX_SLICES})"
+    slices = f"least(ceil({count} / {slice_rows or SLICE_ROWS}), {MAX_SLICES})"
     copied = left.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS _slice")
     divided = right.selectExpr("*", f"pmod(xxhash64(*), {slices}) AS _slice").drop(count)
     on = [*on, "_slice"]
