@@ -24,6 +24,8 @@ from pannier.llm.union_find import find_roots
 from pannier.runtime import join_in_slices, join_salted, row_count
 
 BAND_ROWS = 5
+# The holders of a shingle meet the few from other components in slices of this many.
+HOLDERS_PER_SLICE = 128
 _DOCUMENT = ["doc_id", "text_key"]
 
 
@@ -204,7 +206,7 @@ class _Linker:
         everyone = holders.select("shingle", "n_rows", holder.alias("b"))
         outsiders = everyone.where("NOT b.in_main").withColumnRenamed("b", "a")
         return (
-            join_in_slices(outsiders, everyone, ["shingle"], "n_rows")
+            join_in_slices(outsiders, everyone, ["shingle"], "n_rows", HOLDERS_PER_SLICE)
             .where("b.in_main OR a.component < b.component")
             .where(self._suffices(F.least("a.reach", "b.reach"), F.col("a.size"), F.col("b.size")))
             .selectExpr("a.node", "b.node AS other")

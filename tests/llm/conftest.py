@@ -3,13 +3,14 @@
 import pytest
 
 from pannier import runtime
+from pannier.llm import near_duplicates
 
 
 @pytest.fixture
 def shuffled_joins(spark, monkeypatch):
     """No table fits a broadcast, and a key with a few rows is already hot."""
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(runtime, "SLICE_ROWS", 4)
+    monkeypatch.setattr(near_duplicates, "HOLDERS_PER_SLICE", 4)
     monkeypatch.setattr(runtime, "MIN_SLICE_ROWS", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
