@@ -14,7 +14,7 @@ from pannier.operators.baskets import Baskets, gather_members, orient_pairs
 from pannier.operators.containment import count_codes, match_codes
 from pannier.operators.index import index_baskets
 from pannier.operators.mining import mine
-from pannier.runtime import checkpoint, join_counted, measure
+from pannier.runtime import checkpoint, join_counted, join_uneven, measure
 from pannier.sources.store import Table, TableStore
 
 
@@ -119,7 +119,8 @@ class FrequentSetTable:
 
         users = self.store.lookup("visitors", _anchors(members, held)).unionByName(new)
         history = self.store.lookup("baskets", users.select("user_id"))
-        history = history.join(index.items.table.select("item").for_join(), "item", "left_semi")
+        in_play = index.items.table.select("item")
+        history = join_uneven(history, in_play, "item", "user_id", "left_semi")
         # A set that is frequent here but not stored has an anchor, so all its baskets are here.
         found = mine(Baskets(checkpoint(history.unionByName(new))), self.min_support, self.max_size)
         newcomers = found.join(stored.select("itemset").for_join(), "itemset", "left_anti")

@@ -89,10 +89,9 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     if index.wide is None:
         return matches
     wide_members = index.wide.frame.selectExpr(*keys, "code AS first")
+    met = join_salted(wide_members, anchored, on, keys, counts=work)
     wide_matches = (
-        join_salted(wide_members, anchored, on, keys, counts=work)
-        .selectExpr(*columns, *keys, "explode(codes) AS code")
-        .join(index.wide_members(), [*keys, "code"], "left_semi")
+        index.held_by_wide(met.selectExpr(*columns, *keys, "explode(codes) AS code"))
         .groupBy(*columns, *keys)
         .agg(F.expr("count(1) = size(codes) AS complete"))
     )

@@ -13,13 +13,14 @@ Pair counting reads the first and the last field straight from the code and save
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pannier.runtime import Measured, join_counted, measure
+from pannier.runtime import Measured, join_counted, join_salted, measure
 
 MAX_WIDE_DEGREE = 15
 # A dictionary within these bounds is written into plans as a constant.
@@ -71,7 +72,8 @@ class ItemDictionary:
         if repeatable:
             items = items.orderBy("item")
         coded = items.selectExpr("item", "support", f"{_CODE} AS code")
-        return cls(measure(coded, mean_wide_degree=F.avg(F.nullifzero(wide_degree("code")))))
+        mean_degree, n_rows = F.avg(F.nullifzero(wide_degree("code"))), F.sum("support")
+        return cls(measure(coded, mean_wide_degree=mean_degree, n_rows=F.zeroifnull(n_rows)))
 
     @property
     def is_small(self) -> bool:
@@ -122,13 +124,24 @@ class ItemDictionary:
 
     def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Replace the code in each given column by a struct of ``code``, ``item``, ``support``."""
-        entry = "struct(code, item, support) AS _entry"
-        entries = self.table.select("code AS _code", entry).for_join()
         for column in columns:
-            joined = frame.join(entries, F.expr(f"{column} = _code")).drop(column, "_code")
-            frame = joined.withColumnRenamed("_entry", column)
+            entries = self.table.select(f"code AS {column}", "struct(code, item, support) _entry")
+            joined = self.join(frame, entries, [column])
+            frame = joined.drop(column).withColumnRenamed("_entry", column)
         return frame
 
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: Measured,
+        on: Sequence[str],
+        how: str = "inner",
+        key: str = "code",
+    ) -> DataFrame:
+        """Join on columns of which the first is an item's ``key``, salting the popular items."""
+        popularity = self.table.select(f"{key} AS {on[0]}", "support AS n_rows")
+        return join_salted(rows, lookup, on, "*", how, popularity)
+
     def with_item_supports(self, coded: DataFrame) -> DataFrame:
         """Add to each distinct row ``item_supports``: the support of each of its ``codes``."""
         rows = self._look_up(coded, "codes", "code", "struct(code, support)", "item_supports")
@@ -137,9 +150,9 @@ class ItemDictionary:
     def _look_up(self, frame: DataFrame, column: str, key: str, value: str, name: str) -> DataFrame:
         """Add ``name``: the sorted ``value`` of all entries whose ``key`` is in a list column."""
         lookup = self.table.select(f"{key} AS _key", f"{value} AS _value")
+        members = frame.selectExpr("*", f"explode({column}) AS _key")
         return (
-            frame.selectExpr("*", f"explode({column}) AS _key")
-            .join(lookup.for_join(), "_key")
+            self.join(members, lookup, ["_key"], key=key)
             .groupBy(*frame.columns)
             .agg(F.expr(f"sort_array(collect_list(_value)) AS {name}"))
         )

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import without_nulls
-from pannier.runtime import Measured, checkpoint, join_counted, measure, measure_part, workspace
+from pannier.runtime import (
+    Measured,
+    checkpoint,
+    join_counted,
+    join_salted,
+    measure,
+    measure_part,
+    workspace,
+)
 
 # While peeling, the pairs are written anew once no more than this share of them is left.
 REWRITE_AT_SHARE = 0.75
@@ -27,13 +35,14 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
         arcs = stored.frame.selectExpr(both_ways)
         degrees = arcs.groupBy("is_left", "node").agg(F.expr("count(1) AS degree"))
         while True:
-            nodes, weak = measure_part(degrees, is_weak, ends=F.sum("degree"))
+            nodes, weak = measure_part(degrees, is_weak, n_rows=F.sum("degree"))
             if not weak.rows:
                 return checkpoint(_pairs_among(stored.frame, nodes))
-            if nodes.metrics["ends"] / 2 <= REWRITE_AT_SHARE * stored.rows:
+            if nodes.metrics["n_rows"] / 2 <= REWRITE_AT_SHARE * stored.rows:
                 stored = space.store(_pairs_among(stored.frame, nodes).select("left", "right"))
                 arcs = stored.frame.selectExpr(both_ways)
-            lost = arcs.join(weak.for_join(), ["is_left", "node"], "left_semi")
+            n_arcs = nodes.select("node", "degree AS n_rows")
+            lost = join_salted(arcs, weak, ["node", "is_left"], "other", "left_semi", n_arcs)
             degrees = (
                 lost.selectExpr("NOT is_left AS is_left", "other AS node", "-1L AS degree")
                 .unionByName(nodes.frame.where(f"NOT {is_weak}"))

@@ -218,10 +218,10 @@ def _wide_tails(index: BasketIndex, branches: Measured, by: Sequence[str]) -> Da
     """The tails of wide baskets, found by looking each partner up among their members."""
     keys = index.keys
     members = index.wide.frame.selectExpr(*keys, "code AS first")
+    met = join_salted(members, branches, ["first", *by], keys)
+    asked = met.selectExpr(*keys, "branch", "small", "explode(partner_codes) AS code")
     return (
-        join_salted(members, branches, ["first", *by], keys)
-        .selectExpr(*keys, "branch", "small", "explode(partner_codes) AS code")
-        .join(index.wide_members(), [*keys, "code"], "left_semi")
+        index.held_by_wide(asked)
         .groupBy(*keys, "branch", "small")
         .agg(F.expr("sort_array(collect_list(code)) AS members"))
         .selectExpr("branch", "small", "members", "1L AS support")

@@ -52,9 +52,13 @@ class BasketIndex:
         rows = self.packed.selectExpr(*self.keys, "explode(members) AS code")
         return rows if self.wide is None else rows.unionByName(self.wide.frame.drop("width"))
 
-    def wide_members(self, name: str = "code") -> DataFrame:
-        """The members of the wide baskets as a join side: the keys, and the code as ``name``."""
-        return self.wide.select(*self.keys, f"code AS {name}").for_join()
+    def wide_members(self, name: str = "code") -> Measured:
+        """The members of the wide baskets: the keys, and the code as ``name``."""
+        return self.wide.select(*self.keys, f"code AS {name}")
+
+    def held_by_wide(self, rows: DataFrame, name: str = "code") -> DataFrame:
+        """The rows whose keys are those of a wide basket that holds their code ``name``."""
+        return self.items.join(rows, self.wide_members(name), [name, *self.keys], "left_semi")
 
     def lists(self) -> DataFrame:
         """One row per basket with its ``members``, wide baskets included.

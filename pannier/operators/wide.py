@@ -36,7 +36,8 @@ def add_wide_support(index: BasketIndex, counts: DataFrame, threshold: Threshold
     profiles, shared = _profiles(index, threshold), _shared_at_most()
 
     for side in ("first", "second"):
-        counts = counts.join(profiles.select(*by, *_as_side(side)).for_join(), [*by, side], "left")
+        profile = profiles.select(*by, *_as_side(side))
+        counts = index.items.join(counts, profile, [side, *by], "left")
     hopeful = counts.where(F.col("support") + shared >= needed).select(
         *pair, "support", (shared > 0).alias("look_up")
     )
@@ -50,12 +51,8 @@ def add_wide_support(index: BasketIndex, counts: DataFrame, threshold: Threshold
         )
     hopeful = checkpoint(hopeful)
 
-    found = (
-        hopeful.where("look_up")
-        .join(index.wide_members("first"), [*by, "first"])
-        .join(index.wide_members("second"), [*index.keys, "second"], "left_semi")
-        .selectExpr(*pair, "1L AS support")
-    )
+    asked = index.items.join(hopeful.where("look_up"), index.wide_members("first"), ["first", *by])
+    found = index.held_by_wide(asked, "second").selectExpr(*pair, "1L AS support")
     rows = hopeful.drop("look_up").unionByName(found)
     return rows.groupBy(*pair).agg(F.expr("sum(support) AS support"))
 

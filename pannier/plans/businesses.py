@@ -18,7 +18,7 @@ from pannier.operators.mining import mine_groups
 from pannier.operators.rules import recommend_by_rules
 from pannier.operators.temporal import frequent_routes, session_itemsets
 from pannier.plans.inputs import MIN_SUPPORT, user_baskets
-from pannier.runtime import measure, output_folder
+from pannier.runtime import join_uneven, measure, output_folder
 from pannier.sources.storage import replace_table
 from pannier.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sets_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each town, the kinds of business that one in 100 of its visitors combine."""
     places = measure(without_nulls(read_table(spark, data_dir, "businesses")))
-    visits = read_table(spark, data_dir, "visits").join(places.for_join(), "business_id")
+    visits = join_uneven(read_table(spark, data_dir, "visits"), places, "business_id", "user_id")
     baskets = Baskets.from_labels(visits.selectExpr("town", "user_id", "category AS item"))
     return mine_groups(baskets, ["town"], TOWN_DIVISOR, at_least=MIN_SUPPORT)
 

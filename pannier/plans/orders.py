@@ -9,7 +9,7 @@ from pannier.jobs.mining import frequent_itemsets
 from pannier.operators.baskets import Baskets, without_nulls
 from pannier.operators.mining import mine
 from pannier.operators.value import high_value_itemsets
-from pannier.runtime import measure
+from pannier.runtime import join_uneven, measure
 from pannier.sources.tables import read_table
 
 # A set of brands has to reach one in this many orders, or of the revenue.
@@ -51,4 +51,4 @@ def high_revenue_brand_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _branded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = read_table(spark, data_dir, "part")
     brands = measure(without_nulls(parts.selectExpr("p_partkey AS l_partkey", "p_brand AS item")))
-    return read_table(spark, data_dir, "lineitem").join(brands.for_join(), "l_partkey")
+    return join_uneven(read_table(spark, data_dir, "lineitem"), brands, "l_partkey", "l_orderkey")

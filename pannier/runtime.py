@@ -213,7 +213,7 @@ def join_salted(
     how: str = "inner",
     counts: Measured | None = None,
 ) -> DataFrame:
-    """Inner- or left-join ``rows`` to ``lookup``, dealing the rows of hot keys over many tasks.
+    """Inner-, left- or semi-join ``rows`` to ``lookup``, dealing hot keys over many tasks.
 
     ``counts``, by default ``lookup`` itself, says in ``n_rows`` how much work each value of the
     first key means. A value is hot if it would fill a quarter of an average partition, so there
@@ -229,6 +229,14 @@ def join_salted(
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_uneven(
+    rows: DataFrame, lookup: Measured, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``join_salted`` where the hot keys are not known. They are counted before a shuffle."""
+    counts = None if lookup.fits_broadcast else measure(rows.groupBy(key).agg(row_count()))
+    return join_salted(rows, lookup, key, spread_by, how, counts)
+
+
 def _slices_by_key(counts: Measured, key: str) -> Column:
     """The number of slices for a row's key, a power of two, by constant sets of the hot keys."""
     most_slices = 4 * shuffle_partitions(counts.frame.sparkSession)

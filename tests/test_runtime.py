@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pannier import containment_join, mine, orient_pairs, runtime
+from pannier.operators.index import index_baskets
 from pannier.operators.ranking import number_rows, top_per_group
 from pannier.runtime import checkpoint, join_counted, measure, shared_folder
 from pannier.sources.tables import read_table
@@ -61,6 +62,15 @@ def test_the_baskets_of_a_much_used_anchor_are_matched_in_several_tasks(spark, a
     assert len({row.task for row in found}) > 2
 
 
+def test_the_rows_of_a_popular_item_are_described_in_several_tasks(spark, at_scale):
+    index = index_baskets(as_baskets(spark, [["hot", f"i{n}"] for n in range(100)]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        described = index.items.describe(index.entries(), "code")
+        found = described.select("code.*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.support for row in found) == [1] * 100 + [100] * 100
+    assert len({row.task for row in found if row.item == "hot"}) > 2
+
+
 def test_rows_of_a_group_that_spans_tasks_are_numbered_in_order(spark):
     rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
