@@ -31,8 +31,8 @@ PART_TYPE = (
     "struct<type string, text string, uri string, width int, height int, seconds double, pages int>"
 )
 SEGMENT_SCHEMA = """
-    conv_id bigint, block bigint, segment int, n_turns bigint, text string, n_tokens bigint,
-    loss_spans array<struct<start bigint, end bigint>>,
+    conv_id bigint, block bigint, segment int, whole boolean, n_turns bigint, text string,
+    n_tokens bigint, loss_spans array<struct<start bigint, end bigint>>,
     attachments array<
         struct<type string, uri string, start bigint, token_start bigint, tokens bigint>>
 """
@@ -68,7 +68,7 @@ def format_chats(
     ``PART_TYPE``. Returns ``SEGMENT_SCHEMA``: the ``text``; ``loss_spans`` over the assistant's
     text, with its closing mark if ``loss_on_closing``; the ``attachments`` in order; and
     ``n_tokens``, with one for each mark and with placeholders expanded. Places in the text are
-    code points from 0. A conversation is one row unless it exceeds ``BLOCK_TURNS`` or
+    code points from 0. A conversation is one ``whole`` row unless it exceeds ``BLOCK_TURNS`` or
     ``SEGMENT_CHARS``, or has rows without a turn; its rows then follow by (``block``, ``segment``).
 
     Rows go by turn with null last, then by role and content, and repeated rows all stay. A null
@@ -84,11 +84,14 @@ def format_chats(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         (F.col(parts) if parts else content).alias("parts"),
     )
+    # A row without a role tells the task of a first block that later ones exist.
+    notices = rows.where("block > 0").selectExpr("conv_id", "0L AS block").distinct()
     schema = T.StructType.fromDDL(SEGMENT_SCHEMA)
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
     formatter = _Formatter(tokenizer, costs, loss_on_closing, to_arrow_schema(schema))
     return (
-        rows.repartition("conv_id", "block")
+        rows.unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "parts")
         .mapInArrow(formatter.format, schema)
     )
@@ -105,6 +108,7 @@ class Segment:
     strings: list[str] = field(default_factory=lambda: [BEGIN])
     n_chars: int = len(BEGIN)
     n_turns: int = 0
+    continued: bool = False
     loss_spans: list[dict[str, int]] = field(default_factory=list)
     # By the place of their placeholders among the strings.
     attachments: dict[int, dict[str, Any]] = field(default_factory=dict)
@@ -155,6 +159,7 @@ class Segment:
             "conv_id": self.conv_id,
             "block": self.block,
             "segment": self.number,
+            "whole": self.block == self.number == 0 and not self.continued,
             "n_turns": self.n_turns,
             "text": "".join(self.strings),
             "n_tokens": before[-1],
@@ -207,11 +212,16 @@ class _Formatter:
         for key, turns in groupby(rows, itemgetter("conv_id", "block")):
             segment = Segment(*key, 0, self.costs)
             for turn in turns:
+                if turn["role"] is None:
+                    segment.continued = True
+                    continue
                 if segment.n_chars > SEGMENT_CHARS:
+                    segment.continued = True
                     yield segment
                     segment = Segment(*key, segment.number + 1, self.costs)
                 segment.visit_turn(turn["role"], turn["parts"] or (), self.loss_on_closing)
-            yield segment
+            if segment.n_turns:
+                yield segment
 
     def _finish(self, segments: Sequence[Segment], encoder: Encoder) -> pa.RecordBatch:
         strings = pa.array([s for segment in segments for s in segment.strings], pa.large_string())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import batched, groupby, starmap
+from functools import partial
+from itertools import batched, chain, groupby, starmap
 from operator import itemgetter
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pannier.llm.chat import SEGMENT_SCHEMA
 from pannier.llm.chat_template import read_turns, unescape
 
 AUDIT_SCHEMA = """
@@ -27,20 +29,41 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` digests the role and the content of each turn as parsed from the text, each
     followed by a line feed. ``loss_chars`` and ``loss_sha256`` are of the unescaped text under
-    the loss mask. A digest has to be taken in order, so a conversation's segments stream through
-    one task, one at a time.
+    the loss mask. A whole conversation is digested where it lies, and its text is not shuffled.
+    A digest has to be taken in order, so the segments of a longer one stream through one task.
     """
     schema = T.StructType.fromDDL(AUDIT_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
+    staged = T.StructType.fromDDL(SEGMENT_SCHEMA).add("audit", schema)
+    return (
+        formatted.mapInArrow(partial(_audit_whole, to_arrow_schema(staged)), staged)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "block", "segment")
+        .mapInArrow(partial(_audit_rest, to_arrow_schema(schema)), schema)
+    )
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (row for batch in batches for row in batch.to_pylist())
-        audits = starmap(_audit, groupby(segments, itemgetter("conv_id")))
-        for rows in batched(audits, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
-    return in_order.mapInArrow(digest, schema)
+def _audit_whole(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each whole conversation by its ``audit``, and pass on the segments of the others."""
+    for batch in batches:
+        rows = [
+            {"conv_id": row["conv_id"], "audit": _audit(row["conv_id"], [row])}
+            if row["whole"]
+            else row | {"audit": None}
+            for row in batch.to_pylist()
+        ]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _audit_rest(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The audit of each conversation in sorted rows, whether it came finished or as segments."""
+
+    def finish(conv_id: int | None, rows: Iterator[Mapping[str, Any]]) -> dict[str, Any]:
+        first = next(rows)
+        return first["audit"] or _audit(conv_id, chain([first], rows))
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for audits in batched(starmap(finish, groupby(rows, itemgetter("conv_id"))), _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(audits), schema)
 
 
 def _audit(conv_id: int | None, segments: Iterable[Mapping[str, Any]]) -> dict[str, Any]:

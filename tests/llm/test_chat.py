@@ -68,13 +68,20 @@ def test_odd_and_very_long_conversations_come_back_in_order(spark, monkeypatch):
         1: [(turn, ("user", "assistant")[turn % 2], f"</s>é{turn}") for turn in range(-2, 3000)],
         2: [(0, None, None), (1, "assistant", "😀"), (1, "assistant", "😀"), (1, "tool", "a")],
         3: [(0, "assistant", "long " * 400_000), (None, "user", "last")],
+        4: [(5000, "assistant", "starts late")],
+        5: [(0, "user", "wide " * 2000), (1, "assistant", "after the cut")],
         None: [(0, "assistant", "")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     turns = spark.createDataFrame(rows[::-1], TURNS).selectExpr("*", "1 AS parts", "1 AS block")
     formatted = format_chats(turns)
     assert formatted.where("conv_id = 1").select("block").distinct().count() == 3
-    audits = {row.conv_id: row for row in audit_chats(formatted).collect()}
+    segments = formatted.select("conv_id", "whole", "n_turns").collect()
+    assert {row.conv_id for row in segments if row.whole} == {2, None}
+    assert all(row.n_turns for row in segments)
+    found = audit_chats(formatted.selectExpr("*", "1 AS audit")).collect()
+    assert len(found) == len(conversations)
+    audits = {row.conv_id: row for row in found}
     for conv_id, turns in conversations.items():
         plain = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         learned = "".join(text for _, role, text in turns if role == "assistant")
