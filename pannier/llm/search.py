@@ -4,20 +4,25 @@ Queries are hashed into blocks and the searched vectors into shards, both of bou
 task takes a block and a shard. It multiplies them tile by tile and keeps each query's k best. Those
 lists are merged a few at a time until one is left for each query. Nothing is broadcast, so both
 sides may be of any size.
+
+Every block needs a copy of all shards. Blocks therefore run in waves, and each wave's shuffle files
+are freed before the next, which keeps the disk use a fixed multiple of the vectors' size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pannier.llm.arrays import list_array
-from pannier.llm.execution import Table, keep
+from pannier.llm.execution import keep, workspace
 from pannier.runtime import spread
 
 # The vectors of one block or shard, and the scores that a task holds at a time.
@@ -25,6 +30,8 @@ GROUP_BYTES = 32 << 20
 TILE_QUERIES = 256
 TILE_VECTORS = 4096
 MERGE_FAN_IN = 32
+# A wave takes one block, or as many as give each core this many tasks.
+WAVE_TASKS_PER_CORE = 4
 _LONG = np.iinfo(np.int64)
 
 
@@ -47,18 +54,32 @@ def top_k_search(
     kinds = (side.select("embedding").schema[0].dataType.elementType for side in (queries, vectors))
     number = "bigint" if all(isinstance(kind, T.IntegralType) for kind in kinds) else "double"
     queries, vectors = keep(_usable(queries, number)), keep(_usable(vectors, number))
-    cores = vectors.frame.sparkSession.sparkContext.defaultParallelism
+    spark = vectors.frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     n_blocks = max(-(-queries.size // GROUP_BYTES), 1)
     n_shards = max(-(-vectors.size // GROUP_BYTES), min(cores, vectors.rows // TILE_VECTORS), 1)
-    blocks = _to_tasks(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
-    shards = _to_tasks(vectors, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
     searcher = _Searcher(k, exclude_own_id)
-    lists = blocks.cogroup(shards).applyInArrow(
-        lambda key, block, shard: searcher.search(block, shard, branch=key[1]),
-        f"query_id bigint, branch int, best array<struct<loss {number}, vec_id bigint>>",
-    )
-    ranked = _merge(lists, n_shards, k).selectExpr("query_id", "posexplode(best) AS (place, hit)")
-    return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "0 - hit.loss AS score")
+
+    def search_wave(wave: Sequence[int]) -> DataFrame:
+        blocks = queries.frame.withColumn("block", _hashed(n_blocks))
+        blocks = blocks.where(F.col("block").between(wave[0], wave[-1]))
+        blocks = _by_task(blocks.withColumn("shard", _each_of(range(n_shards))))
+        shards = vectors.frame.withColumn("shard", _hashed(n_shards))
+        shards = _by_task(shards.withColumn("block", _each_of(wave)))
+        lists = blocks.cogroup(shards).applyInArrow(
+            lambda key, block, shard: searcher.search(block, shard, branch=key[1]),
+            f"query_id bigint, branch int, best array<struct<loss {number}, vec_id bigint>>",
+        )
+        return _merge(lists, n_shards, k)
+
+    waves = list(batched(range(n_blocks), max(WAVE_TASKS_PER_CORE * cores // n_shards, 1)))
+    if len(waves) == 1:
+        return _ranked(search_wave(waves[0]))
+    with workspace(spark) as space:
+        for branch, wave in enumerate(waves):
+            space.store(search_wave(wave).withColumn("branch", F.lit(branch)))
+        lists = spark.read.parquet(space.folder.path("*"))
+        return _ranked(keep(_merge(lists, len(waves), k)).frame)
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
@@ -67,14 +88,23 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return typed.toDF("vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}").distinct()
 
 
-def _to_tasks(side: Table, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Hash rows into ``n_own`` groups, and send each group to every group of the other side."""
-    dealt = side.frame.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(vec_id, embedding), {n_own})) AS {own}",
-        f"explode(sequence(0, {n_other - 1})) AS {other}",
-    )
-    return spread(dealt, "block", "shard")
+def _hashed(n_groups: int) -> Column:
+    """The group of a row on its own side."""
+    return F.expr(f"int(pmod(xxhash64(vec_id, embedding), {n_groups}))")
+
+
+def _each_of(groups: Sequence[int]) -> Column:
+    """A copy of a row for each of some consecutive groups of the other side."""
+    return F.expr(f"explode(sequence({groups[0]}, {groups[-1]}))")
+
+
+def _by_task(rows: DataFrame) -> GroupedData:
+    return spread(rows, "block", "shard").groupBy("block", "shard")
+
+
+def _ranked(lists: DataFrame) -> DataFrame:
+    hits = lists.selectExpr("query_id", "posexplode(best) AS (place, hit)")
+    return hits.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "0 - hit.loss AS score")
 
 
 def _merge(lists: DataFrame, n_branches: int, k: int) -> DataFrame:

@@ -34,6 +34,19 @@ def test_ties_survive_tiles_shards_and_the_merge_tree(spark, monkeypatch, scale)
     assert sorted(found.collect()) == sorted(by_sorting(queries, vectors, 5))
 
 
+def test_waves_of_blocks_give_the_lists_of_a_single_pass(spark, monkeypatch):
+    generator = random.Random(1)
+    vectors = [(n, [generator.randint(-3, 3) for _ in range(4)]) for n in range(60)]
+    # Each query ID has several vectors, which fall into different waves and share one list.
+    queries = table(spark, [(n % 7, vector) for n, vector in vectors])
+    at_once = top_k_search(queries, table(spark, vectors), 5).collect()
+    for name, value in {"GROUP_BYTES": 1500, "WAVE_TASKS_PER_CORE": 0, "MERGE_FAN_IN": 2}.items():
+        monkeypatch.setattr(search, name, value)
+    in_waves = top_k_search(queries, table(spark, vectors), 5).collect()
+    assert len(in_waves) == 7 * 5
+    assert sorted(in_waves) == sorted(at_once)
+
+
 def test_unusable_and_repeated_rows_and_too_few_vectors(spark):
     rows = [(0, [1.0, 0.5]), (0, [1.0, 0.5]), (1, [-2.0]), (2, None), (3, [None, 1.0])]
     rows += [(4, [float("nan")]), (5, [float("-inf")]), (None, [9.0])]
