@@ -34,6 +34,9 @@ MERGE_FAN_IN = 32
 WAVE_TASKS_PER_CORE = 4
 _LONG = np.iinfo(np.int64)
 
+# For each hit the row of its query, its loss and its vector's ID.
+_Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def top_k_search(
     queries: DataFrame, vectors: DataFrame, k: int, exclude_own_id: bool = False
@@ -127,27 +130,56 @@ class _Searcher:
         shard = shard.sort_by("vec_id")
         query_ids, vec_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
         queries, vectors = _matrices(block["embedding"], shard["embedding"])
-        found = [(np.zeros(0, np.int64), np.zeros(0, queries.dtype), np.zeros(0, np.int64))]
+        found = [_no_hits(queries.dtype)]
         for top in range(0, len(queries), TILE_QUERIES):
             rows = slice(top, top + TILE_QUERIES)
-            for left in range(0, len(vectors), TILE_VECTORS):
-                columns = slice(left, left + TILE_VECTORS)
-                losses = -_inner_products(queries[rows], vectors[columns])
-                allowed = (query_ids[rows, None] != vec_ids[columns]) | (not self.exclude_own_id)
-                row, column = _select(losses, allowed, self.k)
-                found.append((top + row, losses[row, column], vec_ids[left + column]))
+            row, loss, vec_id = self._sweep(queries[rows], query_ids[rows], vectors, vec_ids)
+            found.append((top + row, loss, vec_id))
         query, loss, vec_id = map(np.concatenate, zip(*found, strict=True))
-        order = np.lexsort((vec_id, loss, query))
-        order = order[np.arange(len(order)) - query[order].searchsorted(query[order]) < self.k]
-        hits = pa.StructArray.from_arrays([loss[order], vec_id[order]], ["loss", "vec_id"])
+        hits = pa.StructArray.from_arrays([loss, vec_id], ["loss", "vec_id"])
         return pa.table(
             {
                 "query_id": query_ids,
                 "branch": pa.repeat(branch, len(query_ids)),
-                "best": list_array(hits, np.bincount(query[order], minlength=len(query_ids))),
+                "best": list_array(hits, np.bincount(query, minlength=len(query_ids))),
             }
         )
 
+    def _sweep(
+        self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray
+    ) -> _Hits:
+        """The best hits of a few queries, over the tiles of vectors with rising IDs.
+
+        Once all lists are full, only the cells that beat a list's last entry are looked at.
+        """
+        best = _no_hits(queries.dtype)
+        for left in range(0, len(vectors), TILE_VECTORS):
+            ids = vec_ids[left : left + TILE_VECTORS]
+            losses = _inner_products(queries, vectors[left : left + TILE_VECTORS])
+            np.negative(losses, out=losses)
+            allowed = np.ones(losses.shape, bool)
+            if self.exclude_own_id:
+                np.not_equal(query_ids[:, None], ids, out=allowed)
+            if len(held := best[1]) == self.k * len(queries):
+                allowed &= losses < held[self.k - 1 :: self.k, None]
+                row, column = np.divmod(np.flatnonzero(allowed), len(ids))
+            else:
+                row, column = _select(losses, allowed, self.k)
+            best = _best_of(best, (row, losses[row, column], ids[column]), self.k)
+        return best
+
+
+def _no_hits(loss_type: np.dtype) -> _Hits:
+    return np.zeros(0, np.int64), np.zeros(0, loss_type), np.zeros(0, np.int64)
+
+
+def _best_of(hits: _Hits, more: _Hits, k: int) -> _Hits:
+    """Each query's ``k`` best among both, in order."""
+    query, loss, vec_id = map(np.concatenate, zip(hits, more, strict=True))
+    order = np.lexsort((vec_id, loss, query))
+    order = order[np.arange(len(order)) - query[order].searchsorted(query[order]) < k]
+    return query[order], loss[order], vec_id[order]
+
 
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     """Lists as matrices of one width: that beyond which one side has nothing but zeros."""
