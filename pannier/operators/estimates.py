@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +20,6 @@ from pannier.runtime import union_all
 
 # A sketch has two to this power registers: at most 8 KB, and a standard error near 1%.
 SKETCH_BITS = 13
-# The forecast looks at about this many branches, or at this share of them if that is more.
-SAMPLED_BRANCHES = 2500
-MIN_BRANCH_RATE = 1 / 8
 # A branch gets one random walk for every 16 sets that it might hold, up to this many.
 MAX_WALKS = 64
 
@@ -90,34 +86,29 @@ def forecast_itemset_counts(
 ) -> DataFrame:
     """For each ``min_support``, about how many sets of up to ``max_size`` items are frequent.
 
-    Items are counted. Every longer set lies in the branch of its rarest item, and among many
-    items only a sample of those branches is looked at, before any pair is counted. The sets beyond
+    Items and pairs are counted. Every longer set lies in the branch of its rarest item, and every
+    branch is looked at, as a single one can hold half the sets of a dense group. The sets beyond
     pairs, of which there may be too many to list, are estimated there by random walks (Knuth,
     1975), whose cost does not depend on their number. The result is ``est_itemsets``.
     """
     lowest = Threshold(min(supports))
     each_support = f"explode(array({', '.join(map(str, sorted(set(supports))))})) AS min_support"
     index = index_baskets(baskets, lowest.lowest, repeatable=True)
-    items = index.items.table
-    rate = min(max(SAMPLED_BRANCHES / max(items.rows, 1), MIN_BRANCH_RATE), 1.0)
-    if rate < 1:
-        drawn = items.where(uniform_draw("item") < rate)
-        index = replace(index, firsts=drawn.select("code AS first"))
 
-    def counted(sets: DataFrame, weight: float = 1) -> DataFrame:
+    def counted(sets: DataFrame) -> DataFrame:
         return sets.selectExpr(each_support, "support").selectExpr(
-            "min_support", f"if(support >= min_support, {weight}D, 0D) AS sets"
+            "min_support", "if(support >= min_support, 1D, 0D) AS sets"
         )
 
     nothing = baskets.frame.sparkSession.range(1).selectExpr("0 AS support")
-    counts = [counted(nothing), counted(items.frame)]
+    counts = [counted(nothing), counted(index.items.table.frame)]
     if max_size != 1:
         pairs = frequent_pairs(index, lowest)
         for step in descend(index, pairs, max_size=max_size, max_partners=SMALL_BRANCH_CELLS):
-            counts.append(counted(step.itemsets, 1 / rate))
+            counts.append(counted(step.itemsets))
             if step.small_branches is not None:
                 room = step.most_partners if max_size is None else max_size - step.size + 1
-                counts.append(_walk(step.small_branches.selectExpr("*", each_support), room, rate))
+                counts.append(_walk(step.small_branches.selectExpr("*", each_support), room))
 
     # Decimals add up to the same in any order.
     sets = f"CAST(least(sets, {_LARGEST_COUNT}) AS decimal(28, 4))"
@@ -128,8 +119,8 @@ def forecast_itemset_counts(
     return never_rising.selectExpr("min_support", estimate)
 
 
-def _walk(branches: DataFrame, room: int, rate: float) -> DataFrame:
-    """Estimate the sets that add two to ``room`` partners, in branches sampled at ``rate``."""
+def _walk(branches: DataFrame, room: int) -> DataFrame:
+    """Estimate the sets that add two to ``room`` partners to the prefix of each branch."""
     options = "filter(partner_codes, (code, at) -> supports[at] >= min_support) AS options"
     n_walks = f"int(least(ceil(pow(2, size(options)) / 16), {MAX_WALKS})) AS n_walks"
     return (
@@ -137,5 +128,5 @@ def _walk(branches: DataFrame, room: int, rate: float) -> DataFrame:
         .where("size(options) > 1")
         .selectExpr("*", n_walks)
         .selectExpr("*", "explode(sequence(1, n_walks)) AS walk")
-        .selectExpr("min_support", f"{_WALK.format(room=room)} / n_walks / {rate}D AS sets")
+        .selectExpr("min_support", f"{_WALK.format(room=room)} / n_walks AS sets")
     )

@@ -32,20 +32,12 @@ class BasketIndex:
         wide: One row per member of a wide basket: the keys, ``width`` and ``code``. A basket
             that holds a third of the data is spread over the cluster like any other rows.
             ``None`` if there are no wide baskets.
-        firsts: If given, only the pairs whose rarer item is a ``first`` of this table are wanted.
     """
 
     keys: list[str]
     items: ItemDictionary
     packed: DataFrame
     wide: Measured | None
-    firsts: Measured | None = None
-
-    def wanted(self, rows: DataFrame) -> DataFrame:
-        """The rows whose code ``first`` opens wanted pairs."""
-        if self.firsts is None:
-            return rows
-        return rows.join(self.firsts.for_join(), "first", "left_semi")
 
     def entries(self) -> DataFrame:
         """One row per basket and ``code``, whatever the basket's width."""

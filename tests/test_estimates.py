@@ -66,7 +66,14 @@ def test_the_forecast_sees_results_too_large_to_list(spark):
     assert forecast == pytest.approx({2: 2**63 - 1, 3: 2**40 - 1, 4: 0})
 
 
-def test_a_forecast_from_sampled_branches_stays_within_a_factor_of_two(spark, supplied_tables):
+def test_the_forecast_sees_a_dense_ring_among_many_items(spark):
+    ring = [{f"a{n}" for n in range(40)}] * 3
+    couples = [{f"left{n}", f"right{n}"} for n in range(10_500)] * 3
+    forecast = dict(forecast_itemset_counts(as_baskets(spark, ring + couples), [3, 4]).collect())
+    assert forecast == pytest.approx({3: 2**40 - 1 + 3 * 10_500, 4: 0}, abs=10)
+
+
+def test_a_forecast_among_many_items_stays_within_a_factor_of_two(spark, supplied_tables):
     data_dir = str(supplied_tables / "sf0.1")
     by_support = mine(user_baskets(spark, data_dir), 3).groupBy("support").count().collect()
     for needed, estimate in itemset_count_forecast(spark, data_dir).collect():
