@@ -51,14 +51,16 @@ class Matching:
     """What counts as a leak.
 
     A window has ``window_words`` words. A shorter item is one window if it has ``min_words``, and
-    is too common a phrase otherwise. In a matching window, ``min_words`` words or all but two must
-    be the item's own, so that mere rows of placeholders match nothing. ``min_consistency`` is the
-    share of a passage's slot assignments that must be one to one.
+    is too common a phrase otherwise. In a passage with ``min_fixed_words`` words that are not
+    slots, every slot may change. One with fewer is a mere row of placeholders that only its values
+    tie to an item, so ``min_words`` of its words, or all but two of a window, must be the item's
+    own. ``min_consistency`` is the share of a passage's slot assignments that must be one to one.
     """
 
     window_words: int = 10
     min_words: int = 5
     min_consistency: float = 0.75
+    min_fixed_words: int = 2
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -185,6 +187,7 @@ def _suspects(texts: DataFrame, index: Measured, lengths: list[int]) -> DataFram
 def _passages(hits: DataFrame, matching: Matching) -> DataFrame:
     """Gather matching windows by their alignment with an item, and judge their slots."""
     aligned = hits.withColumn("aligned", F.arrays_zip("template", "item_words", "words"))
+    places = "sequence(start, start + size(words) - 1)"
     windows = aligned.selectExpr(
         *_DOCUMENT,
         "item_id",
@@ -193,20 +196,25 @@ def _passages(hits: DataFrame, matching: Matching) -> DataFrame:
         "start - item_start AS shift",
         "size(filter(aligned, x -> x.item_words != x.words)) AS changed",
         "filter(aligned, x -> startswith(x.template, '<')) AS slots",
+        f"filter({places}, (place, at) -> NOT startswith(template[at], '<')) AS fixed",
+        f"filter({places}, (place, at) -> item_words[at] = words[at]) AS unchanged",
     )
-    windows = windows.where(f"changed <= greatest(length - {matching.min_words}, 2)")
     passages = windows.groupBy(*_DOCUMENT, "item_id", "shift").agg(
         F.expr("min(start) AS start"),
         F.expr("max(start + length) AS end"),
         F.expr("min(changed) = 0 AS partly_verbatim"),
         F.expr("max(changed) = 0 AS verbatim"),
         F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
+        F.expr("size(array_distinct(flatten(collect_set(fixed)))) AS n_fixed"),
+        F.expr("size(array_distinct(flatten(collect_set(unchanged)))) AS n_unchanged"),
+        F.expr(f"least(max(length) - 2, {matching.min_words}) AS min_unchanged"),
     )
     one_to_one = "least(size(array_distinct(slots.item_words)), size(array_distinct(slots.words)))"
     return (
         passages.withColumn(
             "consistency", F.expr(f"coalesce(try_divide({one_to_one}, size(slots)), 1)")
         )
+        .where(f"n_fixed >= {matching.min_fixed_words} OR n_unchanged >= min_unchanged")
         .where(F.col("partly_verbatim") | (F.col("consistency") >= matching.min_consistency))
         .select(*_DOCUMENT, "item_id", "start", "end", "consistency", "verbatim")
     )

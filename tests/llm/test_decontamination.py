@@ -64,6 +64,37 @@ def test_passages_say_where_they_lie_and_whether_slots_changed(spark, benchmark)
     assert sorted(flags.collect()) == expected
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_any_number_of_slots_may_change_if_they_stay_consistent(spark, request, large):
+    if large:
+        request.getfixturevalue("shuffled_joins")
+    # Questions and texts made up for the test.
+    items = [
+        (1, "Ann walks 5 km in 2 hours"),
+        (2, "sort 1 2 3 4 5 6 7 8 9 10 11 12 downwards"),
+        (3, "Name The Capital Of Utopia"),
+    ]
+    leaks = [
+        "Bob walks 7 km in 3 hours",
+        "Bob walks 7 miles in 3 days",
+        "sort 21 22 23 24 25 26 27 28 29 30 31 32 downwards",
+        "Name The Capital Of Atlantis",
+    ]
+    clean = [
+        "Bob walks 7 km in 7 km",
+        "sort 21 22 23 24 25 26 27 28 29 30 31 32",
+        "Quite Another Row Of Words",
+    ]
+    benchmark = literal_rows(spark, items, "item_id bigint, text string")
+    found = find_leaks(documents(spark, [*leaks, *clean]), benchmark).drop("text_key")
+    assert sorted(found.collect()) == [
+        (0, 1, 0, 7, 1.0, False),
+        (1, 1, 0, 7, 1.0, False),
+        (2, 2, 0, 14, 1.0, False),
+        (3, 3, 0, 5, 1.0, False),
+    ]
+
+
 def test_either_table_may_be_empty(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(documents(spark, [REWORDED]), benchmark.limit(0)).count() == 1
