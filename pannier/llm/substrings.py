@@ -38,7 +38,7 @@ from pannier.llm.arrays import (
 )
 from pannier.llm.execution import Workspace, keep, once, workspace
 from pannier.llm.tables import keyed_texts, wrapped
-from pannier.runtime import join_salted, row_count
+from pannier.runtime import Measured, join_salted, row_count, sift
 
 # Longer anchors are hardly more selective, and winnowing needs more of them.
 MAX_ANCHOR_WORDS = 12
@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     with workspace(docs.sparkSession) as space:
         by_document = _repeats(space, docs, min_words).groupBy(*_DOCUMENT)
         runs = keep(by_document.agg(F.collect_list(F.struct("start", "end")).alias("runs")))
-    rows = wrapped(docs).drop("text").join(runs.for_join(), _DOCUMENT, "left")
+    rows = _with_runs(wrapped(docs).drop("text"), runs)
     cutter = F.arrow_udf(_cut_batch, "text string, n_words bigint, n_removed bigint")
     cut = once(cutter(F.expr("coalesce(string(row.text), '')"), "runs")).alias("cut")
     return rows.select("doc_id", "row", cut).selectExpr(
@@ -84,6 +84,20 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
 
 
+def _with_runs(rows: DataFrame, runs: Measured) -> DataFrame:
+    """Add each row's ``runs``, if any. Most rows have none, and their texts are not shuffled."""
+    if runs.fits_broadcast:
+        return rows.join(runs.for_join(), _DOCUMENT, "left")
+    likely, rest = sift(rows, runs.frame.select("doc_id"))
+    joined = likely.join(runs.for_join(), _DOCUMENT, "left")
+    return joined.unionByName(rest, allowMissingColumns=True)
+
+
+def _likely_in(rows: DataFrame, table: Measured, key: str) -> DataFrame:
+    """Ahead of a shuffled join with ``table``, drop most rows whose key it lacks."""
+    return rows if table.fits_broadcast else sift(rows, table.frame.select(key))[0]
+
+
 def _repeats(space: Workspace, docs: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -92,7 +106,8 @@ def _repeats(space: Workspace, docs: DataFrame, min_words: int) -> DataFrame:
     extended = space.store(_extend(_paired_seeds(space, texts, winnower), winnower)).frame
     matches = extended.where("source_id < doc_id AND end IS NOT NULL").drop("open")
     reseeded = extended.select(*_DOCUMENT, F.inline("open"))
-    late = join_salted(reseeded, space.store(_shared_anchors(reseeded)), "anchor", "doc_id")
+    shared = space.store(_shared_anchors(reseeded))
+    late = join_salted(_likely_in(reseeded, shared, "anchor"), shared, "anchor", "doc_id")
     return _merge_overlaps(matches.union(late.where("source_id < doc_id").select(matches.columns)))
 
 
@@ -111,10 +126,13 @@ def _paired_seeds(space: Workspace, texts: DataFrame, winnower: Winnower) -> Dat
     anchors = texts.select("doc_id", "text").mapInArrow(
         winnower.anchors, "anchor bigint, doc_id bigint"
     )
+    anchors = space.store(anchors).frame
     shared = space.store(_shared_anchors(anchors))
+    anchors = _likely_in(anchors, shared, "anchor")
     wish = F.struct("anchor", F.expr("source_id = doc_id AS earliest"))
     wanted = join_salted(anchors, shared, "anchor", "doc_id").groupBy("doc_id")
     wanted = space.store(wanted.agg(F.collect_list(wish).alias("wanted")))
+    texts = _likely_in(texts, wanted, "doc_id")
     seeds = texts.join(wanted.for_join(), "doc_id").mapInArrow(winnower.seeds, _SEED_SCHEMA)
     seeds = space.store(seeds)
     sources = seeds.where("leads").select("anchor", "struct(doc_id, before, after) AS source")

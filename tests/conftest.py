@@ -20,6 +20,8 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
+            # Beyond this limit Spark forgets skipped stages at once, and tests read their figures.
+            "spark.ui.retainedStages": "1000000",
             # Far from UTC, so that no result can depend on the session's time zone unnoticed.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         }

@@ -6,6 +6,7 @@ import pytest
 
 from pannier.llm.substrings import find_repeats, remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, prose, unrepeated_words, words_of
+from tests.support import stages_of
 
 
 def assert_exact(spark, rows, min_words):
@@ -60,3 +61,18 @@ def test_runs_are_maximal_and_name_their_source(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_texts_without_a_repeat_are_not_shuffled(spark, shuffled_joins):
+    rows = [(seed, prose(seed, 500)) for seed in range(200)]
+    generator = random.Random(3)
+    rows += [(200 + n, generator.randbytes(20_000).hex()) for n in range(100)]
+    rows.append((300, rows[0][1]))
+    docs, cut = documents(spark, rows), []
+
+    def run():
+        cut.extend(remove_repeats(docs).select("doc_id", "text").collect())
+
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages_of(spark, run))
+    assert sorted(cut) == [*rows[:-1], (300, "")]
+    assert shuffled < sum(len(text) for _, text in rows) / 5

@@ -67,15 +67,19 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
 
 
-def shuffled_rows(spark, action):
-    """How many rows the Spark stages that an action starts write to shuffles."""
+def stages_of(spark, action):
+    """The figures of the Spark stages that an action starts."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     numbers = range(first, context.dagScheduler().nextStageId())
-    stages = map(context.statusStore().lastStageAttempt, numbers)
-    return sum(stage.shuffleWriteRecords() for stage in stages)
+    return list(map(context.statusStore().lastStageAttempt, numbers))
+
+
+def shuffled_rows(spark, action):
+    """How many rows the Spark stages that an action starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 def stop(*_):
