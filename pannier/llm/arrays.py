@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from pannier.kernels.runs import offsets_of, owners, ranges, run_starts
+
 # Tasks work on about this much text at a time. A longer text is still taken whole.
 CHUNK_BYTES = 2 << 20
 # Words up to this length are hashed eight bytes at a time, longer ones one by one.
@@ -28,31 +30,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """The n + 1 borders of n consecutive runs."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``arange(start, start + length)`` for each pair, concatenated."""
-    borders = offsets_of(lengths)
-    return np.repeat(starts - borders[:-1], lengths) + np.arange(borders[-1])
-
-
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For each element of consecutive runs, the number of its run."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """The places where a row differs from the one before, the first included."""
-    differs = np.zeros(len(columns[0]), bool)
-    differs[:1] = True
-    for column in columns:
-        differs[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(differs)
-
-
 def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and how often each occurs."""
     values = np.sort(values)

@@ -14,21 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.models.covers import JoinedCover, PackedCover
 from pannier.operators.baskets import Baskets
-from pannier.operators.pairs import count_pairs, stripes_of
-from pannier.runtime import Measured, checkpoint, join_counted, measure, spread, workspace
+from pannier.runtime import Measured, checkpoint, measure, spread, workspace
 
 # One pass tries all merges that save at least this share of what the best one saves. The number
 # of passes thus grows with the logarithm of the savings, not with the number of entries.
 BATCH_GAIN_SHARE = 0.1
 
-# Going from the best offer down, a basket takes each one whose two entries are still free.
-_TAKE_DISJOINT = """
-    aggregate(offers, slice(offers, 1, 0), (taken, offer) -> if(
-        arrays_overlap(concat(taken.first, taken.second), array(offer.first, offer.second)),
-        taken, concat(taken, array(offer))))
-"""
-
 
 def learn_code_table(baskets: Baskets) -> DataFrame:
     """A code table of single items and of all the larger sets that pay for themselves.
@@ -47,21 +40,26 @@ def learn_code_table(baskets: Baskets) -> DataFrame:
         f"log2({items.metrics['n_codes']} / usage) AS plain_bits",
     )
     tokens = F.expr("sort_array(transform(members, item -> xxhash64(item))) AS members")
-    rows = spread(baskets.lists().groupBy(tokens).count(), "members")
-    rows = rows.selectExpr("monotonically_increasing_id() AS row", "members", "count AS support")
+    rows = spread(baskets.lists().where("size(members) > 1").select(tokens), "members")
+    rows = rows.groupBy("members").agg(F.expr("count(1) AS support"))
     with workspace(rows.sparkSession) as space:
+        packed = entries.fits_broadcast
+        cover = PackedCover(space, rows, entries) if packed else JoinedCover(space, rows)
         while True:
-            rows = space.store(rows.where("size(members) > 1")).frame
-            offers = measure(_paying(count_pairs(rows, []), entries), best=F.max("gain"))
+            offers = _paying(cover.pairs(), entries).select("first", "second", "support", "gain")
+            offers = measure(offers, best=F.max("gain"))
             if not offers.rows:
                 break
             in_batch = F.col("gain") >= BATCH_GAIN_SHARE * offers.metrics["best"]
-            taken = measure(_take(rows, offers.where(in_batch)))
+            batch = offers.where(in_batch)
+            if not batch.fits_broadcast:
+                batch = measure(batch.frame)
+            if packed and not (entries.fits_broadcast and batch.fits_broadcast):
+                cover, packed = JoinedCover(space, cover.rows()), False
             # Merges compete for entries, so each is judged again by the baskets that took it.
-            uses = taken.frame.groupBy("first", "second").agg(F.expr("sum(support) AS support"))
-            merges = measure(_paying(uses, entries).where(in_batch))
+            merges = measure(_paying(cover.offer(batch), entries).where(in_batch))
             entries = space.store(_with_merges(entries.frame, merges.frame), n_codes=n_codes)
-            rows = _rewrite(rows, taken.frame, merges)
+            cover.merge(merges, entries)
         code_bits = f"log2({entries.metrics['n_codes']} / usage)"
         return checkpoint(
             entries.frame.selectExpr(
@@ -106,20 +104,6 @@ def _paying(pairs: DataFrame, entries: Measured) -> DataFrame:
     )
 
 
-def _take(rows: DataFrame, batch: Measured) -> DataFrame:
-    """The merges that each ``row`` takes, no two sharing an entry. The best is taken everywhere."""
-    pairs = stripes_of(rows).selectExpr("row", "support", "first", "explode(stripe) AS second")
-    offers = batch.select("first", "second", "gain", "support AS count")
-    return (
-        join_counted(pairs, offers, ["first", "second"], "count")
-        .repartition("row")
-        .groupBy("row", "support")
-        .agg(F.expr("sort_array(collect_list(struct(gain, first, second)), false) AS offers"))
-        .selectExpr("row", "support", f"inline({_TAKE_DISJOINT})")
-        .drop("gain")
-    )
-
-
 def _with_merges(entries: DataFrame, merges: DataFrame) -> DataFrame:
     """Add the merges as entries, and take their usage from that of their parts."""
     token = "first ^ second AS token"
@@ -136,17 +120,3 @@ def _with_merges(entries: DataFrame, merges: DataFrame) -> DataFrame:
         )
         .where("usage > 0")
     )
-
-
-def _rewrite(rows: DataFrame, taken: DataFrame, merges: Measured) -> DataFrame:
-    """Put each merge's token in the place of its two parts, in the rows that took it."""
-    made = merges.select("first", "second", "support AS count")
-    applied = (
-        join_counted(taken, made, ["first", "second"], "count")
-        .transform(spread, "row")
-        .groupBy("row")
-        .agg(F.expr("collect_list(struct(first, second, first ^ second AS token)) AS applied"))
-    )
-    kept = "array_except(members, concat(applied.first, applied.second))"
-    members = f"coalesce(sort_array(concat({kept}, applied.token)), members) AS members"
-    return rows.join(applied.hint("merge"), "row", "left").selectExpr("row", members, "support")

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pannier import Baskets
+from pannier import Baskets, runtime
 from pannier.functions.keys import last_code_point
+from pannier.kernels import blocks
 from pannier.models import neighbors
 from pannier.models.code_table import learn_code_table
 from pannier.models.fake_accounts import FakeAccountModel, account_features
@@ -23,6 +24,7 @@ from tests.support import (
     frequent_sets,
     random_sets,
     rows_of,
+    shuffled_rows,
     support,
 )
 
@@ -213,3 +215,23 @@ def test_the_code_table_learns_as_many_sets_as_pay(spark):
     sets = [{*planted[n % 150], f"once{n}"} for n in range(900)]
     table = learn_code_table(as_list_baskets(spark, sets)).where("k > 1")
     assert rows_of(table.select("itemset", "usage")) == {(items, 6): 1 for items in planted}
+
+
+def test_packed_baskets_give_the_same_code_table_with_few_shuffled_rows(spark, monkeypatch):
+    planted = ["pqr", "pq", "qr", "rs", ""]
+    noise = random_sets(seed=5, count=400, n_items=300, widest=3)
+    baskets = as_list_baskets(spark, [{*held, *planted[n % 5]} for n, held in enumerate(noise)])
+    tables = []
+
+    def learn():
+        tables.append(rows_of(learn_code_table(baskets).select("itemset", "usage")))
+
+    monkeypatch.setattr(blocks, "PAIRS_AT_ONCE", 500)
+    packed = shuffled_rows(spark, learn)
+    # The single items fit this limit, but the entries after the first pass do not.
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 12_000)
+    learn()
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 2000)
+    joined = shuffled_rows(spark, learn)
+    assert tables[0] == tables[1] == tables[2]
+    assert packed < joined / 2
