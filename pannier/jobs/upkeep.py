@@ -96,11 +96,16 @@ class FrequentSetTable:
 
         A set gains support only in a basket that grew. The stored sets get those gains added.
         Only the others need the history, and only that of a few rare items, their ``_anchors``.
+        A bulk delivery would call up nearly all history that way, so it is mined together with it.
         """
         if self.store.version < 0:
             self.rebuild(pairs, batch)
             return
-        grown = self._grown_baskets(orient_pairs(pairs))
+        delivered = orient_pairs(pairs)
+        if self.store.is_bulk("baskets", delivered):
+            self._add_bulk(delivered, batch)
+            return
+        grown = self._grown_baskets(delivered)
         new = grown.where("new").drop("new")
         index = index_baskets(Baskets(grown.drop("new")))
         stored = measure(index.items.encode(self.itemsets()))
@@ -150,15 +155,18 @@ class FrequentSetTable:
         self.store.commit(batch, erase=erased, upsert={"itemsets": revised})
         return changed
 
+    def _add_bulk(self, delivered: DataFrame, batch: int | None) -> None:
+        """Mine all baskets, and write the new pairs and the sets that differ from those stored."""
+        entries = _combined(self.store.read("baskets"), delivered)
+        found = mine(Baskets(entries.drop("new")), self.min_support, self.max_size)
+        stored = self.itemsets().selectExpr("itemset", "support AS stored").hint("merge")
+        changed = found.join(stored, "itemset", "left").where("stored IS DISTINCT FROM support")
+        new = entries.where("new").drop("new")
+        self.store.commit(batch, insert=_both_ways(new), upsert={"itemsets": changed})
+
     def _grown_baskets(self, delivered: DataFrame) -> DataFrame:
         """All members of the baskets that gain one, with those marked that are ``new``."""
-        touched = checkpoint(
-            self.store.lookup("baskets", delivered.select("user_id"))
-            .selectExpr("*", "false AS new")
-            .unionByName(delivered.selectExpr("*", "true AS new"))
-            .groupBy("user_id", "item")
-            .agg(F.expr("every(new) AS new"))
-        )
+        touched = _combined(self.store.lookup("baskets", delivered.select("user_id")), delivered)
         growing = measure(touched.where("new").select("user_id").distinct())
         return touched.join(growing.for_join(), "user_id", "left_semi")
 
@@ -175,6 +183,16 @@ class FrequentSetTable:
         )
 
 
+def _combined(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each entry once, marked as ``new`` unless it is stored."""
+    return checkpoint(
+        stored.selectExpr("*", "false AS new")
+        .unionByName(delivered.selectExpr("*", "true AS new"))
+        .groupBy("user_id", "item")
+        .agg(F.expr("every(new) AS new"))
+    )
+
+
 def _both_ways(entries: DataFrame) -> dict[str, DataFrame]:
     return {"baskets": entries, "visitors": entries}
 

@@ -103,3 +103,8 @@ def test_mining_and_matching_need_no_python_and_no_cross_join(spark, at_scale, m
     checkpoint(mine(baskets, 5))
     checkpoint(containment_join(baskets, as_itemsets(spark, [["1", "2"]])))
     assert not re.search("Python|Pandas|Cartesian|NestedLoopJoin|SinglePartition", str(plans))
+
+
+def test_millions_of_narrow_rows_are_not_broadcast(spark):
+    assert not measure(spark.range(2_500_000)).fits_broadcast
+    assert measure(spark.range(1000)).fits_broadcast

@@ -171,3 +171,11 @@ def test_a_visit_to_the_busiest_business_leaves_the_history_alone(spark, tmp_pat
         assert shuffled_rows(spark, lambda: stream.apply(delivery.selectExpr(*as_line), 1)) < 20
     assert mined_rows == [15]
     assert supports_of(sets.itemsets()) == expected_sets(pairs, 3)
+
+
+def test_a_lookup_of_many_keys_shuffles_little_else(spark, tmp_path, at_scale):
+    tables = TableStore(spark, str(tmp_path), TABLES)
+    tables.commit(replace={"keyed": spark.range(5000).selectExpr("id", "id AS n")})
+    keys, found = spark.range(0, 5000, 50), {}
+    assert shuffled_rows(spark, lambda: found.update(tables.lookup("keyed", keys).collect())) < 1000
+    assert found == {n: n for n in range(0, 5000, 50)}
