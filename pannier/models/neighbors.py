@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pannier.kernels.tally import VETO, Tally
 from pannier.operators.baskets import Baskets
 from pannier.operators.mining import mine_pairs
 from pannier.operators.ranking import number_rows, top_per_group
@@ -39,7 +42,11 @@ SCORE_UNITS = 1 << 32
 FIRST_DEPTH = 16
 DEPTH_FACTOR = 8
 
+# A wide basket is divided among several tasks, so that each adds up about this many votes of it.
+VOTES_PER_SLICE = 1 << 16
+
 _RANKS_PER_ROW = 1024
+_PROPOSALS = "_proposals array<struct<rank: bigint, score: bigint>>"
 _SCHEMAS = {
     "neighbors": "item string, other string, score bigint, rank bigint, degree bigint",
     "popularity": "other string, score bigint, rank bigint, support bigint",
@@ -116,74 +123,124 @@ class NeighborModel:
             best, waiting = search.run(waiting, depth)
             found.append(best.join(waiting.for_join(), keys, "left_anti") if waiting.rows else best)
             if not waiting.rows:
-                return union_all(found).selectExpr(*keys, "place", "other AS item")
+                named = join_counted(union_all(found), search.names, ["rank"], "support")
+                return named.selectExpr(*keys, "place", "other AS item")
             depth *= DEPTH_FACTOR
 
 
 class _Search:
-    """Finds the best items of some baskets from their members' strongest votes."""
+    """Finds the best items of some baskets from their members' strongest votes.
+
+    Items that get votes go by their ``rank`` in popularity. A member's votes reach its basket in
+    one row, a ballot, and only the few proposals that can still win become rows of their own.
+    """
 
     def __init__(self, model: NeighborModel, baskets: Baskets, limit: int) -> None:
         self.entries, self.keys, self.limit = baskets.entries(), baskets.keys, limit
-        self.votes, self.popularity = measure(model.neighbors), measure(model.popularity)
+        self.popularity = measure(model.popularity)
+        self.names = self.popularity.select("other", "rank", "support")
+        votes = model.neighbors.withColumnRenamed("rank", "position")
+        votes = join_counted(votes, self.names, ["other"], "support")
+        self.votes = checkpoint(votes.drop("other", "support"))
+        self.ballots = measure(self._ballots())
         self.holders = measure(self.entries.groupBy("item").agg(row_count()))
+        # Baskets with n entries in all give their items fewer than sqrt(2n) different supports.
+        steps = self.popularity.frame.groupBy("score").agg(F.min("rank").alias("rank"))
+        steps = np.array(sorted(steps.select("rank", "score").collect()), np.int64)
+        self.tally = Tally(limit, *steps.reshape(-1, 2).T)
 
     def run(self, sizes: Measured, depth: int) -> tuple[DataFrame, Measured]:
         """The best items of the baskets in ``sizes``, and those baskets that remain in doubt."""
-        keys, reach = self.keys, f"n_members + {max(self.limit, depth)}"
-        voters = checkpoint(self._voters(sizes, depth))
-        proposals = checkpoint(self._proposals(sizes, voters, depth, reach))
-        scores = self._complete(proposals, voters, depth)
+        keys = self.keys
+        slices = checkpoint(self._proposals(sizes, depth))
+        scores = self._complete(slices, depth)
         best = checkpoint(top_per_group(scores, keys, [F.desc("score"), "rank"], self.limit))
 
         # An item that nobody proposed has at most the first unread vote of each member, and no
         # more popularity than the first item beyond the basket's reach.
-        unread = voters.where("_cut").groupBy(*keys, "n_members").agg(F.expr("sum(_next) AS _next"))
+        unread = slices.where("_slice = 0 AND size(_unread) > 0")
+        unread = unread.selectExpr(*keys, "n_members", "_next", "_reach + 1 AS rank")
         beyond = self.popularity.select("rank", "score AS _base", "support")
-        unread = unread.selectExpr("*", f"{reach} + 1 AS rank")
         bounds = join_counted(unread, beyond, ["rank"], "support")
         weakest = best.where(f"place = {self.limit}").select(*keys, "score")
         in_doubt = bounds.join(weakest.hint("merge"), keys).where("score <= _next + _base")
         return best, measure(in_doubt.select(*keys, "n_members"))
 
+    def _ballots(self) -> DataFrame:
+        """Each item's ``_votes`` from a ``position`` on, in rows that end at every depth."""
+        vetoes = self.popularity.frame.selectExpr(
+            "other AS item", "rank", "0L AS position", f"{VETO}L AS score"
+        )
+        level = F.expr(f"ceil(log({DEPTH_FACTOR}, greatest((position - 0.5D) / {FIRST_DEPTH}, 1)))")
+        return (
+            vetoes.unionByName(self.votes.drop("degree"))
+            .groupBy("item", level, F.expr(f"position div {_RANKS_PER_ROW}"))
+            .agg(
+                F.expr("min(position) AS position"),
+                F.expr("flatten(collect_list(array(rank, score))) AS _votes"),
+            )
+            .select("item", "position", "_votes")
+        )
+
     def _voters(self, sizes: Measured, depth: int) -> DataFrame:
         """Each member with its ``_next`` vote beyond the depth, and whether its list is ``_cut``.
 
         A list is read to its end if that costs no more than looking the proposals up in it.
         """
         members = join_counted(self.entries, sizes, self.keys, "n_members")
-        beyond = self.votes.where(f"rank = {depth + 1}").select("item", "degree", "score AS _next")
+        beyond = self.votes.where(f"position = {depth + 1}")
+        beyond = measure(beyond.selectExpr("item", "degree", "score AS _next"))
         voters = join_salted(members, beyond, "item", self.keys, "left", self.holders)
-        return voters.withColumn("_cut", F.expr(f"degree > {depth} * n_members")).drop("degree")
+        return voters.withColumn("_cut", F.expr(f"degree > {depth} * n_members"))
 
-    def _cast(self, voters: DataFrame, ranks: str, *also: str) -> DataFrame:
-        """The votes of these ranks that the voters give."""
-        votes = self.votes.where(ranks).select("item", "other", "score")
-        cast = join_salted(voters, votes, ["item", *also], self.keys, counts=self.holders)
-        return cast.select(*self.keys, "other", "score")
+    def _cast(self, voters: DataFrame, votes: Measured, *also: str) -> DataFrame:
+        """Join the voters to their rows of a table of votes."""
+        return join_salted(voters, votes, ["item", *also], self.keys, counts=self.holders)
 
-    def _proposals(self, sizes: Measured, voters: DataFrame, depth: int, reach: str) -> DataFrame:
-        """The missing items that are popular or have a vote within the depth, with those votes."""
-        keys = self.keys
-        starts = f"explode(sequence(1L, {reach}, {_RANKS_PER_ROW})) AS start"
-        ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, {reach}))) AS rank"
-        blocks = spread(sizes.frame.selectExpr("*", starts), *keys, "start")
-        in_reach = blocks.selectExpr(*keys, ranks)
-        popular = join_counted(in_reach, self.popularity, ["rank"], "support")
-        mentions = [
-            self._cast(voters, f"rank <= {depth}"),
-            self._cast(voters.where("NOT _cut"), f"rank > {depth}"),
-            popular.selectExpr(*keys, "other", "0L AS score"),
-            voters.selectExpr(*keys, "item AS other", "bigint(NULL) AS score"),
-        ]
-        sums = F.expr("if(any(score IS NULL), NULL, sum(score)) AS score")
-        return union_all(mentions).groupBy(*keys, "other").agg(sums).where("score IS NOT NULL")
-
-    def _complete(self, proposals: DataFrame, voters: DataFrame, depth: int) -> DataFrame:
-        """Add to each proposal the unread votes for it and its popularity, with that ``rank``."""
+    def _proposals(self, sizes: Measured, depth: int) -> DataFrame:
+        """For each slice of a basket, its ``_proposals`` and the members with ``_unread`` votes."""
+        keys, basket = self.keys, [*self.keys, "n_members", "_slices"]
+        voters = checkpoint(self._voters(sizes, depth))
+        n_read = F.expr(f"sum(if(NOT _cut, degree, {depth})) AS _read")
+        wide = measure(voters.groupBy(*keys).agg(n_read).where(f"_read > {VOTES_PER_SLICE}"))
+        n_slices = f"coalesce(ceil(_read / {VOTES_PER_SLICE}), 1) AS _slices"
+        voters, baskets = (
+            join_counted(rows, wide, keys, "_read", "left").selectExpr("*", n_slices)
+            for rows in (voters, sizes.frame)
+        )
+        heads = self._cast(voters, self.ballots.where(f"position <= {depth}"))
+        tails = self._cast(voters.where("NOT _cut"), self.ballots.where(f"position > {depth}"))
+        singly = "transform(sequence(1, size(_votes), 2), n -> slice(_votes, n, 2))"
+        ballots = (
+            heads.unionByName(tails)
+            .selectExpr(*basket, f"explode(if(_slices = 1, array(_votes), {singly})) AS _votes")
+            .selectExpr("*", "_votes[0] % _slices AS _slice")
+        )
+        each_slice = "explode(sequence(0L, _slices - 1)) AS _slice"
+        unread = voters.where("_cut").selectExpr(*basket, "item", "_next", each_slice)
+        # Popular items are proposed even where no member has a vote.
+        blank = baskets.selectExpr(*basket, each_slice)
+        rows = ballots.unionByName(unread, allowMissingColumns=True)
+        slices = (
+            spread(rows.unionByName(blank, allowMissingColumns=True), *keys, "_slice")
+            .groupBy(*basket, "_slice")
+            .agg(
+                F.expr("flatten(collect_list(_votes)) AS _votes"),
+                F.expr("collect_list(item) AS _unread"),
+                F.expr("coalesce(sum(_next), 0) AS _next"),
+            )
+        )
+        reach = f"least(n_members + {max(self.limit, depth)}, {self.popularity.rows}) AS _reach"
+        slices = slices.selectExpr("*", reach)
+        schema = StructType([*slices.drop("_votes").schema, *StructType.fromDDL(_PROPOSALS)])
+        return slices.mapInArrow(self.tally, schema)
+
+    def _complete(self, slices: DataFrame, depth: int) -> DataFrame:
+        """Each proposal's ``rank`` and ``score``, with the unread votes for it added."""
         keys = self.keys
-        unread = voters.where("_cut").select(*keys, "item").hint("merge")
-        late = self._cast(proposals.drop("score").join(unread, keys), f"rank > {depth}", "other")
-        votes = proposals.union(late).groupBy(*keys, "other").agg(F.expr("sum(score) AS _votes"))
-        scored = join_counted(votes, self.popularity, ["other"], "support")
-        return scored.selectExpr(*keys, "other", "rank", "_votes + score AS score")
+        asked = slices.selectExpr(*keys, "_proposals", "explode(_unread) AS item")
+        asked = asked.selectExpr(*keys, "item", "explode(_proposals.rank) AS rank")
+        unread = measure(self.votes.where(f"position > {depth}").select("item", "rank", "score"))
+        late = self._cast(asked, unread, "rank").drop("item")
+        votes = slices.selectExpr(*keys, "inline(_proposals)").unionByName(late)
+        return votes.groupBy(*keys, "rank").agg(F.expr("sum(score) AS score"))

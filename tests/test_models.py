@@ -235,3 +235,18 @@ def test_packed_baskets_give_the_same_code_table_with_few_shuffled_rows(spark, m
     joined = shuffled_rows(spark, learn)
     assert tables[0] == tables[1] == tables[2]
     assert packed < joined / 2
+
+
+def test_votes_reach_a_basket_as_ballots_and_wide_baskets_are_sliced(spark, monkeypatch):
+    sets = random_sets(seed=29, count=1500, n_items=300, widest=9)
+    baskets, found = as_baskets(spark, sets), []
+    model = NeighborModel.train(baskets)
+
+    def suggest():
+        found.append(rows_of(model.suggest(baskets, limit=2)))
+
+    assert shuffled_rows(spark, suggest) < 35 * len(sets)
+    monkeypatch.setattr(neighbors, "VOTES_PER_SLICE", 40)
+    suggest()
+    assert found[0] == found[1]
+    assert found[0].total() == 2 * len(sets)
