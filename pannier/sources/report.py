@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from pannier.functions.itemsets import ENTRY_CLOSE, ENTRY_OPEN, ENTRY_SEPARATOR
 from pannier.operators.ranking import number_rows, number_sorted, sort_and_store
 from pannier.operators.sets import format_itemsets
-from pannier.runtime import checkpoint, checkpoint_with, literal_rows, union_all
+from pannier.runtime import (
+    Workspace,
+    checkpoint_with,
+    literal_rows,
+    union_all,
+    workspace,
+    write_through,
+)
 from pannier.sources.storage import Folder, replacing
 
 # The report's fixed text: its headings in order, and what ends or separates its pieces.
@@ -122,38 +129,59 @@ def parse_report(spark: SparkSession, path: str) -> DataFrame:
     IDs may hold anything but commas and line feeds, as in pair files. A missing or misplaced
     heading and a broken entry raise a ``BrokenReportError``.
     """
-    first, second = (F.col("piece") == heading + HEADING_END.strip() for heading in HEADINGS)
-    brackets = len(ENTRY_OPEN + ENTRY_CLOSE)
-    inner = F.substring("piece", len(ENTRY_OPEN) + 1, F.length("piece") - brackets)
-    well_formed = (
-        F.col("piece").startswith(ENTRY_OPEN)
-        & F.col("piece").endswith(ENTRY_CLOSE)
-        & (F.length("piece") >= brackets)
-        & (F.size(F.array_distinct("itemset")) == F.regexp_count("piece", F.lit(",")) + 1)
-    )
-    pieces, seen = checkpoint_with(
-        _pieces(spark, path).withColumn("itemset", F.sort_array(F.split(inner, ENTRY_SEPARATOR))),
-        n_headings=F.array(F.count_if(first), F.count_if(second)),
-        opens_right=F.min_by(first, "at"),
-        broken=F.min(F.when(~(first | second | well_formed), F.left("piece", F.lit(200)))),
-        turn=F.min(F.when(second, F.col("at"))),
-    )
-    for heading, count in zip(HEADINGS, seen["n_headings"], strict=True):
-        if count != 1:
-            raise BrokenReportError(f"{path} has the heading {heading!r} {count} times")
-    if not seen["opens_right"]:
+    lines = [heading + HEADING_END.strip() for heading in HEADINGS]
+    is_heading = F.col("piece").isin(lines)
+    with workspace(spark) as space:
+        records = _records(space, spark, path)
+        headings = _pieces(records.where(F.col("value").contains(HEADING_END.strip())))
+        found = headings.where(is_heading).groupBy("piece").agg(F.count("*"), F.min("at")).collect()
+        counts = {line: count for line, count, _ in found}
+        for heading, line in zip(HEADINGS, lines, strict=True):
+            if (count := counts.get(line, 0)) != 1:
+                raise BrokenReportError(f"{path} has the heading {heading!r} {count} times")
+        start, turn = map({line: at for line, _, at in found}.get, lines)
+        listed, seen = checkpoint_with(
+            _parsed(_pieces(records).where(~is_heading))
+            .groupBy("itemset", "broken")
+            .agg(
+                F.some(F.col("at") > F.lit(turn)).alias("frequent"),
+                F.some(F.col("at") < F.lit(start)).alias("early"),
+            ),
+            early=F.max("early"),
+            broken=F.min("broken"),
+        )
+    if turn < start or seen["early"]:
         raise BrokenReportError(f"{path} does not begin with the heading {HEADINGS[0]!r}")
     if seen["broken"] is not None:
         raise BrokenReportError(f"{path} has a broken entry: {seen['broken']}")
-    return (
-        pieces.where(~(first | second))
-        .groupBy("itemset", F.size("itemset").alias("k"))
-        .agg(F.some(F.col("at") > F.lit(list(seen["turn"]))).alias("frequent"))
+    return listed.selectExpr("itemset", "size(itemset) AS k", "frequent")
+
+
+def _parsed(entries: DataFrame) -> DataFrame:
+    """Add each piece's ``itemset`` and, unless it is well formed, its start as ``broken``."""
+    piece, brackets = F.col("piece"), len(ENTRY_OPEN + ENTRY_CLOSE)
+    inner = F.substring(piece, len(ENTRY_OPEN) + 1, F.length(piece) - brackets)
+    # Splitting at one character compiles no pattern for each row. No piece holds a line feed.
+    members = F.split(F.replace(inner, F.lit(ENTRY_SEPARATOR), F.lit("\n")), "\n")
+    n_commas = F.octet_length(piece) - F.octet_length(F.replace(piece, F.lit(",")))
+    well_formed = (
+        piece.startswith(ENTRY_OPEN)
+        & piece.endswith(ENTRY_CLOSE)
+        & (F.length(piece) >= brackets)
+        & (F.size(F.array_distinct("itemset")) == n_commas + 1)
     )
+    entries = entries.withColumn("itemset", F.sort_array(members))
+    return entries.withColumn("broken", F.when(~well_formed, F.left(piece, F.lit(200))))
+
+
+def _pieces(records: DataFrame) -> DataFrame:
+    """Each heading or entry as a ``piece``, with its place ``at``."""
+    lines = records.select("*", F.posexplode(F.split("text", "\n"))).where("col != ''")
+    return lines.selectExpr("col AS piece", "array(part, block, serial, pos) AS at")
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Each heading or entry of a report as a ``piece``, with its place ``at``."""
+def _records(space: Workspace, spark: SparkSession, path: str) -> DataFrame:
+    """A report's ``text`` cut between entries, in order of ``part``, ``block`` and ``serial``."""
     folder = Folder(spark, path)
     if MANIFEST in folder.names(MANIFEST):
         names = json.loads(folder.read_text(MANIFEST))["parts"]
@@ -165,15 +193,15 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     opening = ENTRY_OPEN[0]
     # One row for each part.
     numbers = F.broadcast(literal_rows(spark, enumerate(names), "part bigint, name string"))
-    records = checkpoint(
+    records = write_through(
         spark.read.text(files, lineSep=ENTRY_JOINER + opening)
         .selectExpr("value", "_metadata.file_name AS name", "_metadata.file_block_start AS block")
         .join(numbers, "name", "left")
         .fillna({"part": 0})
-        .selectExpr("value", "part", "array(part, block, monotonically_increasing_id()) AS at")
+        .selectExpr("value", "part", "block", "monotonically_increasing_id() AS serial"),
+        space.new_path(),
     )
-    starts = F.broadcast(records.groupBy("part").agg(F.min("at").alias("start")))
+    starts = records.where("block = 0").groupBy("part").agg(F.min("serial").alias("start"))
     # Cutting took the opening bracket from every record but the first of its part.
-    text = F.concat_ws("", F.when(F.col("at") != F.col("start"), opening), "value")
-    lines = records.join(starts, "part").select("at", F.posexplode(F.split(text, "\n")))
-    return lines.where("col != ''").selectExpr("col AS piece", "concat(at, array(pos)) AS at")
+    text = F.concat_ws("", F.when(F.col("serial") != F.col("start"), opening), "value")
+    return records.join(F.broadcast(starts), "part").withColumn("text", text)

@@ -18,7 +18,14 @@ from pannier import (
 from pannier.operators.sets import distinct_itemsets
 from pannier.sources.report import read_report
 from pannier.sources.storage import Folder
-from tests.support import AWKWARD_IDS, as_baskets, as_itemsets, rows_of, session_settings
+from tests.support import (
+    AWKWARD_IDS,
+    as_baskets,
+    as_itemsets,
+    rows_of,
+    session_settings,
+    shuffled_rows,
+)
 
 # A small example whose results are known: the users of each business.
 EXAMPLE = {
@@ -173,3 +180,17 @@ def test_a_damaged_report_is_refused_with_a_reason(spark, tmp_path, text, reason
     (tmp_path / "report.txt").write_text(text)
     with pytest.raises(BrokenReportError, match=reason):
         parse_report(spark, str(tmp_path / "report.txt"))
+
+
+def test_a_report_is_parsed_and_merged_once_however_often_it_is_used(spark, tmp_path):
+    report = tmp_path / "report.txt"
+    text = "Candidates:\n('a:'),('')\n\n('b', 'a')\n\nFrequent Itemsets:\n('a', 'b')\n\n"
+    report.write_text(text)
+    listed = parse_report(spark, str(report))
+    assert shuffled_rows(spark, listed.collect) == 0
+    assert set(rows_of(listed)) == {(("a:",), 1, False), (("",), 1, False), (("a", "b"), 2, True)}
+
+    # Damaged for the test.
+    report.write_text("('a')\nCandidates:\nFrequent Itemsets:\n")
+    with pytest.raises(BrokenReportError, match="does not begin"):
+        parse_report(spark, str(report))
