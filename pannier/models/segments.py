@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import functions as F
 
+from pannier.functions.arithmetic import ceil_div
 from pannier.models.pipelines import UNTIL_CONVERGED, StagedModel
 from pannier.operators.baskets import Baskets
-from pannier.runtime import checkpoint, spread
+from pannier.runtime import checkpoint, shuffle_partitions
 
 SEED = 7
+# K-means caches the vectors and reads them in every step. A task gets about this many bytes.
+TASK_BYTES = 64 << 20
+
+_VECTOR_BYTES = 280
+_MEMBER_BYTES = 12
 
 
 class SegmentModel(StagedModel):
@@ -24,13 +31,17 @@ class SegmentModel(StagedModel):
         """
         if not baskets.count():
             return cls.constant("0 AS segment")
-        n_items = baskets.entries().select("item").distinct().count()
+        supports = baskets.entries().groupBy("item").count()
+        n_items, n_members = supports.agg(F.count("*"), F.sum("count")).first()
         counter = CountVectorizer(
             inputCol="members", outputCol="features", binary=True, vocabSize=n_items
         )
         vectorizer = counter.fit(baskets.lists())
+        size = _VECTOR_BYTES * baskets.count() + _MEMBER_BYTES * n_members
+        n_tasks = max(shuffle_partitions(baskets.frame.sparkSession), ceil_div(size, TASK_BYTES))
         # The first centers are drawn by place, so a fixed order makes the fit repeatable.
-        lists = spread(baskets.lists(), *baskets.keys).sortWithinPartitions(*baskets.keys)
+        lists = baskets.lists().repartition(n_tasks, *baskets.keys)
+        lists = lists.sortWithinPartitions(*baskets.keys)
         vectors = checkpoint(vectorizer.transform(lists).select("features"))
         learner = KMeans(k=n_segments, predictionCol="segment", maxIter=UNTIL_CONVERGED, seed=SEED)
         return cls(PipelineModel([vectorizer, learner.fit(vectors)]))

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from pannier import Baskets, runtime
@@ -250,3 +251,24 @@ def test_votes_reach_a_basket_as_ballots_and_wide_baskets_are_sliced(spark, monk
     suggest()
     assert found[0] == found[1]
     assert found[0].total() == 2 * len(sets)
+
+
+@pytest.fixture
+def largest_tasks(monkeypatch):
+    """The most vectors that a task holds in each fit of k-means, with little room in a task."""
+
+    def recording(learner, vectors, fit=KMeans.fit):
+        sizes = vectors.groupBy(F.spark_partition_id()).count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return fit(learner, vectors)
+
+    largest = []
+    monkeypatch.setattr("pannier.models.segments.TASK_BYTES", 50_000, raising=False)
+    monkeypatch.setattr(KMeans, "fit", recording)
+    return largest
+
+
+def test_more_baskets_make_more_tasks_and_not_larger_ones(spark, largest_tasks):
+    for count in (600, 2400):
+        SegmentModel.train(as_list_baskets(spark, ["ab", "cd"] * (count // 2)), 2)
+    assert largest_tasks[1] < 1.5 * largest_tasks[0]
