@@ -272,3 +272,14 @@ def test_more_baskets_make_more_tasks_and_not_larger_ones(spark, largest_tasks):
     for count in (600, 2400):
         SegmentModel.train(as_list_baskets(spark, ["ab", "cd"] * (count // 2)), 2)
     assert largest_tasks[1] < 1.5 * largest_tasks[0]
+
+
+def test_segments_are_mined_from_a_fit_in_bounded_tasks(spark, tmp_path, largest_tasks):
+    rows = [(n, [f"a{n % 6}", f"b{n % 6}"]) for n in range(1800)]
+    statements = frame(spark, rows, "basket_id bigint, members array<string>")
+    statements.write.parquet(table_path(tmp_path, "baskets"))
+    found = learning.segment_itemsets(spark, str(tmp_path)).where("k = 2")
+    assert rows_of(found.select("itemset", "support")) == {
+        ((f"a{n}", f"b{n}"), 300): 1 for n in range(6)
+    }
+    assert max(largest_tasks) < 250
