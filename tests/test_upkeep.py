@@ -179,3 +179,17 @@ def test_a_lookup_of_many_keys_shuffles_little_else(spark, tmp_path, at_scale):
     keys, found = spark.range(0, 5000, 50), {}
     assert shuffled_rows(spark, lambda: found.update(tables.lookup("keyed", keys).collect())) < 1000
     assert found == {n: n for n in range(0, 5000, 50)}
+
+
+def test_a_bulk_delivery_looks_no_keys_up_and_writes_only_changes(spark, tmp_path, monkeypatch):
+    pairs = [(f"u{n}", item) for n, held in enumerate(random_sets(10)) for item in sorted(held)]
+    table = FrequentSetTable(spark, str(tmp_path), min_support=4)
+    table.rebuild(frame(spark, pairs[:200], PAIRS))
+    monkeypatch.setattr(TableStore, "lookup", stop)
+    before, after = expected_sets(pairs[:200], 4), expected_sets(pairs, 4)
+    for _ in range(2):
+        table.add(frame(spark, [*pairs[150:], pairs[-1], (None, "1"), ("u1", None)], PAIRS))
+        assert supports_of(table.itemsets()) == after
+        assert rows_of(table.baskets().entries()) == dict.fromkeys(pairs, 1)
+    written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "itemsets"))
+    assert supports_of(written.where("version > 0")) == dict(after.items() - before.items())
