@@ -193,3 +193,17 @@ def test_a_bulk_delivery_looks_no_keys_up_and_writes_only_changes(spark, tmp_pat
         assert rows_of(table.baskets().entries()) == dict.fromkeys(pairs, 1)
     written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "itemsets"))
     assert supports_of(written.where("version > 0")) == dict(after.items() - before.items())
+
+
+@pytest.mark.parametrize("rows_per_file", [0, 700])
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, rows_per_file):
+    tables = TableStore(spark, str(tmp_path / "keyed"), TABLES)
+    tables.commit(replace={"keyed": spark.range(2000).selectExpr("id", "id AS n")})
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        first, second = (frame(spark, [(key,)], "id int") for key in (0, 1))
+        assert shuffled_rows(spark, lambda: tables.commit(erase={"keyed": first})) < 20
+        tables.commit(erase={"keyed": second})
+    expected = {(n,): 1 for n in range(2, 2000)}
+    assert rows_of(tables.read("keyed").select("id")) == expected
+    files = spark.read.option("recursiveFileLookup", "true").parquet(f"{tables.folder}/keyed")
+    assert rows_of(files.select("id")) == expected
