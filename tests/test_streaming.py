@@ -18,7 +18,7 @@ from pannier.streaming.baskets import BundleWindows, HeavyPairs, MonthlyItemsets
 from pannier.streaming.pair_files import UserBaskets
 from pannier.streaming.replay import replay_pair_files
 from pannier.streaming.visits import DailySupport, WatchAlerts
-from tests.support import as_itemsets, frame, rows_of
+from tests.support import as_itemsets, frame, rows_of, shuffled_rows
 
 
 def january(day):
@@ -151,3 +151,14 @@ def test_heavy_pairs_keep_their_bounds_with_few_counters(spark, tmp_path):
     assert set() < {pair for pair, count in true.items() if count >= 80} <= set(estimates)
     assert all(true[pair] >= 40 and abs(true[pair] - n) <= 20 for pair, n in estimates.items())
     assert job.store.read("counters").count() < len(true) / 20
+
+
+def test_first_visits_need_no_merging_after_bulk_and_small_batches(spark, tmp_path):
+    job = WatchAlerts(as_itemsets(spark, [["a", "b"]]), str(tmp_path), min_support=2)
+    batches = [[(f"u{n}", item, january(10)) for n in range(20)] for item in "ab"]
+    batches.append([(f"u{n}", item, january(3 + n)) for n in range(2) for item in "ab"])
+    for number, visits in enumerate(batches):
+        job.apply(frame(spark, visits, "user_id string, item string, at timestamp"), number)
+    (alert,) = job.result().collect()
+    assert (alert.reached_at.astimezone(UTC), alert.support) == (january(4), 20)
+    assert shuffled_rows(spark, job.store.read("first_visits").collect) == 0
