@@ -19,7 +19,7 @@ from pannier.operators.dictionary import support_ceiling
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.pairs import stripes_of
 from pannier.operators.sets import distinct_itemsets, item_universe
-from pannier.runtime import Measured, checkpoint, join_salted, measure
+from pannier.runtime import Measured, checkpoint, join_salted, measure, sift
 
 
 def containment_join(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
@@ -81,8 +81,11 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     columns = [name for name in sets.frame.columns if name not in keys]
     anchored = sets.select("*", "codes[0] AS first")
     work = None if sets.fits_broadcast else _work_by_anchor(anchored.frame)
+    stripes = stripes_of(index.packed, shortest - 1)
+    if not sets.fits_broadcast:
+        stripes, _ = sift(stripes, anchored.frame.select(*on))
     matches = (
-        join_salted(stripes_of(index.packed, shortest - 1), anchored, on, keys, counts=work)
+        join_salted(stripes, anchored, on, keys, counts=work)
         .where(contains_all("stripe", "codes", skip=1))
         .select(*columns, *keys)
     )

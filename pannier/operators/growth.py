@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pannier.functions.itemsets import members_at
 from pannier.operators.index import BasketIndex
 from pannier.operators.pairs import count_pairs, stripes_of
-from pannier.runtime import Measured, join_salted, measure, spread, union_all, write_through
+from pannier.runtime import Measured, join_salted, measure, sift, spread, union_all, write_through
 
 # A branch is small if its partners times its possible distinct tails do not exceed this.
 SMALL_BRANCH_CELLS = 500_000
@@ -210,6 +210,8 @@ def _tails(rows: DataFrame, branches: Measured, parent: Sequence[str]) -> DataFr
     # Exploding one element keeps a later filter from computing the intersection a second time.
     tail = "explode(array(if(whole, array_intersect(partner_codes, stripe), stripe))) AS members"
     stripes = stripes_of(rows, shortest=2)
+    if not branches.fits_broadcast:
+        stripes, _ = sift(stripes, branches.frame.select("first", *parent))
     met = join_salted(stripes, branches.where("opens"), ["first", *parent], "stripe")
     return met.selectExpr("branch", "small", tail, "support")
 

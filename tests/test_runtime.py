@@ -8,11 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from pannier import containment_join, mine, orient_pairs, runtime
+from pannier.operators.containment import match_codes
+from pannier.operators.growth import grow
 from pannier.operators.index import index_baskets
+from pannier.operators.pairs import frequent_pairs
 from pannier.operators.ranking import number_rows, top_per_group
+from pannier.operators.threshold import Threshold
 from pannier.runtime import checkpoint, join_counted, measure, shared_folder
 from pannier.sources.tables import read_table
-from tests.support import as_baskets, as_itemsets, random_sets, rows_of, session_settings, subsets
+from tests.support import (
+    as_baskets,
+    as_itemsets,
+    random_sets,
+    rows_of,
+    session_settings,
+    shuffled_rows,
+    subsets,
+)
 
 
 def plan_of(frame):
@@ -108,3 +120,12 @@ def test_mining_and_matching_need_no_python_and_no_cross_join(spark, at_scale, m
 def test_millions_of_narrow_rows_are_not_broadcast(spark):
     assert not measure(spark.range(2_500_000)).fits_broadcast
     assert measure(spark.range(1000)).fits_broadcast
+
+
+def test_baskets_without_a_branch_or_an_anchor_are_not_shuffled(spark, at_scale):
+    unrelated = [[f"a{n // 20}", f"b{n % 20}", f"c{(n // 20 + n) % 20}"] for n in range(400)]
+    index = index_baskets(as_baskets(spark, [*unrelated, "wxyz", "wxyz"]))
+    pairs, found = checkpoint(frequent_pairs(index, Threshold(2))), []
+    assert shuffled_rows(spark, lambda: found.append(measure(grow(index, pairs)))) < 300
+    assert shuffled_rows(spark, lambda: found.append(measure(match_codes(index, found[0])))) < 300
+    assert [table.rows for table in found] == [11, 22]
