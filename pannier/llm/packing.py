@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.arrays import chunks, list_array, offsets_of, owners, ranges, run_starts
 from pannier.llm.tables import keyed_texts
-from pannier.llm.tokenization import Encoder, share_tokenizer
+from pannier.llm.tokenization import Encoder, share_tokenizer, worker_encoder
 
 # The text for one task. Less is dealt out, down to the minimum, while there are idle cores.
 TASK_BYTES = 32 << 20
@@ -127,7 +127,8 @@ class _Packer:
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack a partition pool by pool. Sequence IDs hold its number in their upper half."""
-        encoder, next_id = Encoder(self.tokenizer.value), TaskContext.get().partitionId() << 32
+        encoder = worker_encoder(self.tokenizer.value)
+        next_id = TaskContext.get().partitionId() << 32
         for pool in _pools(batches):
             for sequences in self._pack_pool(pool, encoder):
                 numbers = pa.array(next_id + np.arange(len(sequences)))
@@ -139,7 +140,7 @@ class _Packer:
         self, pool: Sequence[pa.RecordBatch], encoder: Encoder
     ) -> Iterator[pa.RecordBatch]:
         doc_ids = pa.concat_arrays([batch["doc_id"] for batch in pool])
-        ids = pa.concat_arrays([encoder.encode(c["text"]) for c in chunks(pool)])
+        ids = encoder.encode_chunks([chunk["text"] for chunk in chunks(pool)])
         doc_tokens = ids.value_lengths().to_numpy().astype(np.int64) + 1
         ids = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], self.end_id)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -30,11 +32,18 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """This process's encoder, so that a task profits from the words that earlier ones have met."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Gives the IDs of ``Tokenizer.encode(text, add_special_tokens=False)``, for whole texts.
 
-    A byte-level tokenizer never merges across the space that opens a word. Texts are then cut
-    there and each distinct word is encoded once, which is several times faster.
+    A byte-level tokenizer never merges across the space or line feed that opens a word, nor with
+    the punctuation that follows it. Texts are then cut there and each distinct word is encoded
+    once, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -49,30 +58,56 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[list(_SPACE_LEAD_BYTES)] = False
+        self._in_added_token = np.zeros((256, 256), bool)
         for number, token in tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
-            self._opens_word[token.content.encode()[0]] = False
+            content = list(token.content.encode())
+            self._token_bytes[number] = len(content)
+            self._opens_word[content[0]] = False
+            self._in_added_token[content[:-1], content[1:]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The IDs of each non-null text."""
+        return self.encode_chunks([texts])
+
+    def encode_chunks(self, chunks: Sequence[pa.Array]) -> pa.ListArray:
+        """Like ``encode`` for one or more arrays in a row, whose words are looked up together."""
         if not self._by_word:
-            return self._encode_whole(texts)
+            return pa.concat_arrays([self._encode_whole(texts) for texts in chunks])
+        words, borders = zip(*map(self._split, chunks), strict=True)
+        coded = pa.concat_arrays(words).dictionary_encode()
+        known, starts = self._recall(coded.dictionary), offsets_of(list(map(len, words)))
+        encoded = []
+        for start, end, firsts in zip(starts[:-1], starts[1:], borders, strict=True):
+            ids = known.take(coded.indices[start:end])
+            encoded.append(pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values))
+        return pa.concat_arrays(encoded)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in order, and the borders between the texts among them."""
         data, borders = text_bytes(texts)
-        is_cut = self._word_openings(data, borders)
+        line_feeds = self._word_openings(data, borders, "\n")
+        is_cut = self._word_openings(data, borders) | line_feeds
+        is_cut[1:] |= line_feeds[:-1]
+        is_cut[self._word_ends(data)] = True
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        words = text_array(data, cuts).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(borders)), ids.values)
-
-    def _word_openings(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-        """For each place, the end included, whether a space there opens a word of the same text."""
-        opens = np.zeros(len(data) + 1, bool)
-        opens[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        return text_array(data, cuts), cuts.searchsorted(borders)
+
+    def _word_openings(self, data: np.ndarray, borders: np.ndarray, gap: str = " ") -> np.ndarray:
+        """For each place, the end included, whether ``gap`` there opens a word of the same text."""
+        opens, gaps = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(gap))
+        opens[gaps] = self._opens_word[data[1:][gaps]]
         opens[borders - 1] = False
         return opens
 
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """The places where ASCII punctuation follows an ASCII letter or digit."""
+        plain = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+        punctuation = ~plain & (data > ord(" ")) & (data <= ord("~"))
+        ends = np.flatnonzero(plain[:-1] & punctuation[1:]) + 1
+        return ends[~self._in_added_token[data[ends - 1], data[ends]]]
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The IDs of distinct words, encoding only those not seen before."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
@@ -82,8 +117,8 @@ class Encoder:
         places[meetings[meetings >= 0]] = np.flatnonzero(meetings >= 0)
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, fresh := words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(fresh)])
+            ids = pa.concat_arrays([self._ids, self._encode_words(fresh := words.take(new))])
+            self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -122,4 +157,5 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and not getattr(tokenizer.model, "end_of_word_suffix", None)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
+        and not any("\n" in t.content for t in added)
     )

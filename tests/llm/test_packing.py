@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,39 @@ def test_the_encoder_gives_the_tokenizers_ids(name):
     check()
 
 
+@pytest.mark.parametrize("added", [[], ["a.b", "1_", "!"], ["\nb"]])
+def test_cuts_at_lines_and_punctuation_change_no_id(tokenizer, added):
+    plain = Tokenizer.from_str(tokenizer.to_str())
+    plain.add_tokens(added)
+    encoder = Encoder(plain.to_str())
+    fragments = [*FRAGMENTS, *"'_!,@[`{/:Zz09", "\n\n", "'ll", "...", "a.b"]
+    texts = st.lists(st.lists(st.sampled_from(fragments), max_size=30).map("".join), max_size=4)
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(texts, min_size=1, max_size=3))
+    def check(chunks):
+        expected = [plain.encode(t, add_special_tokens=False).ids for some in chunks for t in some]
+        found = encoder.encode_chunks([pa.array(some, pa.string()) for some in chunks])
+        assert found.to_pylist() == expected
+
+    check()
+
+
+def test_a_worker_tokenizes_a_word_once_whatever_surrounds_it(tokenizer, monkeypatch):
+    def recording(encoder, texts, encode=Encoder._encode_whole):
+        tokenized.extend(texts.to_pylist())
+        return encode(encoder, texts)
+
+    tokenized = []
+    monkeypatch.setattr(Encoder, "_encode_whole", recording)
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    packer = packing._Packer(SimpleNamespace(value=tokenizer.to_str()), 64, 0, False)
+    for text in ("a saddle, a saddle. A saddle\nThe saddle!", "one saddle"):
+        [batch] = packer.pack([pa.record_batch({"doc_id": [1], "text": [text]})])
+        assert batch["ids"].to_pylist() == [[*tokenizer.encode(text).ids, 0]]
+    assert "".join(tokenized).count("saddle") == 1
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(1, 40).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
 def test_the_tree_finds_the_tightest_window(case):
