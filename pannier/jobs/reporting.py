@@ -13,6 +13,7 @@ from pannier.jobs.mining import MiningRequest
 from pannier.operators.baskets import Baskets, orient_pairs
 from pannier.operators.chunks import Chunks, counted_candidates, split_into_chunks
 from pannier.operators.containment import itemset_support
+from pannier.operators.index import BasketIndex
 from pannier.sources.report import parse_report, write_sections
 from pannier.sources.storage import replace_table
 
@@ -21,11 +22,12 @@ REPORT_NAME = "report"
 
 @dataclass(frozen=True)
 class ReportResult:
-    """A run's baskets, the entries that it delivered, and the lines that it skipped."""
+    """A run's baskets, the entries that it delivered, the lines that it skipped, and its index."""
 
     baskets: Baskets
     entries: DataFrame
     n_malformed: int
+    index: BasketIndex
 
 
 @dataclass(frozen=True)
@@ -70,14 +72,19 @@ def report_on_pair_files(
     number = last_code_point(*baskets.keys)
     chunks = split_into_chunks(baskets, request.support, request.n_chunks, number)
     entries = publish_report(chunks, folder, name, request.max_size, one_file)
-    return ReportResult(baskets, entries, n_malformed)
+    return ReportResult(baskets, entries, n_malformed, chunks.index)
 
 
-def import_report(report: str, baskets: Baskets, min_support: int, table: str) -> ImportResult:
-    """Store a report's sets at ``table``, each with its ``support`` in ``baskets``."""
+def import_report(
+    report: str, baskets: Baskets, min_support: int, table: str, index: BasketIndex | None = None
+) -> ImportResult:
+    """Store a report's sets at ``table``, each with its ``support`` in ``baskets``.
+
+    An ``index`` of these baskets, if one is at hand, may spare coding them again.
+    """
     spark, seen = baskets.frame.sparkSession, Observation()
     listed = parse_report(spark, report)
-    counted = listed.join(itemset_support(baskets, listed).hint("merge"), ["itemset", "k"])
+    counted = itemset_support(baskets, listed, tidy=True, index=index)
     contradictions = F.expr(f"count_if(frequent != (support >= {min_support})) AS n")
     replace_table(counted.observe(seen, contradictions), table)
     return ImportResult(spark.read.schema(counted.schema).parquet(table), seen.get["n"])

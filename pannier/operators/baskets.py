@@ -34,6 +34,7 @@ class Baskets:
         self.are_lists = "members" in frame.columns
         self.keys = [name for name in frame.columns if name not in ("item", "members")]
         self._count = count
+        self._sizes: DataFrame | None = None
         if unfit := [key for key in self.keys if key in RESERVED_NAMES or not key.isidentifier()]:
             raise ValueError(f"these columns need other names to serve as basket keys: {unfit}")
 
@@ -80,10 +81,18 @@ class Baskets:
 
     def sizes(self) -> DataFrame:
         """One row per basket with its ``n_members``."""
+        if self._sizes is not None:
+            return self._sizes
         if self.are_lists:
             return self.frame.selectExpr(*self.keys, "CAST(size(members) AS bigint) AS n_members")
         return self.frame.groupBy(*self.keys).agg(F.expr("count(1) AS n_members"))
 
+    def sized(self) -> Baskets:
+        """The same baskets with their ``sizes`` worked out once, for jobs that ask repeatedly."""
+        sized = Baskets(self.frame, self._count)
+        sized._sizes = None if self.are_lists else checkpoint(self.sizes())
+        return sized
+
     def count(self) -> int:
         """The number of baskets."""
         if self._count is None:

@@ -67,7 +67,7 @@ def split_into_chunks(
     require_count("min_support", min_support)
     require_count("n_chunks", n_chunks)
     number = F.xxhash64(*baskets.keys) if number is None else number
-    chunked = baskets.with_key("chunk", F.pmod(number, n_chunks).cast("int"))
+    chunked = baskets.with_key("chunk", F.pmod(number, n_chunks).cast("int")).sized()
     # At most n_chunks rows.
     sizes = dict(chunked.sizes().groupBy("chunk").count().collect())
     return Chunks(chunked, min_support, sizes)
@@ -143,17 +143,28 @@ def counted_candidates(chunks: Chunks, max_size: int | None = None) -> DataFrame
     """
     index, every_chunk = chunks.index, F.lit(list(chunks.sizes)).cast("array<int>")
     local = mine_index(index, chunks.threshold, max_size)
+    # Chunks are noted as bits, since gathering them in a list would sort all candidates.
+    words = ", ".join(
+        f"bit_or(if(chunk div 64 = {n}, shiftleft(1L, chunk % 64), 0L))"
+        for n in range(max(chunks.sizes, default=0) // 64 + 1)
+    )
     known = measure(
         local.repartition("codes")
         .groupBy("codes", "itemset", "k")
         .agg(
             F.expr("sum(support) AS support"),
-            F.array_except(every_chunk, F.collect_list("chunk")).alias("uncounted"),
+            F.expr(f"array({words}) AS counted"),
+            F.expr(f"{len(chunks.sizes)} - count(1) AS n_uncounted"),
         )
         .selectExpr("*", "monotonically_increasing_id() AS set_no"),
-        cells=F.expr("coalesce(sum(size(uncounted) * (48L + 8L * k)), 0)"),
+        cells=F.expr("coalesce(sum(n_uncounted * (48L + 8L * k)), 0)"),
+    )
+    cells = (
+        known.frame.where("k > 1 AND n_uncounted > 0")
+        .withColumn("chunk", F.explode(every_chunk))
+        .where("bit_get(counted[int(chunk div 64)], chunk % 64) = 0")
+        .select("set_no", "codes", "chunk")
     )
-    cells = known.frame.where("k > 1").selectExpr("set_no", "codes", "explode(uncounted) AS chunk")
     cells = replace(known, frame=cells, size=known.metrics["cells"])
     rest = match_codes(index, cells, shortest=2).groupBy("set_no").count()
     # The counts are fewer and narrower than the candidates, whose size thus bounds theirs.

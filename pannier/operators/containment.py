@@ -8,6 +8,7 @@ otherwise the baskets of a much-used anchor are dealt over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pannier.operators.dictionary import support_ceiling
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.pairs import stripes_of
 from pannier.operators.sets import distinct_itemsets, item_universe
-from pannier.runtime import Measured, checkpoint, join_salted, measure, sift
+from pannier.runtime import Measured, checkpoint, checkpoint_with, join_salted, measure, sift
 
 
 def containment_join(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
@@ -29,10 +30,29 @@ def containment_join(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
     return match_codes(index, measure(index.items.encode(itemsets))).drop("codes")
 
 
-def itemset_support(baskets: Baskets, itemsets: DataFrame) -> DataFrame:
-    """Each distinct ``itemset`` with its size ``k`` and exact ``support``, which may be 0."""
-    itemsets = checkpoint(distinct_itemsets(itemsets))
-    return with_zeros(support_by_group(baskets, itemsets), itemsets)
+def itemset_support(
+    baskets: Baskets, itemsets: DataFrame, *, tidy: bool = False, index: BasketIndex | None = None
+) -> DataFrame:
+    """Each distinct ``itemset`` with its size ``k`` and exact ``support``, which may be 0.
+
+    ``tidy`` promises distinct canonical sets with their ``k``; further columns then stay. An
+    ``index`` of these baskets is used if it has every member of the sets, and else built anew.
+    """
+    itemsets = itemsets if tidy else distinct_itemsets(itemsets)
+    numbered = itemsets.selectExpr("*", "monotonically_increasing_id() AS set_no")
+    numbered, seen = checkpoint_with(numbered, n_sets=F.count("*"))
+    coded = None if index is None else _coded_by_number(index, numbered)
+    if coded is None or coded.rows < seen["n_sets"]:
+        index = index_baskets(baskets, only=item_universe(numbered))
+        coded = _coded_by_number(index, numbered)
+    longer = coded.where("size(codes) > 1").select("set_no", "codes")
+    counts = match_codes(index, longer, shortest=2).groupBy("set_no").count()
+    singles = coded.frame.where("size(codes) = 1").selectExpr("set_no", "rarest AS count")
+    # The counts are fewer and narrower than the coded sets, whose size thus bounds theirs.
+    counts = replace(coded, frame=counts.unionByName(singles))
+    return numbered.join(counts.as_peer().for_join(), "set_no", "left").selectExpr(
+        *itemsets.columns, "coalesce(count, 0) AS support"
+    )
 
 
 def support_by_group(baskets: Baskets, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -101,6 +121,19 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     return matches.unionByName(wide_matches.where("complete").drop("complete"))
 
 
+def _coded_by_number(index: BasketIndex, numbered: DataFrame) -> Measured:
+    """Per ``set_no`` whose members all have ``codes``: those, and the support of the ``rarest``."""
+    members = numbered.selectExpr("set_no", "k", "explode(itemset) AS item")
+    return measure(
+        index.items.join(members, index.items.table, ["item"], key="item")
+        .repartition("set_no")
+        .groupBy("set_no", "k")
+        .agg(F.expr("sort_array(collect_list(code)) AS codes"), F.expr("min(support) AS rarest"))
+        .where("size(codes) = k")
+        .drop("k")
+    )
+
+
 def _work_by_anchor(anchored: DataFrame) -> Measured:
     """Each anchor's sets times its baskets: a fan-out that adaptive execution cannot see."""
     meetings = F.count("*") * support_ceiling("first")

@@ -126,7 +126,7 @@ class ItemDictionary:
         """Replace the code in each given column by a struct of ``code``, ``item``, ``support``."""
         for column in columns:
             entries = self.table.select(f"code AS {column}", "struct(code, item, support) _entry")
-            joined = self.join(frame, entries, [column])
+            joined = self.join(frame, entries.as_peer(), [column])
             frame = joined.drop(column).withColumnRenamed("_entry", column)
         return frame
 

@@ -251,7 +251,7 @@ def _gather_small(tails: DataFrame, branches: Measured, by: Sequence[str]) -> Da
         spread(tails.where("small"), "branch")
         .groupBy("branch")
         .agg(F.expr("collect_list(struct(members, support)) AS tails"))
-        .join(branches.for_join(), "branch")
+        .join(branches.as_peer().for_join(), "branch")
         .select(*by, "prefix", "partners", "partner_codes", "supports", "threshold", "tails")
     )
 

@@ -104,8 +104,8 @@ def strict_report_job(spark: SparkSession, data_dir: str, output: str | None = N
 def report_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the report on sets of businesses, and load its text back with exact supports."""
     folder = output_folder(spark, output)
-    baskets = _report(spark, data_dir, folder, case=1).baskets
-    result = import_report(f"{folder}/{REPORT_NAME}", baskets, MIN_SUPPORT, f"{folder}/imported")
+    run, report = _report(spark, data_dir, folder, case=1), f"{folder}/{REPORT_NAME}"
+    result = import_report(report, run.baskets, MIN_SUPPORT, f"{folder}/imported", run.index)
     level = logging.WARNING if result.n_contradictions else logging.INFO
     _log.log(level, "%d supports contradict the frequent section", result.n_contradictions)
     return result.itemsets

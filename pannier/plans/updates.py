@@ -30,7 +30,7 @@ def frequent_sets_refresh(
     table.rebuild(earlier)
     before = table.itemsets().selectExpr("itemset", "support AS old_support")
     table.add(recent)
-    return table.itemsets().join(before, "itemset", "left")
+    return table.itemsets().join(before.hint("merge"), "itemset", "left")
 
 
 def erasure_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

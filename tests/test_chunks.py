@@ -9,6 +9,7 @@ from pannier.operators.chunks import (
     Chunks,
     chunk_support,
     chunk_thresholds,
+    counted_candidates,
     local_frequent_itemsets,
     qualifying_itemsets,
 )
@@ -53,6 +54,12 @@ def test_the_first_pass_finds_each_chunks_sets_and_the_second_drops_the_false_on
     assert supports_of(son_verify(chunks.baskets, candidates, 9)) == frequent
 
 
+def test_a_candidate_is_counted_once_in_each_of_many_chunks(spark):
+    sets = ["ab"] * 70 + ["cd"] * 62 + ["ab"] * 4 + ["bc"] * 4
+    many = split_into_chunks(as_baskets(spark, sets), 71, 70, "basket_id")
+    assert supports_of(counted_candidates(many)) == {("a",): 74, ("b",): 78, ("a", "b"): 74}
+
+
 def test_given_sets_are_counted_with_zeros_and_filtered_by_the_threshold(spark):
     one_chunk = split_into_chunks(as_baskets(spark, ["123", "45", "12", "12"]), 3, 1)
     given = as_itemsets(spark, [["1", "2"], ["1", "3"], ["1", "5"]])

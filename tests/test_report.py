@@ -15,6 +15,7 @@ from pannier import (
     report_on_pair_files,
     write_report,
 )
+from pannier.operators.index import index_baskets
 from pannier.operators.sets import distinct_itemsets
 from pannier.sources.report import read_report
 from pannier.sources.storage import Folder
@@ -194,3 +195,35 @@ def test_a_report_is_parsed_and_merged_once_however_often_it_is_used(spark, tmp_
     report.write_text("('a')\nCandidates:\nFrequent Itemsets:\n")
     with pytest.raises(BrokenReportError, match="does not begin"):
         parse_report(spark, str(report))
+
+
+def test_an_import_does_not_shuffle_baskets_that_are_indexed_already(spark, tmp_path):
+    report, found = tmp_path / "report.txt", []
+    report.write_text("Candidates:\n('a')\n\n('a', 'b'),('b', 'c')\n\nFrequent Itemsets:\n('a')\n")
+    baskets = as_baskets(spark, ["ab", "ac"] * 500)
+    index = index_baskets(baskets, 2)
+
+    def load():
+        found.append(import_report(str(report), baskets, 2, str(tmp_path / "sets"), index))
+
+    assert shuffled_rows(spark, load) < 100
+    assert rows_of(found[0].itemsets) == {
+        (("a",), 1, True, 1000): 1,
+        (("a", "b"), 2, False, 500): 1,
+        (("b", "c"), 2, False, 0): 1,
+    }
+    assert found[0].n_contradictions == 1
+
+
+def test_an_import_counts_the_members_that_its_index_lacks(spark, tmp_path, either_scale):
+    report = tmp_path / "report.txt"
+    report.write_text("Candidates:\n('c'),('z')\n\n('a', 'c')\n\nFrequent Itemsets:\n('a', 'b')\n")
+    baskets = as_baskets(spark, ["ab", "abc"])
+    index = index_baskets(baskets, 2)
+    result = import_report(str(report), baskets, 2, str(tmp_path / "sets"), index)
+    assert rows_of(result.itemsets) == {
+        (("c",), 1, False, 1): 1,
+        (("z",), 1, False, 0): 1,
+        (("a", "c"), 2, False, 1): 1,
+        (("a", "b"), 2, True, 2): 1,
+    }

@@ -3,11 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
+from pannier import runtime
 from pannier.jobs import upkeep
 from pannier.jobs.upkeep import BasketTable, FrequentSetTable
+from pannier.plans.updates import frequent_sets_refresh
 from pannier.sources import store
 from pannier.sources.storage import Folder
 from pannier.sources.store import Table, TableStore
+from pannier.sources.tables import table_path
 from pannier.streaming.pair_files import UserBaskets
 from tests.support import (
     frame,
@@ -16,6 +19,7 @@ from tests.support import (
     rows_of,
     session_settings,
     shuffled_rows,
+    stages_of,
     stop,
     supports_of,
 )
@@ -207,3 +211,23 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, rows_pe
     assert rows_of(tables.read("keyed").select("id")) == expected
     files = spark.read.option("recursiveFileLookup", "true").parquet(f"{tables.folder}/keyed")
     assert rows_of(files.select("id")) == expected
+
+
+def test_a_refresh_broadcasts_the_item_names_only_to_code_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 8 << 20)
+    n_items, name_bytes = 2000, 1024
+    digests = ", ".join(f"sha2(concat(id div 10, '/', id % 2, '/{n}'), 512)" for n in range(8))
+    spark.range(5 * n_items).selectExpr(
+        "string(id div 2) AS user_id",
+        f"concat({digests}) AS business_id",
+        "timestamp(if(id < 9000, '2024-01-15', '2024-12-15')) AS received_at",
+    ).write.parquet(table_path(tmp_path, "visits"))
+    found = []
+
+    def refresh():
+        found.append(runtime.checkpoint(frequent_sets_refresh(spark, str(tmp_path))))
+
+    sent = sum(stage.resultSize() for stage in stages_of(spark, refresh))
+    expected = {(1, 5, 5): 1800, (2, 5, 5): 900, (1, 5, None): 200, (2, 5, None): 100}
+    assert rows_of(found[0].drop("itemset")) == expected
+    assert sent < 3 * n_items * name_bytes
