@@ -231,3 +231,17 @@ def test_a_refresh_broadcasts_the_item_names_only_to_code_them(spark, tmp_path,
     expected = {(1, 5, 5): 1800, (2, 5, 5): 900, (1, 5, None): 200, (2, 5, None): 100}
     assert rows_of(found[0].drop("itemset")) == expected
     assert sent < 3 * n_items * name_bytes
+
+
+def test_a_bulk_of_upserts_is_read_without_a_broadcast(spark, tmp_path):
+    n_rows, found = 200_000, []
+    tables = TableStore(spark, str(tmp_path), {"keyed": Table("id bigint, n int", key=("id",))})
+    tables.commit(replace={"keyed": spark.range(n_rows).selectExpr("id", "1 AS n")})
+    tables.commit(upsert={"keyed": spark.range(10, n_rows + 10).selectExpr("id", "2 AS n")})
+
+    def read():
+        found.extend(tables.read("keyed").groupBy("n").count().collect())
+
+    sent = sum(stage.resultSize() for stage in stages_of(spark, read))
+    assert dict(found) == {1: 10, 2: n_rows}
+    assert sent < 2 * n_rows
