@@ -14,6 +14,7 @@ from pannier.operators.baskets import Baskets, orient_pairs
 from pannier.operators.chunks import Chunks, counted_candidates, split_into_chunks
 from pannier.operators.containment import itemset_support
 from pannier.operators.index import BasketIndex
+from pannier.runtime import many_small_groups
 from pannier.sources.report import parse_report, write_sections
 from pannier.sources.storage import replace_table
 
@@ -46,9 +47,9 @@ def publish_report(
     one_file: bool = False,
 ) -> DataFrame:
     """Run both passes and deliver their report, like ``write_report``. Returns its entries."""
-    listed_in = f"explode(sequence(0, int(support >= {chunks.min_support}))) AS section"
-    sections = counted_candidates(chunks, max_size).selectExpr(listed_in, "k", "itemset")
-    return write_sections(sections, folder, name, one_file)
+    listed_as = ("true AS candidate", f"support >= {chunks.min_support} AS frequent")
+    sets = counted_candidates(chunks, max_size).selectExpr(*listed_as, "k", "itemset")
+    return write_sections(sets, folder, name, one_file)
 
 
 def report_on_pair_files(
@@ -66,12 +67,13 @@ def report_on_pair_files(
     A basket's chunk follows from the last character of its ID, so anyone can reproduce the
     candidates; with two chunks, numeric IDs divide into even and odd.
     """
-    pairs, n_malformed = load_pairs(spark, source, folder, strict)
-    baskets = Baskets.from_pairs(orient_pairs(pairs, request.case))
-    request.check_budget(baskets)
-    number = last_code_point(*baskets.keys)
-    chunks = split_into_chunks(baskets, request.support, request.n_chunks, number)
-    entries = publish_report(chunks, folder, name, request.max_size, one_file)
+    with many_small_groups(spark):
+        pairs, n_malformed = load_pairs(spark, source, folder, strict)
+        baskets = Baskets.from_pairs(orient_pairs(pairs, request.case))
+        request.check_budget(baskets)
+        number = last_code_point(*baskets.keys)
+        chunks = split_into_chunks(baskets, request.support, request.n_chunks, number)
+        entries = publish_report(chunks, folder, name, request.max_size, one_file)
     return ReportResult(baskets, entries, n_malformed, chunks.index)
 
 
@@ -83,8 +85,9 @@ def import_report(
     An ``index`` of these baskets, if one is at hand, may spare coding them again.
     """
     spark, seen = baskets.frame.sparkSession, Observation()
-    listed = parse_report(spark, report)
-    counted = itemset_support(baskets, listed, tidy=True, index=index)
     contradictions = F.expr(f"count_if(frequent != (support >= {min_support})) AS n")
-    replace_table(counted.observe(seen, contradictions), table)
+    with many_small_groups(spark):
+        listed = parse_report(spark, report)
+        counted = itemset_support(baskets, listed, tidy=True, index=index)
+        replace_table(counted.observe(seen, contradictions), table)
     return ImportResult(spark.read.schema(counted.schema).parquet(table), seen.get["n"])

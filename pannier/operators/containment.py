@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pannier.functions.arithmetic import require_count
 from pannier.functions.itemsets import contains_all
 from pannier.operators.baskets import Baskets
-from pannier.operators.dictionary import support_ceiling
+from pannier.operators.dictionary import support_ceiling, wide_degree
 from pannier.operators.index import BasketIndex, index_baskets
 from pannier.operators.pairs import stripes_of
 from pannier.operators.sets import distinct_itemsets, item_universe
@@ -100,10 +100,10 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     on = ["first", *(key for key in keys if key in sets.frame.columns)]
     columns = [name for name in sets.frame.columns if name not in keys]
     anchored = sets.select("*", "codes[0] AS first")
-    work = None if sets.fits_broadcast else _work_by_anchor(anchored.frame)
+    work = None if sets.fits_broadcast else _work_by_anchor(anchored.frame, on)
     stripes = stripes_of(index.packed, shortest - 1)
     if not sets.fits_broadcast:
-        stripes, _ = sift(stripes, anchored.frame.select(*on))
+        stripes, _ = sift(stripes, work.frame.select(*on))
     matches = (
         join_salted(stripes, anchored, on, keys, counts=work)
         .where(contains_all("stripe", "codes", skip=1))
@@ -112,7 +112,9 @@ def match_codes(index: BasketIndex, sets: Measured, shortest: int = 1) -> DataFr
     if index.wide is None:
         return matches
     wide_members = index.wide.frame.selectExpr(*keys, "code AS first")
-    met = join_salted(wide_members, anchored, on, keys, counts=work)
+    # The codes tell which items are in no wide basket, and the rarest are the likeliest to be.
+    in_wide = F.least(wide_degree("first"), wide_degree("get(codes, 1)")) > 0
+    met = join_salted(wide_members, anchored.where(in_wide), on, keys, counts=work)
     wide_matches = (
         index.held_by_wide(met.selectExpr(*columns, *keys, "explode(codes) AS code"))
         .groupBy(*columns, *keys)
@@ -134,7 +136,7 @@ def _coded_by_number(index: BasketIndex, numbered: DataFrame) -> Measured:
     )
 
 
-def _work_by_anchor(anchored: DataFrame) -> Measured:
+def _work_by_anchor(anchored: DataFrame, on: Sequence[str]) -> Measured:
     """Each anchor's sets times its baskets: a fan-out that adaptive execution cannot see."""
     meetings = F.count("*") * support_ceiling("first")
-    return measure(anchored.groupBy("first").agg(meetings.alias("n_rows")))
+    return measure(anchored.groupBy(*on).agg(meetings.alias("n_rows")))

@@ -47,7 +47,7 @@ _TAILS_AS_MASKS = """
 # Offer some partners in turn to every set found so far. Each set keeps the tails that hold it.
 _FOLD = """
     inline(aggregate(
-        slice(sequence(0, size(partners) - 1), {start} + 1, {length}),
+        filter(sequence(size(partners) - {far}, size(partners) - {near}), bit -> bit >= 0),
         array(struct(chosen, support, tails)),
         (sets, bit) -> concat(sets, filter(
             transform(
@@ -156,7 +156,9 @@ def _branches(pairs: DataFrame, max_partners: int) -> Measured:
     none is ``whole``.
     """
     keys = [name for name in pairs.columns if name not in ("prefix", "first", "second", "support")]
-    in_order = Window.partitionBy(*keys, "prefix", "first").orderBy("second.code")
+    # A sort is quick where its leading column decides, as a code does and a group key does not.
+    pairs = pairs.withColumn("code", F.col("first.code"))
+    in_order = Window.partitionBy("code", *keys, "prefix").orderBy("second.code")
     # A branch's rows follow each other, so serial numbers rise in step with their places.
     placed = pairs.select(
         "*",
@@ -168,7 +170,7 @@ def _branches(pairs: DataFrame, max_partners: int) -> Measured:
     fits = f"size(found) <= {max_partners} AND size(found) * {most_tails} <= {SMALL_BRANCH_CELLS}"
     page = F.expr(f"place div {PARTNERS_PER_ROW} AS position")
     branches = (
-        placed.groupBy("branch", page, *keys, "prefix", "first")
+        placed.groupBy("branch", page, "code", *keys, "prefix", "first")
         .agg(
             F.expr("sort_array(collect_list(struct(second, support))) AS found"),
             F.expr("sum(support) AS cells"),
@@ -261,8 +263,9 @@ def _finish(step: Step, by: Sequence[str], max_size: int | None) -> DataFrame:
     room = SMALL_BRANCH_PARTNERS if max_size is None else max_size - step.size + 1
     branch = [*by, "prefix", "partners", "threshold"]
     sets = step.small_branches.selectExpr(*branch, "0L AS chosen", "0L AS support", _TAILS_AS_MASKS)
-    for start in range(0, step.most_partners, PARTNERS_PER_FOLD):
-        fold = _FOLD.format(start=start, length=PARTNERS_PER_FOLD, room=room)
+    # Folds count from the last partner, so a branch with few stays one row until the last fold.
+    for left in reversed(range(0, step.most_partners, PARTNERS_PER_FOLD)):
+        fold = _FOLD.format(far=left + PARTNERS_PER_FOLD, near=left + 1, room=room)
         sets = sets.selectExpr(*branch, fold)
     entries = F.concat("prefix", members_at("partners", "chosen")).alias("entries")
     return sets.where("bit_count(chosen) > 1").select(*by, entries, "support")

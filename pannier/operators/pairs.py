@@ -73,7 +73,7 @@ def _count_packed(index: BasketIndex, by: Sequence[str], needed: Column) -> Data
     runs = (
         stripes.where(rare)
         .repartition(*by, "first")
-        .groupBy(*by, "first")
+        .groupBy("first", *by)
         .agg(F.expr("sort_array(flatten(collect_list(stripe))) AS stripe"))
         .selectExpr("*", "posexplode(stripe) AS (position, second)")
         .withColumn("ahead", F.least(needed - 1, F.size("stripe")).cast("int"))

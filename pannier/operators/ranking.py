@@ -23,13 +23,25 @@ def number_rows(
 
 def sort_and_store(frame: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Checkpoint the rows in order, with a ``_serial`` that rises but jumps between tasks."""
+    return checkpoint(with_serials(frame.orderBy(*order)))
+
+
+def with_serials(ordered: DataFrame) -> DataFrame:
+    """Add the serials of ``sort_and_store``. Rows of a checkpoint get the same on every read."""
     serials = ("spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
-    return checkpoint(frame.orderBy(*order).selectExpr("*", *serials))
+    return ordered.selectExpr("*", *serials)
+
 
+def runs_of(ordered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and task, the number ``n`` of rows and the serial at their ``end``."""
+    return ordered.groupBy(*by, "_part").agg(F.expr("count(1) AS n"), F.expr("max(_serial) AS end"))
 
-def number_sorted(ordered: DataFrame, by: Sequence[str] = (), name: str = "place") -> DataFrame:
-    """Replace the serials from ``sort_and_store`` by gapless numbers from 1 in each group."""
-    runs = ordered.groupBy(*by, "_part").agg(F.expr("count(1) AS n"), F.expr("max(_serial) AS end"))
+
+def number_sorted(
+    ordered: DataFrame, by: Sequence[str] = (), name: str = "place", runs: DataFrame | None = None
+) -> DataFrame:
+    """Replace serials by gapless numbers from 1 in each group. Known ``runs`` spare one pass."""
+    runs = runs_of(ordered, by) if runs is None else runs
     # The window has one row per task and group.
     last_place = F.sum("n").over(Window.partitionBy(*by).orderBy("_part"))
     offsets = measure(runs.select(*by, "_part", (last_place - F.col("end")).alias("_offset")))

@@ -36,6 +36,15 @@ MAX_SLICES = 256
 MIN_SLICE_ROWS = 64
 # The 64-bit words of the filter that stands in for keys too many to broadcast.
 SIEVE_WORDS = 1 << 18
+# Settings for jobs whose rows are narrow and whose keys seldom repeat. No result depends on them.
+SMALL_GROUP_SETTINGS = {
+    # This is some 200,000 rows. With longer tasks, most cores wait for the last ones of each stage.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # Build lists by one sort. Hashing gives up after 128 groups, and then sorts twice.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # A small table ahead of the main hash table would be full at once, and searched in vain.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -185,6 +194,9 @@ def _size_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType):
         if isinstance(kind.elementType, T.NumericType):
             return f"(24L + 8L * coalesce(array_size({value}), 0))"
+        if isinstance(kind.elementType, T.StringType):
+            text = f"octet_length(concat_ws('', {value}))"
+            return f"(24L + 8L * coalesce(array_size({value}), 0) + {text})"
         element = _size_sql("_element", kind.elementType)
         return f"coalesce(aggregate({value}, 24L, (_bytes, _element) -> _bytes + {element}), 8L)"
     if isinstance(kind, T.StructType):
@@ -253,6 +265,8 @@ def join_salted(
     if lookup.fits_broadcast:
         return rows.join(lookup.for_join(), on, how)
     slices = _slices_by_key(counts or lookup, on[0])
+    if slices is None:
+        return rows.join(lookup.for_join(), on, how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
     copied = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -266,18 +280,18 @@ def join_uneven(
     return join_salted(rows, lookup, key, spread_by, how, counts)
 
 
-def _slices_by_key(counts: Measured, key: str) -> Column:
-    """The number of slices for a row's key, a power of two, by constant sets of the hot keys."""
+def _slices_by_key(counts: Measured, key: str) -> Column | None:
+    """The number of slices for a row's key, a power of two, or ``None`` if no key is hot."""
     most_slices = 4 * shuffle_partitions(counts.frame.sparkSession)
     slice_rows = max(counts.metrics["n_rows"] / most_slices, MIN_SLICE_ROWS)
     hashed = f"xxhash64(CAST({key} AS {counts.frame.schema[key].dataType.simpleString()}))"
     doublings = F.ceil(F.log2(F.col("n_rows") / slice_rows))
     hot = counts.frame.where(F.col("n_rows") > slice_rows).select(doublings, F.expr(hashed))
-    slices = F.lit(1)
-    for power, rows in groupby(sorted(hot.collect()), itemgetter(0)):
+    slices, found = F.lit(1), sorted(hot.collect())
+    for power, rows in groupby(found, itemgetter(0)):
         listed = ", ".join(f"{value}L" for _, value in rows)
         slices = F.when(F.expr(f"{hashed} IN ({listed})"), 2**power).otherwise(slices)
-    return slices
+    return slices if found else None
 
 
 def join_in_slices(
@@ -305,6 +319,19 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *by)
 
 
+@contextmanager
+def many_small_groups(spark: SparkSession) -> Iterator[None]:
+    """Use ``SMALL_GROUP_SETTINGS`` for the length of a block, but for those the session has set."""
+    unset = [key for key in SMALL_GROUP_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, SMALL_GROUP_SETTINGS[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session's shuffles start."""
     return int(

@@ -23,7 +23,10 @@ LINES_PER_PART = 2_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _QUOTED_CHARS = 200
 _IS_HEADER = f"line = '{HEADER}'"
-_IS_MALFORMED = f"octet_length(line) - octet_length(replace(line, '{SEPARATOR}')) != 1"
+_IS_MALFORMED = (
+    f"(NOT contains(line, '{SEPARATOR}')"
+    f" OR octet_length(substring_index(line, '{SEPARATOR}', 2)) < octet_length(line))"
+)
 
 
 class MalformedLineError(ValueError):
@@ -105,8 +108,11 @@ def write_pair_files(lines: DataFrame, folder: str) -> None:
     """
     place = ["file_id", "part"]
     parts = spread(lines.selectExpr("*", f"line_no div {LINES_PER_PART} AS part"), *place)
+    parts = parts.sortWithinPartitions(*place, "line_no")
+    marked, guard = F.col("line").startswith(_BYTE_ORDER_MARK), F.lit("")
     # Readers drop a byte order mark at the start of a file, so one that is data goes in twice.
-    opens_file = F.row_number().over(Window.partitionBy(*place).orderBy("line_no")) == 1
-    guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    if not lines.where(marked).isEmpty():
+        opens_file = F.row_number().over(Window.partitionBy(*place).orderBy("line_no")) == 1
+        guard = F.when(opens_file & marked, _BYTE_ORDER_MARK)
     text = parts.select(*place, F.concat_ws("", guard, "line").alias("line"))
     text.write.partitionBy(*place).text(folder)

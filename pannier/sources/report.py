@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.itemsets import ENTRY_CLOSE, ENTRY_OPEN, ENTRY_SEPARATOR
-from pannier.operators.ranking import number_rows, number_sorted, sort_and_store
+from pannier.operators.ranking import number_rows, number_sorted, runs_of, with_serials
 from pannier.operators.sets import format_itemsets
 from pannier.runtime import (
     Workspace,
+    checkpoint,
     checkpoint_with,
     literal_rows,
     union_all,
@@ -43,6 +44,10 @@ LEVEL_END = "\n\n"
 MANIFEST = "_manifest.json"
 # This name sorts after those of the numbered parts.
 _LAST_PART = "part-last.txt"
+# The columns that say whether a set is listed under each heading.
+_LISTED_AS = ("candidate", "frequent")
+# Rises with size and first member. A sort is quick where its leading column decides.
+_ROUGH_ORDER = "if(k < 127, concat(chr(k), get(itemset, 0)), chr(127)) AS rough"
 
 
 class BrokenReportError(ValueError):
@@ -60,54 +65,63 @@ def write_report(
 
     Returns what the report lists: ``heading``, ``k``, ``place`` within the size, and ``entry``.
     """
-    sections = union_all(
-        itemsets.selectExpr(f"{section} AS section", "k", "itemset")
-        for section, itemsets in enumerate((candidates, frequent))
+    sets = union_all(
+        itemsets.selectExpr(*(f"{flag == own} AS {flag}" for flag in _LISTED_AS), "k", "itemset")
+        for own, itemsets in zip(_LISTED_AS, (candidates, frequent), strict=True)
     )
-    return write_sections(sections, folder, name, one_file)
+    return write_sections(sets, folder, name, one_file)
 
 
-def write_sections(sections: DataFrame, folder: str, name: str, one_file: bool) -> DataFrame:
-    """Like ``write_report`` for one table, which has each set's ``section`` as 0 or 1."""
-    spark = sections.sparkSession
-    entries = format_itemsets(sort_and_store(sections, ["section", "k", "itemset"]))
+def write_sections(sets: DataFrame, folder: str, name: str, one_file: bool) -> DataFrame:
+    """Like ``write_report`` for one table, which marks sets as ``candidate`` and ``frequent``.
+
+    A set that is both is sorted and rendered only once.
+    """
+    spark, line = sets.sparkSession, ["section", "k"]
+    ordered = sets.selectExpr("*", _ROUGH_ORDER).orderBy("rough", "k", "itemset")
+    stored = checkpoint(format_itemsets(ordered).select(*_LISTED_AS, "k", "entry"))
+    entries = union_all(
+        with_serials(stored.where(flag).selectExpr(f"{section} AS section", "k", "entry"))
+        for section, flag in enumerate(_LISTED_AS)
+    )
+    runs = checkpoint(runs_of(entries, line))
     if one_file:
         with Folder(spark, folder).publishing(name) as draft:
-            draft.concatenate(_write_parts(entries, draft), name)
+            draft.concatenate(_write_parts(entries, runs, draft), name)
     else:
         with replacing(spark, f"{folder}/{name}", own=("part-*.txt", MANIFEST)) as path:
             draft = Folder(spark, path)
-            draft.write_text(MANIFEST, json.dumps({"parts": _write_parts(entries, draft)}))
+            draft.write_text(MANIFEST, json.dumps({"parts": _write_parts(entries, runs, draft)}))
     heading = F.lit(list(HEADINGS))[F.col("section")].alias("heading")
-    return number_sorted(entries, ["section", "k"]).select(heading, "k", "place", "entry")
+    return number_sorted(entries, line, runs=runs).select(heading, "k", "place", "entry")
 
 
-def _write_parts(entries: DataFrame, folder: Folder) -> list[str]:
+def _write_parts(entries: DataFrame, runs: DataFrame, folder: Folder) -> list[str]:
     """Write the text into a new folder, and return the names of its parts in order."""
-    body, ending = _lay_out(entries)
+    body, ending = _lay_out(entries, runs)
     body.write.text(folder.uri, compression="none", lineSep=ENTRY_CLOSE)
     parts = sorted(folder.names("part-*"), key=lambda part: int(part.split("-")[1]))
     folder.write_text(_LAST_PART, ending)
     return [*parts, _LAST_PART]
 
 
-def _lay_out(entries: DataFrame) -> tuple[DataFrame, str]:
+def _lay_out(entries: DataFrame, runs: DataFrame) -> tuple[DataFrame, str]:
     """The report as one row for each of the sorted entries, and the text after the last.
 
     The text writer must end each row with something. The closing bracket serves as that, so
     a row is whatever precedes an entry, and the entry without its bracket.
     """
     # One row per line of the report.
-    levels = sorted(entries.groupBy("section", "k").agg(F.min("_serial").alias("start")).collect())
+    levels = sorted(runs.groupBy("section", "k").agg(F.expr("min(end - n + 1) AS start")).collect())
     leads, pending = {}, ""
     for section, heading in enumerate(HEADINGS):
         pending += heading + HEADING_END
         for level in levels:
             if level.section == section:
-                leads[level.start], pending = pending, LEVEL_END
+                leads[section, level.start], pending = pending, LEVEL_END
     lead = F.lit(ENTRY_JOINER)
-    for start, text in leads.items():
-        lead = F.when(F.col("_serial") == start, text).otherwise(lead)
+    for (section, start), text in leads.items():
+        lead = F.when(F.expr(f"_serial = {start} AND section = {section}"), text).otherwise(lead)
     unclosed = F.expr(f"left(entry, length(entry) - {len(ENTRY_CLOSE)})")
     return entries.select(F.concat(lead, unclosed)), pending
 
@@ -140,25 +154,36 @@ def parse_report(spark: SparkSession, path: str) -> DataFrame:
             if (count := counts.get(line, 0)) != 1:
                 raise BrokenReportError(f"{path} has the heading {heading!r} {count} times")
         start, turn = map({line: at for line, _, at in found}.get, lines)
-        listed, seen = checkpoint_with(
-            _parsed(_pieces(records).where(~is_heading))
-            .groupBy("itemset", "broken")
+        # Most sets stand in both sections, so equal entries are merged before they are parsed.
+        entries = (
+            _pieces(records)
+            .where(~is_heading)
+            .groupBy("piece")
             .agg(
                 F.some(F.col("at") > F.lit(turn)).alias("frequent"),
                 F.some(F.col("at") < F.lit(start)).alias("early"),
-            ),
+            )
+        )
+        listed, seen = checkpoint_with(
+            _parsed(entries),
             early=F.max("early"),
             broken=F.min("broken"),
+            unsorted=F.max("unsorted"),
         )
     if turn < start or seen["early"]:
         raise BrokenReportError(f"{path} does not begin with the heading {HEADINGS[0]!r}")
     if seen["broken"] is not None:
         raise BrokenReportError(f"{path} has a broken entry: {seen['broken']}")
+    if seen["unsorted"]:
+        listed = checkpoint(listed.groupBy("itemset").agg(F.some("frequent").alias("frequent")))
     return listed.selectExpr("itemset", "size(itemset) AS k", "frequent")
 
 
 def _parsed(entries: DataFrame) -> DataFrame:
-    """Add each piece's ``itemset`` and, unless it is well formed, its start as ``broken``."""
+    """Replace each piece by its ``itemset`` and, unless well formed, its start as ``broken``.
+
+    A piece is ``unsorted`` if it lists its members in another order, and so may repeat a set.
+    """
     piece, brackets = F.col("piece"), len(ENTRY_OPEN + ENTRY_CLOSE)
     inner = F.substring(piece, len(ENTRY_OPEN) + 1, F.length(piece) - brackets)
     # Splitting at one character compiles no pattern for each row. No piece holds a line feed.
@@ -170,13 +195,19 @@ def _parsed(entries: DataFrame) -> DataFrame:
         & (F.length(piece) >= brackets)
         & (F.size(F.array_distinct("itemset")) == n_commas + 1)
     )
-    entries = entries.withColumn("itemset", F.sort_array(members))
-    return entries.withColumn("broken", F.when(~well_formed, F.left(piece, F.lit(200))))
+    return (
+        entries.withColumn("members", members)
+        .withColumn("itemset", F.sort_array("members"))
+        .withColumn("unsorted", F.col("members") != F.col("itemset"))
+        .withColumn("broken", F.when(~well_formed, F.left(piece, F.lit(200))))
+        .drop("piece", "members")
+    )
 
 
 def _pieces(records: DataFrame) -> DataFrame:
     """Each heading or entry as a ``piece``, with its place ``at``."""
-    lines = records.select("*", F.posexplode(F.split("text", "\n"))).where("col != ''")
+    cut = F.when(F.col("text").contains("\n"), F.split("text", "\n")).otherwise(F.array("text"))
+    lines = records.select("*", F.posexplode(cut)).where("col != ''")
     return lines.selectExpr("col AS piece", "array(part, block, serial, pos) AS at")
 
 

@@ -144,3 +144,13 @@ def test_the_command_line_rejects_bad_arguments_without_a_session(monkeypatch, c
     with pytest.raises(SystemExit, match="2"):
         cli.main(["mine", "--input", "in", "--output", "out", "--support", "5", "--case", "3"])
     assert "case must be 1 or 2" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("mark", ["", "\N{ZERO WIDTH NO-BREAK SPACE}"])
+def test_restored_files_have_their_lines_in_order(spark, tmp_path, mark):
+    rows = [(n % 7, n, f"{mark}{n},b") for n in reversed(range(70))]
+    write_pair_files(frame(spark, rows, SCHEMAS["pair_lines"]), str(tmp_path / "files"))
+    for file_id in range(7):
+        [file] = (tmp_path / "files" / f"file_id={file_id}").rglob("part-*.txt")
+        expected = [f"{mark}{n},b" for n in range(file_id, 70, 7)]
+        assert file.read_text(encoding="utf-8-sig").splitlines() == expected

@@ -11,10 +11,13 @@ from pannier import (
     frequent_itemsets,
     import_report,
     parse_report,
+    publish_report,
     read_pairs,
     report_on_pair_files,
     write_report,
 )
+from pannier.jobs import reporting
+from pannier.operators.chunks import split_into_chunks
 from pannier.operators.index import index_baskets
 from pannier.operators.sets import distinct_itemsets
 from pannier.sources.report import read_report
@@ -227,3 +230,22 @@ def test_an_import_counts_the_members_that_its_index_lacks(spark, tmp_path, eith
         (("a", "c"), 2, False, 1): 1,
         (("a", "b"), 2, True, 2): 1,
     }
+
+
+def test_a_set_under_both_headings_is_sorted_once(spark, tmp_path, monkeypatch):
+    counted = spark.range(600).selectExpr("array(string(id)) AS itemset", "1 AS k", "id AS support")
+    monkeypatch.setattr(reporting, "counted_candidates", lambda *_: counted)
+    chunks, found = split_into_chunks(as_baskets(spark, ["a"]), 100, 1), []
+    assert shuffled_rows(spark, lambda: found.append(publish_report(chunks, str(tmp_path)))) < 700
+    assert rows_of(found[0]) == {
+        (heading, 1, place, f"('{item}')"): 1
+        for heading, lowest in (("Candidates", 0), ("Frequent Itemsets", 100))
+        for place, item in enumerate(sorted(map(str, range(lowest, 600))), 1)
+    }
+
+
+def test_very_long_sets_are_listed_by_size_before_members(spark, tmp_path):
+    sizes = {"z": 2, "y": 126, "w": 127, "x": 127, "v": 128, "u": 257}
+    sets = [[f"{letter}{n:03}" for n in range(k)] for letter, k in sizes.items()]
+    text = deliver(spark, tmp_path, sets, [])
+    assert sorted(sizes, key=lambda letter: text.index(f"('{letter}000'")) == list(sizes)

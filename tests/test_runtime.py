@@ -129,3 +129,24 @@ def test_baskets_without_a_branch_or_an_anchor_are_not_shuffled(spark, at_scale)
     assert shuffled_rows(spark, lambda: found.append(measure(grow(index, pairs)))) < 300
     assert shuffled_rows(spark, lambda: found.append(measure(match_codes(index, found[0])))) < 300
     assert [table.rows for table in found] == [11, 22]
+
+
+def test_sets_that_no_wide_basket_can_hold_are_shuffled_once(spark, at_scale):
+    ordinary = [[f"a{n}", f"b{n}"] for n in range(100)]
+    index, found = index_baskets(as_baskets(spark, [*ordinary, "stuvwxyz"])), []
+    coded = index.items.encode(as_itemsets(spark, [*ordinary, ["s", "t"], ["z"]]))
+    sets = measure(coded.selectExpr("codes", "explode(sequence(1, 100)) AS set_no"))
+    assert index.wide.rows == 8
+    assert shuffled_rows(spark, lambda: found.append(measure(match_codes(index, sets)))) < 12_000
+    assert found[0].rows == 10_200
+
+
+def test_lent_settings_yield_to_the_session_and_end_with_their_block(spark):
+    own, *lent = runtime.SMALL_GROUP_SETTINGS
+    with session_settings(spark, {own: "7m"}):
+        before = spark.conf.getAll
+        with pytest.raises(InterruptedError), runtime.many_small_groups(spark):
+            assert spark.conf.get(own) == "7m"
+            assert all(spark.conf.get(key) == runtime.SMALL_GROUP_SETTINGS[key] for key in lent)
+            raise InterruptedError
+        assert spark.conf.getAll == before
